@@ -9,12 +9,20 @@ session's shared checkpoint folder.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from openroles.config import DEFAULT_AS_OF
+from openroles.config import DEFAULT_AS_OF, DigestSettings
+from openroles.functions.text import company_key
+from openroles.operators import digest as D
 from openroles.operators import postings as P
+from openroles.operators import reports as R
+from openroles.operators import selection as S
+from openroles.session import materialize, shared_dir
+from openroles.sources import send_log as L
 from openroles.sources.tables import load, load_boards
 
 AS_OF: _dt.date = DEFAULT_AS_OF
@@ -70,3 +78,165 @@ def candidate_postings(spark: SparkSession, root: str, as_of: _dt.date = AS_OF)
     """Open entry-level postings matched to each keyword profile."""
     out = P.candidate_postings(load_boards(spark, root), _profiles(spark, root), as_of)
     return out.select("profile", "source", "seq", "company", "title", "url", "deadline", "crawled_at")
+
+
+def _candidates(spark: SparkSession, root: str, as_of: _dt.date) -> DataFrame:
+    return P.candidate_postings(load_boards(spark, root), _profiles(spark, root), as_of)
+
+
+def _keyed_candidates(spark: SparkSession, root: str, as_of: _dt.date) -> DataFrame:
+    return S.add_company_key(_candidates(spark, root, as_of))
+
+
+def derive_company_key(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct saramin company name with its de-duplication key."""
+    names = load(spark, root, "saramin").select("company_name").distinct()
+    return names.withColumn("company_key", company_key("company_name"))
+
+
+def rank_by_recency(spark: SparkSession, root: str, as_of: _dt.date = AS_OF) -> DataFrame:
+    """Newest-first position of each candidate within its profile and board."""
+    return S.rank_by_recency(_candidates(spark, root, as_of)).select("profile", "source", "seq", "rn")
+
+
+def top_recent_per_source(spark: SparkSession, root: str, as_of: _dt.date = AS_OF, k: int = 50) -> DataFrame:
+    """The ``k`` newest candidates per profile and board."""
+    out = S.top_recent_per_source(_candidates(spark, root, as_of), k)
+    return out.select("profile", "source", "seq", F.col("rn").cast("int").alias("rn"))
+
+
+def dedup_postings(spark: SparkSession, root: str, as_of: _dt.date = AS_OF) -> DataFrame:
+    """One candidate per profile, company key and title."""
+    out = S.dedup_postings(_keyed_candidates(spark, root, as_of))
+    return out.select("profile", "company_key", "title", "source", "seq")
+
+
+def drop_closed(spark: SparkSession, root: str, as_of: _dt.date = AS_OF) -> DataFrame:
+    """Candidates left after removing keys that probed postings show closed."""
+    out = S.drop_closed(_keyed_candidates(spark, root, as_of), load(spark, root, "posting_status"))
+    return out.select("profile", "source", "seq", "company_key", "title")
+
+
+def read_send_log(spark: SparkSession, root: str) -> DataFrame:
+    """The exported send log flattened to one row per logged posting."""
+    return L.read_send_log(load(spark, root, "send_runs"))
+
+
+def drop_already_sent(spark: SparkSession, root: str, as_of: _dt.date = AS_OF) -> DataFrame:
+    """Candidates whose profile, company and title the send log does not hold."""
+    history = L.read_send_log(load(spark, root, "send_runs"))
+    out = S.drop_already_sent(_candidates(spark, root, as_of), history)
+    return out.select("profile", "source", "seq", "company", "title")
+
+
+def select_by_quota(spark: SparkSession, root: str, as_of: _dt.date = AS_OF) -> DataFrame:
+    """Per-board quota over the de-duplicated candidates."""
+    out = S.select_by_quota(S.dedup_postings(_keyed_candidates(spark, root, as_of)))
+    return out.select("profile", "source", "seq", "r")
+
+
+def select_with_backfill(spark: SparkSession, root: str, as_of: _dt.date = AS_OF) -> DataFrame:
+    """Per-board quota with saramin backfill over the de-duplicated candidates."""
+    out = S.select_with_backfill(S.dedup_postings(_keyed_candidates(spark, root, as_of)))
+    return out.select("profile", "source", "seq", "r")
+
+
+def send_log_path(spark: SparkSession, root: str) -> str:
+    """The digest send log kept for the tables below ``root``, in the shared folder."""
+    tag = hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:16]
+    return os.path.join(shared_dir(spark), "send-log", tag)
+
+
+def default_run_ts(as_of: _dt.date) -> str:
+    """Run timestamp of the digest run for ``as_of``; a retry reuses it."""
+    return _dt.datetime.combine(as_of, _dt.time()).isoformat(timespec="microseconds")
+
+
+def _digest_inputs(spark: SparkSession, root: str, as_of: _dt.date, log_path: str | None, run_ts: str):
+    path = log_path or send_log_path(spark, root)
+    flat = L.open_send_log(spark, path, seed=load(spark, root, "send_runs"))
+    history = L.read_send_log(flat.filter(F.col("run_ts") != run_ts))
+    candidates = materialize(_candidates(spark, root, as_of), spark, "candidates")
+    return path, candidates, load(spark, root, "posting_status"), history
+
+
+def digest_run(
+    spark: SparkSession,
+    root: str,
+    as_of: _dt.date = AS_OF,
+    settings: DigestSettings = DigestSettings(),
+    log_path: str | None = None,
+    run_ts: str | None = None,
+    record: bool = True,
+) -> D.DigestStages:
+    """Run the digest selection for ``as_of`` and record it in the send log.
+
+    The candidates are written once to the shared folder, since both
+    de-duplication and probing read them. The run's own earlier entry is
+    left out of the history, so a retry selects the same postings; the log
+    entry is then replaced, not added.
+    """
+    run_ts = run_ts or default_run_ts(as_of)
+    path, candidates, status, history = _digest_inputs(spark, root, as_of, log_path, run_ts)
+    stages = D.digest_stages(candidates, status, history, settings)
+    if record:
+        selection = materialize(stages.selection, spark, "selection")
+        L.append_send_log(spark, selection, run_ts, path)
+        stages.selection = selection
+    return stages
+
+
+def weekly_digest(spark: SparkSession, root: str, as_of: _dt.date = AS_OF) -> DataFrame:
+    """Up to 20 open, unsent, de-duplicated postings per profile, recorded as a send-log run."""
+    return digest_run(spark, root, as_of).selection
+
+
+def source_funnel(spark: SparkSession, root: str, as_of: _dt.date = AS_OF) -> DataFrame:
+    """Per profile and board: candidates, closed removals, the rest, and those left after history."""
+    return D.source_funnel(digest_run(spark, root, as_of, record=False))
+
+
+def digest_counts(spark: SparkSession, root: str, as_of: _dt.date = AS_OF) -> DataFrame:
+    """Postings per profile digest, zero included, with a shortfall flag."""
+    selection = digest_run(spark, root, as_of).selection
+    return D.digest_counts(selection, load(spark, root, "profiles"), DigestSettings().total)
+
+
+def distinct_send_history(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct logged postings per profile and board across all runs."""
+    return R.distinct_send_history(L.read_send_log(load(spark, root, "send_runs")))
+
+
+def resent_postings(spark: SparkSession, root: str) -> DataFrame:
+    """Postings sent in more than one run for a profile."""
+    return R.resent_postings(L.read_send_log(load(spark, root, "send_runs")))
+
+
+def classify_source(spark: SparkSession, root: str) -> DataFrame:
+    """Board of each probed URL."""
+    return R.classify_source(load(spark, root, "posting_status"))
+
+
+def closed_share_by_board(spark: SparkSession, root: str) -> DataFrame:
+    """Share of probed URLs that are closed or failed, per board."""
+    return R.closed_share_by_board(load(spark, root, "posting_status"))
+
+
+def company_posting_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Posting URLs per company key and board."""
+    return R.company_posting_counts(_union(spark, root))
+
+
+def repost_history(spark: SparkSession, root: str) -> DataFrame:
+    """Crawls and deadline or title changes per posting URL."""
+    return R.repost_history(_union(spark, root))
+
+
+def deadline_calendar(spark: SparkSession, root: str, as_of: _dt.date = AS_OF) -> DataFrame:
+    """Open entry-level postings per board by deadline date."""
+    return R.deadline_calendar(_union(spark, root), as_of)
+
+
+def approx_daily_companies(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct companies per board and crawl day."""
+    return R.approx_daily_companies(_union(spark, root))

@@ -101,3 +101,159 @@ c AS (SELECT m.*, CASE source WHEN 'saramin' THEN 1 WHEN 'incruit' THEN 2 WHEN '
 
 CANDIDATE_POSTINGS_SQL = f"""WITH {_CANDIDATES}
 SELECT profile, source, seq, company, title, url, deadline, crawled_at FROM c"""
+
+_RANK = "CASE source WHEN 'saramin' THEN 1 WHEN 'incruit' THEN 2 WHEN 'new_wanted' THEN 3 WHEN 'jumpit' THEN 4 END"
+
+_CLOSED_PROBE = """(NOT coalesce(fetch_ok, false)
+  OR coalesce(contains(button_text, '접수마감') OR contains(button_text, '마감된 공고')
+     OR contains(button_text, '마감된 포지션') OR contains(button_text, '지원마감'), false))"""
+
+DERIVE_COMPANY_KEY_SQL = f"""SELECT DISTINCT company_name, {company_key_sql('company_name')} AS company_key
+FROM saramin"""
+
+RANK_BY_RECENCY_SQL = f"""WITH {_CANDIDATES}
+SELECT profile, source, seq,
+       row_number() OVER (PARTITION BY profile, source ORDER BY crawled_at DESC, seq ASC)::INT AS rn
+FROM c"""
+
+TOP_RECENT_PER_SOURCE_SQL = f"SELECT * FROM ({RANK_BY_RECENCY_SQL}) WHERE rn <= 50"
+
+_DEDUP = """w AS (
+  SELECT * FROM (
+    SELECT c.*, row_number() OVER (PARTITION BY profile, company_key, title
+                                   ORDER BY source_rank ASC, crawled_at DESC, seq ASC) AS k
+    FROM c) WHERE k = 1)"""
+
+DEDUP_POSTINGS_SQL = f"""WITH {_CANDIDATES}, {_DEDUP}
+SELECT profile, company_key, title, source, seq FROM w"""
+
+# Keys a probed (top 50 per profile and board) closed or unprobed URL removes, with the best profile rank.
+_CLOSED_KEYS = f"""st AS (SELECT url, bool_or({_CLOSED_PROBE}) AS closed FROM posting_status GROUP BY url),
+pr AS (
+  SELECT * FROM (
+    SELECT c.*, row_number() OVER (PARTITION BY profile, source ORDER BY crawled_at DESC, seq ASC) AS rn FROM c)
+  WHERE rn <= 50),
+ck AS (
+  SELECT pr.company_key, pr.title, min(pr.profile_rank) AS closed_rank
+  FROM pr LEFT JOIN st ON st.url = pr.url
+  WHERE coalesce(st.closed, true)
+  GROUP BY pr.company_key, pr.title)"""
+
+DROP_CLOSED_SQL = f"""WITH {_CANDIDATES}, {_CLOSED_KEYS}
+SELECT profile, source, seq, company_key, title FROM c
+WHERE NOT EXISTS (SELECT 1 FROM ck WHERE ck.company_key = c.company_key AND ck.title = c.title
+                  AND c.profile_rank >= ck.closed_rank)"""
+
+_LOG = """lg AS (
+  WITH r AS (SELECT run_ts, e.key AS profile, e.value AS boards
+             FROM (SELECT run_ts, unnest(map_entries(data)) AS e FROM send_runs)),
+       b AS (SELECT run_ts, profile, e.key AS board, e.value AS items
+             FROM (SELECT run_ts, profile, unnest(map_entries(boards)) AS e FROM r)),
+       i AS (SELECT run_ts, profile, board, unnest(items) AS item FROM b)
+  SELECT CAST(run_ts AS TIMESTAMP) AS run_ts, profile,
+         CASE board WHEN '사람인' THEN 'saramin' WHEN '인크루트' THEN 'incruit'
+                    WHEN '원티드' THEN 'new_wanted' WHEN '점핏' THEN 'jumpit' END AS source,
+         item[1] AS company, item[2] AS deadline, item[3] AS title, item[4] AS url, item[5] AS crawled_at
+  FROM i
+  WHERE profile IN ('BIGDATA', 'FULLSTACK', 'PM') AND len(item) >= 3)"""
+
+READ_SEND_LOG_SQL = f"WITH {_LOG} SELECT * FROM lg"
+
+DROP_ALREADY_SENT_SQL = f"""WITH {_CANDIDATES}, {_LOG}
+SELECT profile, source, seq, company, title FROM c
+WHERE NOT EXISTS (SELECT 1 FROM lg WHERE lg.profile = c.profile AND lg.company = c.company
+                  AND lg.title = c.title)"""
+
+_QUOTA = """q AS (
+  SELECT *, row_number() OVER (PARTITION BY profile, source ORDER BY crawled_at DESC, seq ASC)::INT AS r
+  FROM {src}),
+t AS (
+  SELECT *, row_number() OVER (PARTITION BY profile ORDER BY r, source_rank) AS take
+  FROM q WHERE {keep})"""
+
+SELECT_BY_QUOTA_SQL = f"""WITH {_CANDIDATES}, {_DEDUP}, {_QUOTA.format(src='w', keep='r <= 5')}
+SELECT profile, source, seq, r FROM t WHERE take <= 20"""
+
+SELECT_WITH_BACKFILL_SQL = f"""WITH {_CANDIDATES}, {_DEDUP}, {_QUOTA.format(src='w', keep="r <= 5 OR source = 'saramin'")}
+SELECT profile, source, seq, r FROM t WHERE take <= 20"""
+
+# Winners of de-duplication without closed keys and without what the log already sent.
+_FRESH = f"""{_CANDIDATES}, {_DEDUP}, {_CLOSED_KEYS}, {_LOG},
+ow AS (
+  SELECT * FROM w
+  WHERE NOT EXISTS (SELECT 1 FROM ck WHERE ck.company_key = w.company_key AND ck.title = w.title
+                    AND w.profile_rank >= ck.closed_rank)),
+f AS (
+  SELECT * FROM ow
+  WHERE NOT EXISTS (SELECT 1 FROM lg WHERE lg.profile = ow.profile AND lg.company = ow.company
+                    AND lg.title = ow.title))"""
+
+WEEKLY_DIGEST_SQL = f"""WITH {_FRESH}, {_QUOTA.format(src='f', keep="r <= 5 OR source = 'saramin'")}
+SELECT profile, source, seq, company, title, url, deadline, crawled_at, r AS board_pos
+FROM t WHERE take <= 20"""
+
+SOURCE_FUNNEL_SQL = f"""WITH {_FRESH},
+kept AS (
+  SELECT * FROM c
+  WHERE NOT EXISTS (SELECT 1 FROM ck WHERE ck.company_key = c.company_key AND ck.title = c.title
+                    AND c.profile_rank >= ck.closed_rank)),
+i AS (SELECT profile, source, count(*) AS initial FROM c GROUP BY ALL),
+k AS (SELECT profile, source, count(*) AS remaining FROM kept GROUP BY ALL),
+a AS (SELECT profile, source, count(*) AS after_history FROM f GROUP BY ALL)
+SELECT i.profile, i.source, i.initial, i.initial - coalesce(k.remaining, 0) AS deleted,
+       coalesce(k.remaining, 0) AS remaining, coalesce(a.after_history, 0) AS after_history
+FROM i LEFT JOIN k USING (profile, source) LEFT JOIN a USING (profile, source)"""
+
+DIGEST_COUNTS_SQL = f"""WITH d AS ({WEEKLY_DIGEST_SQL}),
+n AS (SELECT profile, count(*) AS n FROM d GROUP BY profile)
+SELECT p.profile, coalesce(n.n, 0) AS n, coalesce(n.n, 0) < 20 AS short
+FROM profiles p LEFT JOIN n USING (profile)"""
+
+DISTINCT_SEND_HISTORY_SQL = f"""WITH {_LOG}
+SELECT DISTINCT profile, source, company, deadline, title, url, crawled_at FROM lg"""
+
+RESENT_POSTINGS_SQL = f"""WITH {_LOG}
+SELECT profile, {company_key_sql('company')} AS company_key, title,
+       count(DISTINCT run_ts) AS runs, count(DISTINCT company) AS spellings
+FROM lg GROUP BY ALL HAVING count(DISTINCT run_ts) > 1"""
+
+_URL_SOURCE = """CASE WHEN contains(url, 'jumpit') THEN 'jumpit' WHEN contains(url, 'saramin') THEN 'saramin'
+     WHEN contains(url, 'incruit') THEN 'incruit' WHEN contains(url, 'wanted') THEN 'new_wanted' END"""
+
+CLASSIFY_SOURCE_SQL = f"""SELECT * FROM (SELECT DISTINCT url, {_URL_SOURCE} AS source FROM posting_status)
+WHERE source IS NOT NULL"""
+
+CLOSED_SHARE_BY_BOARD_SQL = f"""WITH st AS (SELECT url, bool_or({_CLOSED_PROBE}) AS closed FROM posting_status GROUP BY url),
+s AS (SELECT {_URL_SOURCE} AS source, closed FROM st)
+SELECT source, count(*) AS probed, count(*) FILTER (WHERE closed) AS closed,
+       (count(*) FILTER (WHERE closed))::DOUBLE / count(*) AS share
+FROM s WHERE source IS NOT NULL GROUP BY source"""
+
+_LATEST_PER_URL = """lu AS (
+  SELECT * FROM (SELECT u.*, row_number() OVER (PARTITION BY source, url ORDER BY seq DESC) AS k FROM {src} u)
+  WHERE k = 1)"""
+
+COMPANY_POSTING_COUNTS_SQL = f"""WITH {_UNION}, {_LATEST_PER_URL.format(src='u')}
+SELECT {company_key_sql('company')} AS company_key, source, count(*) AS postings,
+       min(crawled_at) AS first_seen, max(crawled_at) AS last_seen
+FROM lu GROUP BY ALL"""
+
+REPOST_HISTORY_SQL = f"""WITH {_UNION},
+d AS (SELECT * FROM (SELECT u.*, row_number() OVER (PARTITION BY source, seq) AS k FROM u) WHERE k = 1),
+l AS (
+  SELECT *,
+    row_number() OVER o AS pos,
+    lag(deadline) OVER o AS prev_deadline, lag(title) OVER o AS prev_title,
+    last_value(deadline) OVER (PARTITION BY source, url ORDER BY crawled_at, seq
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS last_deadline
+  FROM d WINDOW o AS (PARTITION BY source, url ORDER BY crawled_at, seq))
+SELECT source, url, count(*) AS crawls,
+       count(*) FILTER (WHERE pos > 1 AND deadline IS DISTINCT FROM prev_deadline) AS deadline_changes,
+       count(*) FILTER (WHERE pos > 1 AND title IS DISTINCT FROM prev_title) AS title_changes,
+       any_value(last_deadline) AS latest_deadline
+FROM l GROUP BY source, url"""
+
+DEADLINE_CALENDAR_SQL = f"""WITH {_UNION},
+e AS (SELECT * FROM u WHERE {_OPEN} AND coalesce({_ENTRY}, false)),
+{_LATEST_PER_URL.format(src='e')}
+SELECT source, {_LEADING_DATE} AS deadline_date, count(*) AS postings FROM lu GROUP BY ALL"""
