@@ -133,7 +133,7 @@ def period_deadline(block: Column | str) -> Column:
 def posting_age(c: Column | str) -> Column:
     """Days from ``N일`` text; hours, minutes and no number give 0."""
     n = F.regexp_extract(col_(c), r"([0-9]+)\s*일", 1)
-    return F.coalesce(F.try_cast(F.nullif(n, F.lit("")), "int"), F.lit(0))
+    return F.coalesce(F.nullif(n, F.lit("")).try_cast("int"), F.lit(0))
 
 
 def category_tags(c: Column | str) -> Column:

@@ -16,12 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from openroles.config import DEFAULT_AS_OF, DigestSettings
-from openroles.functions.text import company_key
+from openroles.functions.text import company_key, shift_months
+from openroles.operators import audience as A
 from openroles.operators import digest as D
 from openroles.operators import postings as P
 from openroles.operators import reports as R
 from openroles.operators import selection as S
-from openroles.session import materialize, shared_dir
+from openroles.session import materialize, new_work_dir, shared_dir
 from openroles.sources import send_log as L
 from openroles.sources.tables import load, load_boards
 
@@ -240,3 +241,92 @@ def deadline_calendar(spark: SparkSession, root: str, as_of: _dt.date = AS_OF) -
 def approx_daily_companies(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct companies per board and crawl day."""
     return R.approx_daily_companies(_union(spark, root))
+
+
+def _members(spark: SparkSession, root: str) -> DataFrame:
+    return load(spark, root, "members")
+
+
+def _courses(spark: SparkSession, root: str) -> DataFrame:
+    return load(spark, root, "courses")
+
+
+def _flags(df: DataFrame) -> DataFrame:
+    return df.select("member_id", "send_email")
+
+
+def activate_members(spark: SparkSession, root: str, as_of: _dt.date = AS_OF) -> DataFrame:
+    """Member flags after activation by course start."""
+    return _flags(A.activate_members(_members(spark, root), _courses(spark, root), as_of))
+
+
+def expire_members(spark: SparkSession, root: str, as_of: _dt.date = AS_OF) -> DataFrame:
+    """Member flags after activation, then expiry by course end."""
+    courses = _courses(spark, root)
+    return _flags(A.expire_members(A.activate_members(_members(spark, root), courses, as_of), courses, as_of))
+
+
+def suppress_by_status(spark: SparkSession, root: str) -> DataFrame:
+    """Member flags after silencing persons with an inactive subscribed row."""
+    return _flags(A.suppress_by_status(_members(spark, root)))
+
+
+def enable_managers(spark: SparkSession, root: str) -> DataFrame:
+    """Member flags with every manager subscribed."""
+    return _flags(A.enable_managers(_members(spark, root)))
+
+
+def parse_optout_sheet(spark: SparkSession, root: str) -> DataFrame:
+    """Valid (name, email) pairs of the opt-out export."""
+    return A.parse_optouts(load(spark, root, "optout_sheet"))
+
+
+def apply_optouts(spark: SparkSession, root: str) -> DataFrame:
+    """Member flags after applying the opt-out export."""
+    return _flags(A.apply_optouts(_members(spark, root), parse_optout_sheet(spark, root)))
+
+
+def filter_subscribed(spark: SparkSession, root: str) -> DataFrame:
+    """Members who receive mail."""
+    return A.filter_subscribed(_members(spark, root)).select("member_id", "name", "email", "send_email")
+
+
+def resolve_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Each course with the digest profile of its subject."""
+    return A.resolve_profile(_courses(spark, root)).select("no", "subject", "profile")
+
+
+def member_subjects(spark: SparkSession, root: str) -> DataFrame:
+    """The subject of each member's own course."""
+    return A.member_subjects(_members(spark, root), _courses(spark, root)).select("member_id", "subject")
+
+
+def manager_subjects(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct subjects of the courses each manager lists."""
+    return A.manager_subjects(_members(spark, root), _courses(spark, root)).select("member_id", "subject")
+
+
+def shift_by_months(spark: SparkSession, root: str, months: float = 4.5) -> DataFrame:
+    """Course start dates shifted by ``months``."""
+    return _courses(spark, root).select("no", "start_date", shift_months("start_date", months).alias("shifted"))
+
+
+def refresh_recipients(
+    spark: SparkSession, root: str, as_of: _dt.date = AS_OF, members_out: str | None = None
+) -> DataFrame:
+    """Refresh subscription flags, write the updated member table, and list recipients with subjects.
+
+    The updated table goes to ``members_out`` (a fresh folder in the shared
+    folder by default); recipients are read from what was written.
+    """
+    courses = _courses(spark, root)
+    updated = A.refresh_flags(_members(spark, root), courses, parse_optout_sheet(spark, root), as_of)
+    path = members_out or new_work_dir(spark, "members")
+    updated.write.mode("overwrite").parquet(path)
+    written = spark.read.parquet(path)
+    return A.recipients(written, courses)
+
+
+def recipient_counts_by_profile(spark: SparkSession, root: str, as_of: _dt.date = AS_OF) -> DataFrame:
+    """Recipient rows and distinct addresses per subject after the refresh."""
+    return A.recipient_counts(refresh_recipients(spark, root, as_of))

@@ -257,3 +257,89 @@ DEADLINE_CALENDAR_SQL = f"""WITH {_UNION},
 e AS (SELECT * FROM u WHERE {_OPEN} AND coalesce({_ENTRY}, false)),
 {_LATEST_PER_URL.format(src='e')}
 SELECT source, {_LEADING_DATE} AS deadline_date, count(*) AS postings FROM lu GROUP BY ALL"""
+
+_ACTIVATED = f"""act AS (
+  SELECT m.* REPLACE (CASE WHEN m.send_email = '0' AND c.no IS NOT NULL THEN '1' ELSE m.send_email END AS send_email)
+  FROM members m LEFT JOIN courses c
+    ON c.no = m.cno
+   AND date_add(date_add(try_strptime(c.start_date, '%Y-%m-%d')::DATE, INTERVAL 4 MONTH), INTERVAL 15 DAY)
+       <= {AS_OF_LITERAL})"""
+
+_EXPIRED = f"""exp AS (
+  SELECT m.* REPLACE (CASE WHEN m.send_email = '1' AND c.no IS NOT NULL THEN '0' ELSE m.send_email END AS send_email)
+  FROM {{src}} m LEFT JOIN courses c
+    ON c.no = m.cno
+   AND date_add(try_strptime(c.end_date, '%Y-%m-%d')::DATE, INTERVAL 6 MONTH) <= {AS_OF_LITERAL})"""
+
+_SUPPRESSED = """sup AS (
+  SELECT m.* REPLACE (CASE WHEN EXISTS (
+      SELECT 1 FROM {src} x WHERE lower(x.name) = lower(m.name) AND lower(x.email) = lower(m.email)
+        AND x.send_email = '1' AND x.status IN ('EMPLOYED', 'OUT', 'REST')) THEN '0' ELSE m.send_email END
+    AS send_email)
+  FROM {src} m)"""
+
+_MANAGERS = """mgr AS (
+  SELECT m.* REPLACE (CASE WHEN m.role = 'MANAGER' THEN '1' ELSE m.send_email END AS send_email) FROM {src} m)"""
+
+_OPTOUTS = """opt AS (
+  SELECT DISTINCT regexp_replace(split_part(entry, '/', 1), '^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g') AS name,
+                  regexp_replace(split_part(entry, '/', 2), '^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g') AS email
+  FROM optout_sheet WHERE contains(entry, '/'))"""
+
+_OPTED = """oo AS (
+  SELECT m.* REPLACE (CASE WHEN EXISTS (
+      SELECT 1 FROM {src} x, opt o
+      WHERE lower(x.name) = lower(m.name) AND lower(x.email) = lower(m.email) AND x.send_email = '1'
+        AND lower(o.name) = lower(x.name) AND lower(o.email) = lower(x.email)) THEN '0' ELSE m.send_email END
+    AS send_email)
+  FROM {src} m)"""
+
+ACTIVATE_MEMBERS_SQL = f"WITH {_ACTIVATED} SELECT member_id, send_email FROM act"
+
+EXPIRE_MEMBERS_SQL = f"WITH {_ACTIVATED}, {_EXPIRED.format(src='act')} SELECT member_id, send_email FROM exp"
+
+SUPPRESS_BY_STATUS_SQL = f"WITH {_SUPPRESSED.format(src='members')} SELECT member_id, send_email FROM sup"
+
+ENABLE_MANAGERS_SQL = f"WITH {_MANAGERS.format(src='members')} SELECT member_id, send_email FROM mgr"
+
+PARSE_OPTOUT_SHEET_SQL = f"WITH {_OPTOUTS} SELECT * FROM opt"
+
+APPLY_OPTOUTS_SQL = f"WITH {_OPTOUTS}, {_OPTED.format(src='members')} SELECT member_id, send_email FROM oo"
+
+FILTER_SUBSCRIBED_SQL = """SELECT member_id, name, email, send_email FROM members
+WHERE send_email IS NOT NULL AND send_email NOT IN ('0', '2')"""
+
+RESOLVE_PROFILE_SQL = """SELECT no, subject,
+  CASE WHEN contains(subject, '빅데이터') OR contains(subject, 'BIGDATA') THEN 'BIGDATA'
+       WHEN contains(subject, '풀스택') OR contains(subject, 'FULLSTACK') THEN 'FULLSTACK'
+       WHEN contains(upper(subject), 'PM') THEN 'PM' END AS profile
+FROM courses"""
+
+_BLANK = "regexp_replace(coalesce({c}, ''), '[\\s\\p{{Z}}]', '', 'g') = ''"
+
+_MEMBER_SUBJECTS = f"""SELECT m.member_id, m.name, m.email, c.subject, m.send_email FROM {{src}} m JOIN courses c ON c.no = m.cno
+WHERE m.role <> 'MANAGER' OR {_BLANK.format(c='m.course_nos')}"""
+
+_MANAGER_SUBJECTS = f"""SELECT DISTINCT member_id, name, email, subject, send_email FROM (
+  SELECT m.member_id, m.name, m.email, m.send_email,
+         regexp_replace(unnest(string_split(m.course_nos, ',')), '^[\\s\\p{{Z}}]+|[\\s\\p{{Z}}]+$', '', 'g') AS tok
+  FROM {{src}} m WHERE m.role = 'MANAGER' AND NOT ({_BLANK.format(c='m.course_nos')})) t
+JOIN courses c ON regexp_full_match(t.tok, '[0-9]+') AND c.no = try_cast(t.tok AS INTEGER)"""
+
+MEMBER_SUBJECTS_SQL = f"SELECT member_id, subject FROM ({_MEMBER_SUBJECTS.replace('{src}', 'members')})"
+
+MANAGER_SUBJECTS_SQL = f"SELECT member_id, subject FROM ({_MANAGER_SUBJECTS.replace('{src}', 'members')})"
+
+SHIFT_BY_MONTHS_SQL = """SELECT no, start_date,
+  date_add(date_add(try_strptime(start_date, '%Y-%m-%d')::DATE, INTERVAL 4 MONTH), INTERVAL 15 DAY)::DATE AS shifted
+FROM courses"""
+
+_REFRESHED = f"""{_ACTIVATED}, {_EXPIRED.format(src='act')}, {_SUPPRESSED.format(src='exp')},
+{_MANAGERS.format(src='sup')}, {_OPTOUTS}, {_OPTED.format(src='mgr')},
+subs AS (SELECT * FROM oo WHERE send_email IS NOT NULL AND send_email NOT IN ('0', '2')),
+rr AS ({_MEMBER_SUBJECTS.replace('{src}', 'subs')} UNION ALL {_MANAGER_SUBJECTS.replace('{src}', 'subs')})"""
+
+REFRESH_RECIPIENTS_SQL = f"WITH {_REFRESHED} SELECT * FROM rr"
+
+RECIPIENT_COUNTS_BY_PROFILE_SQL = f"""WITH {_REFRESHED}
+SELECT subject, count(*) AS recipients, count(DISTINCT lower(email)) AS distinct_emails FROM rr GROUP BY subject"""

@@ -39,6 +39,19 @@ CASES = [
     ("company_posting_counts", Q.COMPANY_POSTING_COUNTS_SQL),
     ("repost_history", Q.REPOST_HISTORY_SQL),
     ("deadline_calendar", Q.DEADLINE_CALENDAR_SQL),
+    ("activate_members", Q.ACTIVATE_MEMBERS_SQL),
+    ("expire_members", Q.EXPIRE_MEMBERS_SQL),
+    ("suppress_by_status", Q.SUPPRESS_BY_STATUS_SQL),
+    ("enable_managers", Q.ENABLE_MANAGERS_SQL),
+    ("parse_optout_sheet", Q.PARSE_OPTOUT_SHEET_SQL),
+    ("apply_optouts", Q.APPLY_OPTOUTS_SQL),
+    ("filter_subscribed", Q.FILTER_SUBSCRIBED_SQL),
+    ("resolve_profile", Q.RESOLVE_PROFILE_SQL),
+    ("member_subjects", Q.MEMBER_SUBJECTS_SQL),
+    ("manager_subjects", Q.MANAGER_SUBJECTS_SQL),
+    ("shift_by_months", Q.SHIFT_BY_MONTHS_SQL),
+    ("refresh_recipients", Q.REFRESH_RECIPIENTS_SQL),
+    ("recipient_counts_by_profile", Q.RECIPIENT_COUNTS_BY_PROFILE_SQL),
 ]
 
 
