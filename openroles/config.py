@@ -206,3 +206,29 @@ class DigestSettings:
     sender: str = "digest@example.com"
     subject_prefix: str = "Weekly job postings"
     untracked_substrings: tuple[str, ...] = field(default_factory=lambda: ("@example.org",))
+
+
+@dataclass(frozen=True)
+class DigestTemplate:
+    """HTML pieces of a digest mail.
+
+    The page is split around its four slots (date, name, posting count and
+    body), so filling it is a plain concatenation and no piece is parsed as
+    a format string.
+    """
+
+    page_before_date: str = "<html><body><p>Postings of the week, "
+    page_before_name: str = "</p><p>Hello "
+    page_before_count: str = ", this week brings "
+    page_before_body: str = " postings that fit your course.</p>"
+    page_end: str = "</body></html>"
+    board_open: str = "<h3>"
+    board_close: str = "</h3><table>"
+    table_close: str = "</table>"
+    # A row's cells in order: link, company, deadline, title.
+    row_cells: tuple[str, str, str, str, str] = (
+        "<tr><td><a href=\"", "\">", "</a></td><td>", "</td><td>", "</td></tr>",
+    )
+    shortfall_notice: str = "<p>Fewer postings than usual matched this week.</p>"
+    feedback_block: str = "<div><a href=\"https://feedback.example.com\">Tell us what you think</a></div>"
+    optout_block: str = "<div><a href=\"https://optout.example.com\">Unsubscribe</a></div>"

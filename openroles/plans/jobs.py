@@ -19,6 +19,7 @@ from openroles.config import DEFAULT_AS_OF, DigestSettings
 from openroles.functions.text import company_key, shift_months
 from openroles.operators import audience as A
 from openroles.operators import digest as D
+from openroles.operators import messages as M
 from openroles.operators import postings as P
 from openroles.operators import reports as R
 from openroles.operators import selection as S
@@ -330,3 +331,58 @@ def refresh_recipients(
 def recipient_counts_by_profile(spark: SparkSession, root: str, as_of: _dt.date = AS_OF) -> DataFrame:
     """Recipient rows and distinct addresses per subject after the refresh."""
     return A.recipient_counts(refresh_recipients(spark, root, as_of))
+
+
+def render_digests(spark: SparkSession, root: str, as_of: _dt.date = AS_OF) -> DataFrame:
+    """One HTML body per profile from this week's digest selection."""
+    selection = digest_run(spark, root, as_of).selection
+    return M.render_digests(selection, load(spark, root, "profiles"))
+
+
+def personalize_digests(spark: SparkSession, root: str, as_of: _dt.date = AS_OF) -> DataFrame:
+    """One filled message per recipient and subject."""
+    digests = render_digests(spark, root, as_of)
+    return M.personalize_digests(refresh_recipients(spark, root, as_of), digests, as_of)
+
+
+def outbox_path(spark: SparkSession, root: str) -> str:
+    """The outbox kept for the tables below ``root``, in the shared folder."""
+    tag = hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:16]
+    return os.path.join(shared_dir(spark), "outbox", tag)
+
+
+def send_weekly_digests(
+    spark: SparkSession,
+    root: str,
+    as_of: _dt.date = AS_OF,
+    settings: DigestSettings = DigestSettings(),
+    log_path: str | None = None,
+    outbox: str | None = None,
+    run_ts: str | None = None,
+) -> DataFrame:
+    """The whole weekly run: refresh recipients, select and record postings, render, and fill the outbox.
+
+    The selection and the outbox rows are written under one run id, so a
+    retried run replaces both instead of adding to them. Returns the outbox
+    rows of this run as written.
+    """
+    run_ts = run_ts or default_run_ts(as_of)
+    people = refresh_recipients(spark, root, as_of)
+    stages = digest_run(spark, root, as_of, settings, log_path=log_path, run_ts=run_ts)
+    digests = M.render_digests(stages.selection, load(spark, root, "profiles"), total=settings.total)
+    messages = M.personalize_digests(people, digests, as_of)
+    run_id = run_ts_digits(run_ts)
+    rows = M.outbox_rows(messages, run_id, settings.sender, settings.subject_prefix, settings.untracked_substrings)
+    path = outbox or outbox_path(spark, root)
+    M.write_outbox(rows, path)
+    return spark.read.parquet(path).filter(F.col("run_id") == run_id)
+
+
+def write_outbox(spark: SparkSession, root: str, as_of: _dt.date = AS_OF) -> DataFrame:
+    """Outbox rows of this week's run, written partitioned by run."""
+    return send_weekly_digests(spark, root, as_of)
+
+
+def run_ts_digits(run_ts: str) -> str:
+    """Run id of a run timestamp: its digits."""
+    return "".join(ch for ch in run_ts if ch.isdigit())
