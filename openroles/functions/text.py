@@ -166,6 +166,11 @@ def log_time_text(c: Column | str) -> Column:
     return F.date_format(col_(c), "yyyy-MM-dd HH:mm:ss")
 
 
+def millis(c: Column | str) -> Column:
+    """A naive timestamp cut to milliseconds."""
+    return F.date_trunc("millisecond", col_(c)).cast("timestamp_ntz")
+
+
 def stored_time_text(c: Column | str) -> Column:
     """Crawl time as stored (milliseconds, truncated)."""
     return F.date_format(col_(c), "yyyy-MM-dd HH:mm:ss.SSS")

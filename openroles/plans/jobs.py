@@ -16,8 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from openroles.config import DEFAULT_AS_OF, DigestSettings
+from openroles.functions import text as T
 from openroles.functions.text import company_key, shift_months
 from openroles.operators import audience as A
+from openroles.operators import cleaning as C
 from openroles.operators import digest as D
 from openroles.operators import messages as M
 from openroles.operators import postings as P
@@ -386,3 +388,61 @@ def write_outbox(spark: SparkSession, root: str, as_of: _dt.date = AS_OF) -> Dat
 def run_ts_digits(run_ts: str) -> str:
     """Run id of a run timestamp: its digits."""
     return "".join(ch for ch in run_ts if ch.isdigit())
+
+
+def _distinct(spark: SparkSession, root: str, table: str, column: str) -> DataFrame:
+    return load(spark, root, table).select(column).distinct()
+
+
+def normalize_listing_deadlines(spark: SparkSession, root: str, as_of: _dt.date = AS_OF) -> DataFrame:
+    """Each distinct incruit deadline text with its normalised form."""
+    d = _distinct(spark, root, "incruit", "deadline").select(F.col("deadline").alias("d"))
+    return d.withColumn("normalized", T.listing_deadline("d", as_of))
+
+
+def normalize_dotted_deadlines(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct jumpit deadline text cut at the first space, dots as hyphens."""
+    d = _distinct(spark, root, "jumpit", "deadline").select(F.col("deadline").alias("d"))
+    return d.withColumn("normalized", T.dotted_deadline("d"))
+
+
+def clean_category_tags(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct incruit tag text as a tidy comma-and-space list."""
+    return _distinct(spark, root, "incruit", "keywords").withColumn("tags", T.category_tags("keywords"))
+
+
+def clean_sector_keywords(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct saramin sector text as pipe-joined keywords."""
+    return _distinct(spark, root, "saramin", "keywords").withColumn("cleaned", T.sector_keywords("keywords"))
+
+
+def build_attribute_maps(spark: SparkSession, root: str) -> DataFrame:
+    """Attribute maps of incruit rows from their stored label and value pairs."""
+    rows = load(spark, root, "incruit").filter(F.col("extra").isNotNull()).dropDuplicates(["seq"])
+    attrs = C.attribute_map(F.map_keys("extra"), F.map_values("extra"), drop_blank=True)
+    return rows.select("seq", attrs.alias("attributes"))
+
+
+NEW_WANTED_TEXT = ("address", "industry", "history", "deadline", "revenue", "employee_count", "salary")
+
+
+def normalize_missing(spark: SparkSession, root: str) -> DataFrame:
+    """new_wanted rows with text placeholders for missing values turned into NULL."""
+    rows = load(spark, root, "new_wanted").select("seq", *NEW_WANTED_TEXT)
+    return C.normalize_missing(rows, NEW_WANTED_TEXT)
+
+
+def split_requirement_bullets(spark: SparkSession, root: str) -> DataFrame:
+    """jumpit qualification blocks as bullet items."""
+    rows = load(spark, root, "jumpit").filter(F.col("qualifications").isNotNull()).dropDuplicates(["seq"])
+    return rows.select("seq", T.requirement_bullets("qualifications").alias("items"))
+
+
+def stamp_crawl_times(spark: SparkSession, root: str) -> DataFrame:
+    """jumpit crawl times cut to milliseconds, with their stored and logged text forms."""
+    return load(spark, root, "jumpit").select(
+        "seq",
+        T.millis("date").alias("crawled_ms"),
+        T.stored_time_text("date").alias("stored_text"),
+        T.log_time_text("date").alias("log_text"),
+    )

@@ -343,3 +343,43 @@ REFRESH_RECIPIENTS_SQL = f"WITH {_REFRESHED} SELECT * FROM rr"
 
 RECIPIENT_COUNTS_BY_PROFILE_SQL = f"""WITH {_REFRESHED}
 SELECT subject, count(*) AS recipients, count(DISTINCT lower(email)) AS distinct_emails FROM rr GROUP BY subject"""
+
+NORMALIZE_LISTING_DEADLINES_SQL = f"""SELECT d,
+  CASE WHEN contains(d, '채용시') THEN '채용시'
+       WHEN contains(d, '상시') THEN '상시'
+       WHEN regexp_matches(d, '~[0-9]{{1,2}}\\.[0-9]{{1,2}}') THEN
+         strftime({AS_OF_LITERAL}, '%Y') || '-' || lpad(regexp_extract(d, '~([0-9]{{1,2}})\\.([0-9]{{1,2}})', 1), 2, '0')
+         || '-' || lpad(regexp_extract(d, '~([0-9]{{1,2}})\\.([0-9]{{1,2}})', 2), 2, '0')
+       WHEN regexp_matches(d, '[0-9]+시 마감') THEN strftime({AS_OF_LITERAL}, '%Y-%m-%d')
+  END AS normalized
+FROM (SELECT DISTINCT deadline AS d FROM incruit)"""
+
+NORMALIZE_DOTTED_DEADLINES_SQL = """SELECT d, replace(split_part(d, ' ', 1), '.', '-') AS normalized
+FROM (SELECT DISTINCT deadline AS d FROM jumpit)"""
+
+CLEAN_CATEGORY_TAGS_SQL = """SELECT keywords,
+  array_to_string(list_filter(list_transform(string_split(keywords, ','),
+      lambda x: regexp_replace(x, '^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g')), lambda x: x <> ''), ', ') AS tags
+FROM (SELECT DISTINCT keywords FROM incruit)"""
+
+CLEAN_SECTOR_KEYWORDS_SQL = """SELECT keywords, regexp_replace(replace(keywords, chr(10), '|'), '\\|외$', '') AS cleaned
+FROM (SELECT DISTINCT keywords FROM saramin)"""
+
+NORMALIZE_MISSING_SQL = "SELECT seq, " + ", ".join(
+    f"CASE WHEN regexp_replace({c}, '[\\s\\p{{Z}}]', '', 'g') = '' OR {c} IN ('-', 'NULL', 'None') "
+    f"THEN NULL ELSE {c} END AS {c}"
+    for c in ("address", "industry", "history", "deadline", "revenue", "employee_count", "salary")
+) + " FROM new_wanted"
+
+SPLIT_REQUIREMENT_BULLETS_SQL = """SELECT DISTINCT ON (seq) seq,
+  string_split(replace(qualifications, '•', ''), chr(10))[2:] AS items
+FROM jumpit WHERE qualifications IS NOT NULL"""
+
+STAMP_CRAWL_TIMES_SQL = """SELECT seq, date_trunc('millisecond', date)::TIMESTAMP AS crawled_ms,
+  strftime(date, '%Y-%m-%d %H:%M:%S.%g') AS stored_text, strftime(date, '%Y-%m-%d %H:%M:%S') AS log_text
+FROM jumpit"""
+
+BUILD_ATTRIBUTE_MAPS_SQL = """SELECT DISTINCT ON (seq) seq,
+  map_from_entries(list_filter(map_entries(extra),
+      lambda e: regexp_replace(coalesce(e.value, ''), '[\\s\\p{Z}]', '', 'g') <> '')) AS attributes
+FROM incruit WHERE extra IS NOT NULL"""

@@ -39,6 +39,14 @@ CASES = [
     ("company_posting_counts", Q.COMPANY_POSTING_COUNTS_SQL),
     ("repost_history", Q.REPOST_HISTORY_SQL),
     ("deadline_calendar", Q.DEADLINE_CALENDAR_SQL),
+    ("normalize_listing_deadlines", Q.NORMALIZE_LISTING_DEADLINES_SQL),
+    ("normalize_dotted_deadlines", Q.NORMALIZE_DOTTED_DEADLINES_SQL),
+    ("clean_category_tags", Q.CLEAN_CATEGORY_TAGS_SQL),
+    ("clean_sector_keywords", Q.CLEAN_SECTOR_KEYWORDS_SQL),
+    ("normalize_missing", Q.NORMALIZE_MISSING_SQL),
+    ("split_requirement_bullets", Q.SPLIT_REQUIREMENT_BULLETS_SQL),
+    ("stamp_crawl_times", Q.STAMP_CRAWL_TIMES_SQL),
+    ("build_attribute_maps", Q.BUILD_ATTRIBUTE_MAPS_SQL),
     ("activate_members", Q.ACTIVATE_MEMBERS_SQL),
     ("expire_members", Q.EXPIRE_MEMBERS_SQL),
     ("suppress_by_status", Q.SUPPRESS_BY_STATUS_SQL),
