@@ -15,7 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from openroles.config import DEFAULT_AS_OF, DigestSettings
+from openroles.config import BOARDS, DEFAULT_AS_OF, DigestSettings
 from openroles.functions import text as T
 from openroles.functions.text import company_key, shift_months
 from openroles.operators import audience as A
@@ -25,7 +25,9 @@ from openroles.operators import messages as M
 from openroles.operators import postings as P
 from openroles.operators import reports as R
 from openroles.operators import selection as S
+from openroles import schemas
 from openroles.session import materialize, new_work_dir, shared_dir
+from openroles.sinks import snapshot_tables
 from openroles.sources import send_log as L
 from openroles.sources.tables import load, load_boards
 
@@ -185,7 +187,9 @@ def digest_run(
     stages = D.digest_stages(candidates, status, history, settings)
     if record:
         selection = materialize(stages.selection, spark, "selection")
-        L.append_send_log(spark, selection, run_ts, path)
+        names = [p.profile for p in _profiles(spark, root)]
+        slots = [(p, b.display_name) for p in names for b in BOARDS]
+        L.append_send_log(spark, selection, run_ts, path, slots=slots)
         stages.selection = selection
     return stages
 
@@ -446,3 +450,24 @@ def stamp_crawl_times(spark: SparkSession, root: str) -> DataFrame:
         T.stored_time_text("date").alias("stored_text"),
         T.log_time_text("date").alias("log_text"),
     )
+
+
+BOARD_TABLES = ("saramin", "incruit", "new_wanted", "jumpit")
+
+
+def snapshot_board_tables(
+    spark: SparkSession, root: str, as_of: _dt.date = AS_OF, out: str | None = None
+) -> DataFrame:
+    """Write a dated copy of each board table and report a status per table."""
+    target = out or os.path.join(shared_dir(spark), "snapshots")
+    loaders = {name: (lambda name=name: load(spark, root, name)) for name in BOARD_TABLES}
+    return snapshot_tables(spark, loaders, target, as_of)
+
+
+def scan_board_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and declared columns of each board, member and course table, read with validated schemas."""
+    report = []
+    for name in (*BOARD_TABLES, "members", "courses"):
+        df = load(spark, root, name, validate=True)
+        report.append((name, df.count(), len(schemas.TABLES[name].fields)))
+    return spark.createDataFrame(report, "table_name string, rows bigint, columns int")

@@ -383,3 +383,18 @@ BUILD_ATTRIBUTE_MAPS_SQL = """SELECT DISTINCT ON (seq) seq,
   map_from_entries(list_filter(map_entries(extra),
       lambda e: regexp_replace(coalesce(e.value, ''), '[\\s\\p{Z}]', '', 'g') <> '')) AS attributes
 FROM incruit WHERE extra IS NOT NULL"""
+
+SNAPSHOT_BOARD_TABLES_SQL = f"""SELECT * FROM (VALUES
+  ('saramin', {AS_OF_LITERAL}, (SELECT count(*) FROM saramin), 'ok'),
+  ('incruit', {AS_OF_LITERAL}, (SELECT count(*) FROM incruit), 'ok'),
+  ('new_wanted', {AS_OF_LITERAL}, (SELECT count(*) FROM new_wanted), 'ok'),
+  ('jumpit', {AS_OF_LITERAL}, (SELECT count(*) FROM jumpit), 'ok'))
+  AS t(table_name, snapshot_date, rows_copied, status)"""
+
+SCAN_BOARD_TABLES_SQL = """SELECT * FROM (VALUES
+  ('saramin', (SELECT count(*) FROM saramin), 16),
+  ('incruit', (SELECT count(*) FROM incruit), 19),
+  ('new_wanted', (SELECT count(*) FROM new_wanted), 15),
+  ('jumpit', (SELECT count(*) FROM jumpit), 19),
+  ('members', (SELECT count(*) FROM members), 8),
+  ('courses', (SELECT count(*) FROM courses), 4)) AS t(table_name, rows, columns)"""

@@ -11,6 +11,8 @@ that run.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -153,24 +155,25 @@ def append_send_log(
     run_ts: str,
     path: str,
     seed: DataFrame | None = None,
+    slots: Sequence[tuple[str, str]] = (),
 ) -> DataFrame:
     """Record one run's selection under ``run_ts`` and return the flat log.
 
     A log that does not exist yet starts from ``seed`` (nested runs, such as
-    an exported log). Re-running with the same ``run_ts`` replaces that run.
+    an exported log). ``slots`` lists (profile, board display name) pairs
+    the run covers, so a board with nothing selected is logged as an empty
+    list. Re-running with the same ``run_ts`` replaces that run.
     """
-    if not _exists(spark, path) and seed is not None:
-        write_runs(flatten_runs(seed), path)
-    # A marker row keeps a run with an empty selection in the log.
-    marker = spark.createDataFrame(
-        [(None,)], "x string"
-    ).select(
-        run_id_of(F.lit(run_ts)).alias("run_id"), F.lit(run_ts).alias("run_ts"),
-        F.lit(None).cast("string").alias("profile"), F.lit(None).cast("string").alias("board"),
+    open_send_log(spark, path, seed)
+    run_id = run_id_of(F.lit(run_ts))
+    # The run's own marker row keeps a run with an empty selection in the log.
+    markers = [(None, None), *slots]
+    empty = spark.createDataFrame(markers, "profile string, board string").select(
+        run_id.alias("run_id"), F.lit(run_ts).alias("run_ts"), "profile", "board",
         F.lit(None).cast("bigint").alias("k1"), F.lit(None).cast("bigint").alias("k2"),
         F.lit(None).cast("array<string>").alias("item"),
     )
-    write_runs(selection_to_log_rows(selection, run_ts).unionByName(marker), path)
+    write_runs(selection_to_log_rows(selection, run_ts).unionByName(empty), path)
     return read_runs(spark, path)
 
 

@@ -39,6 +39,8 @@ CASES = [
     ("company_posting_counts", Q.COMPANY_POSTING_COUNTS_SQL),
     ("repost_history", Q.REPOST_HISTORY_SQL),
     ("deadline_calendar", Q.DEADLINE_CALENDAR_SQL),
+    ("snapshot_board_tables", Q.SNAPSHOT_BOARD_TABLES_SQL),
+    ("scan_board_tables", Q.SCAN_BOARD_TABLES_SQL),
     ("normalize_listing_deadlines", Q.NORMALIZE_LISTING_DEADLINES_SQL),
     ("normalize_dotted_deadlines", Q.NORMALIZE_DOTTED_DEADLINES_SQL),
     ("clean_category_tags", Q.CLEAN_CATEGORY_TAGS_SQL),
