@@ -21,7 +21,9 @@ from openroles.functions.text import company_key, shift_months
 from openroles.operators import audience as A
 from openroles.operators import cleaning as C
 from openroles.operators import digest as D
+from openroles.operators import extract as X
 from openroles.operators import messages as M
+from openroles.operators import pages as PG
 from openroles.operators import postings as P
 from openroles.operators import reports as R
 from openroles.operators import selection as S
@@ -471,3 +473,84 @@ def scan_board_tables(spark: SparkSession, root: str) -> DataFrame:
         df = load(spark, root, name, validate=True)
         report.append((name, df.count(), len(schemas.TABLES[name].fields)))
     return spark.createDataFrame(report, "table_name string, rows bigint, columns int")
+
+
+def _pages(spark: SparkSession, root: str) -> DataFrame:
+    return load(spark, root, "page_snapshots")
+
+
+def _links(spark: SparkSession, root: str) -> DataFrame:
+    return PG.listing_links(X.dom_pass(_pages(spark, root), "listing"))
+
+
+def extract_listing_links(spark: SparkSession, root: str) -> DataFrame:
+    """Posting links found on captured incruit and jumpit listing pages."""
+    return _links(spark, root).select("crawl_id", "page_url", "captured_at", "pos", "link")
+
+
+def extract_listing_cards(spark: SparkSession, root: str) -> DataFrame:
+    """Listing cards of every board with the fields beside each link, cleaned."""
+    cards = PG.listing_cards(X.dom_pass(_pages(spark, root), "listing"))
+    return cards.select(
+        "crawl_id", "source", "category_code", "page_no", "pos", "link",
+        T.category_tags("tags_text").alias("tags"),
+        "deadline_text", "age_text", T.sector_keywords("sector_text").alias("sector_keywords"),
+    )
+
+
+def derive_posting_age(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct incruit listing age text with its age in days."""
+    listings = X.dom_pass(_pages(spark, root), "listing").filter(F.col("source") == "incruit")
+    texts = listings.select(F.explode("cell_last_spans").alias("t")).distinct()
+    return texts.withColumn("age", T.posting_age("t"))
+
+
+def cap_listing(spark: SparkSession, root: str, n: int = 400) -> DataFrame:
+    """The first ``n`` posting links of each crawl and category."""
+    out = PG.cap_listing(_links(spark, root), n)
+    return out.select("crawl_id", "category_code", "page_no", "pos", "link", "position")
+
+
+def take_while_fresh(spark: SparkSession, root: str, max_age: int = 10) -> DataFrame:
+    """incruit listing cards before the first one older than ``max_age`` days, per crawl and category."""
+    cards = PG.listing_cards(X.dom_pass(_pages(spark, root), "listing")).filter(F.col("source") == "incruit")
+    out = PG.take_while_fresh(cards, max_age)
+    return out.select("crawl_id", "category_code", "page_no", "pos", "link", "age_text", "age")
+
+
+def ingest_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Links per crawl, board and listing page with a running total."""
+    return PG.ingest_counts(_links(spark, root))
+
+
+def extract_company_facts(spark: SparkSession, root: str) -> DataFrame:
+    """Company facts read from captured company pages."""
+    facts = X.company_facts(X.dom_pass(_pages(spark, root), "company"))
+    return facts.select("url", "captured_at", "history", "address", "revenue", "operating_profit", "salary",
+                        "employee_count")
+
+
+COMPANY_FIELDS = ("industry", "history", "revenue", "salary", "employee_count", "address")
+
+
+def resolve_company_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per company URL, each field from the first filled page slot."""
+    slots = spark.createDataFrame(PG.company_slots(), "field string, section int, item int, priority int")
+    return PG.resolve_company_profile(load(spark, root, "company_cells"), slots, COMPANY_FIELDS)
+
+
+def quarantine_pages(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
+    """Each captured detail page with its reject reason (NULL when accepted).
+
+    Rejected pages are written with their reason to the quarantine table
+    (a fresh folder in the shared folder by default).
+    """
+    pages = _pages(spark, root).filter(F.col("kind") == "detail")
+    staged = pages.select(*X.PAGE_KEYS, "html", F.col("html").isNull().alias("_no_html"),
+                          F.coalesce(F.col("html").contains(PG.SYNDICATION_MARK), F.lit(False)).alias("_synd"))
+    parsed = X.dom_pass(staged, "detail", keep_empty=True)
+    judged = parsed.withColumn("reason", PG.reject_reason("has_h1", "_no_html", "_synd"))
+    judged = materialize(judged.select(*X.PAGE_KEYS, "title", "reason"), spark, "judged-pages")
+    path = quarantine or new_work_dir(spark, "quarantine")
+    judged.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(path)
+    return judged.select("url", "captured_at", "crawl_id", "reason")

@@ -398,3 +398,86 @@ SCAN_BOARD_TABLES_SQL = """SELECT * FROM (VALUES
   ('jumpit', (SELECT count(*) FROM jumpit), 19),
   ('members', (SELECT count(*) FROM members), 8),
   ('courses', (SELECT count(*) FROM courses), 4)) AS t(table_name, rows, columns)"""
+
+_SLOTS = """slots(field, section, item, priority) AS (VALUES
+  ('industry', 7, 1, 0), ('industry', 8, 1, 1), ('industry', 9, 1, 2), ('industry', 6, 1, 3),
+  ('history', 7, 2, 0), ('history', 8, 2, 1), ('history', 9, 2, 2), ('history', 6, 2, 3),
+  ('revenue', 7, 4, 0), ('revenue', 8, 4, 1), ('revenue', 9, 4, 2), ('revenue', 6, 4, 3),
+  ('salary', 7, 6, 0), ('salary', 8, 6, 1), ('salary', 9, 6, 2), ('salary', 6, 6, 3),
+  ('employee_count', 7, 12, 0), ('employee_count', 8, 12, 1), ('employee_count', 8, 9, 2),
+  ('employee_count', 9, 12, 3), ('employee_count', 6, 12, 4), ('employee_count', 7, 15, 5),
+  ('employee_count', 8, 15, 6), ('employee_count', 7, 13, 7), ('employee_count', 7, 9, 8),
+  ('employee_count', 9, 9, 9), ('employee_count', 6, 9, 10), ('employee_count', 8, 13, 11),
+  ('employee_count', 7, 10, 12),
+  ('address', 3, 0, 0), ('address', 4, 0, 1), ('address', 2, 0, 2))"""
+
+RESOLVE_COMPANY_PROFILE_SQL = f"""WITH {_SLOTS},
+v AS (SELECT c.company_url, s.field, s.priority, c.value FROM company_cells c JOIN slots s USING (section, item)
+      WHERE regexp_replace(coalesce(c.value, ''), '[\\s\\p{{Z}}]', '', 'g') <> ''),
+b AS (SELECT company_url, field, arg_min(value, (priority, value)) AS value FROM v GROUP BY ALL),
+u AS (SELECT DISTINCT company_url FROM company_cells)
+SELECT u.company_url,
+  max(CASE WHEN field = 'industry' AND value <> '-' THEN value END) AS industry,
+  max(CASE WHEN field = 'history' AND value <> '-' THEN value END) AS history,
+  max(CASE WHEN field = 'revenue' AND value <> '-' THEN value END) AS revenue,
+  max(CASE WHEN field = 'salary' AND value <> '-' THEN value END) AS salary,
+  max(CASE WHEN field = 'employee_count' AND value <> '-' THEN value END) AS employee_count,
+  max(CASE WHEN field = 'address' AND value <> '-' THEN value END) AS address
+FROM u LEFT JOIN b USING (company_url) GROUP BY u.company_url"""
+
+# Hrefs of real anchors: scripts removed, the &amp; entity decoded.
+_HREFS = """list_transform(regexp_extract_all(regexp_replace(html, '<script.*?</script>', '', 'gs'),
+    '<a\\s[^>]*href="([^"]*)"', 1), lambda h: replace(h, '&amp;', '&'))"""
+
+_LINKS = f"""lk AS (
+  SELECT crawl_id, source, category_code, page_no, url AS page_url, captured_at, (p.pos - 1)::INT AS pos,
+         CASE WHEN source = 'jumpit' THEN 'https://jumpit.saramin.example.com' || p.href
+              WHEN starts_with(p.href, 'http') THEN p.href
+              ELSE 'https://job.incruit.example.com' || p.href END AS link
+  FROM (
+    SELECT *, unnest(list_zip(generate_series(1, len(h)), h)) AS z FROM (
+      SELECT *, CASE WHEN source = 'incruit' THEN list_filter({_HREFS}, lambda x: contains(x, 'jobdb_info/jobpost.asp'))
+                     ELSE {_HREFS} END AS h
+      FROM page_snapshots WHERE kind = 'listing' AND html IS NOT NULL AND source IN ('incruit', 'jumpit'))
+  ) q, LATERAL (SELECT q.z[1] AS pos, q.z[2] AS href) p)"""
+
+EXTRACT_LISTING_LINKS_SQL = f"WITH {_LINKS} SELECT crawl_id, page_url, captured_at, pos, link FROM lk"
+
+CAP_LISTING_SQL = f"""WITH {_LINKS}
+SELECT * FROM (
+  SELECT crawl_id, category_code, page_no, pos, link,
+         row_number() OVER (PARTITION BY crawl_id, category_code ORDER BY page_no, pos, page_url, captured_at)::INT
+           AS position
+  FROM lk) WHERE position <= 400"""
+
+INGEST_COUNTS_SQL = f"""WITH {_LINKS},
+c AS (SELECT crawl_id, source, page_no, count(*) AS links FROM lk GROUP BY ALL)
+SELECT *, sum(links) OVER (PARTITION BY crawl_id, source ORDER BY page_no
+                           RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)::BIGINT AS running FROM c"""
+
+QUARANTINE_PAGES_SQL = """SELECT url, captured_at, crawl_id,
+  CASE WHEN html IS NULL THEN 'capture_failed'
+       WHEN regexp_replace(coalesce(final_url, ''), '[\\s\\p{Z}]', '', 'g') = '' THEN 'no_url'
+       WHEN contains(final_url, '/error/404') THEN 'not_found'
+       WHEN contains(final_url, '/inspection') THEN 'inspection'
+       WHEN contains(html, '제공된 공고입니다.') THEN 'syndicated'
+       WHEN NOT regexp_matches(regexp_replace(html, '<script.*?</script>', '', 'gs'), '<h1[\\s>]') THEN 'missing_title'
+  END AS reason
+FROM page_snapshots WHERE kind = 'detail'"""
+
+# Company page text with tags turned into line breaks (these pages hold only block elements).
+_FACT = "nullif(trim(regexp_extract(t, '{label}{pat}', 1)), '')"
+
+EXTRACT_COMPANY_FACTS_SQL = """WITH p AS (
+  SELECT url, captured_at,
+         regexp_replace(regexp_replace(regexp_replace(html, '<script.*?</script>', '', 'gs'), '<[^>]+>', chr(10), 'g'),
+                        '\\n(\\s*\\n)+', chr(10), 'g') AS t
+  FROM page_snapshots WHERE kind = 'company' AND html IS NOT NULL)
+SELECT url, captured_at,
+  nullif(trim(regexp_extract(t, '업력[^\\n]*\\n\\s*([^\\n]*\\S)', 1)), '') AS history,
+  nullif(trim(regexp_extract(t, '대표주소[^\\n]*\\n([^\\n]*)', 1)), '') AS address,
+  nullif(trim(regexp_extract(t, '매출액[^\\S\\n]*\\n?\\s*([^\\n]*?원)', 1)), '') AS revenue,
+  nullif(trim(regexp_extract(t, '영업이익[^\\S\\n]*\\n?\\s*([^\\n]*?원)', 1)), '') AS operating_profit,
+  nullif(trim(regexp_extract(t, '전체[^\\S\\n]*\\n?\\s*([^\\n]*?원)', 1)), '') AS salary,
+  nullif(trim(regexp_extract(t, '직원수[^\\S\\n]*\\n?\\s*([^\\n]*?명)', 1)), '') AS employee_count
+FROM p"""

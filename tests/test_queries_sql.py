@@ -39,6 +39,12 @@ CASES = [
     ("company_posting_counts", Q.COMPANY_POSTING_COUNTS_SQL),
     ("repost_history", Q.REPOST_HISTORY_SQL),
     ("deadline_calendar", Q.DEADLINE_CALENDAR_SQL),
+    ("resolve_company_profile", Q.RESOLVE_COMPANY_PROFILE_SQL),
+    ("extract_listing_links", Q.EXTRACT_LISTING_LINKS_SQL),
+    ("cap_listing", Q.CAP_LISTING_SQL),
+    ("ingest_counts", Q.INGEST_COUNTS_SQL),
+    ("quarantine_pages", Q.QUARANTINE_PAGES_SQL),
+    ("extract_company_facts", Q.EXTRACT_COMPANY_FACTS_SQL),
     ("snapshot_board_tables", Q.SNAPSHOT_BOARD_TABLES_SQL),
     ("scan_board_tables", Q.SCAN_BOARD_TABLES_SQL),
     ("normalize_listing_deadlines", Q.NORMALIZE_LISTING_DEADLINES_SQL),
