@@ -64,7 +64,7 @@ def cap_listing(links: DataFrame, n: int = 400) -> DataFrame:
     The limit is planned as a window group limit, so each task ships at most
     ``n`` rows per (crawl, category) to the final ranking.
     """
-    w = Window.partitionBy("crawl_id", "category_code").orderBy("page_no", "pos", "page_url", "captured_at")
+    w = Window.partitionBy("crawl_id", "category_code").orderBy(F.col("page_no").asc_nulls_last(), "pos", "page_url", "captured_at")
     return links.withColumn("position", F.row_number().over(w)).filter(F.col("position") <= n) \
         .withColumn("position", F.col("position").cast("int"))
 
@@ -75,7 +75,7 @@ def take_while_fresh(cards: DataFrame, max_age: int = 10) -> DataFrame:
     A running maximum of the age (rows up to the current one) marks the
     cut; fresh cards after a stale one are dropped too.
     """
-    w = Window.partitionBy("crawl_id", "category_code").orderBy("page_no", "pos", "page_url", "captured_at") \
+    w = Window.partitionBy("crawl_id", "category_code").orderBy(F.col("page_no").asc_nulls_last(), "pos", "page_url", "captured_at") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     aged = cards.withColumn("age", posting_age("age_text"))
     return aged.withColumn("_max_age", F.max("age").over(w)).filter(F.col("_max_age") <= max_age).drop("_max_age")
@@ -84,7 +84,8 @@ def take_while_fresh(cards: DataFrame, max_age: int = 10) -> DataFrame:
 def ingest_counts(links: DataFrame) -> DataFrame:
     """Links per crawl, board and listing page, with a running total over pages of the crawl and board."""
     per_page = links.groupBy("crawl_id", "source", "page_no").agg(F.count(F.lit(1)).alias("links"))
-    w = Window.partitionBy("crawl_id", "source").orderBy("page_no") \
+    # Pages without a number come last.
+    w = Window.partitionBy("crawl_id", "source").orderBy(F.col("page_no").asc_nulls_last()) \
         .rangeBetween(Window.unboundedPreceding, Window.currentRow)
     return per_page.withColumn("running", F.sum("links").over(w))
 
