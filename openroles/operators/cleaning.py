@@ -12,10 +12,19 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from openroles.config import JOB_CATEGORIES, MISSING_TOKENS
+from openroles.config import INCRUIT_DROPPED_LABELS, INCRUIT_LABELS, JOB_CATEGORIES, MISSING_TOKENS
 from openroles.functions.text import is_blank, null_if_missing
 
 
+# incruit detail labels that become stored columns (the page's own title,
+# company, link, body and listing fields come from elsewhere).
+INCRUIT_COLUMNS = {
+    k: v for k, v in INCRUIT_LABELS.items()
+    if k not in ("title", "company", "description_text", "url", "category", "deadline")
+}
+INCRUIT_DROPPED = INCRUIT_DROPPED_LABELS
+
+
 def normalize_missing(
     table: DataFrame, columns: Sequence[str], fill: str | None = None, tokens: Sequence[str] = MISSING_TOKENS
 ) -> DataFrame:

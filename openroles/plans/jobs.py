@@ -22,6 +22,7 @@ from openroles.operators import audience as A
 from openroles.operators import cleaning as C
 from openroles.operators import digest as D
 from openroles.operators import extract as X
+from openroles.operators import ingest as IG
 from openroles.operators import messages as M
 from openroles.operators import pages as PG
 from openroles.operators import postings as P
@@ -32,6 +33,7 @@ from openroles.session import materialize, new_work_dir, shared_dir
 from openroles.sinks import snapshot_tables
 from openroles.sources import send_log as L
 from openroles.sources.tables import load, load_boards
+from openroles.sources.versions import write_version
 
 AS_OF: _dt.date = DEFAULT_AS_OF
 
@@ -554,3 +556,86 @@ def quarantine_pages(spark: SparkSession, root: str, quarantine: str | None = No
     path = quarantine or new_work_dir(spark, "quarantine")
     judged.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(path)
     return judged.select("url", "captured_at", "crawl_id", "reason")
+
+
+def _details(spark: SparkSession, root: str) -> DataFrame:
+    return IG.extract_detail_fields(IG.accepted_details(_pages(spark, root)))
+
+
+def extract_detail_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Per-board fields of accepted detail pages."""
+    return _details(spark, root).select(
+        "source", "url", "captured_at", "title", "company", "company_link", "body_link", "attrs",
+        "experience", "education", "job_type", "location", "salary", "period_deadline", "wanted_deadline",
+        "wanted_career", "requirements", "preferred",
+    )
+
+
+def normalize_period_deadlines(spark: SparkSession, root: str) -> DataFrame:
+    """saramin detail deadlines read from the fourth line of the period block."""
+    d = _details(spark, root).filter(F.col("source") == "saramin")
+    return d.select("url", "period_text", "period_deadline")
+
+
+def pivot_labelled_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Experience, education, job type, location and salary from saramin detail text."""
+    d = _details(spark, root).filter(F.col("source") == "saramin")
+    return d.select("url", "experience", "education", "job_type", "location", "salary")
+
+
+def choose_description(spark: SparkSession, root: str) -> DataFrame:
+    """Description text of each captured body page."""
+    bodies = X.dom_pass(_pages(spark, root), "body")
+    return bodies.select("source", "url", IG.choose_description("inner_text", "outer_text").alias("description_text"))
+
+
+def widen_attributes(spark: SparkSession, root: str) -> DataFrame:
+    """incruit detail attribute maps as fixed columns, leftovers kept in a map."""
+    d = _details(spark, root).filter(F.col("source") == "incruit")
+    mapping = {k: v for k, v in C.INCRUIT_COLUMNS.items()}
+    out = C.widen_attributes(d, "attrs", mapping, C.INCRUIT_DROPPED)
+    return out.select("url", *mapping.values(), "extra")
+
+
+def label_job_category(spark: SparkSession, root: str) -> DataFrame:
+    """saramin listing cards with the label of their category code."""
+    cards = PG.listing_cards(X.dom_pass(_pages(spark, root), "listing")).filter(F.col("source") == "saramin")
+    out = C.label_job_category(cards, "category_code", C.job_category_labels(spark), "job_cat")
+    return out.select("crawl_id", "category_code", "page_no", "pos", "link", "job_cat")
+
+
+def assemble_postings(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted detail rows with their listing card, body text and company facts attached."""
+    pages = _pages(spark, root)
+    out = IG.assemble_postings(
+        _details(spark, root), PG.listing_cards(X.dom_pass(pages, "listing")),
+        X.dom_pass(pages, "body"), X.dom_pass(pages, "company"),
+    )
+    return out.select("source", "url", "title", "company", "category_code", "tags_text", "deadline_text",
+                      "sector_text", "description_text", "history", "address", "revenue", "employee_count")
+
+
+def _ingest(spark: SparkSession, root: str, source: str, as_of: _dt.date, out: str | None) -> DataFrame:
+    merged = IG.ingest_board(spark, _pages(spark, root), load(spark, root, source), source, as_of,
+                             C.job_category_labels(spark))
+    return write_version(spark, merged, out or new_work_dir(spark, source), "1")
+
+
+def ingest_saramin_pages(spark: SparkSession, root: str, as_of: _dt.date = AS_OF, out: str | None = None) -> DataFrame:
+    """saramin captured pages merged into its stored table (first stored version wins, known titles skipped)."""
+    return _ingest(spark, root, "saramin", as_of, out)
+
+
+def ingest_incruit_pages(spark: SparkSession, root: str, as_of: _dt.date = AS_OF, out: str | None = None) -> DataFrame:
+    """incruit captured pages merged into its stored table (batch columns change, creation time kept)."""
+    return _ingest(spark, root, "incruit", as_of, out)
+
+
+def ingest_wanted_pages(spark: SparkSession, root: str, as_of: _dt.date = AS_OF, out: str | None = None) -> DataFrame:
+    """wanted captured pages merged into its stored table (latest crawl replaces the row)."""
+    return _ingest(spark, root, "new_wanted", as_of, out)
+
+
+def ingest_jumpit_pages(spark: SparkSession, root: str, as_of: _dt.date = AS_OF, out: str | None = None) -> DataFrame:
+    """jumpit captured pages merged into its stored table (latest crawl replaces the row)."""
+    return _ingest(spark, root, "jumpit", as_of, out)
