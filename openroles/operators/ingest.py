@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from openroles import schemas
@@ -30,6 +30,7 @@ from openroles.operators import cleaning as C
 from openroles.operators import merge as MG
 from openroles.operators.extract import absolute, company_facts, dom_pass
 from openroles.operators.pages import SYNDICATION_MARK, listing_cards, reject_reason
+from openroles.session import materialize
 
 
 def labelled_value(text: Column | str, label: str) -> Column:
@@ -178,13 +179,23 @@ def to_board_rows(assembled: DataFrame, source: str, categories: DataFrame, as_o
 def assign_seq(rows: DataFrame, start: int, order: list[str]) -> DataFrame:
     """Arrival numbers ``start + 1, start + 2, ...`` in ``order``.
 
-    A global sort followed by ``zipWithIndex``: each partition is numbered
-    from the counts of the ones before it, so no single task sees all rows.
+    Rows are range-partitioned on ``order`` and written once, which fixes
+    each row's partition. A table of one row per partition gives each
+    partition the count of rows before it (it is broadcast; its size is
+    the number of partitions, not of rows), and rows are then numbered
+    inside their own partition. No task ever holds more than one range.
     """
-    sorted_rows = rows.orderBy(*order)
-    indexed = sorted_rows.rdd.zipWithIndex().map(lambda p: (*p[0], p[1] + start + 1))
-    schema = sorted_rows.schema.add("seq", "bigint")
-    return rows.sparkSession.createDataFrame(indexed, schema)
+    spark = rows.sparkSession
+    ranged = rows.repartitionByRange(*order).withColumn("_pid", F.spark_partition_id())
+    ranged = materialize(ranged, spark, "seq-ranges")
+    counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    local = F.row_number().over(Window.partitionBy("_pid").orderBy(*order))
+    numbered = ranged.join(F.broadcast(offsets), "_pid").withColumn(
+        "seq", (F.lit(start) + F.col("_off") + local).cast("bigint")
+    )
+    return numbered.drop("_pid", "_off")
 
 
 MERGE_POLICY = {"saramin": "insert_if_absent", "incruit": "upsert_columns", "new_wanted": "upsert_latest",
@@ -206,6 +217,12 @@ def ingest_board(
     batch = assign_seq(rows, int(start), [time_col, "recruit_url"])
     cols = schemas.TABLES[source].fieldNames()
     batch = batch.select(*[F.col(c).cast(schemas.TABLES[source][c].dataType) for c in cols])
+    return merge_batch(target, batch, source).select(*cols)
+
+
+def merge_batch(target: DataFrame, batch: DataFrame, source: str) -> DataFrame:
+    """``batch`` (numbered rows in the stored columns) merged into ``target`` with the board's policy."""
+    cols = schemas.TABLES[source].fieldNames()
     policy = MERGE_POLICY[source]
     if policy == "insert_if_absent":
         fresh = MG.drop_known_titles(batch, target)
