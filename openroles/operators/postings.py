@@ -116,23 +116,23 @@ def filter_entry_level(postings: DataFrame, boards: Sequence[Board] = BOARDS) ->
     return postings.filter(is_entry_level(boards))
 
 
-def drop_consecutive_company(
-    postings: DataFrame, keep_first: bool = False, grain: str = "hour"
-) -> DataFrame:
+def drop_consecutive_company(postings: DataFrame, keep_first: bool = False) -> DataFrame:
     """Per board, newest first, keep a row only if its company differs from the previous row's.
 
     Comparison ignores case. By default each board's first row, NULL
     companies and the row after a NULL company are dropped, as a SQL
     ``company != LAG(company)`` does; ``keep_first`` keeps the first row and
-    compares NULLs as values.
+    compares NULLs as values. Exact copies are neighbours with equal
+    companies, so at most the first of them is kept; they are collapsed
+    before ordering and never expanded.
     """
-    ctx = newest_first_context(postings, ["source"], "crawled_at", "seq", value_col="company", grain=grain)
+    ctx = newest_first_context(postings, ["source"], "crawled_at", "seq", value_col="company", expand=False)
     cur, prev = F.lower(F.col("company")), F.lower(F.col("_o_prev"))
     if keep_first:
         keep = ~F.col("_o_has_prev") | ~cur.eqNullSafe(prev)
     else:
         keep = F.coalesce(F.col("_o_has_prev") & (cur != prev), F.lit(False))
-    return ctx.filter(keep).drop("_o_pos", "_o_has_prev", "_o_prev")
+    return ctx.filter(keep).drop("_o_pos", "_o_has_prev", "_o_prev", "_o_copies")
 
 
 def _profile_column(profiles: Sequence[Profile]) -> Column:

@@ -9,12 +9,13 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from openroles.config import BOARDS, Board
 from openroles.functions.text import company_key, leading_date, source_of_url
 from openroles.operators import postings as P
+from openroles.operators.ordering import newest_first_context
 from openroles.operators.selection import url_status
 
 
@@ -43,17 +44,18 @@ def repost_history(postings: DataFrame) -> DataFrame:
 
     Replayed copies (equal ``seq``) count once. Crawls of one URL are
     ordered by time then seq; a change is a null-safe difference from the
-    previous crawl.
+    previous crawl. The pairs of neighbours are taken newest first in the
+    exact reverse order, which pairs the same rows, with the skew-safe
+    ordering, so a URL crawled very often is still spread over many tasks.
     """
-    rows = postings.dropDuplicates(["source", "seq"])
-    w = Window.partitionBy("source", "url").orderBy(F.col("crawled_at").asc(), F.col("seq").asc())
-    first = F.row_number().over(w) == 1
-    d_changed = ~first & ~F.col("deadline").eqNullSafe(F.lag("deadline").over(w))
-    t_changed = ~first & ~F.col("title").eqNullSafe(F.lag("title").over(w))
-    flagged = rows.select(
-        "source", "url", "seq", "crawled_at", "deadline",
-        d_changed.alias("_d"), t_changed.alias("_t"),
+    rows = postings.dropDuplicates(["source", "seq"]).select(
+        "source", "url", "seq", "crawled_at", "deadline", F.struct("deadline", "title").alias("_v")
     )
+    ctx = newest_first_context(rows, ["source", "url"], "crawled_at", "seq", value_col="_v", seq_desc=True)
+    prev = F.col("_o_prev")
+    d_changed = F.col("_o_has_prev") & ~F.col("_v.deadline").eqNullSafe(prev["deadline"])
+    t_changed = F.col("_o_has_prev") & ~F.col("_v.title").eqNullSafe(prev["title"])
+    flagged = ctx.select("source", "url", "seq", "crawled_at", "deadline", d_changed.alias("_d"), t_changed.alias("_t"))
     return flagged.groupBy("source", "url").agg(
         F.count(F.lit(1)).alias("crawls"),
         F.count_if("_d").alias("deadline_changes"),

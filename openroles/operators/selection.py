@@ -5,7 +5,7 @@ Everything here is keyed by ``profile`` as a column, so all profiles run in
 one plan. Windows that would put a whole (profile, board) group into one
 task are either limited to the first k rows (Spark plans a partial
 ``WindowGroupLimit`` before the shuffle, so each map task ships at most k
-rows per group) or use the bucketed ordering in ``ordering``.
+rows per group) or use the range-partitioned ordering in ``ordering``.
 """
 
 from __future__ import annotations
@@ -42,9 +42,11 @@ def add_company_key(postings: DataFrame, company_col: str = "company") -> DataFr
 def rank_by_recency(candidates: DataFrame) -> DataFrame:
     """Add ``rn``: 1-based newest-first position within (profile, board).
 
-    Uses the bucketed ordering, so a large board is ranked by many tasks.
+    Uses the range-partitioned ordering, so a large board is ranked by many
+    tasks. Candidates hold no exact copies: the consecutive-company rule
+    keeps at most one of them.
     """
-    ctx = newest_first_context(candidates, ["profile", "source"], "crawled_at", "seq")
+    ctx = newest_first_context(candidates, ["profile", "source"], "crawled_at", "seq", distinct_rows=True)
     return ctx.withColumnRenamed("_o_pos", "rn")
 
 
