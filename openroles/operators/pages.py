@@ -69,16 +69,27 @@ def cap_listing(links: DataFrame, n: int = 400) -> DataFrame:
         .withColumn("position", F.col("position").cast("int"))
 
 
+def _listing_order() -> F.Column:
+    """Listing order as a comparable struct: page (unnumbered last), position, page URL, capture time."""
+    return F.struct(F.col("page_no").isNull(), F.col("page_no"), F.col("pos"), F.col("page_url"), F.col("captured_at"))
+
+
 def take_while_fresh(cards: DataFrame, max_age: int = 10) -> DataFrame:
     """Per crawl and category, in listing order, the cards before the first one older than ``max_age`` days.
 
-    A running maximum of the age (rows up to the current one) marks the
-    cut; fresh cards after a stale one are dropped too.
+    The cut is the listing position of the first stale card, found with a
+    grouped minimum that is combined map-side, so a crawl holding a large
+    share of all cards is never gathered in one task. Fresh cards after a
+    stale one are dropped too.
     """
-    w = Window.partitionBy("crawl_id", "category_code").orderBy(F.col("page_no").asc_nulls_last(), "pos", "page_url", "captured_at") \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    aged = cards.withColumn("age", posting_age("age_text"))
-    return aged.withColumn("_max_age", F.max("age").over(w)).filter(F.col("_max_age") <= max_age).drop("_max_age")
+    aged = cards.withColumn("age", posting_age("age_text")).withColumn("_at", _listing_order())
+    cuts = aged.filter(F.col("age") > max_age).groupBy(
+        F.col("crawl_id").alias("_c_crawl"), F.col("category_code").alias("_c_cat")
+    ).agg(F.min("_at").alias("_cut"))
+    same = F.col("crawl_id").eqNullSafe(F.col("_c_crawl")) & F.col("category_code").eqNullSafe(F.col("_c_cat"))
+    joined = aged.join(cuts, same, "left")
+    kept = joined.filter(F.col("_cut").isNull() | (F.col("_at") < F.col("_cut")))
+    return kept.drop("_at", "_c_crawl", "_c_cat", "_cut")
 
 
 def ingest_counts(links: DataFrame) -> DataFrame:
