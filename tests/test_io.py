@@ -57,3 +57,46 @@ def test_send_log_round_trip(spark, root_small):
                  for r in L.export_send_log(spark, path).collect())
     want = sorted((r["run_ts"], sorted((k, sorted(v.items())) for k, v in r["data"].items())) for r in runs.collect())
     assert got == want
+
+
+def test_optout_csv_export_keeps_valid_pairs(spark):
+    from openroles.operators.audience import parse_optouts
+    from openroles.sources.tables import scan_optout_sheet
+
+    folder = tempfile.mkdtemp(prefix="optouts-")
+    path = os.path.join(folder, "optouts.csv")
+    # A made-up export: padding, a third part, no slash, a short row and a repeat.
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("submitted_at,agreed,entry\n")
+        f.write("2024-05-01 10:00,yes, Kim Minji / MINJI@example.com \n")
+        f.write("2024-05-02 11:00,yes,Lee Jun/jun@example.com/extra\n")
+        f.write("2024-05-03 12:00,yes,no slash here\n")
+        f.write("2024-05-04 13:00,yes\n")
+        f.write("2024-05-05 14:00,yes,Lee Jun/jun@example.com\n")
+    sheet = scan_optout_sheet(spark, path)
+    assert sheet.count() == 5
+    got = sorted(tuple(r) for r in parse_optouts(sheet).collect())
+    assert got == [("Kim Minji", "MINJI@example.com"), ("Lee Jun", "jun@example.com")]
+
+
+def test_captured_pages_from_json_and_loose_files(spark):
+    from openroles.sources.tables import scan_page_snapshots
+
+    folder = tempfile.mkdtemp(prefix="captures-")
+    loose = os.path.join(folder, "loose")
+    os.makedirs(loose)
+    for i in range(3):
+        with open(os.path.join(loose, f"page{i}.html"), "w", encoding="utf-8") as f:
+            f.write(f"<html><body><h1>posting {i}</h1>\n<p>line</p></body></html>")
+    pages = scan_page_snapshots(spark, loose, "text").collect()
+    assert sorted(p["html"].split("</h1>")[0][-9:] for p in pages) == ["posting 0", "posting 1", "posting 2"]
+    assert all(p["url"].endswith(".html") and p["captured_at"] is not None for p in pages)
+
+    js = os.path.join(folder, "captures.json")
+    with open(js, "w", encoding="utf-8") as f:
+        f.write('{"crawl_id": 4, "source": "jumpit", "kind": "detail", "url": "https://x/position/1", '
+                '"final_url": "https://x/position/1", "captured_at": "2024-05-01T10:00:00", "html": "<h1>a</h1>"}\n')
+    rows = scan_page_snapshots(spark, js, "json").collect()
+    assert [(r["crawl_id"], r["kind"], r["page_no"], r["captured_at"]) for r in rows] == [
+        (4, "detail", None, _dt.datetime(2024, 5, 1, 10, 0))
+    ]
