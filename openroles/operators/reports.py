@@ -108,3 +108,38 @@ def resent_postings(log: DataFrame) -> DataFrame:
         F.count_distinct("company").alias("spellings"),
     )
     return out.filter(F.col("runs") > 1)
+
+
+def term_hits(postings: DataFrame, profiles: Sequence[P.Profile]) -> DataFrame:
+    """Per profile and include term: postings whose title contains the term, and those only it matches.
+
+    Matching is the keyword rule (literal substring, case folded). Terms
+    come from the profile configuration, so the per-row work is one flag per
+    term and the grouping is over profile and term; terms that match
+    nothing are listed with zero.
+    """
+    title = F.lower(F.col("title"))
+    terms = {p.profile: list(dict.fromkeys(p.include_terms)) for p in profiles}
+
+    def hits(ts: list[str]):
+        flags = [F.when(F.instr(title, F.lower(F.lit(t))) > 0, F.lit(t)) for t in ts]
+        return F.filter(F.array(*flags), lambda x: x.isNotNull())
+
+    per_profile = [F.struct(F.lit(p).alias("profile"), hits(ts).alias("hits")) for p, ts in terms.items() if ts]
+    if not per_profile:
+        return postings.sparkSession.createDataFrame([], "profile string, term string, postings bigint, sole_postings bigint")
+    matched = postings.filter(F.col("title").isNotNull()).select(F.explode(F.array(*per_profile)).alias("m"))
+    matched = matched.select("m.profile", "m.hits").filter(F.size("hits") > 0)
+    flat = matched.select("profile", F.explode("hits").alias("term"), (F.size("hits") == 1).alias("sole"))
+    counts = flat.groupBy("profile", "term").agg(
+        F.count(F.lit(1)).alias("postings"), F.count_if("sole").alias("sole_postings")
+    )
+    listed = postings.sparkSession.createDataFrame(
+        [(p, t) for p, ts in terms.items() for t in ts], "profile string, term string"
+    )
+    out = listed.join(counts, ["profile", "term"], "left")
+    return out.select(
+        "profile", "term",
+        F.coalesce(F.col("postings"), F.lit(0)).cast("bigint").alias("postings"),
+        F.coalesce(F.col("sole_postings"), F.lit(0)).cast("bigint").alias("sole_postings"),
+    )

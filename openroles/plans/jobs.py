@@ -254,6 +254,12 @@ def approx_daily_companies(spark: SparkSession, root: str) -> DataFrame:
     return R.approx_daily_companies(_union(spark, root))
 
 
+def term_hits(spark: SparkSession, root: str, as_of: _dt.date = AS_OF) -> DataFrame:
+    """Per profile and include term, open entry-level postings (latest crawl per URL) it matches, and those only it matches."""
+    eligible = P.filter_entry_level(P.filter_open(_union(spark, root), as_of))
+    return R.term_hits(R.latest_per_url(eligible), _profiles(spark, root))
+
+
 def _members(spark: SparkSession, root: str) -> DataFrame:
     return load(spark, root, "members")
 

@@ -258,6 +258,19 @@ e AS (SELECT * FROM u WHERE {_OPEN} AND coalesce({_ENTRY}, false)),
 {_LATEST_PER_URL.format(src='e')}
 SELECT source, {_LEADING_DATE} AS deadline_date, count(*) AS postings FROM lu GROUP BY ALL"""
 
+TERM_HITS_SQL = f"""WITH {_UNION},
+e AS (SELECT * FROM u WHERE {_OPEN} AND coalesce({_ENTRY}, false)),
+{_LATEST_PER_URL.format(src='e')},
+t AS (SELECT DISTINCT profile, term FROM (SELECT profile, unnest(include_terms) AS term FROM profiles)
+      WHERE term IS NOT NULL),
+h AS (SELECT t.profile, t.term, lu.source, lu.url FROM lu JOIN t
+      ON lu.title IS NOT NULL AND contains(lower(lu.title), lower(t.term))),
+k AS (SELECT profile, source, url, count(DISTINCT term) AS n FROM h GROUP BY ALL)
+SELECT t.profile, t.term, count(h.url) AS postings, count(CASE WHEN k.n = 1 THEN 1 END) AS sole_postings
+FROM t LEFT JOIN h ON h.profile = t.profile AND h.term = t.term
+LEFT JOIN k ON k.profile = h.profile AND k.source = h.source AND k.url = h.url
+GROUP BY ALL"""
+
 _ACTIVATED = f"""act AS (
   SELECT m.* REPLACE (CASE WHEN m.send_email = '0' AND c.no IS NOT NULL THEN '1' ELSE m.send_email END AS send_email)
   FROM members m LEFT JOIN courses c

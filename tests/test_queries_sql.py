@@ -39,6 +39,7 @@ CASES = [
     ("company_posting_counts", Q.COMPANY_POSTING_COUNTS_SQL),
     ("repost_history", Q.REPOST_HISTORY_SQL),
     ("deadline_calendar", Q.DEADLINE_CALENDAR_SQL),
+    ("term_hits", Q.TERM_HITS_SQL),
     ("resolve_company_profile", Q.RESOLVE_COMPANY_PROFILE_SQL),
     ("extract_listing_links", Q.EXTRACT_LISTING_LINKS_SQL),
     ("cap_listing", Q.CAP_LISTING_SQL),
