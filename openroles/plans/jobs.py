@@ -198,6 +198,20 @@ def digest_run(
     return stages
 
 
+def append_send_log(
+    spark: SparkSession, root: str, as_of: _dt.date = AS_OF, log_path: str | None = None
+) -> DataFrame:
+    """Record this week's digest selection as a run of a send log started from ``send_runs``; the nested log.
+
+    The log is partitioned by run, so a retry with the same run timestamp
+    replaces its own run and keeps every earlier one. ``log_path`` is a
+    fresh folder in the shared folder by default.
+    """
+    path = log_path or new_work_dir(spark, "send-log")
+    digest_run(spark, root, as_of, log_path=path)
+    return L.export_send_log(spark, path)
+
+
 def weekly_digest(spark: SparkSession, root: str, as_of: _dt.date = AS_OF) -> DataFrame:
     """Up to 20 open, unsent, de-duplicated postings per profile, recorded as a send-log run."""
     return digest_run(spark, root, as_of).selection

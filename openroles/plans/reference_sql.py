@@ -209,6 +209,24 @@ n AS (SELECT profile, count(*) AS n FROM d GROUP BY profile)
 SELECT p.profile, coalesce(n.n, 0) AS n, coalesce(n.n, 0) < 20 AS short
 FROM profiles p LEFT JOIN n USING (profile)"""
 
+# Run timestamp of the digest run for the default as-of date.
+RUN_TS_LITERAL = "2024-10-15T00:00:00.000000"
+
+APPEND_SEND_LOG_SQL = f"""WITH sel AS ({WEEKLY_DIGEST_SQL}),
+b(source, display, r) AS (VALUES ('saramin', '사람인', 1), ('incruit', '인크루트', 2),
+                                 ('new_wanted', '원티드', 3), ('jumpit', '점핏', 4)),
+lists AS (
+  SELECT p.profile, b.display,
+         coalesce(list([x.company, x.deadline, x.title, x.url, strftime(x.crawled_at, '%Y-%m-%d %H:%M:%S')]
+                       ORDER BY x.crawled_at DESC, x.seq) FILTER (WHERE x.seq IS NOT NULL), []) AS items
+  FROM profiles p CROSS JOIN b LEFT JOIN sel x ON x.profile = p.profile AND x.source = b.source
+  GROUP BY p.profile, b.display),
+prof AS (SELECT profile, map_from_entries(list(struct_pack(k := display, v := items))) AS boards
+         FROM lists GROUP BY profile)
+SELECT run_ts, data FROM send_runs WHERE run_ts <> '{RUN_TS_LITERAL}'
+UNION ALL
+SELECT '{RUN_TS_LITERAL}' AS run_ts, map_from_entries(list(struct_pack(k := profile, v := boards))) AS data FROM prof"""
+
 DISTINCT_SEND_HISTORY_SQL = f"""WITH {_LOG}
 SELECT DISTINCT profile, source, company, deadline, title, url, crawled_at FROM lg"""
 

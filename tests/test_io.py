@@ -100,3 +100,13 @@ def test_captured_pages_from_json_and_loose_files(spark):
     assert [(r["crawl_id"], r["kind"], r["page_no"], r["captured_at"]) for r in rows] == [
         (4, "detail", None, _dt.datetime(2024, 5, 1, 10, 0))
     ]
+
+
+def test_append_send_log_retry_replaces_its_run(spark, root_small):
+    from openroles.plans import jobs as J
+
+    path = os.path.join(tempfile.mkdtemp(prefix="send-log-"), "log")
+    first = sorted(repr(r) for r in J.append_send_log(spark, root_small, log_path=path).collect())
+    again = sorted(repr(r) for r in J.append_send_log(spark, root_small, log_path=path).collect())
+    runs = load(spark, root_small, "send_runs").count()
+    assert first == again and len(again) == runs + 1

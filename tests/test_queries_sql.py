@@ -26,6 +26,7 @@ CASES = [
     ("dedup_postings", Q.DEDUP_POSTINGS_SQL),
     ("drop_closed", Q.DROP_CLOSED_SQL),
     ("read_send_log", Q.READ_SEND_LOG_SQL),
+    ("append_send_log", Q.APPEND_SEND_LOG_SQL),
     ("drop_already_sent", Q.DROP_ALREADY_SENT_SQL),
     ("select_by_quota", Q.SELECT_BY_QUOTA_SQL),
     ("select_with_backfill", Q.SELECT_WITH_BACKFILL_SQL),
