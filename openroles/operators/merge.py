@@ -32,7 +32,7 @@ def pick_per_key(df: DataFrame, key: str, order: Sequence[str] | str = "seq", la
 def upsert_latest(target: DataFrame, batch: DataFrame, key: str, order: Sequence[str] | str = "seq") -> DataFrame:
     """Target rows of keys absent from the batch, plus the batch's latest row per key, every column from it."""
     winners = pick_per_key(batch, key, order, latest=True)
-    kept = target.join(batch.select(key).distinct(), key, "left_anti")
+    kept = target.join(batch.select(key).distinct(), key, "left_anti").select(*target.columns)
     return kept.unionByName(winners.select(*target.columns))
 
 
