@@ -29,7 +29,7 @@ from openroles.operators import postings as P
 from openroles.operators import reports as R
 from openroles.operators import selection as S
 from openroles import schemas
-from openroles.session import materialize, new_work_dir, shared_dir
+from openroles.session import materialize, new_work_dir, scratch_scope, shared_dir
 from openroles.sinks import snapshot_tables
 from openroles.sources import send_log as L
 from openroles.sources.tables import load, load_boards
@@ -397,14 +397,16 @@ def send_weekly_digests(
     rows of this run as written.
     """
     run_ts = run_ts or default_run_ts(as_of)
-    people = refresh_recipients(spark, root, as_of)
-    stages = digest_run(spark, root, as_of, settings, log_path=log_path, run_ts=run_ts)
-    digests = M.render_digests(stages.selection, load(spark, root, "profiles"), total=settings.total)
-    messages = M.personalize_digests(people, digests, as_of)
     run_id = run_ts_digits(run_ts)
-    rows = M.outbox_rows(messages, run_id, settings.sender, settings.subject_prefix, settings.untracked_substrings)
     path = outbox or outbox_path(spark, root)
-    M.write_outbox(rows, path)
+    # Intermediate tables of the run are removed once the outbox is written.
+    with scratch_scope(spark):
+        people = refresh_recipients(spark, root, as_of)
+        stages = digest_run(spark, root, as_of, settings, log_path=log_path, run_ts=run_ts)
+        digests = M.render_digests(stages.selection, load(spark, root, "profiles"), total=settings.total)
+        messages = M.personalize_digests(people, digests, as_of)
+        rows = M.outbox_rows(messages, run_id, settings.sender, settings.subject_prefix, settings.untracked_substrings)
+        M.write_outbox(rows, path)
     return spark.read.parquet(path).filter(F.col("run_id") == run_id)
 
 

@@ -12,11 +12,16 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
+# Scratch folders written by ``materialize`` inside each open scratch scope.
+_SCOPES: list[list[str]] = []
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, set for local sessions if missing."""
@@ -47,5 +52,30 @@ def materialize(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
     lost executor only re-reads the written files.
     """
     path = new_work_dir(spark, name)
+    if _SCOPES:
+        _SCOPES[-1].append(path)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables that ``materialize`` writes inside the block when it ends.
+
+    Only folders made inside the block are removed. Use it around work whose
+    results no longer read those tables, such as a run that has written
+    its outputs and returns a fresh read of them.
+    """
+    made: list[str] = []
+    _SCOPES.append(made)
+    try:
+        yield
+    finally:
+        _SCOPES.remove(made)
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        for path in made:
+            hpath = jvm.org.apache.hadoop.fs.Path(path)
+            fs = hpath.getFileSystem(conf)
+            if fs.exists(hpath):
+                fs.delete(hpath, True)

@@ -110,3 +110,15 @@ def test_append_send_log_retry_replaces_its_run(spark, root_small):
     again = sorted(repr(r) for r in J.append_send_log(spark, root_small, log_path=path).collect())
     runs = load(spark, root_small, "send_runs").count()
     assert first == again and len(again) == runs + 1
+
+
+def test_scratch_scope_removes_only_its_own_tables(spark):
+    from openroles.session import materialize, scratch_scope
+
+    outside = materialize(spark.range(5), spark, "kept")
+    with scratch_scope(spark):
+        inside = materialize(spark.range(3), spark, "dropped")
+        inside_path = inside.inputFiles()[0]
+        assert inside.count() == 3
+    assert not os.path.exists(inside_path.removeprefix("file:"))
+    assert outside.count() == 5
