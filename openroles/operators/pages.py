@@ -101,6 +101,26 @@ def ingest_counts(links: DataFrame) -> DataFrame:
     return per_page.withColumn("running", F.sum("links").over(w))
 
 
+def stored_counts(cards: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per crawl, board and listing page: cards found and those whose link the board table stores.
+
+    ``stored`` holds (source, url) of the stored board rows; it is reduced
+    to distinct keys first, so the join adds no rows. Running totals over
+    the crawl's pages of a board (unnumbered pages last) follow.
+    """
+    keys = stored.select(F.col("source").alias("_k_source"), F.col("url").alias("_k_url")).distinct()
+    hit = (F.col("source") == F.col("_k_source")) & (F.col("link") == F.col("_k_url"))
+    flagged = cards.join(keys, hit, "left").withColumn("_stored", F.col("_k_url").isNotNull())
+    per_page = flagged.groupBy("crawl_id", "source", "page_no").agg(
+        F.count(F.lit(1)).alias("links"), F.count_if("_stored").alias("stored")
+    )
+    w = Window.partitionBy("crawl_id", "source").orderBy(F.col("page_no").asc_nulls_last()) \
+        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    return per_page.withColumn("running_links", F.sum("links").over(w)).withColumn(
+        "running_stored", F.sum("stored").over(w)
+    )
+
+
 # Reject reasons of captured detail pages, in the order they are tested.
 REJECT_REASONS = ("capture_failed", "no_url", "not_found", "inspection", "syndicated", "missing_title")
 SYNDICATION_MARK = "제공된 공고입니다."

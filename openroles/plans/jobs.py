@@ -547,6 +547,12 @@ def ingest_counts(spark: SparkSession, root: str) -> DataFrame:
     return PG.ingest_counts(_links(spark, root))
 
 
+def ingest_stored_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Listing cards per crawl, board and page, and how many of their postings the board tables store."""
+    cards = PG.listing_cards(X.dom_pass(_pages(spark, root), "listing"))
+    return PG.stored_counts(cards, _union(spark, root).select("source", "url"))
+
+
 def extract_company_facts(spark: SparkSession, root: str) -> DataFrame:
     """Company facts read from captured company pages."""
     facts = X.company_facts(X.dom_pass(_pages(spark, root), "company"))

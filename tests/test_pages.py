@@ -168,3 +168,16 @@ def test_take_while_fresh_matches_a_loop(spark):
     got = sorted(tuple(r[:7]) for r in out.select(*CARDS_COLS).collect())
     assert got == sorted(_brute_fresh(rows, 10))
 
+
+
+def test_stored_counts_per_listing_page(spark):
+    from openroles.operators.pages import stored_counts
+
+    cards = listing_cards(dom_pass(_pages(spark), "listing"))
+    stored = spark.createDataFrame(
+        [("saramin", "https://saramin.example.com/jobs/7"), ("saramin", "https://saramin.example.com/jobs/7"),
+         ("incruit", "https://saramin.example.com/jobs/8")],
+        "source string, url string",
+    )
+    rows = [tuple(r) for r in stored_counts(cards, stored).collect()]
+    assert rows == [(1, "saramin", 1, 1, 1, 1, 1)]
