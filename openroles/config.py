@@ -203,6 +203,8 @@ class DigestSettings:
     total: int = 20
     probe_depth: int = 50
     backfill_source: str = "saramin"
+    # History match on the raw company ("company") or without legal-form markers ("company_key").
+    history_key: str = "company"
     sender: str = "digest@example.com"
     subject_prefix: str = "Weekly job postings"
     untracked_substrings: tuple[str, ...] = field(default_factory=lambda: ("@example.org",))

@@ -94,17 +94,23 @@ def null_if_missing(c: Column | str, tokens: Iterable[str] = MISSING_TOKENS) ->
     return F.when(is_blank(c) | c.isin(list(tokens)), F.lit(None).cast("string")).otherwise(c)
 
 
-def listing_deadline(c: Column | str, as_of: _dt.date) -> Column:
+def listing_deadline(c: Column | str, as_of: _dt.date, roll_year: bool = False) -> Column:
     """Normalise an incruit listing deadline text.
 
     First rule wins: contains ``채용시``; contains ``상시``; a ``~M.D`` date
     in the year of ``as_of``, zero padded and not validated; ``N시 마감``
-    means ``as_of``; anything else is NULL.
+    means ``as_of``; anything else is NULL. With ``roll_year`` a month and
+    day before ``as_of``'s take the next year, so ``~1.5`` seen in
+    December means the coming January.
     """
     c = col_(c)
     m = F.regexp_extract(c, r"~([0-9]{1,2})\.([0-9]{1,2})", 1)
     d = F.regexp_extract(c, r"~([0-9]{1,2})\.([0-9]{1,2})", 2)
-    dated = F.concat_ws("-", F.lit(f"{as_of.year:04d}"), F.lpad(m, 2, "0"), F.lpad(d, 2, "0"))
+    year = F.lit(as_of.year)
+    if roll_year:
+        md = F.nullif(m, F.lit("")).cast("int") * 100 + F.nullif(d, F.lit("")).cast("int")
+        year = F.when(md < F.lit(as_of.month * 100 + as_of.day), year + 1).otherwise(year)
+    dated = F.concat_ws("-", F.lpad(year.cast("string"), 4, "0"), F.lpad(m, 2, "0"), F.lpad(d, 2, "0"))
     return (
         F.when(c.contains("채용시"), F.lit("채용시"))
         .when(c.contains("상시"), F.lit("상시"))

@@ -46,7 +46,7 @@ def digest_stages(
     closed = S.closed_keys(keyed, status, settings.probe_depth)
     winners = S.dedup_postings(keyed)
     open_winners = S.remove_closed(winners, closed)
-    fresh = S.drop_already_sent(open_winners, history)
+    fresh = S.drop_already_sent(open_winners, history, settings.history_key)
     picked = S.select_with_backfill(fresh, settings.per_source, settings.total, settings.backfill_source)
     selection = picked.withColumn("board_pos", F.col("r")).select(*DIGEST_COLUMNS)
     return DigestStages(keyed, closed, winners, open_winners, fresh, selection)

@@ -134,8 +134,14 @@ def assemble_postings(details: DataFrame, cards: DataFrame, bodies: DataFrame, c
     return out.filter((F.col("source") != "jumpit") | has_company).drop("_has_company")
 
 
-def to_board_rows(assembled: DataFrame, source: str, categories: DataFrame, as_of: _dt.date) -> DataFrame:
-    """Assembled rows in the stored columns of ``source`` (without ``seq``)."""
+def to_board_rows(
+    assembled: DataFrame, source: str, categories: DataFrame, as_of: _dt.date, roll_year: bool = False
+) -> DataFrame:
+    """Assembled rows in the stored columns of ``source`` (without ``seq``).
+
+    ``roll_year`` moves incruit ``~M.D`` listing deadlines before ``as_of``
+    into the next year.
+    """
     crawl = millis("captured_at")
     url = F.coalesce(F.col("final_url"), F.col("url"))
     a = assembled.filter(F.col("source") == source)
@@ -154,7 +160,9 @@ def to_board_rows(assembled: DataFrame, source: str, categories: DataFrame, as_o
             F.col("title").alias("job_title"), "company", "description_text", url.alias("recruit_url"),
             category_tags("tags_text").alias("keywords"), "job_type", "experience", "location", "education",
             "salary", "company_size", "industry", "address", "company_url", "benefits",
-            F.coalesce(listing_deadline("deadline_text", as_of), F.col("attrs")["마감일"]).alias("deadline"),
+            F.coalesce(
+                listing_deadline("deadline_text", as_of, roll_year), F.col("attrs")["마감일"]
+            ).alias("deadline"),
             crawl.alias("created_at"), "extra",
         ), ["job_type", "experience", "location", "education", "salary", "company_size", "industry",
             "address", "company_url", "benefits"], fill="-")
@@ -203,7 +211,13 @@ MERGE_POLICY = {"saramin": "insert_if_absent", "incruit": "upsert_columns", "new
 
 
 def ingest_board(
-    spark: SparkSession, pages: DataFrame, target: DataFrame, source: str, as_of: _dt.date, categories: DataFrame
+    spark: SparkSession,
+    pages: DataFrame,
+    target: DataFrame,
+    source: str,
+    as_of: _dt.date,
+    categories: DataFrame,
+    roll_year: bool = False,
 ) -> DataFrame:
     """Captured pages of ``source`` merged into its stored table with the board's policy."""
     mine = pages.filter(F.col("source") == source)
@@ -211,7 +225,7 @@ def ingest_board(
     cards = listing_cards(dom_pass(mine, "listing"))
     bodies = dom_pass(mine, "body")
     companies = dom_pass(mine, "company")
-    rows = to_board_rows(assemble_postings(details, cards, bodies, companies), source, categories, as_of)
+    rows = to_board_rows(assemble_postings(details, cards, bodies, companies), source, categories, as_of, roll_year)
     time_col = BOARD_BY_SOURCE[source].time_col
     start = target.agg(F.max("seq")).first()[0] or 0
     batch = assign_seq(rows, int(start), [time_col, "recruit_url"])

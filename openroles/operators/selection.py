@@ -120,12 +120,25 @@ def remove_closed(keyed: DataFrame, closed: DataFrame) -> DataFrame:
     return r.join(c, cond, "left_anti")
 
 
-def drop_already_sent(rows: DataFrame, history: DataFrame) -> DataFrame:
-    """Remove rows whose (profile, raw company, title) appears in the send history."""
-    h = history.select("profile", "company", "title").filter(
-        F.col("profile").isNotNull() & F.col("company").isNotNull() & F.col("title").isNotNull()
-    ).distinct()
-    return rows.join(h, ["profile", "company", "title"], "left_anti")
+def drop_already_sent(rows: DataFrame, history: DataFrame, key: str = "company") -> DataFrame:
+    """Remove rows whose (profile, company, title) appears in the send history.
+
+    ``key="company"`` matches the raw company, so another spelling of the
+    same firm is sent again; ``key="company_key"`` matches companies
+    without their legal-form markers.
+    """
+    if key not in ("company", "company_key"):
+        raise ValueError(f"unknown history key {key!r}")
+    h = history.filter(F.col("profile").isNotNull() & F.col("company").isNotNull() & F.col("title").isNotNull())
+    if key == "company_key":
+        h = h.withColumn("_hc", company_key("company"))
+        r = rows.withColumn("_hc", company_key("company"))
+    else:
+        h = h.withColumn("_hc", F.col("company"))
+        r = rows.withColumn("_hc", F.col("company"))
+    h = h.select(F.col("profile").alias("_hp"), "_hc", F.col("title").alias("_ht")).distinct()
+    cond = (F.col("profile") == F.col("_hp")) & (r["_hc"] == h["_hc"]) & (F.col("title") == F.col("_ht"))
+    return r.join(h, cond, "left_anti").drop("_hc")
 
 
 def select_by_quota(
