@@ -114,3 +114,9 @@ def test_large_groups_of_copies_are_expanded_in_chunks(spark):
     out = expand_copies(df, "n", "k", chunk=3)
     got = sorted((r.id, r.k) for r in out.collect())
     assert got == sorted((i, k) for i in range(1, 12) for k in range(1, i + 1))
+
+
+def test_empty_input_gives_no_rows(spark):
+    df = spark.createDataFrame([], SCHEMA)
+    assert newest_first_context(df, ["source"], "crawled_at", "seq", value_col="company").count() == 0
+    assert drop_consecutive_company(df).count() == 0
