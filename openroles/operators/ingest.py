@@ -108,6 +108,19 @@ def extract_detail_fields(details: DataFrame) -> DataFrame:
     )
 
 
+def extract_board_postings(pages: DataFrame, source: str) -> DataFrame:
+    """Detail pages of one board that pass quarantine, with their extracted fields.
+
+    incruit: title, company, job and company label pairs, body iframe.
+    saramin: title, company, labelled lines of the first two column blocks,
+    the period deadline, company link and body iframe. jumpit: title,
+    company and link, tech stack and label pairs. wanted: header spans
+    (company, address, industry, career), title, requirement and preferred
+    bullets and the deadline span.
+    """
+    return extract_detail_fields(accepted_details(pages.filter(F.col("source") == source)))
+
+
 def _latest(df: DataFrame, key: str) -> DataFrame:
     return MG.pick_per_key(df, key, "captured_at", latest=True)
 
@@ -221,7 +234,7 @@ def ingest_board(
 ) -> DataFrame:
     """Captured pages of ``source`` merged into its stored table with the board's policy."""
     mine = pages.filter(F.col("source") == source)
-    details = extract_detail_fields(accepted_details(mine))
+    details = extract_board_postings(mine, source)
     cards = listing_cards(dom_pass(mine, "listing"))
     bodies = dom_pass(mine, "body")
     companies = dom_pass(mine, "company")

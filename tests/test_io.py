@@ -122,3 +122,14 @@ def test_scratch_scope_removes_only_its_own_tables(spark):
         assert inside.count() == 3
     assert not os.path.exists(inside_path.removeprefix("file:"))
     assert outside.count() == 5
+
+
+def test_command_line_runs_a_job(spark, root_small):
+    from openroles.__main__ import job_names, main
+    from openroles.plans import jobs as J
+
+    assert {"weekly_digest", "candidate_postings", "term_hits"} <= set(job_names())
+    assert "digest_run" not in job_names() and "send_log_path" not in job_names()
+    out = os.path.join(tempfile.mkdtemp(prefix="cli-"), "result")
+    main(["candidate_postings", "--root", root_small, "--out", out, "--as-of", "2024-10-15"])
+    assert spark.read.parquet(out).count() == J.candidate_postings(spark, root_small).count()
