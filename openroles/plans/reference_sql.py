@@ -346,15 +346,14 @@ RESOLVE_PROFILE_SQL = """SELECT no, subject,
        WHEN contains(upper(subject), 'PM') THEN 'PM' END AS profile
 FROM courses"""
 
-_BLANK = "regexp_replace(coalesce({c}, ''), '[\\s\\p{{Z}}]', '', 'g') = ''"
 
 _MEMBER_SUBJECTS = f"""SELECT m.member_id, m.name, m.email, c.subject, m.send_email FROM {{src}} m JOIN courses c ON c.no = m.cno
-WHERE m.role <> 'MANAGER' OR {_BLANK.format(c='m.course_nos')}"""
+WHERE m.role <> 'MANAGER' OR coalesce(m.course_nos = '', true)"""
 
 _MANAGER_SUBJECTS = f"""SELECT DISTINCT member_id, name, email, subject, send_email FROM (
   SELECT m.member_id, m.name, m.email, m.send_email,
          regexp_replace(unnest(string_split(m.course_nos, ',')), '^[\\s\\p{{Z}}]+|[\\s\\p{{Z}}]+$', '', 'g') AS tok
-  FROM {{src}} m WHERE m.role = 'MANAGER' AND NOT ({_BLANK.format(c='m.course_nos')})) t
+  FROM {{src}} m WHERE m.role = 'MANAGER' AND m.course_nos <> '') t
 JOIN courses c ON regexp_full_match(t.tok, '[0-9]+') AND c.no = try_cast(t.tok AS INTEGER)"""
 
 MEMBER_SUBJECTS_SQL = f"SELECT member_id, subject FROM ({_MEMBER_SUBJECTS.replace('{src}', 'members')})"

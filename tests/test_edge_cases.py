@@ -188,3 +188,17 @@ def test_subscription_flags(spark):
     assert got == {1: "1", 2: "0", 3: "2", 4: "0", 5: "0", 6: "1", 7: "0", 8: "1"}
     lead = [r for r in A.recipients(flags, courses).collect() if r.email == "lead@example.com"]
     assert len(lead) == 1 and lead[0].subject == "BIGDATA"
+
+
+def test_manager_course_lists(spark):
+    courses = spark.createDataFrame([(1, "BIGDATA", "2024-01-01", "2024-12-31")],
+                                    "no int, subject string, start_date string, end_date string")
+    # Made-up managers: an empty list falls back to the own course; spaces or junk only give no row.
+    members = spark.createDataFrame([
+        (1, "a", "a@example.com", "MANAGER", None, 1, "", "1"),
+        (2, "b", "b@example.com", "MANAGER", None, 1, "  ", "1"),
+        (3, "c", "c@example.com", "MANAGER", None, 1, "abc", "1"),
+        (4, "d", "d@example.com", "MANAGER", None, 1, None, "1"),
+    ], MEMBERS)
+    got = sorted((r.member_id, r.subject) for r in A.recipients(members, courses).collect())
+    assert got == [(1, "BIGDATA"), (4, "BIGDATA")]
