@@ -205,6 +205,8 @@ class DigestSettings:
     backfill_source: str = "saramin"
     # History match on the raw company ("company") or without legal-form markers ("company_key").
     history_key: str = "company"
+    # Send a free-text course subject the digest of the profile it maps to, not only exact profile names.
+    map_subjects: bool = True
     sender: str = "digest@example.com"
     subject_prefix: str = "Weekly job postings"
     untracked_substrings: tuple[str, ...] = field(default_factory=lambda: ("@example.org",))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from openroles.config import BOARDS, Board, DigestSettings, DigestTemplate
 from openroles.functions.text import html_escape
+from openroles.operators.audience import profile_of_subject
 from openroles.operators.selection import board_rank
 from openroles.sources.send_log import board_display
 
@@ -84,16 +85,21 @@ def personalize_digests(
     as_of: _dt.date,
     template: DigestTemplate = DigestTemplate(),
     skip_empty: bool = False,
+    map_subjects: bool = False,
 ) -> DataFrame:
-    """One message per recipient row, filled with date, name, count and the body of its subject's digest.
-
-    The subject must equal a profile name exactly; otherwise the message
-    carries no postings, unless ``skip_empty`` drops such rows. Digests have
-    one row per profile and are broadcast.
+    """One message per recipient row, filled with date, name, count and the body of its profile's digest.
+
+    By default the course subject must equal a profile name exactly. With
+    ``map_subjects`` a free-text subject takes the profile its text maps to
+    (the course subject rules, such as '빅데이터' for BIGDATA). A recipient
+    without a profile gets a message with no postings, unless
+    ``skip_empty`` drops it. Digests have one row per profile and are
+    broadcast.
     """
     how = "inner" if skip_empty else "left"
-    d = F.broadcast(digests.select(F.col("profile").alias("subject"), "n", "body"))
-    joined = recipients.join(d, "subject", how)
+    profile = profile_of_subject("subject") if map_subjects else F.col("subject")
+    d = F.broadcast(digests.select(F.col("profile").alias("_dp"), "n", "body"))
+    joined = recipients.withColumn("profile", profile).join(d, F.col("profile") == F.col("_dp"), how)
     n = F.coalesce(F.col("n"), F.lit(0)).cast("bigint")
     body = F.coalesce(F.col("body"), F.lit(empty_body(template)))
     html = F.concat(
@@ -102,7 +108,7 @@ def personalize_digests(
         F.lit(template.page_before_count), n.cast("string"),
         F.lit(template.page_before_body), body, F.lit(template.page_end),
     )
-    return joined.select("member_id", "name", "email", "subject", n.alias("n"), html.alias("html"))
+    return joined.select("member_id", "name", "email", "subject", "profile", n.alias("n"), html.alias("html"))
 
 
 def outbox_rows(

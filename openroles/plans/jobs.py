@@ -372,7 +372,8 @@ def render_digests(spark: SparkSession, root: str, as_of: _dt.date = AS_OF) -> D
 def personalize_digests(spark: SparkSession, root: str, as_of: _dt.date = AS_OF) -> DataFrame:
     """One filled message per recipient and subject."""
     digests = render_digests(spark, root, as_of)
-    return M.personalize_digests(refresh_recipients(spark, root, as_of), digests, as_of)
+    people = refresh_recipients(spark, root, as_of)
+    return M.personalize_digests(people, digests, as_of, map_subjects=DigestSettings().map_subjects)
 
 
 def outbox_path(spark: SparkSession, root: str) -> str:
@@ -404,7 +405,7 @@ def send_weekly_digests(
         people = refresh_recipients(spark, root, as_of)
         stages = digest_run(spark, root, as_of, settings, log_path=log_path, run_ts=run_ts)
         digests = M.render_digests(stages.selection, load(spark, root, "profiles"), total=settings.total)
-        messages = M.personalize_digests(people, digests, as_of)
+        messages = M.personalize_digests(people, digests, as_of, map_subjects=settings.map_subjects)
         rows = M.outbox_rows(messages, run_id, settings.sender, settings.subject_prefix, settings.untracked_substrings)
         M.write_outbox(rows, path)
     return spark.read.parquet(path).filter(F.col("run_id") == run_id)

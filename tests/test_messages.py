@@ -83,3 +83,18 @@ def test_outbox_same_under_any_partitioning(spark):
     assert tracked["p3@example.org"] is None and tracked["p1@mail.test"] == "observe"
     empty = [r for r in a if r[1] == "p2@mail.test"][0]
     assert M.empty_body() in empty[3] and "brings 0 postings" in empty[3]
+
+
+def test_free_text_subjects_map_to_profiles(spark):
+    digests = spark.createDataFrame([("BIGDATA", 2, "<table>b</table>"), ("PM", 0, "")], "profile string, n bigint, body string")
+    # Made-up recipients with exact, free-text and unmatched course subjects.
+    people = spark.createDataFrame(
+        [(1, "a", "a@example.com", "BIGDATA"), (2, "b", "b@example.com", "빅데이터 엔지니어 과정"),
+         (3, "c", "c@example.com", "UX 디자인")],
+        "member_id bigint, name string, email string, subject string",
+    )
+    as_of = _dt.date(2024, 10, 15)
+    exact = {r.member_id: r.n for r in M.personalize_digests(people, digests, as_of).collect()}
+    mapped = {r.member_id: (r.profile, r.n) for r in M.personalize_digests(people, digests, as_of, map_subjects=True).collect()}
+    assert exact == {1: 2, 2: 0, 3: 0}
+    assert mapped == {1: ("BIGDATA", 2), 2: ("BIGDATA", 2), 3: (None, 0)}
