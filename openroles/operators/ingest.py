@@ -239,27 +239,40 @@ def ingest_board(
     bodies = dom_pass(mine, "body")
     companies = dom_pass(mine, "company")
     rows = to_board_rows(assemble_postings(details, cards, bodies, companies), source, categories, as_of, roll_year)
-    time_col = BOARD_BY_SOURCE[source].time_col
+    table = schemas.TABLES[source]
+    typed = rows.select(*[F.col(c).cast(table[c].dataType) for c in table.fieldNames() if c != "seq"])
     start = target.agg(F.max("seq")).first()[0] or 0
-    batch = assign_seq(rows, int(start), [time_col, "recruit_url"])
-    cols = schemas.TABLES[source].fieldNames()
-    batch = batch.select(*[F.col(c).cast(schemas.TABLES[source][c].dataType) for c in cols])
-    return merge_batch(target, batch, source).select(*cols)
+    return merge_batch(target, typed, source, int(start)).select(*table.fieldNames())
+
 
+def merge_batch(target: DataFrame, rows: DataFrame, source: str, start: int) -> DataFrame:
+    """Unnumbered batch ``rows`` merged into ``target`` with the board's policy.
 
-def merge_batch(target: DataFrame, batch: DataFrame, source: str) -> DataFrame:
-    """``batch`` (numbered rows in the stored columns) merged into ``target`` with the board's policy."""
+    Rows are ordered by crawl time, then URL. Only the rows that are written
+    get arrival numbers, from ``start + 1`` in that order, so replayed
+    captures and rows the policy discards use up no numbers, and the same
+    captures give the same numbers however they are split into batches.
+    """
     cols = schemas.TABLES[source].fieldNames()
+    order = [BOARD_BY_SOURCE[source].time_col, "recruit_url"]
+    batch = rows.withColumn("_arrival", F.struct(*order))
+
+    def numbered(df: DataFrame) -> DataFrame:
+        return assign_seq(df.drop("_arrival"), start, order).select(*cols)
+
     policy = MERGE_POLICY[source]
     if policy == "insert_if_absent":
-        fresh = MG.drop_known_titles(batch, target)
-        return MG.insert_if_absent(target, fresh, "recruit_url", "seq")
+        fresh = MG.drop_known_titles(batch, target, order="_arrival")
+        first = MG.pick_per_key(fresh, "recruit_url", "_arrival", latest=False)
+        new = first.join(target.select("recruit_url").distinct(), "recruit_url", "left_anti")
+        return target.unionByName(numbered(new))
+    winners = numbered(MG.pick_per_key(batch, "recruit_url", "_arrival", latest=True))
     if policy == "upsert_columns":
         stored = MG.pick_per_key(target, "recruit_url", "seq")
-        merged = MG.upsert_columns(stored, batch.drop("created_at"), "recruit_url", "seq")
+        merged = MG.upsert_columns(stored, winners.drop("created_at"), "recruit_url", "seq")
         born = batch.select("recruit_url", F.col("created_at").alias("_born"))
         born = MG.pick_per_key(born, "recruit_url", "_born", latest=False)
         return merged.join(born, "recruit_url", "left").withColumn(
             "created_at", F.coalesce(F.col("created_at"), F.col("_born"))
         ).select(*cols)
-    return MG.upsert_latest(target, batch, "recruit_url", "seq")
+    return MG.upsert_latest(target, winners, "recruit_url", "seq")

@@ -79,3 +79,19 @@ def write_version(spark: SparkSession, df: DataFrame, table: str, version: str)
     df.write.mode("overwrite").parquet(path)
     publish(spark, table, version)
     return spark.read.parquet(path)
+
+
+def complete_versions(spark: SparkSession, table: str) -> list[str]:
+    """Names of the fully written versions of ``table`` (published or not), sorted."""
+    fs, jvm = _fs(spark, table)
+    root = jvm.org.apache.hadoop.fs.Path(table)
+    if not fs.exists(root):
+        return []
+    names = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("v=") and fs.exists(
+            jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+        ):
+            names.append(name[2:])
+    return sorted(names)

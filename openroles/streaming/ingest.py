@@ -11,6 +11,7 @@ version it reads.
 
 from __future__ import annotations
 
+import datetime as _dt
 import uuid
 from collections.abc import Sequence
 
@@ -18,9 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from openroles import schemas
 from openroles.functions.text import probe_is_closed
+from openroles.operators.cleaning import job_category_labels
+from openroles.operators.ingest import ingest_board
 from openroles.operators.merge import pick_per_key
-from openroles.sources.versions import read_current, write_version
+from openroles.sources.versions import complete_versions, read_current, version_path, write_version
 
 
 def _stream(spark: SparkSession, landing: str, schema: StructType, files_per_batch: int | None, fmt: str):
@@ -94,3 +98,46 @@ def probe_status_stream(
 
     _run(agg.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
     return read_current(spark, table)
+
+
+def _batch_version(batch_id: int) -> str:
+    return f"b{batch_id:012d}"
+
+
+def incremental_page_ingest(
+    spark: SparkSession,
+    landing: str,
+    table: str,
+    checkpoint: str,
+    source: str,
+    as_of: _dt.date,
+    seed: DataFrame | None = None,
+    files_per_batch: int | None = None,
+    fmt: str = "parquet",
+) -> DataFrame | None:
+    """Merge newly landed page captures of one board into its versioned board table.
+
+    Each micro-batch runs the page ingest (quarantine, extraction, assembly,
+    numbering and the board's merge policy) against the table as the
+    earlier batches left it, starting from ``seed`` (the stored table) when
+    nothing is published yet, and publishes the result as the batch's own
+    version. A batch replayed after a failure starts again from that same
+    earlier version, so it publishes the same rows instead of merging twice.
+    """
+
+    def merge(pages: DataFrame, batch_id: int) -> None:
+        session = pages.sparkSession
+        mine = _batch_version(batch_id)
+        earlier = [v for v in complete_versions(session, table) if v.startswith("b") and v < mine]
+        if earlier:
+            base = session.read.parquet(version_path(table, earlier[-1]))
+        elif seed is not None:
+            base = seed
+        else:
+            base = session.createDataFrame([], schemas.TABLES[source])
+        merged = ingest_board(session, pages, base, source, as_of, job_category_labels(session))
+        write_version(session, merged, table, mine)
+
+    stream = _stream(spark, landing, schemas.PAGE_SNAPSHOTS, files_per_batch, fmt)
+    _run(stream.writeStream.foreachBatch(merge), checkpoint)
+    return read_current(spark, table)

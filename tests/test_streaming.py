@@ -55,3 +55,37 @@ def test_probe_status_counts_each_probe_once_across_restarts(spark):
     got = sorted((r.url, r.closed, r.probes) for r in out.collect())
     assert got == [("u1", True, 2), ("u2", False, 1), ("u3", True, 1)]
 
+
+
+def test_page_captures_stream_into_a_board_table(spark):
+    from pyspark.sql import functions as F
+
+    from openroles.streaming.ingest import incremental_page_ingest
+    from test_pages import SARAMIN_DETAIL, _pages
+
+    work = tempfile.mkdtemp(prefix="page-stream-")
+    landing, table = os.path.join(work, "landing"), os.path.join(work, "table")
+    as_of = _dt.date(2024, 9, 15)
+    pages = _pages(spark).filter(F.col("source") == "saramin")
+    pages.coalesce(1).write.parquet(os.path.join(landing, "a"))
+    first = incremental_page_ingest(spark, landing + "/*", table, os.path.join(work, "ck1"), "saramin", as_of,
+                                    files_per_batch=1)
+    assert [(r.seq, r.recruit_url) for r in first.collect()] == [(1, "https://saramin.example.com/jobs/7")]
+
+    # A later capture run: one new posting, landed next to a replayed copy of the first file.
+    url = "https://saramin.example.com/jobs/11"
+    later = spark.createDataFrame(
+        [(2, "saramin", "detail", url, url, None, None, T + _dt.timedelta(days=100),
+          SARAMIN_DETAIL.replace("Data Engineer &amp; Analyst", "ML Engineer"))],
+        pages.schema,
+    )
+    later.coalesce(1).write.parquet(os.path.join(landing, "b"))
+    pages.coalesce(1).write.parquet(os.path.join(landing, "c"))
+    second = incremental_page_ingest(spark, landing + "/*", table, os.path.join(work, "ck1"), "saramin", as_of,
+                                     files_per_batch=1)
+    want = [(1, "https://saramin.example.com/jobs/7", "Data Engineer & Analyst"), (2, url, "ML Engineer")]
+    assert sorted((r.seq, r.recruit_url, r.job_title) for r in second.collect()) == want
+
+    # Replaying every landed file from a fresh checkpoint publishes the same table.
+    again = incremental_page_ingest(spark, landing + "/*", table, os.path.join(work, "ck2"), "saramin", as_of)
+    assert sorted((r.seq, r.recruit_url, r.job_title) for r in again.collect()) == want
