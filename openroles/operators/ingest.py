@@ -231,8 +231,14 @@ def ingest_board(
     as_of: _dt.date,
     categories: DataFrame,
     roll_year: bool = False,
+    newer_only: bool = False,
 ) -> DataFrame:
-    """Captured pages of ``source`` merged into its stored table with the board's policy."""
+    """Captured pages of ``source`` merged into its stored table with the board's policy.
+
+    With ``newer_only`` a capture replaces a stored row only when it was
+    crawled later, so a late or replayed capture never overwrites a newer
+    row.
+    """
     mine = pages.filter(F.col("source") == source)
     details = extract_board_postings(mine, source)
     cards = listing_cards(dom_pass(mine, "listing"))
@@ -242,16 +248,20 @@ def ingest_board(
     table = schemas.TABLES[source]
     typed = rows.select(*[F.col(c).cast(table[c].dataType) for c in table.fieldNames() if c != "seq"])
     start = target.agg(F.max("seq")).first()[0] or 0
-    return merge_batch(target, typed, source, int(start)).select(*table.fieldNames())
+    return merge_batch(target, typed, source, int(start), newer_only).select(*table.fieldNames())
 
 
-def merge_batch(target: DataFrame, rows: DataFrame, source: str, start: int) -> DataFrame:
+def merge_batch(
+    target: DataFrame, rows: DataFrame, source: str, start: int, newer_only: bool = False
+) -> DataFrame:
     """Unnumbered batch ``rows`` merged into ``target`` with the board's policy.
 
     Rows are ordered by crawl time, then URL. Only the rows that are written
     get arrival numbers, from ``start + 1`` in that order, so replayed
     captures and rows the policy discards use up no numbers, and the same
     captures give the same numbers however they are split into batches.
+    With ``newer_only`` the replacing policies skip batch rows crawled no
+    later than the stored row of their URL.
     """
     cols = schemas.TABLES[source].fieldNames()
     order = [BOARD_BY_SOURCE[source].time_col, "recruit_url"]
@@ -266,7 +276,14 @@ def merge_batch(target: DataFrame, rows: DataFrame, source: str, start: int) ->
         first = MG.pick_per_key(fresh, "recruit_url", "_arrival", latest=False)
         new = first.join(target.select("recruit_url").distinct(), "recruit_url", "left_anti")
         return target.unionByName(numbered(new))
-    winners = numbered(MG.pick_per_key(batch, "recruit_url", "_arrival", latest=True))
+    latest = MG.pick_per_key(batch, "recruit_url", "_arrival", latest=True)
+    if newer_only:
+        time_col = order[0]
+        stored_at = target.groupBy(F.col("recruit_url").alias("_k")).agg(F.max(time_col).alias("_stored_at"))
+        latest = latest.join(stored_at, F.col("recruit_url") == F.col("_k"), "left").filter(
+            F.col("_stored_at").isNull() | (F.col(time_col) > F.col("_stored_at"))
+        ).drop("_k", "_stored_at")
+    winners = numbered(latest)
     if policy == "upsert_columns":
         stored = MG.pick_per_key(target, "recruit_url", "seq")
         merged = MG.upsert_columns(stored, winners.drop("created_at"), "recruit_url", "seq")

@@ -122,7 +122,9 @@ def incremental_page_ingest(
     earlier batches left it, starting from ``seed`` (the stored table) when
     nothing is published yet, and publishes the result as the batch's own
     version. A batch replayed after a failure starts again from that same
-    earlier version, so it publishes the same rows instead of merging twice.
+    earlier version, so it publishes the same rows instead of merging twice,
+    and a capture replaces a stored row only when it was crawled later, so a
+    late file never overwrites a newer row.
     """
 
     def merge(pages: DataFrame, batch_id: int) -> None:
@@ -135,7 +137,7 @@ def incremental_page_ingest(
             base = seed
         else:
             base = session.createDataFrame([], schemas.TABLES[source])
-        merged = ingest_board(session, pages, base, source, as_of, job_category_labels(session))
+        merged = ingest_board(session, pages, base, source, as_of, job_category_labels(session), newer_only=True)
         write_version(session, merged, table, mine)
 
     stream = _stream(spark, landing, schemas.PAGE_SNAPSHOTS, files_per_batch, fmt)

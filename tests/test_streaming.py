@@ -89,3 +89,24 @@ def test_page_captures_stream_into_a_board_table(spark):
     # Replaying every landed file from a fresh checkpoint publishes the same table.
     again = incremental_page_ingest(spark, landing + "/*", table, os.path.join(work, "ck2"), "saramin", as_of)
     assert sorted((r.seq, r.recruit_url, r.job_title) for r in again.collect()) == want
+
+
+def test_late_page_captures_never_replace_newer_rows(spark):
+    from openroles.streaming.ingest import incremental_page_ingest
+    from test_pages import WANTED_DETAIL, _pages
+
+    work = tempfile.mkdtemp(prefix="late-pages-")
+    landing, table = os.path.join(work, "landing"), os.path.join(work, "table")
+    url = "https://wanted.example.co.kr/wd/5"
+    schema = _pages(spark).schema
+
+    def capture(days, title):
+        html = WANTED_DETAIL.replace("ML Engineer", title)
+        return (1, "new_wanted", "detail", url, url, None, None, T + _dt.timedelta(days=days), html)
+
+    # The newer capture lands first; an older one lands late.
+    spark.createDataFrame([capture(10, "Newer title")], schema).coalesce(1).write.parquet(os.path.join(landing, "a"))
+    spark.createDataFrame([capture(1, "Older title")], schema).coalesce(1).write.parquet(os.path.join(landing, "b"))
+    out = incremental_page_ingest(spark, landing + "/*", table, os.path.join(work, "ck"), "new_wanted",
+                                  _dt.date(2024, 9, 15), files_per_batch=1)
+    assert [(r.seq, r.job_title) for r in out.collect()] == [(1, "Newer title")]
