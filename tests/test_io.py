@@ -133,3 +133,17 @@ def test_command_line_runs_a_job(spark, root_small):
     out = os.path.join(tempfile.mkdtemp(prefix="cli-"), "result")
     main(["candidate_postings", "--root", root_small, "--out", out, "--as-of", "2024-10-15"])
     assert spark.read.parquet(out).count() == J.candidate_postings(spark, root_small).count()
+
+
+def test_rewritten_table_is_checked_again(spark):
+    import time
+
+    path = os.path.join(tempfile.mkdtemp(prefix="recheck-"), "courses.parquet")
+    # A made-up course table, first as declared, then rewritten with "no" as text.
+    spark.createDataFrame([(1, "BIGDATA", None, None)], schemas.COURSES).write.parquet(path)
+    assert scan_table(spark, path, schemas.COURSES).count() == 1
+    time.sleep(1.1)
+    spark.createDataFrame([("1", "BIGDATA", None, None)], "no string, subject string, start_date string, end_date string") \
+        .write.mode("overwrite").parquet(path)
+    with pytest.raises(SchemaDrift):
+        scan_table(spark, path, schemas.COURSES)
