@@ -9,11 +9,11 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from openroles.config import BOARDS, Board
-from openroles.functions.text import company_key, leading_date, source_of_url
+from openroles.functions.text import company_key, leading_date, null_if_missing, source_of_url
 from openroles.operators import postings as P
 from openroles.operators.ordering import newest_first_context
 from openroles.operators.selection import url_status
@@ -143,3 +143,35 @@ def term_hits(postings: DataFrame, profiles: Sequence[P.Profile]) -> DataFrame:
         F.coalesce(F.col("postings"), F.lit(0)).cast("bigint").alias("postings"),
         F.coalesce(F.col("sole_postings"), F.lit(0)).cast("bigint").alias("sole_postings"),
     )
+
+
+def is_missing(field) -> Column:
+    """A value counts as missing: NULL; for text, blank or a placeholder; for lists and maps, empty."""
+    c = F.col(field.name)
+    kind = field.dataType.typeName()
+    if kind == "string":
+        return null_if_missing(c).isNull()
+    if kind in ("array", "map"):
+        return c.isNull() | (F.size(c) == 0)
+    return c.isNull()
+
+
+def missing_field_rates(table: DataFrame, source: str, key: str = "seq") -> DataFrame:
+    """Per column of a stored board table: postings, those missing the value, and the share.
+
+    Replayed copies (equal ``key``) count once. Each row is reduced to one
+    flag per column before the copies are collapsed, so only the key and the
+    flags are shuffled, and the counts are partial aggregates.
+    """
+    fields = [f for f in table.schema.fields if f.name != key]
+    flags = table.select(key, *[is_missing(f).cast("int").alias(f.name) for f in fields])
+    once = flags.groupBy(key).agg(*[F.max(f.name).alias(f.name) for f in fields])
+    totals = once.agg(F.count(F.lit(1)).alias("_rows"), *[F.sum(f.name).alias(f.name) for f in fields])
+    entries = F.array(*[F.struct(F.lit(f.name).alias("column_name"), F.col(f.name).alias("missing")) for f in fields])
+    out = totals.select("_rows", F.explode(entries).alias("e"))
+    rows = F.col("_rows").cast("bigint")
+    missing = F.coalesce(F.col("e.missing"), F.lit(0)).cast("bigint")
+    return out.select(
+        F.lit(source).alias("source"), F.col("e.column_name").alias("column_name"), rows.alias("postings"),
+        missing.alias("missing"), F.when(rows > 0, missing / rows).alias("share"),
+    )

@@ -274,6 +274,15 @@ def term_hits(spark: SparkSession, root: str, as_of: _dt.date = AS_OF) -> DataFr
     return R.term_hits(R.latest_per_url(eligible), _profiles(spark, root))
 
 
+def missing_field_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Per board and column, the share of stored postings missing the value (NULL, blank, placeholder or empty)."""
+    out = None
+    for name in BOARD_TABLES:
+        part = R.missing_field_rates(load(spark, root, name), name)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 def _members(spark: SparkSession, root: str) -> DataFrame:
     return load(spark, root, "members")
 

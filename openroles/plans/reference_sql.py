@@ -511,3 +511,35 @@ SELECT url, captured_at,
   nullif(trim(regexp_extract(t, '전체[^\\S\\n]*\\n?\\s*([^\\n]*?원)', 1)), '') AS salary,
   nullif(trim(regexp_extract(t, '직원수[^\\S\\n]*\\n?\\s*([^\\n]*?명)', 1)), '') AS employee_count
 FROM p"""
+
+
+def _missing_sql(name: str, type_name: str) -> str:
+    if type_name == "string":
+        return (f"({name} IS NULL OR regexp_replace({name}, '[\\s\\p{{Z}}]', '', 'g') = ''"
+                f" OR {name} IN ('-', 'NULL', 'None'))")
+    if type_name == "array":
+        return f"({name} IS NULL OR len({name}) = 0)"
+    if type_name == "map":
+        return f"({name} IS NULL OR cardinality({name}) = 0)"
+    return f"({name} IS NULL)"
+
+
+def _missing_rates_sql() -> str:
+    from openroles import schemas
+
+    parts = []
+    for table in ("saramin", "incruit", "new_wanted", "jumpit"):
+        for f in schemas.TABLES[table].fields:
+            if f.name == "seq":
+                continue
+            parts.append(
+                f"SELECT '{table}' AS source, '{f.name}' AS column_name, count(*) AS postings, "
+                f"count(*) FILTER (WHERE {_missing_sql(f.name, f.dataType.typeName())}) AS missing, "
+                f"(count(*) FILTER (WHERE {_missing_sql(f.name, f.dataType.typeName())}))::DOUBLE / count(*) AS share "
+                f"FROM (SELECT DISTINCT ON (seq) * FROM {table})"
+            )
+    return "\nUNION ALL\n".join(parts)
+
+
+# Missing values per board and column, over the declared columns of each board table.
+MISSING_FIELD_RATES_SQL = _missing_rates_sql()

@@ -41,6 +41,7 @@ CASES = [
     ("repost_history", Q.REPOST_HISTORY_SQL),
     ("deadline_calendar", Q.DEADLINE_CALENDAR_SQL),
     ("term_hits", Q.TERM_HITS_SQL),
+    ("missing_field_rates", Q.MISSING_FIELD_RATES_SQL),
     ("resolve_company_profile", Q.RESOLVE_COMPANY_PROFILE_SQL),
     ("extract_listing_links", Q.EXTRACT_LISTING_LINKS_SQL),
     ("cap_listing", Q.CAP_LISTING_SQL),
