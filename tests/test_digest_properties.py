@@ -8,7 +8,6 @@ import random
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from openroles.operators import selection as S
 from openroles.plans import jobs as J
@@ -62,3 +61,16 @@ def test_second_run_repeats_nothing(spark, root_mid):
     # A retry of the second run picks the same postings again.
     retry = J.digest_run(spark, root_mid, as_of, log_path=log, run_ts="2024-10-22T00:00:00.000000").selection
     assert sorted(map(tuple, retry.select(*key).collect())) == sorted(map(tuple, second.select(*key).collect()))
+
+
+@pytest.mark.parametrize("name", ["candidate_postings", "rank_by_recency", "repost_history"])
+def test_results_do_not_depend_on_partitioning(spark, root_small, name):
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for parts in ("1", "5", "29"):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            results.append(sorted(repr(tuple(r)) for r in getattr(J, name)(spark, root_small).collect()))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    assert results[0] == results[1] == results[2]
