@@ -111,22 +111,26 @@ def _detail(source: str, root: dom.Node) -> dict:
     else:
         company = None
     labels, values = _pairs(root, source)
-    cols = root.find_all("div", "col")[:2]
-    period = root.find(cls="info_period")
+    # Board-specific parts are emitted only for their board, so no page ships
+    # text that its board's rules never read.
+    saramin, wanted = source == "saramin", source == "new_wanted"
+    cols = root.find_all("div", "col")[:2] if saramin else []
+    period = root.find(cls="info_period") if saramin else None
     iframe = root.find("iframe")
-    header = root.find("header")
-    body = root.find("body") or root
+    header = root.find("header") if wanted else None
     blocks = []
-    for i, el in enumerate(body.elements(), start=1):
-        heading = el.find("h3")
-        spans = el.find_all("span")
-        para = el.find("p")
-        blocks.append({
-            "pos": i, "tag": el.tag, "heading": _text_of(heading),
-            "text": _text_of(para) if para is not None else el.text(),
-            "last_span": spans[-1].text() if spans else None,
-        })
-    stack = root.find(cls="tech_stack")
+    if wanted:
+        body = root.find("body") or root
+        for i, el in enumerate(body.elements(), start=1):
+            heading = el.find("h3")
+            spans = el.find_all("span")
+            para = el.find("p")
+            blocks.append({
+                "pos": i, "tag": el.tag, "heading": _text_of(heading),
+                "text": _text_of(para) if para is not None else el.text(),
+                "last_span": spans[-1].text() if spans else None,
+            })
+    stack = root.find(cls="tech_stack") if source == "jumpit" else None
     return {
         "has_h1": h1 is not None,
         "title": _text_of(title_node),
