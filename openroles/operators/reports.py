@@ -51,7 +51,9 @@ def repost_history(postings: DataFrame) -> DataFrame:
     rows = postings.dropDuplicates(["source", "seq"]).select(
         "source", "url", "seq", "crawled_at", "deadline", F.struct("deadline", "title").alias("_v")
     )
-    ctx = newest_first_context(rows, ["source", "url"], "crawled_at", "seq", value_col="_v", seq_desc=True)
+    ctx = newest_first_context(
+        rows, ["source", "url"], "crawled_at", "seq", value_col="_v", seq_desc=True, distinct_rows=True
+    )
     prev = F.col("_o_prev")
     d_changed = F.col("_o_has_prev") & ~F.col("_v.deadline").eqNullSafe(prev["deadline"])
     t_changed = F.col("_o_has_prev") & ~F.col("_v.title").eqNullSafe(prev["title"])
