@@ -96,7 +96,8 @@ def newest_first_context(
     Rows of each group are ordered by ``time_col`` descending (NULLs last),
     then ``seq_col`` ascending (NULLs first), or descending with
     ``seq_desc`` (NULLs last), which is the exact reverse of an oldest-first
-    order. Adds ``{prefix}_pos`` (1-based position), and when ``value_col``
+    order. Adds ``{prefix}_pos`` (1-based position, a bigint, since one
+    group may hold billions of rows), and when ``value_col``
     is given ``{prefix}_has_prev`` (a previous row exists) and
     ``{prefix}_prev`` (its value, which may be NULL).
 
@@ -169,7 +170,7 @@ def newest_first_context(
     if expand:
         out = expand_copies(out, copies, f"{prefix}_k")
         k = F.col(f"{prefix}_k")
-        out = out.withColumn(f"{prefix}_pos", (F.col(f"{prefix}_fpos") + k - 1).cast("int"))
+        out = out.withColumn(f"{prefix}_pos", (F.col(f"{prefix}_fpos") + k - 1).cast("bigint"))
         if value_col is not None:
             out = out.withColumn(f"{prefix}_has_prev", F.when(k == 1, F.col(f"{prefix}_fhas")).otherwise(F.lit(True)))
             out = out.withColumn(
@@ -177,7 +178,7 @@ def newest_first_context(
             )
         out = out.drop(copies)
     else:
-        out = out.withColumn(f"{prefix}_pos", F.col(f"{prefix}_fpos").cast("int"))
+        out = out.withColumn(f"{prefix}_pos", F.col(f"{prefix}_fpos").cast("bigint"))
         if value_col is not None:
             out = out.withColumn(f"{prefix}_has_prev", F.col(f"{prefix}_fhas")).withColumn(
                 f"{prefix}_prev", F.col(f"{prefix}_fprev")

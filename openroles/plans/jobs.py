@@ -106,7 +106,8 @@ def derive_company_key(spark: SparkSession, root: str) -> DataFrame:
 
 def rank_by_recency(spark: SparkSession, root: str, as_of: _dt.date = AS_OF) -> DataFrame:
     """Newest-first position of each candidate within its profile and board."""
-    return S.rank_by_recency(_candidates(spark, root, as_of)).select("profile", "source", "seq", "rn")
+    ranked = S.rank_by_recency(_candidates(spark, root, as_of))
+    return ranked.select("profile", "source", "seq", F.col("rn").cast("int").alias("rn"))
 
 
 def top_recent_per_source(spark: SparkSession, root: str, as_of: _dt.date = AS_OF, k: int = 50) -> DataFrame:
