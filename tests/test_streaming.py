@@ -10,6 +10,8 @@ import datetime as _dt
 import os
 import tempfile
 
+import pytest
+
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from openroles.streaming.ingest import incremental_ingest, probe_status_stream
@@ -110,3 +112,23 @@ def test_late_page_captures_never_replace_newer_rows(spark):
     out = incremental_page_ingest(spark, landing + "/*", table, os.path.join(work, "ck"), "new_wanted",
                                   _dt.date(2024, 9, 15), files_per_batch=1)
     assert [(r.seq, r.job_title) for r in out.collect()] == [(1, "Newer title")]
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_stream_equals_batch_for_any_split(spark, seed):
+    import random
+
+    from openroles.operators.merge import pick_per_key
+
+    rnd = random.Random(seed)
+    rows = [(f"u{rnd.randint(1, 15)}", i, T + _dt.timedelta(hours=rnd.randint(0, 30)), f"t{i}") for i in range(1, 80)]
+    rows += rnd.sample(rows, 10)  # replayed copies
+    rnd.shuffle(rows)
+    work = tempfile.mkdtemp(prefix="split-")
+    landing, table = os.path.join(work, "landing"), os.path.join(work, "table")
+    cuts = sorted(rnd.sample(range(1, len(rows)), 4))
+    for n, (a, b) in enumerate(zip([0, *cuts], [*cuts, len(rows)])):
+        _land(spark, rows[a:b], SCHEMA, landing, f"f{n}")
+    out = incremental_ingest(spark, landing + "/*", SCHEMA, table, os.path.join(work, "ck"), files_per_batch=1)
+    batch = pick_per_key(spark.createDataFrame(rows, SCHEMA), "recruit_url", ["date", "seq"])
+    assert sorted(map(tuple, out.collect())) == sorted(map(tuple, batch.select(*out.columns).collect()))
