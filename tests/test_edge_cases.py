@@ -202,3 +202,16 @@ def test_manager_course_lists(spark):
     ], MEMBERS)
     got = sorted((r.member_id, r.subject) for r in A.recipients(members, courses).collect())
     assert got == [(1, "BIGDATA"), (4, "BIGDATA")]
+
+
+def test_company_slots_dash_counts_as_found(spark):
+    from openroles.operators.pages import company_slots, resolve_company_profile
+
+    # Made-up page cells: revenue blank in section 7, '-' in 8 and a value in 9; industry only in 9.
+    cells = spark.createDataFrame(
+        [("c", 7, 4, " "), ("c", 8, 4, "-"), ("c", 9, 4, "5억"), ("c", 9, 1, "IT")],
+        "company_url string, section int, item int, value string",
+    )
+    slots = spark.createDataFrame(company_slots(), "field string, section int, item int, priority int")
+    row = resolve_company_profile(cells, slots, ("industry", "revenue")).first()
+    assert (row["industry"], row["revenue"]) == ("IT", None)
