@@ -215,3 +215,20 @@ def test_company_slots_dash_counts_as_found(spark):
     slots = spark.createDataFrame(company_slots(), "field string, section int, item int, priority int")
     row = resolve_company_profile(cells, slots, ("industry", "revenue")).first()
     assert (row["industry"], row["revenue"]) == ("IT", None)
+
+
+def test_closed_duplicate_removes_winner_but_rank_51_is_not_probed(spark):
+    from openroles.operators import digest as D
+
+    rows = [("PM", 1, "saramin", i, f"c{i}", f"t{i}", f"u{i}", "상시", T0 - _dt.timedelta(hours=i)) for i in range(1, 52)]
+    rows.append(("PM", 1, "incruit", 100, "c1", "t1", "v1", "상시", T0 - _dt.timedelta(days=30)))
+    candidates = spark.createDataFrame(
+        rows, "profile string, profile_rank int, source string, seq bigint, company string, title string, "
+              "url string, deadline string, crawled_at timestamp_ntz")
+    # Made-up probes: the first 50 saramin postings are open; the incruit copy and the 51st are closed.
+    probes = [(f"u{i}", "지원하기", True) for i in range(1, 51)] + [("v1", "접수마감", True), ("u51", "접수마감", True)]
+    status = spark.createDataFrame(probes, "url string, button_text string, fetch_ok boolean")
+    history = spark.createDataFrame([], "profile string, company string, title string")
+    stages = D.digest_stages(candidates, status, history)
+    kept = {r.company for r in stages.open_winners.collect()}
+    assert "c1" not in kept and "c51" in kept and len(kept) == 50
