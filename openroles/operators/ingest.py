@@ -293,3 +293,25 @@ def merge_batch(
             "created_at", F.coalesce(F.col("created_at"), F.col("_born"))
         ).select(*cols)
     return MG.upsert_latest(target, winners, "recruit_url", "seq")
+
+
+def crawl_funnel(pages: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per crawl and board: listing cards found, detail pages captured, those passing quarantine, and stored.
+
+    ``stored`` holds (source, url) of the stored board rows; an accepted
+    page counts as stored when its URL after redirects (or as captured) is
+    among them. Each count is a grouped aggregate; they meet in joins on
+    (crawl, board), which hold one row per crawl and board.
+    """
+    keys = ["crawl_id", "source"]
+    cards = listing_cards(dom_pass(pages, "listing")).groupBy(*keys).agg(F.count(F.lit(1)).alias("listing_cards"))
+    captured = pages.filter(F.col("kind") == "detail").groupBy(*keys).agg(F.count(F.lit(1)).alias("detail_pages"))
+    accepted = accepted_details(pages).select(*keys, F.coalesce(F.col("final_url"), F.col("url")).alias("_u"))
+    known = stored.select(F.col("source").alias("_ks"), F.col("url").alias("_ku")).distinct()
+    flagged = accepted.join(known, (F.col("source") == F.col("_ks")) & (F.col("_u") == F.col("_ku")), "left")
+    passed = flagged.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("accepted"), F.count_if(F.col("_ku").isNotNull()).alias("stored")
+    )
+    out = cards.join(captured, keys, "full_outer").join(passed, keys, "full_outer")
+    counts = ["listing_cards", "detail_pages", "accepted", "stored"]
+    return out.select(*keys, *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts])

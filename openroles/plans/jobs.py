@@ -564,6 +564,11 @@ def ingest_stored_counts(spark: SparkSession, root: str) -> DataFrame:
     return PG.stored_counts(cards, _union(spark, root).select("source", "url"))
 
 
+def crawl_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Per crawl and board: listing cards, detail pages captured, accepted by quarantine, and stored."""
+    return IG.crawl_funnel(_pages(spark, root), _union(spark, root).select("source", "url"))
+
+
 def extract_company_facts(spark: SparkSession, root: str) -> DataFrame:
     """Company facts read from captured company pages."""
     facts = X.company_facts(X.dom_pass(_pages(spark, root), "company"))

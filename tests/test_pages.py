@@ -181,3 +181,12 @@ def test_stored_counts_per_listing_page(spark):
     )
     rows = [tuple(r) for r in stored_counts(cards, stored).collect()]
     assert rows == [(1, "saramin", 1, 1, 1, 1, 1)]
+
+
+def test_crawl_funnel_counts_each_step(spark):
+    stored = spark.createDataFrame([("saramin", "https://saramin.example.com/jobs/7")], "source string, url string")
+    got = {(r.source): (r.listing_cards, r.detail_pages, r.accepted, r.stored)
+           for r in IG.crawl_funnel(_pages(spark), stored).collect()}
+    # saramin: one card; five detail captures, of which the two copies of jobs/7 pass and are stored.
+    assert got["saramin"] == (1, 5, 2, 2)
+    assert got["incruit"] == (0, 1, 1, 0) and got["jumpit"] == (0, 1, 1, 0)
