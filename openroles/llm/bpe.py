@@ -16,8 +16,9 @@ tokenizer does. Only the id and text columns are read.
 from __future__ import annotations
 
 import hashlib
+import os
 import re
-from itertools import chain
+from functools import lru_cache
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -28,8 +29,9 @@ from openroles.llm.batches import score_texts
 CHUNK_WORDS = 32
 #: Bytes that the rolling hash covers.
 HASH_BYTES = 16
-#: Chunks, words and joins that a worker remembers before it starts afresh.
-REMEMBERED = 400_000
+#: Words and chunks that a worker remembers before it starts afresh; about 250 MB at most.
+WORDS_REMEMBERED = 1_000_000
+CHUNKS_REMEMBERED = 150_000
 
 _PIECES = re.compile(r"[ \t\n\r]*[^ \t\n\r]+|[ \t\n\r]+")
 _PRIME = 0x9E3779B97F4A7C15
@@ -38,12 +40,13 @@ _PRIME = 0x9E3779B97F4A7C15
 class ChunkEncoder:
     """Encodes texts chunk by chunk and remembers what it has seen."""
 
-    def __init__(self, tokenizer, chunk_words: int = CHUNK_WORDS, remembered: int = REMEMBERED):
+    def __init__(self, tokenizer, chunk_words: int = CHUNK_WORDS):
         self.tokenizer = tokenizer
         self.chunk_words = chunk_words
-        self.remembered = remembered
-        self.words: dict[str, list[int]] = {}
-        self.chunks: dict[str, list[int]] = {}
+        # Token ids are held as packed bytes, which join quickly and take little room.
+        self.kind = np.uint16 if tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
+        self.words: dict[str, bytes] = {}
+        self.chunks: dict[str, bytes] = {}
         self.joins: dict[tuple[str, str], bool] = {}
         self._powers(1 << 16)
 
@@ -70,42 +73,43 @@ class ChunkEncoder:
         ends = [0, *at.tolist(), len(raw)]
         return [raw[a:b].decode("utf-8", "surrogatepass") for a, b in zip(ends, ends[1:], strict=False)]
 
-    def _encode(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(e.ids, self.kind).tobytes() for e in found]
 
-    def _learn(self, chunks: set[str]) -> None:
+    def _learn_words(self, words: set[str]) -> None:
+        new = [w for w in words if w not in self.words]
+        self.words.update(zip(new, self._encode(new), strict=True))
+
+    def _learn_chunks(self, chunks: set[str]) -> None:
         new = {c: _PIECES.findall(c) for c in chunks if c not in self.chunks}
-        words = [w for w in set().union(*new.values()) if w not in self.words]
-        self.words.update(zip(words, self._encode(words), strict=True))
-        known = self.words
-        for chunk, pieces in new.items():
-            self.chunks[chunk] = list(chain.from_iterable([known[w] for w in pieces]))
-
-    def _check(self, texts: list[list[str]]) -> dict[tuple[str, str], tuple[str, str]]:
-        """Encodes the words around every join once, together; the join's words by its chunks."""
+        self._learn_words(set().union(*new.values()))
+        known = self.words.__getitem__
+        for chunk, words in new.items():
+            self.chunks[chunk] = b"".join(map(known, words))
+
+    def _wrong_joins(self, texts: list[list[str]]) -> set[tuple[str, str]]:
+        """Pairs of chunks whose adjoining words encode differently together than apart."""
         ends = {}
         for chunks in texts:
             for pair in zip(chunks, chunks[1:], strict=False):
                 if pair not in ends:
-                    ends[pair] = (_PIECES.findall(pair[0][-200:])[-1], _PIECES.match(pair[1])[0])
+                    ends[pair] = (_PIECES.findall(pair[0][-100:])[-1], _PIECES.match(pair[1])[0])
         new = list({p for p in ends.values() if p not in self.joins})
-        apart = self._encode([w for pair in new for w in pair])
-        together = self._encode([a + b for a, b in new])
-        for k, pair in enumerate(new):
-            self.joins[pair] = apart[2 * k] + apart[2 * k + 1] == together[k]
-        return ends
+        self._learn_words({w for pair in new for w in pair})
+        for pair, together in zip(new, self._encode([a + b for a, b in new]), strict=True):
+            self.joins[pair] = self.words[pair[0]] + self.words[pair[1]] == together
+        return {pair for pair, words in ends.items() if not self.joins[words]}
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         """Token ids of every text."""
-        if max(len(self.words), len(self.chunks), len(self.joins)) > self.remembered:
-            self.words, self.chunks, self.joins = {}, {}, {}
+        if len(self.words) > WORDS_REMEMBERED:
+            self.words = {}
+        if max(len(self.chunks), len(self.joins)) > CHUNKS_REMEMBERED:
+            self.chunks, self.joins = {}, {}
         cuts = [self.cut(t) for t in texts]
-        self._learn(set().union(*cuts))
-        while True:
-            ends = self._check(cuts)
-            wrong = {pair for pair, words in ends.items() if not self.joins[words]}
-            if not wrong:
-                break
+        self._learn_chunks(set().union(*cuts))
+        while wrong := self._wrong_joins(cuts):
             merged = set()
             for k, chunks in enumerate(cuts):
                 out = chunks[:1]
@@ -116,10 +120,22 @@ class ChunkEncoder:
                     else:
                         out.append(right)
                 cuts[k] = out
-            merged = [c for c in merged if c not in self.chunks]
-            self.chunks.update(zip(merged, self._encode(merged), strict=True))
-        known = self.chunks
-        return [list(chain.from_iterable([known[c] for c in chunks])) for chunks in cuts]
+            new = [c for c in merged if c not in self.chunks]
+            self.chunks.update(zip(new, self._encode(new), strict=True))
+        known = self.chunks.__getitem__
+        return [np.frombuffer(b"".join(map(known, chunks)), self.kind).tolist() for chunks in cuts]
+
+
+@lru_cache(maxsize=1)
+def _worker_encoder(tokenizer_json: str, chunk_words: int) -> ChunkEncoder:
+    """One encoder for all tasks that a Python worker runs."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker on every core already
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return ChunkEncoder(tokenizer, chunk_words)
 
 
 def encode_documents(
@@ -156,15 +172,8 @@ def _tokenized(docs, tokenizer_json, id_col, text_col, chunk_words, digest: bool
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def make():
-        import os
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker on every core already
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(shared.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        encoder = ChunkEncoder(tokenizer, chunk_words)
+        encoder = _worker_encoder(shared.value, chunk_words)
+        tokenizer = encoder.tokenizer
         decimal = [str(i) for i in range(tokenizer.get_vocab_size())]
         sha = hashlib.sha256
 

@@ -22,6 +22,7 @@ columns are read.
 from __future__ import annotations
 
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -42,7 +43,7 @@ LEAST_DIVERGENCE = 0.02
 SMOOTHING = 0.02
 END = 0
 #: Words after which a block of texts is closed.
-BLOCK_WORDS = 1_000_000
+BLOCK_WORDS = 3_000_000
 #: Text bytes that are counted or scored at once.
 BUFFER = 1_000_000
 
@@ -203,7 +204,7 @@ class SuffixTree:
 
 
 _BLOCKS = (
-    "block string, id long, held_out boolean, score double, codes binary, "
+    "block long, id long, held_out boolean, score double, codes binary, "
     "words array<binary>, trained array<long>"
 )
 
@@ -219,7 +220,7 @@ def _read_blocks(shared):
         tree = SuffixTree(shared.value)
         index: dict[bytes, int] = {}
         seen = np.zeros(1_000, np.int64)
-        block, size = uuid.uuid4().hex, 0
+        block, size = uuid.uuid4().int >> 65, 0
         columns = ["block", "id", "held_out", "score", "codes"]
 
         def texts() -> pd.DataFrame:
@@ -240,12 +241,12 @@ def _read_blocks(shared):
                     seen = np.concatenate([seen, np.zeros(len(index), np.int64)])
                 if not out:
                     np.add.at(seen, codes, 1)
-                rows.append((block, key, bool(out), score, codes.tobytes()))
+                rows.append((block, key, bool(out), score, zlib.compress(codes.tobytes(), 1)))
                 size += len(words)
                 if size > BLOCK_WORDS:
                     yield texts()
                     yield words_of_block()
-                    rows, index, block, size = [], {}, uuid.uuid4().hex, 0
+                    rows, index, block, size = [], {}, uuid.uuid4().int >> 65, 0
                     seen = np.zeros(1_000, np.int64)
             if rows:
                 yield texts()
@@ -255,21 +256,26 @@ def _read_blocks(shared):
     return run
 
 
-def _sum_block(texts: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
-    """Unigram scores of one block's texts from the values of its words."""
-    value, known = np.zeros(len(words)), np.zeros(len(words), bool)
-    value[words["code"]], known[words["code"]] = words["value"], words["known"]
-    codes = [np.frombuffer(c, np.int32) for c in texts["codes"]]
-    return pd.DataFrame(
-        {
-            "id": texts["id"],
-            "held_out": texts["held_out"],
-            "n_tokens": [len(c) for c in codes],
-            "n_known": [int(known[c].sum()) for c in codes],
-            "base_score": [float(value[c].sum()) for c in codes],
-            "score": texts["score"],
-        }
-    )
+def _sum_block(total: int, distinct: int):
+    """Unigram scores of one block's texts from the training counts of its words."""
+
+    def run(texts: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
+        counts = np.zeros(len(words), np.int64)
+        counts[words["code"]] = words["c"]
+        value = np.log10((counts + 0.1) / (total + 0.1 * (distinct + 1)))
+        codes = [np.frombuffer(zlib.decompress(c), np.int32) for c in texts["codes"]]
+        return pd.DataFrame(
+            {
+                "id": texts["id"],
+                "held_out": texts["held_out"],
+                "n_tokens": [len(c) for c in codes],
+                "n_known": [int(np.count_nonzero(counts[c])) for c in codes],
+                "base_score": [float(value[c].sum()) for c in codes],
+                "score": texts["score"],
+            }
+        )
+
+    return run
 
 
 def score_corpus(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -288,11 +294,11 @@ def score_corpus(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text
     listed = listed.select("block", F.col("pos").alias("code"), "col.words", "col.trained")
     counts = materialize(listed.groupBy("words").agg(F.sum("trained").alias("c")), spark, "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count_if(F.col("c") > 0)).first()
-    value = F.log10((F.col("c") + 0.1) / F.lit(total + 0.1 * (distinct + 1)))
-    valued = listed.join(counts, "words").select(F.col("block").alias("of_block"), "code", value.alias("value"), (F.col("c") > 0).alias("known"))
+    counted = listed.join(counts, "words").select(F.col("block").alias("of_block"), "code", "c")
     texts = blocks.filter("words IS NULL").select("block", "id", "held_out", "score", "codes")
-    scored = texts.groupBy("block").cogroup(valued.groupBy("of_block")).applyInPandas(
-        _sum_block, "id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
+    scored = texts.groupBy("block").cogroup(counted.groupBy("of_block")).applyInPandas(
+        _sum_block(total, distinct),
+        "id long, held_out boolean, n_tokens long, n_known long, base_score double, score double",
     )
     return scored.select(
         F.col("id").alias(id_col), "held_out", "n_tokens", "n_known",
