@@ -65,6 +65,20 @@ def score_texts(
     return found.select(F.col("id").alias(id_col), "found.*")
 
 
+def hashed_sample(rows: DataFrame, by: str, limit: int) -> DataFrame:
+    """At most ``limit`` rows, those with the smallest hash of column ``by``.
+
+    Rows are first cut by their hash to little more than the limit, so that
+    tasks do not each send a full sample to the driver.
+    """
+    total = rows.count()
+    hashed = F.xxhash64(by)
+    if total > limit:
+        share = 1.2 * limit / total
+        rows = rows.filter(F.shiftrightunsigned(hashed, 11) < int(share * (1 << 53)))
+    return rows.orderBy(hashed, by).limit(limit)
+
+
 def held_out(id_col: str, parts: int, part: int):
     """Whether a row belongs to the held-out part of a fixed split by its id."""
     return F.coalesce(F.crc32(F.col(id_col).cast("string")) % parts == part, F.lit(False))

@@ -18,7 +18,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from openroles.llm.batches import annotate, score_texts
+from openroles.llm.batches import annotate, hashed_sample, score_texts
 
 #: At most this many documents are learned from, chosen by a hash of their text.
 TRAIN_ROWS = 3_000
@@ -163,10 +163,10 @@ def train_languages(
     At most ``train_rows`` documents are used, those with the smallest hash of
     their text, and :data:`TRAIN_CHARS` characters of each.
     """
-    known = docs.select(F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang"))
-    known = known.filter(F.col("lang").isNotNull() & (F.length("text") > 0))
-    chosen = known.select(F.xxhash64("text").alias("h"), F.left("text", F.lit(TRAIN_CHARS)).alias("text"), "lang")
-    rows = chosen.orderBy("h", "lang").limit(train_rows).collect()
+    known = docs.filter(F.col(lang_col).isNotNull())
+    known = known.select(F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang"))
+    chosen = hashed_sample(known, "text", train_rows).filter("length(text) > 0")
+    rows = chosen.select(F.left("text", F.lit(TRAIN_CHARS)).alias("text"), "lang").collect()
     return fit_network([r["text"] for r in rows], [r["lang"] for r in rows])
 
 

@@ -20,7 +20,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from openroles.llm.batches import annotate, score_texts
+from openroles.llm.batches import annotate, hashed_sample, score_texts
 from openroles.llm.rules import STOP_WORDS, SYMBOLS
 
 #: At most this many labelled documents are learned from, chosen by a hash of their id.
@@ -164,12 +164,9 @@ def train_quality(
     At most ``train_rows`` labels are used, those with the smallest hash of
     their id, which bounds what is joined by broadcast and sent to the driver.
     """
-    chosen = (
-        labels.filter(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull())
-        .select(F.col(id_col).alias("id"), F.col(label_col).cast("double").alias("label"))
-        .orderBy(F.xxhash64("id"), "id")
-        .limit(train_rows)
-    )
+    usable = labels.filter(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull())
+    usable = usable.select(F.col(id_col).alias("id"), F.col(label_col).cast("double").alias("label"))
+    chosen = hashed_sample(usable, "id", train_rows)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "id")
     found = annotate(rows, "text", "found", "stats array<double>", _statistics_scorer)
     table = found.select("id", "label", "found.stats").toPandas().sort_values("id", kind="stable")

@@ -26,12 +26,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from openroles.llm.batches import hashed_sample
 from openroles.llm.components import connected_components, join_roots
 from openroles.llm.simhash import whole_groups
 from openroles.session import materialize
 
 LEAST_COSINE = 0.95
-#: Reference vectors, chosen from so many times as many vectors drawn by a hash of their values.
+#: Reference vectors, chosen from so many times as many vectors drawn by a hash of their ids.
 PIVOTS = 128
 DRAWN = 8
 #: No two pivots are more alike than this, so that close vectors rank them alike.
@@ -125,7 +126,7 @@ def near_vectors(
     copies = base.filter("vector IS NOT NULL").groupBy("vector").agg(F.min("id").alias("rep"), F.count("*").alias("copies"))
     distinct = materialize(copies.withColumn("size", F.size("vector")), spark, "vectors")
 
-    drawn = distinct.orderBy(F.xxhash64("vector"), "rep").limit(DRAWN * n_pivots).select("vector", "size").toPandas()
+    drawn = hashed_sample(distinct, "rep", DRAWN * n_pivots).select("vector", "size").toPandas()
     pivots = {int(n): choose_pivots(unit_vectors(part["vector"]), n_pivots) for n, part in drawn.groupby("size")}
 
     def describe(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
