@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 #: Text handed to a scorer at once; a single longer text is handed over alone.
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 1_000_000
 
 #: Takes texts ('' for NULL) and returns one sequence per output field.
 Scorer = Callable[[list[str]], dict[str, Sequence]]

@@ -18,7 +18,9 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from array import array
 from functools import lru_cache
+from itertools import filterfalse
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -26,25 +28,35 @@ from pyspark.sql import DataFrame
 from openroles.llm.batches import score_texts
 
 #: A cut falls on average after so many words.
-CHUNK_WORDS = 32
+CHUNK_WORDS = 64
 #: Bytes that the rolling hash covers.
 HASH_BYTES = 16
-#: Words and chunks that a worker remembers before it starts afresh; about 250 MB at most.
-WORDS_REMEMBERED = 1_000_000
-CHUNKS_REMEMBERED = 150_000
-
-_PIECES = re.compile(r"[ \t\n\r]*[^ \t\n\r]+|[ \t\n\r]+")
+#: Words that a worker remembers before it starts afresh; a million take about 200 MB.
+REMEMBERED = 1_000_000
+#: For so many words it remembers one chunk and two joins.
+WORDS_PER_CHUNK = 25
+
+#: Words with the white space before them.
+_WORDS = re.compile(r"[ \t\n\r]*[^ \t\n\r]+|[ \t\n\r]+")
+#: The same, with punctuation after a word's last letter on its own, so that "end," and "end" are one word.
+_BARE_WORDS = re.compile(
+    r"[ \t\n\r]*[^ \t\n\r.,;:!?*#$%&]*[a-zA-Zà-öø-ÿ](?=[.,;:!?*#$%&]*(?:[ \t\n\r]|\Z))"
+    r"|[.,;:!?*#$%&]+(?=[ \t\n\r]|\Z)|[ \t\n\r]*[^ \t\n\r]+|[ \t\n\r]+"
+)
 _PRIME = 0x9E3779B97F4A7C15
 
 
 class ChunkEncoder:
     """Encodes texts chunk by chunk and remembers what it has seen."""
 
-    def __init__(self, tokenizer, chunk_words: int = CHUNK_WORDS):
+    def __init__(self, tokenizer, chunk_words: int = CHUNK_WORDS, remembered: int = REMEMBERED):
         self.tokenizer = tokenizer
         self.chunk_words = chunk_words
+        self.remembered = remembered
         # Token ids are held as packed bytes, which join quickly and take little room.
-        self.kind = np.uint16 if tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
+        self.kind = "H" if tokenizer.get_vocab_size() <= 1 << 16 else "I"
+        first = tokenizer.pre_tokenizer.pre_tokenize_str("ab,") if tokenizer.pre_tokenizer else []
+        self.pieces = _BARE_WORDS if [span for _, span in first] == [(0, 2), (2, 3)] else _WORDS
         self.words: dict[str, bytes] = {}
         self.chunks: dict[str, bytes] = {}
         self.joins: dict[tuple[str, str], bool] = {}
@@ -75,15 +87,16 @@ class ChunkEncoder:
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, self.kind).tobytes() for e in found]
+        return [array(self.kind, e.ids).tobytes() for e in found]
 
     def _learn_words(self, words: set[str]) -> None:
         new = [w for w in words if w not in self.words]
         self.words.update(zip(new, self._encode(new), strict=True))
 
     def _learn_chunks(self, chunks: set[str]) -> None:
-        new = {c: _PIECES.findall(c) for c in chunks if c not in self.chunks}
-        self._learn_words(set().union(*new.values()))
+        new = {c: self.pieces.findall(c) for c in chunks if c not in self.chunks}
+        seen = self.words.__contains__
+        self._learn_words({w for words in new.values() for w in filterfalse(seen, words)})
         known = self.words.__getitem__
         for chunk, words in new.items():
             self.chunks[chunk] = b"".join(map(known, words))
@@ -94,7 +107,7 @@ class ChunkEncoder:
         for chunks in texts:
             for pair in zip(chunks, chunks[1:], strict=False):
                 if pair not in ends:
-                    ends[pair] = (_PIECES.findall(pair[0][-100:])[-1], _PIECES.match(pair[1])[0])
+                    ends[pair] = (_WORDS.findall(pair[0][-100:])[-1], _WORDS.match(pair[1])[0])
         new = list({p for p in ends.values() if p not in self.joins})
         self._learn_words({w for pair in new for w in pair})
         for pair, together in zip(new, self._encode([a + b for a, b in new]), strict=True):
@@ -103,10 +116,12 @@ class ChunkEncoder:
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         """Token ids of every text."""
-        if len(self.words) > WORDS_REMEMBERED:
+        if len(self.words) > self.remembered:
             self.words = {}
-        if max(len(self.chunks), len(self.joins)) > CHUNKS_REMEMBERED:
-            self.chunks, self.joins = {}, {}
+        if len(self.chunks) * WORDS_PER_CHUNK > self.remembered:
+            self.chunks = {}
+        if len(self.joins) * WORDS_PER_CHUNK > 2 * self.remembered:
+            self.joins = {}
         cuts = [self.cut(t) for t in texts]
         self._learn_chunks(set().union(*cuts))
         while wrong := self._wrong_joins(cuts):
@@ -127,7 +142,7 @@ class ChunkEncoder:
 
 
 @lru_cache(maxsize=1)
-def _worker_encoder(tokenizer_json: str, chunk_words: int) -> ChunkEncoder:
+def _worker_encoder(tokenizer_json: str, chunk_words: int, remembered: int) -> ChunkEncoder:
     """One encoder for all tasks that a Python worker runs."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker on every core already
     from tokenizers import Tokenizer
@@ -135,7 +150,7 @@ def _worker_encoder(tokenizer_json: str, chunk_words: int) -> ChunkEncoder:
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return ChunkEncoder(tokenizer, chunk_words)
+    return ChunkEncoder(tokenizer, chunk_words, remembered)
 
 
 def encode_documents(
@@ -144,13 +159,15 @@ def encode_documents(
     id_col: str = "doc_id",
     text_col: str = "text",
     chunk_words: int = CHUNK_WORDS,
+    remembered: int = REMEMBERED,
 ) -> DataFrame:
     """Token ids and the decoded text of every document: ``id_col``, ``n_tokens``, ``ids``, ``decoded``.
 
     ``tokenizer_json`` is the content of a tokenizer file. Truncation and
-    padding are off and no special tokens are added.
+    padding are off and no special tokens are added. ``remembered`` bounds the
+    words that a worker keeps; it trades memory for time and changes no result.
     """
-    return _tokenized(docs, tokenizer_json, id_col, text_col, chunk_words, digest=False)
+    return _tokenized(docs, tokenizer_json, id_col, text_col, chunk_words, remembered, digest=False)
 
 
 def token_digests(
@@ -159,20 +176,21 @@ def token_digests(
     id_col: str = "doc_id",
     text_col: str = "text",
     chunk_words: int = CHUNK_WORDS,
+    remembered: int = REMEMBERED,
 ) -> DataFrame:
     """Like :func:`encode_documents`, with SHA-256 digests in place of the ids and the decoded text.
 
     ``ids_sha256`` is taken of the decimal ids joined by one space,
     ``decoded_sha256`` of the decoded text in UTF-8.
     """
-    return _tokenized(docs, tokenizer_json, id_col, text_col, chunk_words, digest=True)
+    return _tokenized(docs, tokenizer_json, id_col, text_col, chunk_words, remembered, digest=True)
 
 
-def _tokenized(docs, tokenizer_json, id_col, text_col, chunk_words, digest: bool) -> DataFrame:
+def _tokenized(docs, tokenizer_json, id_col, text_col, chunk_words, remembered, digest: bool) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def make():
-        encoder = _worker_encoder(shared.value, chunk_words)
+        encoder = _worker_encoder(shared.value, chunk_words, remembered)
         tokenizer = encoder.tokenizer
         decimal = [str(i) for i in range(tokenizer.get_vocab_size())]
         sha = hashlib.sha256
@@ -185,7 +203,7 @@ def _tokenized(docs, tokenizer_json, id_col, text_col, chunk_words, digest: bool
                 return {"n_tokens": counts, "ids": ids, "decoded": decoded}
             return {
                 "n_tokens": counts,
-                "ids_sha256": [sha(" ".join([decimal[i] for i in row]).encode()).hexdigest() for row in ids],
+                "ids_sha256": [sha(" ".join(map(decimal.__getitem__, row)).encode()).hexdigest() for row in ids],
                 "decoded_sha256": [sha(d.encode()).hexdigest() for d in decoded],
             }
 
