@@ -24,6 +24,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from openroles.session import materialize
+
 #: An element is a template if it recurs on so many different pages of its host.
 LEAST_PAGES = 5
 
@@ -108,8 +110,8 @@ class PageReader(HTMLParser):
         above.hash = (above.hash * 31 + own) & _MASK
         above.text += done.text
         above.linked += done.linked
-        # Inside the article only boxes made of links can be templates.
-        if done.number >= 0 and (not done.inside or done.hidden or 2 * done.linked > done.text > 0):
+        # Parts of a box that goes anyway need no hash, and inside the article only boxes made of links can be templates.
+        if done.number >= 0 and not above.hidden and (not done.inside or done.hidden or 2 * done.linked > done.text > 0):
             self.hashes[done.number] = own - (1 << 64) if own >> 63 else own
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -230,6 +232,7 @@ def extract_main_text(
     elements = rows.select("key", "host", "html").mapInPandas(
         _element_rows, "key long, host string, main long, element long"
     )
+    elements = materialize(elements, pages.sparkSession, "page-elements")
     # Copies of a page count once: only pages with a different main text add to a template.
     templates = (
         elements.select("host", "element", "main").distinct()
