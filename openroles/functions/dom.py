@@ -3,7 +3,9 @@
 Used only inside the DOM pass of page extraction (one ``mapInPandas``
 stage). Entities are decoded by the parser; text inside ``script`` and
 ``style`` is not markup and is dropped; unclosed tags are closed by their
-nearest open ancestor's end tag.
+nearest open ancestor's end tag, and list items, table cells, description terms
+and paragraphs also by the next one. Nothing recurses, so deeply nested pages
+are read like any other.
 """
 
 from __future__ import annotations
@@ -47,16 +49,19 @@ class Node:
             yield n
             stack.extend(reversed(n.elements()))
 
-    def find_all(self, tag: str | None = None, cls: str | None = None, id_: str | None = None) -> list[Node]:
-        return [
+    def matching(self, tag: str | None = None, cls: str | None = None, id_: str | None = None) -> Iterator[Node]:
+        """Elements with this tag, class and id, in document order."""
+        return (
             n for n in self.iter()
             if (tag is None or n.tag == tag) and (cls is None or cls in n.classes)
             and (id_ is None or n.attrs.get("id") == id_)
-        ]
+        )
+
+    def find_all(self, tag: str | None = None, cls: str | None = None, id_: str | None = None) -> list[Node]:
+        return list(self.matching(tag, cls, id_))
 
     def find(self, tag: str | None = None, cls: str | None = None, id_: str | None = None) -> Node | None:
-        found = self.find_all(tag, cls, id_)
-        return found[0] if found else None
+        return next(self.matching(tag, cls, id_), None)
 
     def text(self) -> str:
         """Rendered text: block elements and ``br`` break lines, runs of breaks collapse, ends stripped."""
@@ -69,20 +74,25 @@ _BREAKS = re.compile(r"\n(?:[ \t\r\f\v]*\n)+")
 
 
 def _render(node: Node, parts: list[str]) -> None:
-    if node.tag in RAW:
-        return
-    block = node.tag in BLOCK
-    if block:
-        parts.append("\n")
-    for c in node.children:
-        if isinstance(c, str):
-            parts.append(c)
-        elif c.tag == "br":
+    stack: list[Node | str] = [node]
+    while stack:
+        n = stack.pop()
+        if isinstance(n, str):
+            parts.append(n)
+        elif n.tag == "br":
             parts.append("\n")
-        else:
-            _render(c, parts)
-    if block:
-        parts.append("\n")
+        elif n.tag not in RAW:
+            edge = ["\n"] if n.tag in BLOCK else []
+            parts.extend(edge)
+            stack.extend(edge)
+            stack.extend(reversed(n.children))
+
+
+# Open elements that a start tag ends, as long as none of the second set lies between.
+_ITEMS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr"}}
+_HOLDERS = frozenset("ul ol dl table".split())
+# Block elements end an open paragraph.
+_ENDS_P = BLOCK - {"html", "body", "td", "th", "tr", "tbody", "tfoot"}
 
 
 class _Builder(HTMLParser):
@@ -90,8 +100,25 @@ class _Builder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Node("#document", {}, None)
         self.cur = self.root
+        self.open_p = False
+
+    def _end_open(self, tags: set[str], holders: frozenset[str]) -> None:
+        """Close the nearest open element of ``tags`` unless a holder lies between."""
+        n = self.cur
+        while n is not None and n.tag not in holders:
+            if n.tag in tags:
+                self.cur = n.parent
+                return
+            n = n.parent
 
     def handle_starttag(self, tag, attrs):
+        if self.open_p and tag in _ENDS_P:
+            self._end_open({"p"}, BLOCK - {"p"})
+            self.open_p = False
+        if tag in _ITEMS:
+            self._end_open(_ITEMS[tag], _HOLDERS)
+        if tag == "p":
+            self.open_p = True
         node = Node(tag, {k: (v if v is not None else "") for k, v in attrs}, self.cur)
         self.cur.children.append(node)
         if tag not in VOID:

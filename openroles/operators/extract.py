@@ -58,7 +58,7 @@ def _listing(source: str, root: dom.Node) -> dict:
             last_spans = [s.text() for s in last.find_all("span")] if last is not None else []
             cards.append({
                 "href": a.attrs["href"],
-                "tags": "".join(s.text() for s in btm.find_all("span")) if btm is not None else None,
+                "tags": ", ".join(s.text() for s in btm.find_all("span")) if btm is not None else None,
                 "deadline_text": last_spans[0] if last_spans else None,
                 "age_text": last_spans[-1] if last_spans else None,
                 "sector": None,
@@ -109,7 +109,8 @@ def _detail(source: str, root: dom.Node) -> dict:
     elif source == "jumpit":
         company = root.find("a", "name")
     else:
-        company = None
+        head = root.find("header")
+        company = head.find("span") if head is not None else None
     labels, values = _pairs(root, source)
     # Board-specific parts are emitted only for their board, so no page ships
     # text that its board's rules never read.
@@ -189,10 +190,7 @@ def dom_pass(pages: DataFrame, kind: str, keep_empty: bool = False) -> DataFrame
                 if html is None:
                     out.append(dict.fromkeys(names))
                     continue
-                try:
-                    out.append(fn(source, dom.parse(html)))
-                except Exception:
-                    out.append(dict.fromkeys(names))
+                out.append(fn(source, dom.parse(html)))
             extra = pd.DataFrame(out, columns=names)
             yield pd.concat([b[keep].reset_index(drop=True), extra], axis=1)
 

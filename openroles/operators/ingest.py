@@ -97,7 +97,9 @@ def extract_detail_fields(details: DataFrame) -> DataFrame:
     )
     req = F.filter("blocks", lambda b: b["heading"] == "자격요건")
     pref = F.filter("blocks", lambda b: b["heading"] == "우대사항")
-    return out.withColumn("period_deadline", period_deadline("period_text")).withColumn(
+    return out.withColumn(
+        "period_deadline", F.when(F.col("source") == "saramin", period_deadline("period_text"))
+    ).withColumn(
         "wanted_deadline", dotted_deadline(wanted_deadline)
     ).withColumn(
         "wanted_career", F.get("header_spans", 3)

@@ -8,6 +8,7 @@ digests (one row per profile) are broadcast to the recipient rows.
 from __future__ import annotations
 
 import datetime as _dt
+import os
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -138,11 +139,6 @@ def outbox_rows(
     )
 
 
-def write_outbox(rows: DataFrame, path: str) -> None:
-    """Write outbox rows partitioned by run; a retried run replaces its partition."""
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_id")
-        .parquet(path)
-    )
+def write_outbox(rows: DataFrame, path: str, run_id: str) -> None:
+    """Write one run's outbox rows below its own folder, which a retry replaces as a whole, also without rows."""
+    rows.drop("run_id").write.mode("overwrite").parquet(os.path.join(path, f"run_id={run_id}"))

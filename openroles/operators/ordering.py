@@ -167,7 +167,7 @@ def newest_first_context(
     helpers = [pid, offset, f"{prefix}_before", f"{prefix}_prev_in", f"{prefix}_first_in", f"{prefix}_bprev",
                f"{prefix}_bhas", f"{prefix}_fhas", f"{prefix}_fprev", f"{prefix}_fpos", f"{prefix}_k"]
 
-    if expand:
+    if expand and not distinct_rows:
         out = expand_copies(out, copies, f"{prefix}_k")
         k = F.col(f"{prefix}_k")
         out = out.withColumn(f"{prefix}_pos", (F.col(f"{prefix}_fpos") + k - 1).cast("bigint"))
@@ -178,6 +178,8 @@ def newest_first_context(
             )
         out = out.drop(copies)
     else:
+        if expand:
+            out = out.drop(copies)
         out = out.withColumn(f"{prefix}_pos", F.col(f"{prefix}_fpos").cast("bigint"))
         if value_col is not None:
             out = out.withColumn(f"{prefix}_has_prev", F.col(f"{prefix}_fhas")).withColumn(

@@ -16,8 +16,6 @@ from openroles.functions.text import contains_any, leading_date, title_has_pm_di
 from openroles.operators.ordering import newest_first_context
 from openroles.schemas import POSTING_COLUMNS
 
-# Profile tables are configuration; more rows than this is a mistake.
-MAX_PROFILES = 1000
 
 
 @dataclass(frozen=True)
@@ -33,9 +31,7 @@ class Profile:
 
 def collect_profiles(profiles: DataFrame) -> list[Profile]:
     """Read the small profile configuration table into the Spark driver."""
-    rows = profiles.limit(MAX_PROFILES + 1).collect()
-    if len(rows) > MAX_PROFILES:
-        raise ValueError(f"more than {MAX_PROFILES} profiles; profiles are configuration")
+    rows = profiles.collect()
     return sorted(
         (
             Profile(

@@ -76,10 +76,10 @@ def deadline_calendar(
     return latest.groupBy("source", dated.alias("deadline_date")).agg(F.count(F.lit(1)).alias("postings"))
 
 
-def approx_daily_companies(postings: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Approximate distinct company keys per board and crawl day (HyperLogLog++, relative error ``rsd``)."""
+def approx_daily_companies(postings: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Approximate distinct company keys per board and crawl day (HyperLogLog sketches of 2 ** ``lg_k`` cells)."""
     return postings.groupBy("source", F.to_date("crawled_at").alias("day")).agg(
-        F.approx_count_distinct(company_key("company"), rsd).alias("companies")
+        F.hll_sketch_estimate(F.hll_sketch_agg(company_key("company"), lg_k)).alias("companies")
     )
 
 

@@ -19,9 +19,6 @@ from openroles.config import BOARDS, Board
 from openroles.functions.text import company_key, probe_is_closed
 from openroles.operators.ordering import newest_first_context
 
-# Bound on the number of profiles, used to prove that per-profile tables of
-# the first k rows per board are small enough to broadcast.
-MAX_PROFILES = 1000
 
 
 def board_rank(source: Column | str = "source", boards: Sequence[Board] = BOARDS) -> Column:

@@ -15,7 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from openroles.config import BOARDS, DEFAULT_AS_OF, DigestSettings
+from openroles.config import DEFAULT_AS_OF, DigestSettings
 from openroles.functions import text as T
 from openroles.functions.text import company_key, shift_months
 from openroles.operators import audience as A
@@ -165,8 +165,11 @@ def default_run_ts(as_of: _dt.date) -> str:
 
 def _digest_inputs(spark: SparkSession, root: str, as_of: _dt.date, log_path: str | None, run_ts: str):
     path = log_path or send_log_path(spark, root)
-    flat = L.open_send_log(spark, path, seed=load(spark, root, "send_runs"))
-    history = L.read_send_log(flat.filter(F.col("run_ts") != run_ts))
+    runs = load(spark, root, "send_runs")
+    # The exported runs are read on every run, since later ones may have been added to them.
+    logged = L.open_send_log(spark, path, seed=runs).unionByName(L.flatten_runs(runs))
+    names = tuple(p.profile for p in _profiles(spark, root))
+    history = L.read_send_log(logged.filter(F.col("run_ts") != run_ts), names)
     candidates = materialize(_candidates(spark, root, as_of), spark, "candidates")
     return path, candidates, load(spark, root, "posting_status"), history
 
@@ -193,8 +196,7 @@ def digest_run(
     if record:
         selection = materialize(stages.selection, spark, "selection")
         names = [p.profile for p in _profiles(spark, root)]
-        slots = [(p, b.display_name) for p in names for b in BOARDS]
-        L.append_send_log(spark, selection, run_ts, path, slots=slots)
+        L.append_send_log(spark, selection, run_ts, path, profiles=names)
         stages.selection = selection
     return stages
 
@@ -417,7 +419,7 @@ def send_weekly_digests(
         digests = M.render_digests(stages.selection, load(spark, root, "profiles"), total=settings.total)
         messages = M.personalize_digests(people, digests, as_of, map_subjects=settings.map_subjects)
         rows = M.outbox_rows(messages, run_id, settings.sender, settings.subject_prefix, settings.untracked_substrings)
-        M.write_outbox(rows, path)
+        M.write_outbox(rows, path, run_id)
     return spark.read.parquet(path).filter(F.col("run_id") == run_id)
 
 

@@ -216,13 +216,13 @@ APPEND_SEND_LOG_SQL = f"""WITH sel AS ({WEEKLY_DIGEST_SQL}),
 b(source, display, r) AS (VALUES ('saramin', '사람인', 1), ('incruit', '인크루트', 2),
                                  ('new_wanted', '원티드', 3), ('jumpit', '점핏', 4)),
 lists AS (
-  SELECT p.profile, b.display,
-         coalesce(list([x.company, x.deadline, x.title, x.url, strftime(x.crawled_at, '%Y-%m-%d %H:%M:%S')]
-                       ORDER BY x.crawled_at DESC, x.seq) FILTER (WHERE x.seq IS NOT NULL), []) AS items
-  FROM profiles p CROSS JOIN b LEFT JOIN sel x ON x.profile = p.profile AND x.source = b.source
-  GROUP BY p.profile, b.display),
-prof AS (SELECT profile, map_from_entries(list(struct_pack(k := display, v := items))) AS boards
-         FROM lists GROUP BY profile)
+  SELECT x.profile, b.display,
+         list([x.company, x.deadline, x.title, x.url, strftime(x.crawled_at, '%Y-%m-%d %H:%M:%S')]
+              ORDER BY x.crawled_at DESC, x.seq) AS items
+  FROM sel x JOIN b ON x.source = b.source GROUP BY x.profile, b.display),
+prof AS (SELECT p.profile, map_from_entries(coalesce(
+                  list(struct_pack(k := l.display, v := l.items)) FILTER (WHERE l.display IS NOT NULL), [])) AS boards
+         FROM profiles p LEFT JOIN lists l ON l.profile = p.profile GROUP BY p.profile)
 SELECT run_ts, data FROM send_runs WHERE run_ts <> '{RUN_TS_LITERAL}'
 UNION ALL
 SELECT '{RUN_TS_LITERAL}' AS run_ts, map_from_entries(list(struct_pack(k := profile, v := boards))) AS data FROM prof"""

@@ -7,22 +7,16 @@ import os
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def snapshot_table(df: DataFrame, path: str, as_of: _dt.date) -> int:
-    """Write ``df`` into the ``snapshot_date=as_of`` partition of ``path`` and return the rows written.
+    """Write ``df`` as the ``snapshot_date=as_of`` partition of ``path`` and return the rows written.
 
-    Only that date's partition is replaced (dynamic partition overwrite).
+    That date's folder is replaced as a whole, also by an empty table.
     """
-    (
-        df.withColumn("snapshot_date", F.lit(as_of))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("snapshot_date")
-        .parquet(path)
-    )
-    return df.sparkSession.read.parquet(os.path.join(path, f"snapshot_date={as_of.isoformat()}")).count()
+    folder = os.path.join(path, f"snapshot_date={as_of.isoformat()}")
+    df.write.mode("overwrite").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder).count()
 
 
 def snapshot_tables(

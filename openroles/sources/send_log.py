@@ -155,19 +155,18 @@ def append_send_log(
     run_ts: str,
     path: str,
     seed: DataFrame | None = None,
-    slots: Sequence[tuple[str, str]] = (),
+    profiles: Sequence[str] = (),
 ) -> DataFrame:
     """Record one run's selection under ``run_ts`` and return the flat log.
 
     A log that does not exist yet starts from ``seed`` (nested runs, such as
-    an exported log). ``slots`` lists (profile, board display name) pairs
-    the run covers, so a board with nothing selected is logged as an empty
-    list. Re-running with the same ``run_ts`` replaces that run.
+    an exported log). ``profiles`` lists the profiles the run covers, so
+    that one with nothing selected is logged with no boards. Re-running with the same ``run_ts`` replaces that run.
     """
     open_send_log(spark, path, seed)
     run_id = run_id_of(F.lit(run_ts))
     # The run's own marker row keeps a run with an empty selection in the log.
-    markers = [(None, None), *slots]
+    markers = [(None, None), *((p, None) for p in profiles)]
     empty = spark.createDataFrame(markers, "profile string, board string").select(
         run_id.alias("run_id"), F.lit(run_ts).alias("run_ts"), "profile", "board",
         F.lit(None).cast("bigint").alias("k1"), F.lit(None).cast("bigint").alias("k2"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -37,39 +38,23 @@ def check_schema(found: StructType, declared: StructType, location: str) -> None
         raise SchemaDrift(f"{location}: " + "; ".join(problems))
 
 
-# Locations whose schema was checked, with the modification time and size
-# they had then; a changed location is checked again.
-_CHECKED: dict[tuple[str, str], tuple[int, int]] = {}
-
-
-def _stamp(spark: SparkSession, location: str) -> tuple[int, int] | None:
-    """Modification time and size of ``location`` (a file or folder), or None when it is missing."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(location)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return None
-    status = fs.getFileStatus(path)
-    return int(status.getModificationTime()), int(status.getLen())
-
-
 def scan_table(
     spark: SparkSession, location: str, schema: StructType, validate: bool = True
 ) -> DataFrame:
     """Read a Parquet table with a declared schema.
 
-    With ``validate`` the file footers are compared with the declared types
-    first (a metadata read), so a drifted file fails the job instead of being
-    coerced or silently read as NULLs. A location is checked again only
-    when its modification time or size changed since its last check.
+    With ``validate`` the footers of all files are compared with the declared
+    types first (a metadata read), so one drifted file fails the job instead of
+    being coerced or silently read as NULLs.
     """
     if validate:
-        key = (location, schema.json())
-        stamp = _stamp(spark, location)
-        if stamp is None or _CHECKED.get(key) != stamp:
-            check_schema(spark.read.parquet(location).schema, schema, location)
-            if stamp is not None:
-                _CHECKED[key] = stamp
+        try:
+            found = spark.read.option("mergeSchema", "true").parquet(location).schema
+        except Py4JJavaError as error:
+            if "MERGE_SCHEMA" not in str(error).upper():
+                raise
+            raise SchemaDrift(f"{location}: its files differ in their column types") from error
+        check_schema(found, schema, location)
     return spark.read.schema(schema).parquet(location)
 
 

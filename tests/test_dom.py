@@ -46,3 +46,16 @@ def test_titles_found_outside_scripts(spark, raw):
         assert has_h1 == bool(H1.search(HIDDEN.sub("", text))), page_id
         assert (title is not None) == has_h1
         assert title is None or "<" not in title
+
+
+def test_unclosed_and_deep_markup_is_read_whole():
+    from openroles.functions.dom import parse
+
+    items = "".join(f"<li>item {i}" for i in range(5000))
+    assert parse(f"<body><ul>{items}</ul>").text().split("\n") == [f"item {i}" for i in range(5000)]
+    assert parse("<div>" * 5000 + "deep").text() == "deep"
+    terms = parse("<dl><dt>경력<dd>신입<dt>학력<dd>대졸</dl>")
+    assert [t.text() for t in terms.find_all("dt")] == ["경력", "학력"]
+    assert [t.text() for t in terms.find_all("dd")] == ["신입", "대졸"]
+    rows = parse("<table><tr><td>a<td><table><tr><td>inner</table><tr><td>b</table>")
+    assert [len(r.elements()) for r in rows.find_all("tr")] == [2, 1, 1]

@@ -147,3 +147,59 @@ def test_rewritten_table_is_checked_again(spark):
         .write.mode("overwrite").parquet(path)
     with pytest.raises(SchemaDrift):
         scan_table(spark, path, schemas.COURSES)
+
+
+def test_one_drifted_file_in_a_folder_fails_the_scan(spark, tmp_path):
+    from pyspark.sql.types import StructType
+
+    from openroles.sources.tables import SchemaDrift, scan_table
+
+    path = str(tmp_path / "courses.parquet")
+    spark.createDataFrame([(1, "a")], "no int, subject string").write.parquet(path)
+    spark.createDataFrame([("x", "b")], "no string, subject string").write.mode("append").parquet(path)
+    with pytest.raises(SchemaDrift):
+        scan_table(spark, path, StructType.fromDDL("no int, subject string"))
+
+
+def test_snapshot_of_an_emptied_table_replaces_the_earlier_copy(spark, tmp_path):
+    import datetime as dt
+
+    from openroles.sinks import snapshot_table
+
+    day, path = dt.date(2024, 1, 1), str(tmp_path / "snap")
+    rows = spark.createDataFrame([(1,), (2,)], "seq bigint")
+    assert snapshot_table(rows, path, day) == 2
+    assert snapshot_table(rows.filter("seq > 5"), path, day) == 0
+
+
+def test_outbox_retry_without_mails_leaves_none(spark, tmp_path):
+    from openroles.operators.messages import write_outbox
+
+    path = str(tmp_path / "outbox")
+    rows = spark.createDataFrame([("7", 1)], "run_id string, member_id bigint")
+    write_outbox(rows, path, "7")
+    write_outbox(rows.filter("member_id > 5"), path, "7")
+    assert spark.read.schema("member_id bigint").parquet(path).count() == 0
+
+
+def test_runs_added_to_the_exported_log_later_are_not_sent_again(spark, root_mid, tmp_path):
+    import os
+
+    from openroles.plans import jobs
+
+    root, log = tmp_path / "tables", str(tmp_path / "log")
+    root.mkdir()
+    for name in os.listdir(root_mid):
+        if name != "send_runs.parquet":
+            (root / name).symlink_to(os.path.join(root_mid, name))
+    runs = spark.read.parquet(os.path.join(root_mid, "send_runs.parquet"))
+    runs.write.parquet(str(root / "send_runs.parquet"))
+    first = jobs.digest_run(spark, str(root), log_path=log, record=False).selection.collect()
+    assert first
+    row = first[0]
+    item = [row["company"], row["deadline"], row["title"], row["url"], "2024-01-01 00:00:00"]
+    late = spark.createDataFrame([("2024-01-02T00:00:00.000000", {row["profile"]: {"사람인": [item]}})], runs.schema)
+    late.write.mode("append").parquet(str(root / "send_runs.parquet"))
+    again = jobs.digest_run(spark, str(root), log_path=log, record=False).selection.collect()
+    key = (row["profile"], row["company"], row["title"])
+    assert key not in {(r["profile"], r["company"], r["title"]) for r in again}

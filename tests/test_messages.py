@@ -73,7 +73,7 @@ def test_outbox_same_under_any_partitioning(spark):
 
     def run(df):
         path = tempfile.mkdtemp(prefix="outbox-")
-        M.write_outbox(M.outbox_rows(M.personalize_digests(df, digests, as_of), "1"), path)
+        M.write_outbox(M.outbox_rows(M.personalize_digests(df, digests, as_of), "1"), path, "1")
         cols = ["member_id", "recipient", "tracking", "body"]
         return sorted(tuple(r) for r in spark.read.parquet(path).select(*cols).collect())
 

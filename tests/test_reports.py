@@ -18,8 +18,4 @@ def test_approx_daily_companies_close_to_exact(spark, root_mid):
         .collect()
     }
     assert approx.keys() == exact.keys()
-    total_exact = sum(exact.values())
-    total_err = sum(abs(approx[k] - exact[k]) for k in exact)
-    # HyperLogLog++ with a 2% target error; small counts are near exact.
-    assert total_err <= 0.05 * total_exact
-    assert all(abs(approx[k] - exact[k]) <= max(2, 0.1 * exact[k]) for k in exact)
+    assert all(abs(approx[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
