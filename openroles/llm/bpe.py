@@ -55,8 +55,11 @@ class ChunkEncoder:
         self.remembered = remembered
         # Token ids are held as packed bytes, which join quickly and take little room.
         self.kind = "H" if tokenizer.get_vocab_size() <= 1 << 16 else "I"
-        first = tokenizer.pre_tokenizer.pre_tokenize_str("ab,") if tokenizer.pre_tokenizer else []
-        self.pieces = _BARE_WORDS if [span for _, span in first] == [(0, 2), (2, 3)] else _WORDS
+        # Words can be reused inside a chunk only if the tokenizer splits the text before it merges.
+        self.pieces = None
+        if tokenizer.pre_tokenizer:
+            spans = [span for _, span in tokenizer.pre_tokenizer.pre_tokenize_str("ab,")]
+            self.pieces = _BARE_WORDS if spans == [(0, 2), (2, 3)] else _WORDS
         self.words: dict[str, bytes] = {}
         self.chunks: dict[str, bytes] = {}
         self.joins: dict[tuple[str, str], bool] = {}
@@ -94,6 +97,10 @@ class ChunkEncoder:
         self.words.update(zip(new, self._encode(new), strict=True))
 
     def _learn_chunks(self, chunks: set[str]) -> None:
+        if self.pieces is None:
+            whole = [c for c in chunks if c not in self.chunks]
+            self.chunks.update(zip(whole, self._encode(whole), strict=True))
+            return
         new = {c: self.pieces.findall(c) for c in chunks if c not in self.chunks}
         seen = self.words.__contains__
         self._learn_words({w for words in new.values() for w in filterfalse(seen, words)})

@@ -79,22 +79,23 @@ def verified_links(pack: pd.DataFrame, least: float) -> pd.DataFrame:
     """
     pack = pack.sort_values("rep", kind="stable")
     rep, copies = pack["rep"].to_numpy(np.int64), pack["copies"].to_numpy(np.int64)
-    keys, key = np.stack(pack["keys"].to_numpy()), pack["key"].to_numpy()
+    key = pack["key"].to_numpy()
     cell, tile, inside = pack["cell"].to_numpy(), pack["tile"].to_numpy(), pack["inside"].to_numpy()
     size = pack["size"].to_numpy()
     links, root = np.zeros(len(pack), np.int64), np.arange(len(pack))
     for length in np.unique(size):
         own = np.flatnonzero(size == length)
-        unit = unit_vectors(pack["vector"].iloc[own])
+        unit, keys = unit_vectors(pack["vector"].iloc[own]), np.stack(pack["keys"].iloc[own].to_numpy())
         for first in range(0, len(own), 256):
             i, j = np.nonzero(unit[first : first + 256] @ unit[first:].T >= least)
-            i, j = own[i + first], own[j + first]
+            keys_i, keys_j = i + first, j + first
+            i, j = own[keys_i], own[keys_j]
             fits = (i < j) & (key[i] == key[j]) & (cell[i] == cell[j]) & (inside[i] | (tile[i] != tile[j]))
-            i, j = i[fits], j[fits]
+            i, j, keys_i, keys_j = i[fits], j[fits], keys[keys_i[fits]], keys[keys_j[fits]]
             shared = np.full(len(i), np.iinfo(np.int64).max)
             for c in range(keys.shape[1]):
-                same = (keys[i] == keys[j, c][:, None]).any(axis=1)
-                shared = np.where(same, np.minimum(shared, keys[j, c]), shared)
+                same = (keys_i == keys_j[:, c, None]).any(axis=1)
+                shared = np.where(same, np.minimum(shared, keys_j[:, c]), shared)
             i, j = i[shared == key[i]], j[shared == key[i]]
             links += np.bincount(i, copies[j], len(pack)).astype(np.int64)
             links += np.bincount(j, copies[i], len(pack)).astype(np.int64)
