@@ -22,6 +22,7 @@ from openroles.operators import audience as A
 from openroles.operators import cleaning as C
 from openroles.operators import digest as D
 from openroles.operators import extract as X
+from openroles.operators import history as H
 from openroles.operators import ingest as IG
 from openroles.operators import messages as M
 from openroles.operators import pages as PG
@@ -685,3 +686,18 @@ def ingest_wanted_pages(spark: SparkSession, root: str, as_of: _dt.date = AS_OF,
 def ingest_jumpit_pages(spark: SparkSession, root: str, as_of: _dt.date = AS_OF, out: str | None = None) -> DataFrame:
     """jumpit captured pages merged into its stored table (latest crawl replaces the row)."""
     return _ingest(spark, root, "jumpit", as_of, out)
+
+
+def build_posting_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each stored posting with the time span in which it was valid."""
+    return H.posting_versions(_union(spark, root))
+
+
+def build_company_directory(spark: SparkSession, root: str) -> DataFrame:
+    """One record per hiring company with the newest known value of each fact from all boards."""
+    return H.company_directory(load_boards(spark, root))
+
+
+def skill_demand_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """How often each profile's postings ask for each skill, month by month."""
+    return H.skill_demand(load_boards(spark, root), _profiles(spark, root))

@@ -543,3 +543,44 @@ def _missing_rates_sql() -> str:
 
 # Missing values per board and column, over the declared columns of each board table.
 MISSING_FIELD_RATES_SQL = _missing_rates_sql()
+
+BUILD_POSTING_VERSIONS_SQL = f"""WITH {_UNION},
+d AS (SELECT * FROM (SELECT u.*, row_number() OVER (PARTITION BY source, seq) AS k FROM u) WHERE k = 1),
+l AS (SELECT *, row_number() OVER o = 1 OR company IS DISTINCT FROM lag(company) OVER o
+             OR title IS DISTINCT FROM lag(title) OVER o OR deadline IS DISTINCT FROM lag(deadline) OVER o
+             OR experience IS DISTINCT FROM lag(experience) OVER o AS starts
+      FROM d WINDOW o AS (PARTITION BY source, url ORDER BY crawled_at, seq)),
+v AS (SELECT *, sum(starts::INT) OVER (PARTITION BY source, url ORDER BY crawled_at, seq) AS version FROM l),
+g AS (SELECT source, url, version::INT AS version, arg_min(struct_pack(company, title, deadline, experience), (crawled_at, seq)) AS x,
+             count(*) AS crawls, min(crawled_at) AS valid_from FROM v GROUP BY ALL)
+SELECT source, url, version, x.company, x.title, x.deadline, x.experience, crawls, valid_from,
+       lead(valid_from) OVER (PARTITION BY source, url ORDER BY version) AS valid_to FROM g"""
+
+
+def _newest_fact(name: str) -> str:
+    known = f"regexp_replace({name}, '[\\s\\p{{Z}}]', '', 'g') <> '' AND {name} NOT IN ('-', 'NULL', 'None')"
+    return f"arg_max({name}, (t, b, seq)) FILTER (WHERE {known}) AS {name}"
+
+
+BUILD_COMPANY_DIRECTORY_SQL = f"""WITH r AS (
+  SELECT company AS c, created_at AS t, 3 AS b, seq, address, industry, company_size, NULL::VARCHAR AS history,
+         NULL::VARCHAR AS revenue, NULL::VARCHAR AS employee_count, NULL::VARCHAR AS operating_profit FROM incruit
+  UNION ALL SELECT company_name, date, 2, seq, address, industry, NULL, history, revenue, employee_count, NULL FROM new_wanted
+  UNION ALL SELECT company_name, date, 1, seq, address, NULL, NULL, history, revenue, employee_count, operating_profit FROM jumpit
+  UNION ALL SELECT company_name, crawling_time, 0, seq, NULL, NULL, NULL, NULL, NULL, NULL, NULL FROM saramin),
+k AS (SELECT {company_key_sql('c')} AS company_key, * FROM r)
+SELECT company_key, {', '.join(map(_newest_fact, ('address', 'industry', 'company_size', 'history', 'revenue',
+                                                  'employee_count', 'operating_profit')))}
+FROM k WHERE company_key <> '' GROUP BY company_key"""
+
+SKILL_DEMAND_BY_MONTH_SQL = """WITH r AS (
+  SELECT 'saramin' AS source, recruit_url AS url, job_title AS title, crawling_time AS t, string_split(keywords, '|') AS s FROM saramin
+  UNION ALL SELECT 'incruit', recruit_url, job_title, created_at, string_split(keywords, ',') FROM incruit
+  UNION ALL SELECT 'jumpit', recruit_url, job_title, date, tech_stack FROM jumpit),
+m AS (SELECT date_trunc('month', r.t)::DATE AS month, p.profile, source, url, s FROM r, profiles p
+      WHERE list_bool_or(list_transform(p.include_terms, lambda t: contains(lower(r.title), lower(t))))),
+n AS (SELECT month, profile, count(DISTINCT (source, url)) AS n FROM m GROUP BY ALL),
+k AS (SELECT month, profile, source, url,
+             regexp_replace(lower(unnest(s)), '^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g') AS skill FROM m)
+SELECT month, profile, skill, count(DISTINCT (source, url)) AS postings, count(DISTINCT (source, url)) / any_value(n) AS share
+FROM k JOIN n USING (month, profile) WHERE skill NOT IN ('', '-', '외') GROUP BY month, profile, skill"""

@@ -71,6 +71,9 @@ CASES = [
     ("shift_by_months", Q.SHIFT_BY_MONTHS_SQL),
     ("refresh_recipients", Q.REFRESH_RECIPIENTS_SQL),
     ("recipient_counts_by_profile", Q.RECIPIENT_COUNTS_BY_PROFILE_SQL),
+    ("build_posting_versions", Q.BUILD_POSTING_VERSIONS_SQL),
+    ("build_company_directory", Q.BUILD_COMPANY_DIRECTORY_SQL),
+    ("skill_demand_by_month", Q.SKILL_DEMAND_BY_MONTH_SQL),
 ]
 
 
