@@ -151,15 +151,15 @@ class FactRule:
     pattern: str
 
 
-# Company facts read from company page text: the first place where the
-# label is followed by the value pattern; group 1 is the value.
+# Company facts read from company page text: the first place where a line
+# ends with the label and the next line fits the pattern; group 1 is the value.
 COMPANY_FACTS: tuple[FactRule, ...] = (
-    FactRule("history", "업력", r"[^\n]*\n\s*([^\n]*\S)"),
-    FactRule("address", "대표주소", r"[^\n]*\n([^\n]*)"),
-    FactRule("revenue", "매출액", r"[^\S\n]*\n?\s*([^\n]*?원)"),
-    FactRule("operating_profit", "영업이익", r"[^\S\n]*\n?\s*([^\n]*?원)"),
-    FactRule("salary", "전체", r"[^\S\n]*\n?\s*([^\n]*?원)"),
-    FactRule("employee_count", "직원수", r"[^\S\n]*\n?\s*([^\n]*?명)"),
+    FactRule("history", "업력", r"\n([^\n]+)\n"),
+    FactRule("address", "대표주소", r"\n([^\n]+)\n"),
+    FactRule("revenue", "매출액", r"\n([^\n]*?원)"),
+    FactRule("operating_profit", "영업이익", r"\n([^\n]*?원)"),
+    FactRule("salary", "전체", r"\n([^\n]*?원)"),
+    FactRule("employee_count", "직원수", r"\n([^\n]*?명)"),
 )
 
 # Ordered page slots (section, item) of wanted company pages per field;

@@ -70,10 +70,20 @@ class Node:
         return _BREAKS.sub("\n", "".join(parts)).strip()
 
 
+    def raw_text(self) -> str:
+        """Text as it stands: its own newlines stay, and adjacent breaks between blocks make one newline."""
+        parts: list[str] = []
+        _render(self, parts, _EDGE)
+        return _EDGES.sub("\n", "".join(parts).strip(_EDGE))
+
+
+# Marks the edge of a block, apart from newlines in the text.
+_EDGE = "\x1e"
+_EDGES = re.compile(f"{_EDGE}+")
 _BREAKS = re.compile(r"\n(?:[ \t\r\f\v]*\n)+")
 
 
-def _render(node: Node, parts: list[str]) -> None:
+def _render(node: Node, parts: list[str], mark: str = "\n") -> None:
     stack: list[Node | str] = [node]
     while stack:
         n = stack.pop()
@@ -82,7 +92,7 @@ def _render(node: Node, parts: list[str]) -> None:
         elif n.tag == "br":
             parts.append("\n")
         elif n.tag not in RAW:
-            edge = ["\n"] if n.tag in BLOCK else []
+            edge = [mark] if n.tag in BLOCK else []
             parts.extend(edge)
             stack.extend(edge)
             stack.extend(reversed(n.children))

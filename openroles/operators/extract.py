@@ -21,7 +21,6 @@ from pyspark.sql.types import StructType, _parse_datatype_string
 
 from openroles.config import COMPANY_FACTS
 from openroles.functions import dom
-from openroles.functions.text import ustrip
 
 PAGE_KEYS = ("crawl_id", "source", "kind", "url", "final_url", "category_code", "page_no", "captured_at")
 
@@ -153,7 +152,7 @@ def _body(source: str, root: dom.Node) -> dict:
 
 
 def _company(source: str, root: dom.Node) -> dict:
-    return {"page_text": root.text()}
+    return {"page_text": root.raw_text()}
 
 
 _PASSES = {
@@ -210,13 +209,13 @@ def absolute(href: str, base: str) -> F.Column:
 
 
 def company_facts(company_pages: DataFrame, text_col: str = "page_text") -> DataFrame:
-    """First match after each label in the page text: history, address, revenue, profit, salary, head count.
+    """The line after each label in the page text: history, address, revenue, profit, salary, head count.
 
-    Values are stripped; a label without a matching value gives NULL.
+    Values stay as they stand; a label without a matching next line gives NULL.
     """
     out = company_pages
     for rule in COMPANY_FACTS:
         pattern = re.escape(rule.label) + rule.pattern
-        value = F.nullif(ustrip(F.regexp_extract(F.col(text_col), pattern, 1)), F.lit(""))
+        value = F.nullif(F.regexp_extract(F.col(text_col), pattern, 1), F.lit(""))
         out = out.withColumn(rule.column, value)
     return out

@@ -495,21 +495,19 @@ QUARANTINE_PAGES_SQL = """SELECT url, captured_at, crawl_id,
   END AS reason
 FROM page_snapshots WHERE kind = 'detail'"""
 
-# Company page text with tags turned into line breaks (these pages hold only block elements).
-_FACT = "nullif(trim(regexp_extract(t, '{label}{pat}', 1)), '')"
-
+# Company page text with runs of tags turned into one line break (these pages hold only block elements).
 EXTRACT_COMPANY_FACTS_SQL = """WITH p AS (
   SELECT url, captured_at,
-         regexp_replace(regexp_replace(regexp_replace(html, '<script.*?</script>', '', 'gs'), '<[^>]+>', chr(10), 'g'),
-                        '\\n(\\s*\\n)+', chr(10), 'g') AS t
+         trim(regexp_replace(regexp_replace(html, '<script.*?</script>', '', 'gs'), '(<[^>]+>)+', chr(30), 'g'), chr(30)) AS e,
+         replace(e, chr(30), chr(10)) AS t
   FROM page_snapshots WHERE kind = 'company' AND html IS NOT NULL)
 SELECT url, captured_at,
-  nullif(trim(regexp_extract(t, '업력[^\\n]*\\n\\s*([^\\n]*\\S)', 1)), '') AS history,
-  nullif(trim(regexp_extract(t, '대표주소[^\\n]*\\n([^\\n]*)', 1)), '') AS address,
-  nullif(trim(regexp_extract(t, '매출액[^\\S\\n]*\\n?\\s*([^\\n]*?원)', 1)), '') AS revenue,
-  nullif(trim(regexp_extract(t, '영업이익[^\\S\\n]*\\n?\\s*([^\\n]*?원)', 1)), '') AS operating_profit,
-  nullif(trim(regexp_extract(t, '전체[^\\S\\n]*\\n?\\s*([^\\n]*?원)', 1)), '') AS salary,
-  nullif(trim(regexp_extract(t, '직원수[^\\S\\n]*\\n?\\s*([^\\n]*?명)', 1)), '') AS employee_count
+  nullif(regexp_extract(t, '업력\\n([^\\n]+)\\n', 1), '') AS history,
+  nullif(regexp_extract(t, '대표주소\\n([^\\n]+)\\n', 1), '') AS address,
+  nullif(regexp_extract(t, '매출액\\n([^\\n]*?원)', 1), '') AS revenue,
+  nullif(regexp_extract(t, '영업이익\\n([^\\n]*?원)', 1), '') AS operating_profit,
+  nullif(regexp_extract(t, '전체\\n([^\\n]*?원)', 1), '') AS salary,
+  nullif(regexp_extract(t, '직원수\\n([^\\n]*?명)', 1), '') AS employee_count
 FROM p"""
 
 
