@@ -79,7 +79,7 @@ def document_tokens(spark: SparkSession, root: str) -> DataFrame:
     return bpe.token_digests(table(spark, root, "documents"), tokenizer_json())
 
 
-def rule_verdicts(spark: SparkSession, root: str) -> DataFrame:
+def judged_documents(spark: SparkSession, root: str) -> DataFrame:
     """Counts of every document and whether it passes the quality rules."""
     found = rules.judge_documents(table(spark, root, "documents"))
     return found.select(
