@@ -64,7 +64,8 @@ def filter_entry_level(spark: SparkSession, root: str) -> DataFrame:
 
 def drop_consecutive_company(spark: SparkSession, root: str) -> DataFrame:
     """Stored postings that differ in company from the previous posting of their board."""
-    return P.drop_consecutive_company(_union(spark, root)).select("source", "seq", "company", "crawled_at")
+    # The ordering writes its rows, so only what the result needs goes in.
+    return P.drop_consecutive_company(_union(spark, root).select("source", "seq", "company", "crawled_at"))
 
 
 def match_keywords(spark: SparkSession, root: str) -> DataFrame:
@@ -107,7 +108,7 @@ def derive_company_key(spark: SparkSession, root: str) -> DataFrame:
 
 def rank_by_recency(spark: SparkSession, root: str, as_of: _dt.date = AS_OF) -> DataFrame:
     """Newest-first position of each candidate within its profile and board."""
-    ranked = S.rank_by_recency(_candidates(spark, root, as_of))
+    ranked = S.rank_by_recency(_candidates(spark, root, as_of).select("profile", "source", "seq", "crawled_at"))
     return ranked.select("profile", "source", "seq", F.col("rn").cast("int").alias("rn"))
 
 
