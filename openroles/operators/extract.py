@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -171,14 +171,22 @@ def dom_pass(pages: DataFrame, kind: str, keep_empty: bool = False) -> DataFrame
     Pages without html are dropped, or with ``keep_empty`` kept with NULL
     fields.
     """
-    _ship_by_value()
-    fn, fields = _PASSES[kind]
-    extra_schema = _parse_datatype_string(fields)
-    names = extra_schema.fieldNames()
+    read, fields = _PASSES[kind]
     src = pages.filter(F.col("kind") == kind)
     if not keep_empty:
         src = src.filter(F.col("html").isNotNull())
-    carried = [f for f in src.schema.fields if f.name != "html"]
+    return read_pages(src, read, fields)
+
+
+def read_pages(pages: DataFrame, read: Callable[[str, dom.Node], dict], fields: str) -> DataFrame:
+    """Replace ``html`` by the ``fields`` that ``read`` takes from each parsed page; NULL html gives NULL fields.
+
+    ``read`` gets the page's board and its element tree.
+    """
+    _ship_by_value(read)
+    extra_schema = _parse_datatype_string(fields)
+    names = extra_schema.fieldNames()
+    carried = [f for f in pages.schema.fields if f.name != "html"]
     out_schema = StructType(carried + list(extra_schema.fields))
     keep = [f.name for f in carried]
 
@@ -189,16 +197,16 @@ def dom_pass(pages: DataFrame, kind: str, keep_empty: bool = False) -> DataFrame
                 if html is None:
                     out.append(dict.fromkeys(names))
                     continue
-                out.append(fn(source, dom.parse(html)))
+                out.append(read(source, dom.parse(html)))
             extra = pd.DataFrame(out, columns=names)
             yield pd.concat([b[keep].reset_index(drop=True), extra], axis=1)
 
-    return src.mapInPandas(run, out_schema)
+    return pages.mapInPandas(run, out_schema)
 
 
-def _ship_by_value() -> None:
+def _ship_by_value(read: Callable) -> None:
     """Pickle the DOM pass code by value, so Python workers need not have this package installed."""
-    for module in (sys.modules[__name__], dom):
+    for module in (sys.modules[__name__], dom, sys.modules[read.__module__]):
         cloudpickle.register_pickle_by_value(module)
 
 

@@ -127,7 +127,7 @@ def _latest(df: DataFrame, key: str) -> DataFrame:
     return MG.pick_per_key(df, key, "captured_at", latest=True)
 
 
-def _join_link(rows: DataFrame, side: DataFrame, link: str) -> DataFrame:
+def join_link(rows: DataFrame, side: DataFrame, link: str) -> DataFrame:
     """Left join on a link column. Rows without a link get keys of their own, so they do not meet in one task."""
     own = F.coalesce(F.col(link), F.concat(F.lit("no link: "), F.col("url")))
     side = side.withColumnRenamed(link, "_link")
@@ -151,7 +151,7 @@ def assemble_postings(details: DataFrame, cards: DataFrame, bodies: DataFrame, c
         F.col("salary").alias("company_salary"), "employee_count", F.lit(True).alias("_has_company"),
     )
     f = _latest(facts, "company_link").drop("captured_at")
-    out = _join_link(_join_link(details.join(c, "url", "left"), b, "body_link"), f, "company_link")
+    out = join_link(join_link(details.join(c, "url", "left"), b, "body_link"), f, "company_link")
     has_company = F.coalesce(F.col("_has_company"), F.lit(False))
     return out.filter((F.col("source") != "jumpit") | has_company).drop("_has_company")
 

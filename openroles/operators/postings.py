@@ -112,8 +112,10 @@ def filter_entry_level(postings: DataFrame, boards: Sequence[Board] = BOARDS) ->
     return postings.filter(is_entry_level(boards))
 
 
-def drop_consecutive_company(postings: DataFrame, keep_first: bool = False) -> DataFrame:
-    """Per board, newest first, keep a row only if its company differs from the previous row's.
+def drop_consecutive_company(
+    postings: DataFrame, keep_first: bool = False, groups: Sequence[str] = ("source",)
+) -> DataFrame:
+    """Per board (or other ``groups``), newest first, keep a row only if its company differs from the previous row's.
 
     Comparison ignores case. By default each board's first row, NULL
     companies and the row after a NULL company are dropped, as a SQL
@@ -122,7 +124,7 @@ def drop_consecutive_company(postings: DataFrame, keep_first: bool = False) -> D
     companies, so at most the first of them is kept; they are collapsed
     before ordering and never expanded.
     """
-    ctx = newest_first_context(postings, ["source"], "crawled_at", "seq", value_col="company", expand=False)
+    ctx = newest_first_context(postings, groups, "crawled_at", "seq", value_col="company", expand=False)
     cur, prev = F.lower(F.col("company")), F.lower(F.col("_o_prev"))
     if keep_first:
         keep = ~F.col("_o_has_prev") | ~cur.eqNullSafe(prev)

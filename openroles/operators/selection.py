@@ -51,25 +51,30 @@ def _newest_first(group: Sequence[str]) -> Window:
     return Window.partitionBy(*group).orderBy(F.col("crawled_at").desc(), F.col("seq").asc())
 
 
-def top_recent_per_source(candidates: DataFrame, k: int = 50) -> DataFrame:
-    """The ``k`` newest rows per (profile, board) with their position ``rn``."""
-    rn = F.row_number().over(_newest_first(["profile", "source"]))
+def top_recent_per_source(
+    candidates: DataFrame, k: int = 50, groups: Sequence[str] = ("profile", "source")
+) -> DataFrame:
+    """The ``k`` newest rows per (profile, board), or other ``groups``, with their position ``rn``."""
+    rn = F.row_number().over(_newest_first(groups))
     return candidates.withColumn("rn", rn).filter(F.col("rn") <= k)
 
 
-def dedup_postings(candidates: DataFrame) -> DataFrame:
+def dedup_postings(candidates: DataFrame, groups: Sequence[str] = ("profile",)) -> DataFrame:
     """One row per (profile, company key, title): best board rank, then newest, then lowest seq.
 
+    ``groups`` replaces the profile where several selections run at once.
+
     A grouped ``max_by`` keeps partial aggregation before the shuffle, so a
     company with many postings is combined map-side.
     """
     keyed = candidates if "company_key" in candidates.columns else add_company_key(candidates)
-    cols = [c for c in keyed.columns if c not in ("profile", "company_key", "title")]
+    keys = [*groups, "company_key", "title"]
+    cols = [c for c in keyed.columns if c not in keys]
     best = F.struct(-board_rank("source"), F.col("crawled_at"), -F.col("seq"))
-    out = keyed.groupBy("profile", "company_key", "title").agg(
+    out = keyed.groupBy(*keys).agg(
         F.max_by(F.struct(*cols), best).alias("_w")
     )
-    return out.select("profile", "company_key", "title", *[F.col("_w")[c].alias(c) for c in cols])
+    return out.select(*keys, *[F.col("_w")[c].alias(c) for c in cols])
 
 
 def url_status(status: DataFrame) -> DataFrame:

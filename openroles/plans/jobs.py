@@ -19,6 +19,8 @@ from openroles.config import DEFAULT_AS_OF, DigestSettings
 from openroles.functions import text as T
 from openroles.functions.text import company_key, shift_months
 from openroles.operators import audience as A
+from openroles.operators import backtest as B
+from openroles.operators import captures as CP
 from openroles.operators import cleaning as C
 from openroles.operators import digest as D
 from openroles.operators import extract as X
@@ -33,8 +35,9 @@ from openroles import schemas
 from openroles.session import materialize, new_work_dir, scratch_scope, shared_dir
 from openroles.sinks import snapshot_tables
 from openroles.sources import send_log as L
-from openroles.sources.tables import load, load_boards
+from openroles.sources.tables import load, load_boards, table_path
 from openroles.sources.versions import write_version
+from openroles.streaming.captures import stream_jumpit_captures
 
 AS_OF: _dt.date = DEFAULT_AS_OF
 
@@ -595,11 +598,7 @@ def quarantine_pages(spark: SparkSession, root: str, quarantine: str | None = No
     Rejected pages are written with their reason to the quarantine table
     (a fresh folder in the shared folder by default).
     """
-    pages = _pages(spark, root).filter(F.col("kind") == "detail")
-    staged = pages.select(*X.PAGE_KEYS, "html", F.col("html").isNull().alias("_no_html"),
-                          F.coalesce(F.col("html").contains(PG.SYNDICATION_MARK), F.lit(False)).alias("_synd"))
-    parsed = X.dom_pass(staged, "detail", keep_empty=True)
-    judged = parsed.withColumn("reason", PG.reject_reason("has_h1", "_no_html", "_synd"))
+    judged = CP.judged_details(_pages(spark, root), CP.heading, CP.HEADING_FIELDS)
     judged = materialize(judged.select(*X.PAGE_KEYS, "title", "reason"), spark, "judged-pages")
     path = quarantine or new_work_dir(spark, "quarantine")
     judged.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(path)
@@ -702,3 +701,44 @@ def build_company_directory(spark: SparkSession, root: str) -> DataFrame:
 def skill_demand_by_month(spark: SparkSession, root: str) -> DataFrame:
     """How often each profile's postings ask for each skill, month by month."""
     return H.skill_demand(load_boards(spark, root), _profiles(spark, root))
+
+
+def attach_wanted_company_facts(spark: SparkSession, root: str) -> DataFrame:
+    """new_wanted postings of the captured pages, each with the facts of its company's page."""
+    postings = CP.wanted_postings(load(spark, root, "crawl_pages"))
+    facts = resolve_company_profile(spark, root)
+    return IG.join_link(postings, facts, "company_url").select(
+        F.col("url").alias("recruit_url"), F.col("captured_at").alias("date"), "company_name", "job_title", "career",
+        "deadline", *COMPANY_FIELDS,
+    )
+
+
+def plan_page_fetches(spark: SparkSession, root: str) -> DataFrame:
+    """Pages the next crawl must fetch: linked, but never captured successfully."""
+    return CP.plan_page_fetches(load(spark, root, "crawl_pages"))
+
+
+def stream_ingest_page_captures(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """jumpit postings built from the crawled pages as a stream; a second run on ``table`` reads new files only."""
+    # The trailing star lets the stream take a single file as well as a folder.
+    return stream_jumpit_captures(
+        spark, table_path(root, "crawl_pages") + "*", table or new_work_dir(spark, "jumpit-captures")
+    )
+
+
+#: The weeks of the stored year that a replay covers.
+REPLAYED = (_dt.date(2024, 1, 8), _dt.date(2024, 12, 30))
+
+
+def backtest_weekly_digests(
+    spark: SparkSession,
+    root: str,
+    first: _dt.date = REPLAYED[0],
+    last: _dt.date = REPLAYED[1],
+    settings: DigestSettings = DigestSettings(),
+) -> DataFrame:
+    """The digests that weekly runs from ``first`` to ``last`` would have sent, each knowing only what was known then."""
+    weeks = [first + _dt.timedelta(weeks=n) for n in range((last - first).days // 7 + 1)]
+    return B.replay_digests(
+        load_boards(spark, root), _profiles(spark, root), load(spark, root, "apply_checks"), weeks, settings
+    )

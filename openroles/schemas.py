@@ -63,8 +63,16 @@ PAGE_SNAPSHOTS = _struct(
     ("category_code", I), ("page_no", I), ("captured_at", TS), ("html", S),
 )
 
+# Whole crawls of linked pages; a repeated capture_id is a replayed copy.
+CRAWL_PAGES = _struct(("capture_id", L), *((f.name, f.dataType) for f in PAGE_SNAPSHOTS.fields))
+
 POSTING_STATUS = _struct(("url", S), ("button_text", S), ("fetch_ok", BooleanType()))
 
+# Dated probes of apply buttons.
+APPLY_CHECKS = _struct(
+    ("check_id", L), ("url", S), ("checked_at", TS), ("button_text", S), ("fetch_ok", BooleanType()),
+)
+
 COMPANY_CELLS = _struct(("company_url", S), ("section", I), ("item", I), ("value", S))
 
 COURSES = _struct(("no", I), ("subject", S), ("start_date", S), ("end_date", S))
@@ -89,6 +97,8 @@ TABLES: dict[str, StructType] = {
     "new_wanted": NEW_WANTED,
     "jumpit": JUMPIT,
     "page_snapshots": PAGE_SNAPSHOTS,
+    "crawl_pages": CRAWL_PAGES,
+    "apply_checks": APPLY_CHECKS,
     "posting_status": POSTING_STATUS,
     "company_cells": COMPANY_CELLS,
     "courses": COURSES,
@@ -106,3 +116,10 @@ SEND_LOG = _struct(
     ("run_ts", TS), ("profile", S), ("source", S), ("company", S), ("deadline", S),
     ("title", S), ("url", S), ("crawled_at", S),
 )
+
+# Board rows built from crawled jumpit pages.
+JUMPIT_CAPTURES = _struct(
+    ("recruit_url", S), ("date", TS), ("company_name", S), ("job_title", S), ("keywords", S), ("qualifications", S),
+    ("preferred_qualifications", S), ("career", S), ("education", S), ("deadline", S), ("company_url", S),
+    ("history", S), ("address", S), ("revenue", S), ("operating_profit", S), ("salary", S), ("employee_count", S),
+)
