@@ -3,8 +3,8 @@
 The tree predicts the next byte of a text from the bytes before it. A context
 is retained if it is frequent enough and its next-byte distribution diverges
 from that of the next shorter context, so contexts have different lengths. A
-text is scored by the smoothed distribution of the longest retained context at
-every byte. Contexts are counted by Spark over all training texts.
+text is scored by the distribution of the longest retained context at every
+byte, smoothed by those of its shorter contexts. Contexts are counted by Spark over all training texts.
 
 A unigram score over words stands beside it. Its word counts may not fit one
 machine, so they are joined: texts are read in blocks of bounded size, each
@@ -39,8 +39,6 @@ DEPTH = 5
 LEAST_SHARE = 1e-5
 #: Mean divergence (in nats, weighted by the context's share) from the shorter context.
 LEAST_DIVERGENCE = 0.02
-#: Added to every next-byte count.
-SMOOTHING = 0.02
 END = 0
 #: Words after which a block of texts is closed.
 BLOCK_WORDS = 3_000_000
@@ -180,8 +178,16 @@ class SuffixTree:
         counts = np.zeros((len(states), 256))
         state = [states[int(s), int(c)] for s, c in zip(table["size"], table["context"], strict=True)]
         counts[state, table["next"].to_numpy(np.int64)] = table["n"]
-        counts += SMOOTHING
-        self.log10 = np.log10(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)
+        sizes = np.array([size for size, _ in states])
+        shorter = np.array([states[max(0, size - 1), c & ((1 << 8 * max(0, size - 1)) - 1)] for size, c in states])
+        chance = np.empty(counts.shape, np.float32)
+        for size in np.unique(sizes):
+            own = sizes == size
+            # A context lends the next shorter one as many counts as it has different next bytes.
+            lent = np.maximum(1, np.count_nonzero(counts[own], axis=1))[:, None]
+            before = chance[shorter[own]] if size else 1 / 256
+            chance[own] = (counts[own] + lent * before) / (counts[own].sum(axis=1, keepdims=True) + lent)
+        self.log10 = np.log10(chance).astype(np.float32)
 
     def score(self, data: np.ndarray) -> np.ndarray:
         """log10 probability of every byte after its longest retained context."""

@@ -163,3 +163,5 @@ def test_longest_context_predicts(spark):
     tree = suffix_tree.SuffixTree(suffix_tree.train_tree(docs))
     likely, unlikely = (tree.score_text(suffix_tree.text_bytes([w])) for w in (b"abcab", b"bbcaa"))
     assert likely > unlikely + 3
+    sums = (10.0 ** tree.log10.astype("float64")).sum(axis=1)
+    assert sums == pytest.approx([1.0] * len(sums), abs=1e-4)
