@@ -256,6 +256,7 @@ def ingest_board(
     rows = to_board_rows(assemble_postings(details, cards, bodies, companies), source, categories, as_of, roll_year)
     table = schemas.TABLES[source]
     typed = rows.select(*[F.col(c).cast(table[c].dataType) for c in table.fieldNames() if c != "seq"])
+    typed = materialize(typed, spark, "extracted-rows")  # the merge reads them more than once
     start = target.agg(F.max("seq")).first()[0] or 0
     return merge_batch(target, typed, source, int(start), newer_only).select(*table.fieldNames())
 

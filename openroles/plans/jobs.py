@@ -555,8 +555,10 @@ def cap_listing(spark: SparkSession, root: str, n: int = 400) -> DataFrame:
 
 def take_while_fresh(spark: SparkSession, root: str, max_age: int = 10) -> DataFrame:
     """incruit listing cards before the first one older than ``max_age`` days, per crawl and category."""
-    cards = PG.listing_cards(X.dom_pass(_pages(spark, root), "listing")).filter(F.col("source") == "incruit")
-    out = PG.take_while_fresh(cards, max_age)
+    listings = _pages(spark, root).filter(F.col("source") == "incruit")
+    cards = PG.listing_cards(X.dom_pass(listings, "listing"))
+    # Finding the cut and applying it both read the cards.
+    out = PG.take_while_fresh(materialize(cards, spark, "listing-cards"), max_age)
     return out.select("crawl_id", "category_code", "page_no", "pos", "link", "age_text", "age")
 
 

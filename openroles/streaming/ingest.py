@@ -1,19 +1,20 @@
 """Incremental runs as Structured Streaming queries.
 
-Landed files are read as a file stream and each micro-batch is merged into
-a versioned table (``sources.versions``) from ``foreachBatch``. The stored
-table is the only state of the board merge, so no watermark is needed; the
-probe status keeps its running aggregate in the stream's state store. Both
-merges are idempotent, so a batch replayed after a failure changes nothing,
-and every new version gets a fresh folder, so a replay never overwrites the
-version it reads.
+Landed files are read as a file stream. For board rows and probe status each
+micro-batch writes only its own winners, beside the stream's checkpoint;
+when the landed files are used up, they are merged into the versioned table
+(``sources.versions``) once. The probe status keeps its running aggregate in
+the stream's state store; the board merge needs no state but the table.
+Both merges are idempotent, so a batch or a merge repeated after a failure
+changes nothing. Page captures go through the whole page ingest, which reads
+the table as earlier batches left it, so they publish a version per batch.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,9 @@ from openroles.functions.text import probe_is_closed
 from openroles.operators.cleaning import job_category_labels
 from openroles.operators.ingest import ingest_board
 from openroles.operators.merge import pick_per_key
-from openroles.sources.versions import complete_versions, read_current, version_path, write_version
+from openroles.sources.versions import (
+    complete_versions, current_version, publish, read_current, version_path, write_version,
+)
 
 
 def _stream(spark: SparkSession, landing: str, schema: StructType, files_per_batch: int | None, fmt: str):
@@ -41,6 +44,27 @@ def _run(writer, checkpoint: str) -> None:
         raise RuntimeError(str(q.exception()))
 
 
+def _write_part(rows: DataFrame, parts: str, batch_id: int) -> None:
+    """Writes a micro-batch's rows under its number, so a repeated batch replaces its own rows."""
+    rows.write.mode("overwrite").parquet(version_path(parts, f"{batch_id:012d}"))
+
+
+def _merge_parts(
+    spark: SparkSession, parts: str, table: str, merge: Callable[[DataFrame | None, DataFrame], DataFrame]
+) -> DataFrame | None:
+    """Publishes ``merge(table, new rows)`` if micro-batches were written since the last merge; the published table.
+
+    The new rows carry their batch number as ``v``.
+    """
+    merged = current_version(spark, parts) or ""
+    new = [v for v in complete_versions(spark, parts) if v > merged]
+    if new:
+        rows = spark.read.option("basePath", parts).parquet(*[version_path(parts, v) for v in new])
+        write_version(spark, merge(read_current(spark, table), rows), table, f"{new[-1]}-{uuid.uuid4().hex[:8]}")
+        publish(spark, parts, new[-1])
+    return read_current(spark, table)
+
+
 def incremental_ingest(
     spark: SparkSession,
     landing: str,
@@ -59,14 +83,18 @@ def incremental_ingest(
     a newer one, since the merge keeps the greatest (time, seq).
     """
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        current = read_current(session, table)
-        combined = batch if current is None else current.unionByName(batch.select(*current.columns))
-        write_version(session, pick_per_key(combined, key, list(order)), table, f"{batch_id}-{uuid.uuid4().hex[:8]}")
+    parts = f"{checkpoint}/parts"
 
-    _run(_stream(spark, landing, schema, files_per_batch, fmt).writeStream.foreachBatch(merge), checkpoint)
-    return read_current(spark, table)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        _write_part(pick_per_key(batch, key, list(order)), parts, batch_id)
+
+    def merge(current: DataFrame | None, new: DataFrame) -> DataFrame:
+        new = new.drop("v")
+        combined = new if current is None else current.unionByName(new.select(*current.columns))
+        return pick_per_key(combined, key, list(order))
+
+    _run(_stream(spark, landing, schema, files_per_batch, fmt).writeStream.foreachBatch(store), checkpoint)
+    return _merge_parts(spark, parts, table, merge)
 
 
 def probe_status_stream(
@@ -80,7 +108,7 @@ def probe_status_stream(
 ) -> DataFrame | None:
     """Keep ``table`` as one row per URL: closed if any probe so far failed or showed a closed marker, and the probe count.
 
-    The running aggregate lives in the stream's state store; each batch's
+    The running aggregate lives in the stream's state store; the newest
     updated rows (absolute values, not deltas) replace those URLs' rows, so
     a restart or a replayed batch never counts a probe twice.
     """
@@ -90,14 +118,17 @@ def probe_status_stream(
         F.count(F.lit(1)).alias("probes"),
     )
 
-    def merge(updates: DataFrame, batch_id: int) -> None:
-        session = updates.sparkSession
-        current = read_current(session, table)
-        merged = updates if current is None else current.join(updates.select("url"), "url", "left_anti").unionByName(updates)
-        write_version(session, merged, table, f"{batch_id}-{uuid.uuid4().hex[:8]}")
+    parts = f"{checkpoint}/parts"
 
-    _run(agg.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
-    return read_current(spark, table)
+    def store(updates: DataFrame, batch_id: int) -> None:
+        _write_part(updates, parts, batch_id)
+
+    def merge(current: DataFrame | None, updates: DataFrame) -> DataFrame:
+        newest = pick_per_key(updates, "url", "v").drop("v")
+        return newest if current is None else current.join(newest, "url", "left_anti").unionByName(newest)
+
+    _run(agg.writeStream.outputMode("update").foreachBatch(store), checkpoint)
+    return _merge_parts(spark, parts, table, merge)
 
 
 def _batch_version(batch_id: int) -> str:
