@@ -110,6 +110,8 @@ def _detail(source: str, root: dom.Node) -> dict:
     else:
         head = root.find("header")
         company = head.find("span") if head is not None else None
+    # Where the company is named by a box, its link is inside.
+    link = company if company is None or company.tag == "a" else company.find("a")
     labels, values = _pairs(root, source)
     # Board-specific parts are emitted only for their board, so no page ships
     # text that its board's rules never read.
@@ -135,7 +137,7 @@ def _detail(source: str, root: dom.Node) -> dict:
         "has_h1": h1 is not None,
         "title": _text_of(title_node),
         "company": _text_of(company),
-        "company_href": company.attrs.get("href") if company is not None else None,
+        "company_href": link.attrs.get("href") if link is not None else None,
         "labels": labels,
         "label_values": values,
         "cols_text": "\n".join(c.text() for c in cols) if cols else None,

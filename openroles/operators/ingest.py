@@ -134,24 +134,38 @@ def join_link(rows: DataFrame, side: DataFrame, link: str) -> DataFrame:
     return rows.withColumn("_key", own).join(side, F.col("_key") == F.col("_link"), "left").drop("_key", "_link")
 
 
-def assemble_postings(details: DataFrame, cards: DataFrame, bodies: DataFrame, companies: DataFrame) -> DataFrame:
+def attach_descriptions(details: DataFrame, bodies: DataFrame) -> DataFrame:
+    """Detail rows with ``description_text``, the text of the latest capture of their body page."""
+    texts = bodies.select(F.col("url").alias("body_link"), "captured_at",
+                          choose_description("inner_text", "outer_text").alias("description_text"))
+    return join_link(details, _latest(texts, "body_link").drop("captured_at"), "body_link")
+
+
+def assemble_postings(
+    details: DataFrame, cards: DataFrame, bodies: DataFrame, companies: DataFrame, profiles: DataFrame | None = None
+) -> DataFrame:
     """Attach the latest listing card, body text and company facts to each detail row by URL.
 
     Every detail row stays (left joins), except jumpit rows without a
     company page. Each side is first reduced to its latest capture per URL
-    with a grouped pick, so the joins see one row per key.
+    with a grouped pick, so the joins see one row per key. ``profiles`` has
+    facts by ``company_url`` that take the place of those on the company's page.
     """
     c = _latest(cards.select(F.col("link").alias("url"), "captured_at", "category_code", "tags_text",
                              "deadline_text", "sector_text"), "url").drop("captured_at")
-    b = _latest(bodies.select(F.col("url").alias("body_link"), "captured_at",
-                              choose_description("inner_text", "outer_text").alias("description_text")),
-                "body_link").drop("captured_at")
     facts = company_facts(companies).select(
         F.col("url").alias("company_link"), "captured_at", "history", "address", "revenue", "operating_profit",
         F.col("salary").alias("company_salary"), "employee_count", F.lit(True).alias("_has_company"),
     )
     f = _latest(facts, "company_link").drop("captured_at")
-    out = join_link(join_link(details.join(c, "url", "left"), b, "body_link"), f, "company_link")
+    if profiles is not None:
+        kept = profiles.select(
+            F.col("company_url").alias("company_link"), "history", "address", "revenue",
+            F.lit(None).cast("string").alias("operating_profit"), F.col("salary").alias("company_salary"),
+            "employee_count", F.lit(True).alias("_has_company"),
+        )
+        f = f.join(kept, "company_link", "left_anti").unionByName(kept)
+    out = join_link(attach_descriptions(details.join(c, "url", "left"), bodies), f, "company_link")
     has_company = F.coalesce(F.col("_has_company"), F.lit(False))
     return out.filter((F.col("source") != "jumpit") | has_company).drop("_has_company")
 
@@ -241,19 +255,21 @@ def ingest_board(
     categories: DataFrame,
     roll_year: bool = False,
     newer_only: bool = False,
+    profiles: DataFrame | None = None,
 ) -> DataFrame:
     """Captured pages of ``source`` merged into its stored table with the board's policy.
 
     With ``newer_only`` a capture replaces a stored row only when it was
     crawled later, so a late or replayed capture never overwrites a newer
-    row.
+    row. ``profiles`` has company facts by ``company_url`` that take the
+    place of those on the company's page.
     """
     mine = pages.filter(F.col("source") == source)
     details = extract_board_postings(mine, source)
     cards = listing_cards(dom_pass(mine, "listing"))
     bodies = dom_pass(mine, "body")
     companies = dom_pass(mine, "company")
-    rows = to_board_rows(assemble_postings(details, cards, bodies, companies), source, categories, as_of, roll_year)
+    rows = to_board_rows(assemble_postings(details, cards, bodies, companies, profiles), source, categories, as_of, roll_year)
     table = schemas.TABLES[source]
     typed = rows.select(*[F.col(c).cast(table[c].dataType) for c in table.fieldNames() if c != "seq"])
     typed = materialize(typed, spark, "extracted-rows")  # the merge reads them more than once

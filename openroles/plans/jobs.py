@@ -521,6 +521,11 @@ def _pages(spark: SparkSession, root: str) -> DataFrame:
     return load(spark, root, "page_snapshots")
 
 
+def _crawls(spark: SparkSession, root: str) -> DataFrame:
+    """Whole crawls, whose pages link to each other."""
+    return load(spark, root, "crawl_pages")
+
+
 def _links(spark: SparkSession, root: str) -> DataFrame:
     return PG.listing_links(X.dom_pass(_pages(spark, root), "listing"))
 
@@ -569,13 +574,13 @@ def ingest_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_stored_counts(spark: SparkSession, root: str) -> DataFrame:
     """Listing cards per crawl, board and page, and how many of their postings the board tables store."""
-    cards = PG.listing_cards(X.dom_pass(_pages(spark, root), "listing"))
+    cards = PG.listing_cards(X.dom_pass(_crawls(spark, root), "listing"))
     return PG.stored_counts(cards, _union(spark, root).select("source", "url"))
 
 
 def crawl_funnel(spark: SparkSession, root: str) -> DataFrame:
     """Per crawl and board: listing cards, detail pages captured, accepted by quarantine, and stored."""
-    return IG.crawl_funnel(_pages(spark, root), _union(spark, root).select("source", "url"))
+    return IG.crawl_funnel(_crawls(spark, root), _union(spark, root).select("source", "url"))
 
 
 def extract_company_facts(spark: SparkSession, root: str) -> DataFrame:
@@ -612,11 +617,13 @@ def _details(spark: SparkSession, root: str) -> DataFrame:
 
 
 def extract_detail_fields(spark: SparkSession, root: str) -> DataFrame:
-    """Per-board fields of accepted detail pages."""
-    return _details(spark, root).select(
+    """Per-board fields of accepted detail pages, with the description from the page they embed."""
+    pages = _crawls(spark, root)
+    details = IG.extract_detail_fields(IG.accepted_details(pages))
+    return IG.attach_descriptions(details, X.dom_pass(pages, "body")).select(
         "source", "url", "captured_at", "title", "company", "company_link", "body_link", "attrs",
         "experience", "education", "job_type", "location", "salary", "period_deadline", "wanted_deadline",
-        "wanted_career", "requirements", "preferred",
+        "wanted_career", "requirements", "preferred", "description_text",
     )
 
 
@@ -655,18 +662,20 @@ def label_job_category(spark: SparkSession, root: str) -> DataFrame:
 
 def assemble_postings(spark: SparkSession, root: str) -> DataFrame:
     """Accepted detail rows with their listing card, body text and company facts attached."""
-    pages = _pages(spark, root)
+    pages = _crawls(spark, root)
     out = IG.assemble_postings(
-        _details(spark, root), PG.listing_cards(X.dom_pass(pages, "listing")),
-        X.dom_pass(pages, "body"), X.dom_pass(pages, "company"),
+        IG.extract_detail_fields(IG.accepted_details(pages)), PG.listing_cards(X.dom_pass(pages, "listing")),
+        X.dom_pass(pages, "body"), X.dom_pass(pages, "company"), resolve_company_profile(spark, root),
     )
     return out.select("source", "url", "title", "company", "category_code", "tags_text", "deadline_text",
                       "sector_text", "description_text", "history", "address", "revenue", "employee_count")
 
 
 def _ingest(spark: SparkSession, root: str, source: str, as_of: _dt.date, out: str | None) -> DataFrame:
-    merged = IG.ingest_board(spark, _pages(spark, root), load(spark, root, source), source, as_of,
-                             C.job_category_labels(spark))
+    # new_wanted shows company facts in page cells of their own.
+    profiles = resolve_company_profile(spark, root) if source == "new_wanted" else None
+    merged = IG.ingest_board(spark, _crawls(spark, root), load(spark, root, source), source, as_of,
+                             C.job_category_labels(spark), profiles=profiles)
     return write_version(spark, merged, out or new_work_dir(spark, source), "1")
 
 
