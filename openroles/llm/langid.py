@@ -163,9 +163,10 @@ def train_languages(
     At most ``train_rows`` documents are used, those with the smallest hash of
     their text, and :data:`TRAIN_CHARS` characters of each.
     """
-    known = docs.filter(F.col(lang_col).isNotNull())
+    # Texts that teach nothing must not take places in the sample.
+    known = docs.filter(F.col(lang_col).isNotNull() & (F.length(text_col) > 0))
     known = known.select(F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang"))
-    chosen = hashed_sample(known, "text", train_rows).filter("length(text) > 0")
+    chosen = hashed_sample(known, "text", train_rows)
     rows = chosen.select(F.left("text", F.lit(TRAIN_CHARS)).alias("text"), "lang").collect()
     return fit_network([r["text"] for r in rows], [r["lang"] for r in rows])
 

@@ -109,6 +109,12 @@ def test_languages_on_held_out_texts(spark, odd_docs):
     assert {r.lang_pred for r in langid.identify_languages(odd_docs, empty).collect()} == {"und"}
 
 
+def test_texts_without_content_take_no_place_in_the_training_sample(spark):
+    rows = [(None, "en")] * 60 + [("", "de")] * 60 + [(prose(i, lang), lang) for i in range(20) for lang in ("en", "de")]
+    net = langid.train_languages(spark.createDataFrame(rows, "text string, lang string"), train_rows=30)
+    assert net.languages == ["de", "en"]
+
+
 def test_gradients_match_finite_differences():
     net = langid.fit_network(["abc def " * 20, "xyz uvw " * 20], ["a", "b"], steps=1)
     for name in ("inputs", "hidden", "out", "bias"):
