@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from openroles.llm.batches import score_texts
+from openroles.llm.batches import annotate, score_texts
 from openroles.llm.components import connected_components, join_roots
 from openroles.session import materialize
 
@@ -193,6 +193,17 @@ def whole_groups(frames: Iterator[pd.DataFrame], keys: list[str], least: int) ->
         yield pd.concat(held, ignore_index=True)
 
 
+def _print_scorer(shingle_words: int):
+    def make():
+        def score(texts: list[str]) -> dict:
+            prints = np.array([fingerprint(t, shingle_words) for t in texts], np.uint64)
+            return {"fp": prints.view(np.int64)}
+
+        return score
+
+    return make
+
+
 def near_duplicates(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -206,15 +217,8 @@ def near_duplicates(
     Returns ``id_col``, ``fingerprint`` (16 hexadecimal digits) and ``component_id``.
     """
     spark = docs.sparkSession
-
-    def make():
-        def score(texts: list[str]) -> dict:
-            prints = np.array([fingerprint(t, shingle_words) for t in texts], np.uint64)
-            return {"fp": prints.view(np.int64)}
-
-        return score
-
-    prints = materialize(score_texts(docs, id_col, text_col, "fp long", make), spark, "fingerprints")
+    prints = score_texts(docs, id_col, text_col, "fp long", _print_scorer(shingle_words))
+    prints = materialize(prints, spark, "fingerprints")
     distinct = prints.groupBy("fp").agg(F.min(id_col).alias("rep"))
     groups = connected_components(fingerprint_links(distinct, radius, bucket_rows))
     classes = distinct.join(groups, F.col("rep") == F.col("node"), "left")
@@ -223,3 +227,35 @@ def near_duplicates(
     return found.select(
         id_col, F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), F.col("component_id")
     )
+
+
+def fingerprint_groups(prints: DataFrame, radius: int = RADIUS, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
+    """The group of each distinct fingerprint ``fp``: the smallest fingerprint it reaches by links, as ``group``."""
+    distinct = prints.select("fp").distinct()
+    links = fingerprint_links(distinct.withColumn("rep", F.col("fp")), radius, bucket_rows)
+    joined = distinct.join(connected_components(links), F.col("fp") == F.col("node"), "left")
+    return joined.select("fp", F.coalesce("component", "fp").alias("group"))
+
+
+def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row of each group of near duplicates, with all its columns: the one with the smallest id.
+
+    Rows are told apart by a number of their own, so ids may repeat or be NULL:
+    of several rows with the smallest id one is kept, and rows with other texts
+    are not touched by what happens to their id elsewhere.
+    """
+    spark = docs.sparkSession
+    name = "fingerprint of " + " ".join(docs.columns)  # differs from every column
+    rows = annotate(docs, text_col, name, "fp long", _print_scorer(SHINGLE_WORDS))
+    packed = rows.select(
+        F.struct(*[f"`{c}`" for c in docs.columns]).alias("doc"), F.col(f"`{name}`.fp").alias("fp"),
+        F.monotonically_increasing_id().alias("row"),
+    )
+    # Written once, since the row numbers must be the same in every later read.
+    packed = materialize(packed, spark, "numbered-documents")
+    key = F.col("doc").getField(id_col)
+    first = packed.groupBy("fp").agg(F.min(F.struct(key.isNull().alias("none"), key.alias("id"), "row")).alias("first"))
+    first = materialize(first, spark, "first-documents")
+    kept = first.join(fingerprint_groups(first), "fp").groupBy("group").agg(F.min("first").alias("first"))
+    extra = packed.select("row").join(kept.select("first.row"), "row", "left_anti")
+    return packed.join(extra, "row", "left_anti").select("doc.*")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import corpus_pipeline
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -63,6 +64,15 @@ def test_copies_and_odd_texts_share_groups(odd_docs):
     assert simhash.near_duplicates(odd_docs.filter("false")).count() == 0
 
 
+def test_one_row_of_each_group_is_kept_even_if_ids_repeat(spark):
+    rows = [(1, prose(1)), (1, prose(1)), (1, prose(1)), (2, prose(2)), (3, prose(2)), (3, prose(3)), (None, prose(4)), (None, prose(4))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    want = [(1, prose(1)), (2, prose(2)), (3, prose(3)), (None, prose(4))]
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(want, key=str)
+
+
 @pytest.mark.parametrize("tile_rows", [4096, 20])
 def test_vector_links_match_all_pairs(spark, tile_rows):
     random = np.random.default_rng(3)
