@@ -2,8 +2,8 @@
 
 Documents are counted in cells of source, language and topic. Iterative
 proportional fitting rakes the cells' token weights until each margin meets its
-target shares, and every document is then drawn with the probability its cell
-calls for. Everything is DataFrame expressions. Only the cells are shuffled,
+target shares without asking any cell for more than it has, and every document
+is then drawn with the probability its cell calls for. Documents are read by DataFrame expressions only. The cells are shuffled,
 not the documents.
 
 Edge cases: a NULL category is a category of its own; a NULL or empty text has
@@ -16,6 +16,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +25,11 @@ from openroles.session import materialize
 
 MARGINS = ("source", "lang", "topic")
 SWEEPS = 6
+#: Sweeps that fit the weights to what the cells hold, and halvings in the search for the share to keep.
+FIT_SWEEPS = 300
+KEEP_STEPS = 12
+#: A margin's share may be off by so much.
+SHARE_ERROR = 0.002
 
 
 @dataclass(frozen=True)
@@ -33,7 +40,8 @@ class MixTargets:
     ``{"lang": {"en": 0.5, "de": 0.3}}``; what they leave of 1 is split among
     the margin's other values. Values without a share are weighted by their
     present share to the power ``flatten``, which favours small categories.
-    ``keep`` is the share of all tokens to draw.
+    ``keep`` is the share of all tokens to draw; less is drawn where the corpus
+    has too little of a category to meet the shares with so much.
     """
 
     shares: dict[str, dict[str, float]] = field(default_factory=dict)
@@ -88,6 +96,66 @@ def rake(cells: DataFrame, targets: MixTargets, sweeps: int = SWEEPS) -> DataFra
     return raked
 
 
+def _fit(weight: np.ndarray, tokens: np.ndarray, margins: list[tuple[np.ndarray, np.ndarray]], budget: float):
+    """Tokens to take of each cell, at most what it has, and the largest error of a share.
+
+    All cells of a margin's value are scaled together until what they can give
+    meets its share of ``budget``; so the others make up for full cells.
+    """
+    weight = weight * budget
+    error = np.inf
+    for _ in range(FIT_SWEEPS):
+        for codes, want in margins:
+            given = np.bincount(codes, np.minimum(weight, tokens), len(want))
+            factor = np.divide(want * budget, given, out=np.ones(len(want)), where=given > 0)
+            weight = np.minimum(weight * factor[codes], 1e9 * tokens)
+        taken = np.minimum(weight, tokens)
+        before, error = error, max(np.abs(np.bincount(c, taken, len(w)) / taken.sum() - w).max() for c, w in margins)
+        error = max(error, abs(taken.sum() / budget - 1))
+        if error < SHARE_ERROR / 4 or abs(before - error) < 1e-7:
+            break
+    return taken, error
+
+
+def fit_to_tokens(raked: DataFrame, keep: float) -> tuple[DataFrame, float]:
+    """Raked cells with weights that none of them is short of, and the share of all tokens they add up to.
+
+    That share is ``keep``, or the largest below it with which every margin
+    meets its targets. Where combinations of categories are missing, so that no
+    share meets them, it is the largest that comes as close as a tiny sample.
+    The cells, whose number depends on the categories and not on the documents,
+    are fitted on the driver.
+    """
+    cells = raked.select(*MARGINS, "tokens", "weight", *[f"want_{m}" for m in MARGINS]).toPandas()
+    cells = cells.sort_values(list(MARGINS), ignore_index=True)
+    tokens, weight = cells["tokens"].to_numpy(float), cells["weight"].to_numpy(float)
+    total = tokens.sum()
+    if not total or not weight.sum():
+        return raked, keep
+    margins = []
+    for margin in MARGINS:
+        codes, values = pd.factorize(cells[margin])
+        want = np.zeros(len(values))
+        want[codes] = cells[f"want_{margin}"]
+        want[np.bincount(codes, tokens) == 0] = 0
+        margins.append((codes, want / want.sum()))
+    weight = weight / weight.sum()
+    allowed = _fit(weight, tokens, margins, 1e-6 * total)[1] + SHARE_ERROR
+    low, high = 0.0, keep
+    taken, error = _fit(weight, tokens, margins, keep * total)
+    if error > allowed:
+        for _ in range(KEEP_STEPS):
+            middle = (low + high) / 2
+            tried, error = _fit(weight, tokens, margins, middle * total)
+            if error <= allowed:
+                low, taken = middle, tried
+            else:
+                high = middle
+    cells["weight"] = taken
+    fitted = raked.sparkSession.createDataFrame(cells, raked.select(*cells.columns).schema)
+    return fitted, float(taken.sum() / total)
+
+
 def draw_probabilities(raked: DataFrame, keep: float) -> DataFrame:
     """Adds ``probability`` to raked cells, so that the expected tokens are ``keep`` of all.
 
@@ -135,7 +203,8 @@ def sample_mix(
     tokens = F.regexp_count(text, F.lit("[^ \\t-\\r]+")).cast("double")
     cells = docs.select(*keys, tokens.alias("tokens")).groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens"))
     cells = materialize(cells, docs.sparkSession, "mix-cells")
-    chosen = draw_probabilities(rake(cells, targets), targets.keep).select(*MARGINS, "probability")
+    fitted, keep = fit_to_tokens(rake(cells, targets), targets.keep)
+    chosen = draw_probabilities(fitted, keep).select(*MARGINS, "probability")
     luck = F.shiftrightunsigned(F.xxhash64(F.col(id_col), F.lit(seed)), 11) / F.lit(float(1 << 53))
     rows = docs.select(F.struct("*").alias("doc"), luck.alias("luck"), *keys)
     drawn = rows.join(chosen, list(MARGINS)).filter(F.col("luck") < F.col("probability"))

@@ -104,6 +104,19 @@ def test_raked_weights_meet_their_targets(spark):
     assert (drawn.probability * drawn.tokens).sum() == pytest.approx(0.6 * drawn.tokens.sum(), rel=1e-6)
 
 
+def test_drawn_shares_meet_their_targets_although_cells_run_out(spark):
+    sizes = {("en", "a"): 3000, ("en", "b"): 900, ("de", "a"): 500, ("de", "b"): 60, ("fr", "a"): 40, ("fr", "b"): 300}
+    keys = [key for key, n in sizes.items() for _ in range(n)]
+    rows = [(i, "one two three four", lang, source) for i, (lang, source) in enumerate(keys)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    shares = {"lang": {"en": 0.6, "de": 0.25, "fr": 0.15}, "source": {"a": 0.6, "b": 0.4}}
+    drawn = mixing.sample_mix(docs, mixing.MixTargets(shares, keep=0.7)).select("doc.*").toPandas()
+    for margin, wanted in shares.items():
+        found = drawn[margin].value_counts(normalize=True)
+        assert all(found[value] == pytest.approx(share, abs=0.03) for value, share in wanted.items())
+    assert len(drawn) > 0.3 * len(rows)
+
+
 def test_sample_is_repeatable_and_keeps_all_columns(spark, odd_docs):
     rows = [(i, prose(i, words=50), "en" if i % 5 else None, f"s{i % 3}") for i in range(400)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
