@@ -4,7 +4,9 @@ The tree predicts the next byte of a text from the bytes before it. A context
 is retained if it is frequent enough and its next-byte distribution diverges
 from that of the next shorter context, so contexts have different lengths. A
 text is scored by the distribution of the longest retained context at every
-byte, smoothed by those of its shorter contexts. Contexts are counted by Spark over all training texts.
+byte, smoothed by those of its shorter contexts. The tree grows with the training texts,
+so no machine holds it whole: it is split by the newest bytes of its contexts, and
+each part scores the byte runs that texts look up in it.
 
 A unigram score over words stands beside it. Its word counts may not fit one
 machine, so they are joined: texts are read in blocks of bounded size, each
@@ -32,11 +34,12 @@ from pyspark.sql import functions as F
 
 from openroles.session import materialize
 
-#: Longest context in bytes.
-DEPTH = 5
-#: A context must make up this share of all training bytes. It bounds the tree: at most
-#: ``DEPTH / LEAST_SHARE`` contexts are retained, however large the corpus is.
-LEAST_SHARE = 1e-5
+#: Longest context in bytes; with the next byte it fills a 64-bit number.
+DEPTH = 7
+#: A context must occur so often in the training texts, whatever their size.
+LEAST_COUNT = 20
+#: Contexts up to this length are retained whenever they are frequent enough; every part of the tree reads them.
+SHORT = 2
 #: Mean divergence (in nats, weighted by the context's share) from the shorter context.
 LEAST_DIVERGENCE = 0.02
 END = 0
@@ -75,6 +78,15 @@ def packed_contexts(data: np.ndarray, depth: int) -> np.ndarray:
     return packed
 
 
+def ordered_grams(data: np.ndarray) -> np.ndarray:
+    """The context and the byte after it at each byte, in an order that keeps contexts with the same end together.
+
+    The newest byte of the context is the highest, the byte after it the lowest.
+    """
+    packed = packed_contexts(data, DEPTH)
+    return (packed.byteswap() << np.uint64(8)) | (packed & np.uint64(255))
+
+
 def _count_contexts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     held: list[pd.DataFrame] = []
 
@@ -114,12 +126,12 @@ def _count_contexts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def train_tree(texts: DataFrame, text_col: str = "text") -> pd.DataFrame:
     """The retained contexts with their next-byte counts: ``size``, ``context``, ``next``, ``n``.
 
-    ``context`` holds the last ``size`` bytes, the newest lowest.
+    This is the whole tree in memory, for small corpora; :func:`score_corpus`
+    gives the same scores at any size. ``context`` holds the last ``size`` bytes, the newest lowest.
     """
     spark = texts.sparkSession
     grams = texts.select(F.col(text_col).alias("text")).mapInPandas(_count_contexts, "gram long, n long")
     grams = materialize(grams.groupBy("gram").agg(F.sum("n").alias("n")), spark, "contexts")
-    total = grams.agg(F.sum("n")).first()[0] or 0
     # Every shorter context sums up the longer ones that end with it.
     levels = (
         grams.withColumn("size", F.explode(F.sequence(F.lit(0), F.lit(DEPTH))))
@@ -129,11 +141,15 @@ def train_tree(texts: DataFrame, text_col: str = "text") -> pd.DataFrame:
     )
     # A context has at most 256 next bytes, so its window is small.
     frequent = levels.withColumn("all", F.sum("n").over(Window.partitionBy("size", "context")))
-    # Bounded by LEAST_SHARE: so many contexts, each with at most 256 next bytes.
-    table = frequent.filter(F.col("all") >= LEAST_SHARE * total).drop("all").toPandas()
+    table = frequent.filter((F.col("size") == 0) | (F.col("all") >= LEAST_COUNT)).drop("all").toPandas()
     return retain_contexts(table)
 
 
+def needed_divergence(occurrences, total: int):
+    """A rare context must diverge more to be worth a state."""
+    return LEAST_DIVERGENCE * np.minimum(1.0, 1e-2 / np.sqrt(np.maximum(occurrences, 1) / max(total, 1)))
+
+
 def retain_contexts(table: pd.DataFrame) -> pd.DataFrame:
     """Drops contexts that predict like the next shorter one, unless a longer one needs them."""
     if table.empty:
@@ -148,9 +164,9 @@ def retain_contexts(table: pd.DataFrame) -> pd.DataFrame:
     p, q = joined["n"] / joined["all"], joined["n0"] / joined["all0"]
     joined["part"] = p * np.log(p / q)
     divergence = joined.groupby(["size", "context", "all"])["part"].sum().reset_index()
-    # A rare context must diverge more to be worth a state.
-    needed = LEAST_DIVERGENCE * np.minimum(1.0, 1e-2 / np.sqrt(divergence["all"] / total))
-    passed = divergence[(divergence["size"] == 0) | (divergence["part"] >= needed)]
+    # Nothing lies before the start of a text, so two end symbols are no context.
+    short = (divergence["size"] < SHORT) | ((divergence["size"] == SHORT) & (divergence["context"] != 0))
+    passed = divergence[short | (divergence["part"] >= needed_divergence(divergence["all"], total))]
     kept = set(zip(passed["size"], passed["context"], strict=True))
     for size, context in list(kept):
         while size > 0:
@@ -209,77 +225,237 @@ class SuffixTree:
         return float(sum(self.score(read[lo:hi])[at - lo :].sum(dtype=np.float64) for lo, at, hi in pieces))
 
 
+def short_contexts(grams: np.ndarray, n: np.ndarray) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """Next-byte counts and probabilities after each context of :data:`SHORT` bytes.
+
+    ``grams`` holds such contexts, the newest byte highest, and the byte after them.
+    """
+    context, following = grams >> 8, grams & 255
+    newest = np.zeros((256, 256))
+    np.add.at(newest, (context >> 8, following), n)
+
+    def smooth(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+        lent = max(1, np.count_nonzero(counts))
+        return (counts + lent * shorter) / (counts.sum() + lent)
+
+    every = smooth(newest.sum(axis=0), np.full(256, 1 / 256))
+    after = [smooth(c, every) if c.sum() >= LEAST_COUNT else every for c in newest]
+    found = {}
+    order = np.argsort(context, kind="stable")
+    values, starts = np.unique(context[order], return_index=True)
+    for value, rows in zip(values.tolist(), np.split(order, starts[1:]), strict=bool(len(values))):
+        counts = np.bincount(following[rows], n[rows], 256)
+        shorter = after[value >> 8]
+        found[value] = counts, smooth(counts, shorter) if value and counts.sum() >= LEAST_COUNT else shorter
+    return found
+
+
+def score_grams(
+    grams: np.ndarray, trained: np.ndarray, counts: np.ndarray, chance: np.ndarray, total: int
+) -> np.ndarray:
+    """log10 probability of the last byte of every gram, by one part of the tree.
+
+    ``grams`` are distinct, sorted and agree in the newest bytes; ``trained``
+    says how often each occurs in the training texts. ``counts`` and ``chance``
+    belong to the short context that all of them end with.
+    """
+    following = (grams & np.uint64(255)).astype(np.int64)
+    shorter = counts[following] / max(1, counts.sum())
+    levels = []
+    for size in range(SHORT + 1, DEPTH + 1):
+        context = grams >> np.uint64(8 * (8 - size))
+        group = np.cumsum(np.r_[False, context[1:] != context[:-1]])
+        pairs, first, place = np.unique(group * 256 + following, return_index=True, return_inverse=True)
+        n = np.bincount(place, trained, len(pairs))
+        of = pairs >> 8
+        occurrences = np.bincount(of, n)
+        if occurrences.max() < LEAST_COUNT:
+            break
+        share = n / np.maximum(1, occurrences[of])
+        seen = n > 0
+        part = share[seen] * np.log(share[seen] / shorter[first][seen])
+        divergence = np.bincount(of[seen], part, len(occurrences))
+        passed = (occurrences >= LEAST_COUNT) & (divergence >= needed_divergence(occurrences, total))
+        lent = np.maximum(1, np.bincount(of[seen], minlength=len(occurrences)))
+        levels.append((group, passed, n[place], occurrences[group], lent[group]))
+        shorter = share[place]
+    kept = np.zeros(len(grams), bool)
+    states = []
+    for group, passed, *_ in reversed(levels):
+        # A longer context needs its shorter ones.
+        kept = (np.bincount(group, kept | passed[group]) > 0)[group]
+        states.append(kept)
+    found = chance[following]
+    for (_, _, n, occurrences, lent), kept in zip(levels, reversed(states), strict=True):
+        found = np.where(kept, (n + lent * found) / (occurrences + lent), found)
+    return np.log10(found)
+
+
+def _sum_equal(grams: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.argsort(grams, kind="stable")
+    grams, n = grams[order], n[order]
+    starts = np.flatnonzero(np.r_[True, grams[1:] != grams[:-1]])
+    return grams[starts], np.add.reduceat(n, starts)
+
+
+def _pack(values: np.ndarray) -> bytes:
+    return zlib.compress(values.tobytes(), 1)
+
+
+def _unpack(packed: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(packed), kind)
+
+
+class _BlockGrams:
+    """The distinct grams of a block of texts and how often its training texts have them."""
+
+    def __init__(self):
+        self.waiting: dict[bool, list[bytes]] = {False: [], True: []}
+        self.size = {False: 0, True: 0}
+        self.held: list[tuple[np.ndarray, np.ndarray]] = []
+
+    def add(self, text: bytes, held_out: bool) -> None:
+        self.waiting[held_out].append(text)
+        self.size[held_out] += len(text)
+        if self.size[held_out] > BUFFER:
+            self._count(held_out)
+
+    def _count(self, held_out: bool) -> None:
+        data = np.frombuffer(b"".join(self.waiting[held_out]), np.uint8)
+        grams, n = np.unique(ordered_grams(data), return_counts=True)
+        self.held.append((grams, n * (not held_out)))
+        self.waiting[held_out], self.size[held_out] = [], 0
+        if sum(len(g) for g, _ in self.held[1:]) > 2_000_000:
+            self._merge()
+
+    def _merge(self) -> None:
+        self.held = [_sum_equal(*(np.concatenate(x) for x in zip(*self.held, strict=True)))]
+
+    def rows(self) -> pd.DataFrame:
+        """A row for each part of the tree, and one (part -1) with the short contexts."""
+        for held_out in (False, True):
+            if self.waiting[held_out]:
+                self._count(held_out)
+        self._merge()
+        grams, n = self.held[0]
+        part = (grams >> np.uint64(8 * (7 - SHORT))).astype(np.int64)
+        starts = np.flatnonzero(np.r_[True, part[1:] != part[:-1]])
+        ends = np.r_[starts[1:], len(grams)]
+        short = (grams >> np.uint64(8 * (8 - SHORT)) << np.uint64(8)) | (grams & np.uint64(255))
+        cut = [(-1, *_sum_equal(short, n))]
+        cut += [(part[a], grams[a:b], n[a:b]) for a, b in zip(starts, ends, strict=True)]
+        packed = [(p, _pack(np.diff(g, prepend=np.uint64(0))), _pack(c.astype(np.int64))) for p, g, c in cut]
+        return pd.DataFrame(packed, columns=["part", "grams", "counts"])
+
+
 _BLOCKS = (
-    "block long, id long, held_out boolean, score double, codes binary, "
-    "words array<binary>, trained array<long>"
+    "block long, id long, held_out boolean, codes binary, words array<binary>, trained array<long>, "
+    "part long, grams binary, counts binary"
 )
+_COLUMNS = [c.split()[0] for c in _BLOCKS.split(", ")]
 
 
-def _read_blocks(shared):
-    """Scores every text by the tree and writes it as numbers of its block's distinct words.
+def _read_blocks(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Writes every text as numbers of its block's distinct words.
 
     Yields a row per text and, where a block ends, a row with its words and how
-    often each occurs in the block's training texts. The empty word is the end.
+    often each occurs in the block's training texts, and rows with its grams.
+    The empty word is the end.
     """
+    index: dict[bytes, int] = {}
+    seen = np.zeros(1_000, np.int64)
+    grams = _BlockGrams()
+    block, size = uuid.uuid4().int >> 65, 0
 
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tree = SuffixTree(shared.value)
-        index: dict[bytes, int] = {}
-        seen = np.zeros(1_000, np.int64)
-        block, size = uuid.uuid4().int >> 65, 0
-        columns = ["block", "id", "held_out", "score", "codes"]
-
-        def texts() -> pd.DataFrame:
-            return pd.DataFrame(rows, columns=columns).assign(words=None, trained=None)
-
-        def words_of_block() -> pd.DataFrame:
-            row = dict.fromkeys(columns) | {"block": block, "words": list(index), "trained": seen[: len(index)].tolist()}
-            return pd.DataFrame({k: pd.Series([v], dtype=object) for k, v in row.items()})
-
-        for frame in frames:
-            rows = []
-            for key, text, out in zip(frame["id"], frame["text"], frame["held_out"], strict=True):
-                words = text_words(text)
-                score = tree.score_text(text_bytes(words))
-                words.append(b"")
-                codes = np.array([index.setdefault(w, len(index)) for w in words], np.int32)
-                if len(index) > len(seen):
-                    seen = np.concatenate([seen, np.zeros(len(index), np.int64)])
-                if not out:
-                    np.add.at(seen, codes, 1)
-                rows.append((block, key, bool(out), score, zlib.compress(codes.tobytes(), 1)))
-                size += len(words)
-                if size > BLOCK_WORDS:
-                    yield texts()
-                    yield words_of_block()
-                    rows, index, block, size = [], {}, uuid.uuid4().int >> 65, 0
-                    seen = np.zeros(1_000, np.int64)
-            if rows:
+    def whole(frame: pd.DataFrame) -> pd.DataFrame:
+        return frame.assign(block=block).reindex(columns=_COLUMNS).astype(object).where(lambda f: f.notna(), None)
+
+    def texts() -> pd.DataFrame:
+        return whole(pd.DataFrame(rows, columns=["id", "held_out", "codes"], dtype=object))
+
+    def end_of_block() -> Iterator[pd.DataFrame]:
+        row = dict.fromkeys(_COLUMNS) | {"block": block, "words": list(index), "trained": seen[: len(index)].tolist()}
+        yield pd.DataFrame({k: pd.Series([v], dtype=object) for k, v in row.items()})
+        yield whole(grams.rows())
+
+    for frame in frames:
+        rows = []
+        for key, text, out in zip(frame["id"], frame["text"], frame["held_out"], strict=True):
+            words = text_words(text)
+            grams.add(text_bytes(words), bool(out))
+            words.append(b"")
+            codes = np.array([index.setdefault(w, len(index)) for w in words], np.int32)
+            if len(index) > len(seen):
+                seen = np.concatenate([seen, np.zeros(len(index), np.int64)])
+            if not out:
+                np.add.at(seen, codes, 1)
+            rows.append((key, bool(out), _pack(codes)))
+            size += len(words)
+            if size > BLOCK_WORDS:
                 yield texts()
-        if size:
-            yield words_of_block()
+                yield from end_of_block()
+                rows, index, block, size = [], {}, uuid.uuid4().int >> 65, 0
+                seen, grams = np.zeros(1_000, np.int64), _BlockGrams()
+        if rows:
+            yield texts()
+    if size:
+        yield from end_of_block()
+
+
+def _short_rows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for frame in frames:
+        for grams, counts in zip(frame["grams"], frame["counts"], strict=True):
+            yield pd.DataFrame({"gram": np.cumsum(_unpack(grams, np.int64)), "n": _unpack(counts, np.int64)})
+
+
+def _score_part(shared, total: int):
+    """Scores the grams of all blocks that belong to one part of the tree."""
+
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        listed = [np.cumsum(_unpack(g, np.uint64), dtype=np.uint64) for g in rows["grams"]]
+        grams, place = np.unique(np.concatenate(listed), return_inverse=True)
+        trained = np.bincount(place, np.concatenate([_unpack(c, np.int64) for c in rows["counts"]]), len(grams))
+        scores = score_grams(grams, trained, *shared.value[int(rows["part"].iloc[0]) >> 8], total)
+        cuts = np.cumsum([len(g) for g in listed])[:-1]
+        values = [v.tobytes() for v in np.split(scores[place].astype(np.float32), cuts)]
+        return pd.DataFrame({"of_block": rows["block"], "grams": rows["grams"], "scores": values})
 
     return run
 
 
 def _sum_block(total: int, distinct: int):
-    """Unigram scores of one block's texts from the training counts of its words."""
+    """Scores of one block's texts from the training counts of its words and the scores of its grams."""
 
-    def run(texts: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
+    def run(texts: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
+        words = found[found["grams"].isna()]
+        code = words["code"].to_numpy(np.int64)
         counts = np.zeros(len(words), np.int64)
-        counts[words["code"]] = words["c"]
+        counts[code] = words["c"]
+        spelled = np.empty(len(words), object)
+        spelled[code] = words["words"]
         value = np.log10((counts + 0.1) / (total + 0.1 * (distinct + 1)))
-        codes = [np.frombuffer(zlib.decompress(c), np.int32) for c in texts["codes"]]
-        return pd.DataFrame(
-            {
-                "id": texts["id"],
-                "held_out": texts["held_out"],
-                "n_tokens": [len(c) for c in codes],
-                "n_known": [int(np.count_nonzero(counts[c])) for c in codes],
-                "base_score": [float(value[c].sum()) for c in codes],
-                "score": texts["score"],
-            }
-        )
+        parts = found[found["grams"].notna()]
+        grams = np.concatenate([np.cumsum(_unpack(g, np.uint64), dtype=np.uint64) for g in parts["grams"]])
+        scores = np.concatenate([np.frombuffer(v, np.float32) for v in parts["scores"]])
+        order = np.argsort(grams)
+        grams, scores = grams[order], scores[order]
+
+        def score(codes: np.ndarray) -> float:
+            data = np.frombuffer(text_bytes(spelled[codes[:-1]].tolist()), np.uint8)
+            found = 0.0
+            for at in range(0, len(data), BUFFER):
+                start = max(0, at - DEPTH)
+                # Sorted grams are looked up much faster.
+                wanted = np.sort(ordered_grams(data[start : at + BUFFER])[at - start :])
+                found += float(scores[np.searchsorted(grams, wanted)].sum(dtype=np.float64))
+            return found
+
+        rows = []
+        for key, out, packed in zip(texts["id"], texts["held_out"], texts["codes"], strict=True):
+            codes = _unpack(packed, np.int32)
+            known = int(np.count_nonzero(counts[codes]))
+            rows.append((key, out, len(codes), known, float(value[codes].sum()), score(codes)))
+        return pd.DataFrame(rows, columns=["id", "held_out", "n_tokens", "n_known", "base_score", "score"])
 
     return run
 
@@ -294,14 +470,20 @@ def score_corpus(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), held_out.alias("held_out"))
-    shared = spark.sparkContext.broadcast(train_tree(rows.filter(~F.col("held_out"))))
-    blocks = materialize(rows.mapInPandas(_read_blocks(shared), _BLOCKS), spark, "text-blocks")
+    blocks = materialize(rows.mapInPandas(_read_blocks, _BLOCKS), spark, "text-blocks")
+    short = blocks.filter("part = -1").select("grams", "counts").mapInPandas(_short_rows, "gram long, n long")
+    # At most 256 next bytes after each pair of bytes.
+    short = short.groupBy("gram").agg(F.sum("n").alias("n")).toPandas()
+    shared = spark.sparkContext.broadcast(short_contexts(short["gram"].to_numpy(np.int64), short["n"].to_numpy(np.int64)))
+    parts = blocks.filter("part >= 0").select("block", "part", "grams", "counts").groupBy("part")
+    parts = parts.applyInPandas(_score_part(shared, int(short["n"].sum())), "of_block long, grams binary, scores binary")
     listed = blocks.filter("words IS NOT NULL").select("block", F.posexplode(F.arrays_zip("words", "trained")))
     listed = listed.select("block", F.col("pos").alias("code"), "col.words", "col.trained")
     counts = materialize(listed.groupBy("words").agg(F.sum("trained").alias("c")), spark, "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count_if(F.col("c") > 0)).first()
-    counted = listed.join(counts, "words").select(F.col("block").alias("of_block"), "code", "c")
-    texts = blocks.filter("words IS NULL").select("block", "id", "held_out", "score", "codes")
+    counted = listed.join(counts, "words").select(F.col("block").alias("of_block"), "code", "c", "words")
+    counted = counted.unionByName(parts, allowMissingColumns=True)
+    texts = blocks.filter("codes IS NOT NULL").select("block", "id", "held_out", "codes")
     scored = texts.groupBy("block").cogroup(counted.groupBy("of_block")).applyInPandas(
         _sum_block(total, distinct),
         "id long, held_out boolean, n_tokens long, n_known long, base_score double, score double",

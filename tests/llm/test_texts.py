@@ -164,6 +164,25 @@ def test_language_model_scores(spark, odd_docs, odd_texts):
     assert suffix_tree.score_corpus(odd_docs.filter("false"), F.lit(False)).count() == 0
 
 
+def test_scores_by_parts_equal_the_whole_tree(spark, odd_texts):
+    texts = odd_texts + [prose(i, lang) for i in range(60) for lang in ("en", "de")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    found = by_id(suffix_tree.score_corpus(docs, F.col("doc_id") % 5 == 0))
+    table = suffix_tree.train_tree(docs.filter("doc_id % 5 <> 0"))
+    assert table["size"].max() == suffix_tree.DEPTH
+    tree = suffix_tree.SuffixTree(table)
+    for i, text in enumerate(texts):
+        assert found[i].score == pytest.approx(tree.score_text(suffix_tree.text_bytes(suffix_tree.text_words(text))), rel=1e-4)
+
+
+def test_a_context_is_kept_by_its_count_however_large_the_corpus_is(spark):
+    rare = "qzjx wzjv " * 10  # what follows "zj" depends on the byte before
+    rows = [(i, rare) for i in range(5)] + [(10 + i, prose(i, words=40_000)) for i in range(40)]
+    table = suffix_tree.train_tree(spark.createDataFrame(rows, "doc_id long, text string"))
+    context = int.from_bytes(b"qzj", "big")
+    assert ((table["size"] == 3) & (table["context"] == context)).any()
+
+
 def test_longest_context_predicts(spark):
     docs = spark.createDataFrame([(i, "abcab abcab") for i in range(50)], "doc_id long, text string")
     tree = suffix_tree.SuffixTree(suffix_tree.train_tree(docs))
