@@ -6,7 +6,8 @@ site's template (menus, banners, footers, link boxes) and is deleted. Parts
 whose markup names them as something else than the article (navigation,
 adverts, forms, comments and the like) go even if they are unique.
 
-Prose inside the article is never a template, however many pages quote it.
+A paragraph or heading by itself is never a template, however many pages quote
+it, and near copies of a page count as one page.
 
 Edge cases: NULL html and pages without text give an empty text; a repeated
 page gives the same text each time and counts once for the templates; very
@@ -24,10 +25,15 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from openroles.llm.simhash import fingerprint, fingerprint_groups
 from openroles.session import materialize
 
-#: An element is a template if it recurs on so many different pages of its host.
+#: An element is a template if it recurs on so many different pages of its host,
 LEAST_PAGES = 5
+#: and on this share of them.
+LEAST_SHARE = 0.01
+#: Stands for the page itself among its elements.
+PAGE = 0
 
 _PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre".split())
 _BOXES = frozenset(
@@ -79,6 +85,7 @@ class PageReader(HTMLParser):
         self.stack = [_Element("", False, False, -1)]
         self.open_tags: dict[str, int] = {}
         self.blocks: list[tuple[str, bool, list[int]]] = []
+        self.prose: list[str] = []
         self.hashes: dict[int, int] = {}
         self.parts: list[str] = []
         self.links = self.count = 0
@@ -99,6 +106,8 @@ class PageReader(HTMLParser):
             top.hash = (top.hash * 31 + xxh64_intdigest(text)) & _MASK
             if not top.hidden:
                 self.blocks.append((text, top.inside, [e.number for e in self.stack if e.number >= 0]))
+                if top.tag in _PROSE:
+                    self.prose.append(text)
 
     def _pop(self) -> None:
         from xxhash import xxh64_intdigest
@@ -139,7 +148,7 @@ class PageReader(HTMLParser):
             # An article inside the article is a reader's comment or a teaser if it is named so.
             named = " ".join(v.lower() for k, v in attrs if v and k in ("class", "id", "role"))
             hidden = not _NAMES.isdisjoint(_WORDS.findall(named))
-        whole = tag in ("html", "body", "head") or tag in _ROOTS or (above.inside and tag in _PROSE)
+        whole = tag in ("html", "body", "head") or tag in _ROOTS or tag in _PROSE
         number = -1 if whole else self.count
         self.count += 1
         self.open_tags[tag] = self.open_tags.get(tag, 0) + 1
@@ -181,18 +190,23 @@ def _main_blocks(page: PageReader) -> list[tuple[str, bool, list[int]]]:
     return inside or page.blocks
 
 
-def _element_rows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """One row for each different element hash of a page."""
-    from xxhash import xxh64_intdigest
+def _own_text(page: PageReader) -> str:
+    """What tells a page from others: its article, else its prose, else all its text."""
+    inside = [b[0] for b in page.blocks if b[1]]
+    return "\n".join(inside or page.prose or [b[0] for b in page.blocks])
+
 
+def _element_rows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One row for each different element hash of a page, and one for the page itself."""
     reader = PageReader()
     for frame in frames:
         rows = []
         for key, host, html in zip(frame["key"], frame["host"], frame["html"], strict=True):
             page = reader.read(html)
-            main = xxh64_intdigest("\n".join(b[0] for b in _main_blocks(page))) >> 1
-            rows += [(key, host, main, h) for h in set(page.hashes.values())]
-        yield pd.DataFrame(rows, columns=["key", "host", "main", "element"])
+            own = fingerprint(_own_text(page))
+            fp = own - (1 << 64) if own >> 63 else own
+            rows += [(key, host, fp, h) for h in {PAGE, *page.hashes.values()}]
+        yield pd.DataFrame(rows, columns=["key", "host", "fp", "element"])
 
 
 def _block_rows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -217,6 +231,7 @@ def extract_main_text(
     url_col: str = "url",
     html_col: str = "html",
     least_pages: int = LEAST_PAGES,
+    least_share: float = LEAST_SHARE,
 ) -> DataFrame:
     """Main text of every page: ``id_col``, ``url_col``, ``text``, ``n_chars``, ``n_templates``.
 
@@ -230,14 +245,22 @@ def extract_main_text(
         html.alias("html"),
     )
     elements = rows.select("key", "host", "html").mapInPandas(
-        _element_rows, "key long, host string, main long, element long"
+        _element_rows, "key long, host string, fp long, element long"
     )
     elements = materialize(elements, pages.sparkSession, "page-elements")
-    # Copies of a page count once: only pages with a different main text add to a template.
+    # Near copies of a page count once.
+    groups = materialize(fingerprint_groups(elements.filter(F.col("element") == PAGE)), pages.sparkSession, "page-groups")
+    counts = (
+        elements.select("host", "element", "fp").distinct().join(groups, "fp")
+        .select("host", "element", "group").distinct()
+        .groupBy("host", "element").count().filter(F.col("count") >= least_pages)
+    )
+    counts = materialize(counts, pages.sparkSession, "element-counts")
+    hosts = counts.filter(F.col("element") == PAGE).select("host", F.col("count").alias("pages"))
     templates = (
-        elements.select("host", "element", "main").distinct()
-        .groupBy("host", "element").count().filter(F.col("count") >= least_pages).select("host", "element")
-    )
+        counts.filter(F.col("element") != PAGE).join(hosts, "host")
+        .filter(F.col("count") >= least_share * F.col("pages")).select("host", "element")
+    )
     found = elements.join(templates, ["host", "element"]).groupBy("key").agg(F.collect_set("element").alias("removed"))
     blocks = rows.select("key", "id", "url", "html").mapInPandas(
         _block_rows, f"key long, id {rows.schema['id'].dataType.simpleString()}, url string, "

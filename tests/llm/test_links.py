@@ -152,3 +152,19 @@ def test_boxes_that_recur_on_a_host_are_deleted(spark):
     pages += [(10 + n, f"http://c{n}.example/", body.format(n=n)) for n in range(6)]
     found = page_texts(spark, pages)
     assert found[1].text == "Story 1" and found[11].text == "Call us today\nStory 1"
+
+
+def test_prose_that_pages_share_stays_without_an_article_element(spark):
+    shared = "".join(f"<div><p>{prose(k)}</p></div>" for k in range(8))
+    page = "<body><ul><li>Home of {n}</li></ul><h2>Summary</h2>" + shared + "<p>Copy {n}</p></body>"
+    pages = [(n, f"http://d.example/{n}", page.format(n=n)) for n in range(7)]
+    pages += [(10 + n, f"http://d.example/{10 + n}", f"<body><h2>Summary</h2><p>{prose(50 + n)}</p></body>") for n in range(7)]
+    found = page_texts(spark, pages)
+    assert found[3].text == "\n".join(["Home of 3", "Summary", *map(prose, range(8)), "Copy 3"])
+    assert found[12].text == "Summary\n" + prose(52)
+
+
+def test_a_template_stands_on_a_share_of_its_host(spark):
+    box = "<div><span>Opening hours</span></div>"
+    pages = [(n, f"http://e.example/{n}", f"<body>{box if n < 6 else ''}<p>{prose(n, words=30)}</p></body>") for n in range(700)]
+    assert page_texts(spark, pages)[2].text == "Opening hours\n" + prose(2, words=30)
