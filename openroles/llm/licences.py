@@ -4,7 +4,8 @@ All licence templates, as word sequences, go into one suffix automaton. A text
 is streamed through it word by word; at each word the automaton gives the
 longest run of words ending there that also stands in a template (the matching
 statistics). Long runs are chained in template order into spans, and a
-template counts as present where its span covers enough of it. Short notices
+template counts as present where its span covers enough of it or, for quoted
+parts of a licence text, enough words. Short notices
 such as "under the MIT license" are recognised by their states, wherever they
 stand.
 
@@ -16,6 +17,7 @@ and text columns are read.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from importlib.resources import files
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,14 +31,21 @@ NOTICES = {
     "cc by nc": "cc-by-nc",
 }
 
-#: Opening or identifying passages of common licences.
+#: Labels of the whole licence texts in ``licence_texts``.
+_TEXTS = {
+    "MIT": "mit", "ISC": "isc", "BSD": "bsd", "Unlicense": "unlicense", "CC0-1.0": "cc0", "Apache-2.0": "apache-2",
+    "Artistic": "artistic", "EPL-1.0": "epl", "GFDL-1.2": "gfdl", "GFDL-1.3": "gfdl", "GPL-1": "gpl", "GPL-2": "gpl",
+    "GPL-3": "gpl", "LGPL-2": "lgpl", "LGPL-2.1": "lgpl", "LGPL-3": "lgpl", "MPL-1.1": "mpl-1.1", "MPL-2.0": "mpl-2",
+}
+
+
+def _licence_text(name: str) -> str:
+    return (files("openroles.llm") / "licence_texts" / f"{name}.txt").read_text(encoding="utf-8")
+
+
+#: Whole texts of common licences, and passages that identify one.
 TEMPLATES = (
-    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-    "associated documentation files (the \"Software\"), to deal in the Software without restriction, including "
-    "without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell "
-    "copies of the Software, and to permit persons to whom the Software is furnished to do so"),
-    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee "
-    "is hereby granted, provided that the above copyright notice and this permission notice appear in all copies"),
+    *((label, _licence_text(name)) for name, label in _TEXTS.items()),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted "
     "provided that the following conditions are met"),
     ("apache-2", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file "
@@ -47,6 +56,8 @@ TEMPLATES = (
     ("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
     ("cc-by-sa", "licensed under a Creative Commons Attribution-ShareAlike"),
     ("cc-by", "licensed under a Creative Commons Attribution"),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee "
+    "is hereby granted, provided that the above copyright notice and this permission notice appear in all copies"),
     ("unlicense", "This is free and unencumbered software released into the public domain"),
 )
 
@@ -56,6 +67,10 @@ RUN_WORDS = 4
 GAP_WORDS = 12
 #: Share of a template's words that a span must cover.
 COVERAGE = 0.7
+#: A quoted part of a template counts from so many words on, if they make up COVERAGE of its span.
+PASSAGE_WORDS = 20
+#: Words of the template that may be left out between two runs of one span.
+SKIP_WORDS = 20
 
 _SPLIT = bytes(
     c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32 for c in range(256)
@@ -191,8 +206,9 @@ class LicenceScanner:
 
         def close(k: int) -> None:
             first, end, _, covered = open_spans.pop(k)
-            if covered >= self.coverage * self.sizes[k]:
-                spans.append((self.labels[k], first, end, min(1.0, covered / self.sizes[k])))
+            whole = covered >= self.coverage * self.sizes[k]
+            if whole or covered >= max(PASSAGE_WORDS, self.coverage * (end - first)):
+                spans.append((first, end, covered, whole, self.labels[k], min(1.0, covered / self.sizes[k])))
 
         for end, size, state in runs:
             places: dict[int, list[int]] = {}
@@ -202,7 +218,7 @@ class LicenceScanner:
             for k, positions in places.items():
                 span = open_spans.get(k)
                 if span and end - size - span[1] <= self.gap_words:
-                    later = [p for p in positions if p > span[2]]
+                    later = [p for p in positions if span[2] < p <= span[2] + size + SKIP_WORDS]
                     if later:
                         position = min(later)
                         covered = min(size, position - span[2], end - span[1])
@@ -213,7 +229,21 @@ class LicenceScanner:
                 open_spans[k] = [end - size, end, min(positions), size]
         for k in list(open_spans):
             close(k)
-        return sorted(spans, key=lambda s: (s[1], s[2], s[0]))
+        return self._best(spans)
+
+    @staticmethod
+    def _best(spans: list[tuple]) -> list[tuple[str, int, int, float]]:
+        """Leaves out passages that stand inside a better match, since licences share many sentences."""
+        spans.sort(key=lambda s: (s[0], -s[1], not s[3], -s[2], s[4]))
+        around: list[tuple] = []
+        best = []
+        for span in spans:
+            first, end, covered, whole, label, share = span
+            around = [a for a in around if a[1] > first]
+            if whole or not any(a[1] >= end and (a[3] or a[2] > covered or a[4] == label) for a in around):
+                best.append((label, first, end, share))
+                around.append(span)
+        return sorted(best, key=lambda s: (s[1], s[2], s[0]))
 
 
 def scan_licences(

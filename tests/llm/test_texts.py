@@ -64,6 +64,18 @@ def test_a_licence_text_is_found_with_small_changes_but_not_in_prose():
     assert scanner.scan("the rights to use the software and the license of this work " * 50)["spans"] == []
 
 
+def test_later_parts_of_licences_are_found():
+    scanner = licences.LicenceScanner()
+    texts = {label: text for label, text in reversed(licences.TEMPLATES) if len(text) > 600}
+    assert {"mit", "cc0", "lgpl", "artistic", "gfdl", "epl"} <= set(texts)
+    for label, text in texts.items():
+        assert label in {s[0] for s in scanner.scan(prose(5) + " " + text)["spans"]}
+    clause = texts["mit"][texts["mit"].index("THE SOFTWARE IS") :]
+    assert [s[0] for s in scanner.scan(prose(6) + " " + clause + " " + prose(7))["spans"]] == ["mit"]
+    part = " ".join(texts["epl"].split()[900:1000])
+    assert [s[0] for s in scanner.scan(prose(6) + " " + part)["spans"]] == ["epl"]
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_chunked_encoding_equals_whole_encoding(odd_texts, name):
     from tokenizers import Tokenizer
