@@ -15,15 +15,17 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from openroles.llm.batches import annotate, hashed_sample, score_texts
 
 #: At most this many documents are learned from, chosen by a hash of their text.
 TRAIN_ROWS = 3_000
-#: Characters of a training document sent to the driver; scoring reads whole texts.
+#: Characters of a training document sent to the driver, in so many pieces from all over
+#: the text; scoring reads whole texts.
 TRAIN_CHARS = 2_000
+TRAIN_PIECES = 10
 UNITS = 12
 WINDOW = 64
 STEPS = 350
@@ -155,19 +157,30 @@ def gradients(net: ByteNetwork, windows: np.ndarray, label: np.ndarray) -> list[
     return [d_inputs, d_hidden, d_out, error.sum(axis=(0, 1))]
 
 
+def spread_excerpt(text: Column, chars: int = TRAIN_CHARS, pieces: int = TRAIN_PIECES) -> Column:
+    """Pieces of a long text, one from each equal stretch of it at a place chosen by a hash."""
+    size = chars // pieces
+    stretch = F.floor(F.length(text) / pieces).cast("int")
+    cut = [
+        F.substring(text, stretch * k + 1 + F.pmod(F.xxhash64(text, F.lit(k)), stretch - size + 1).cast("int"), F.lit(size))
+        for k in range(pieces)
+    ]
+    return F.when(F.length(text) <= chars, text).otherwise(F.concat_ws(" ", *cut))
+
+
 def train_languages(
     docs: DataFrame, text_col: str = "text", lang_col: str = "lang", train_rows: int = TRAIN_ROWS
 ) -> ByteNetwork:
     """A network fitted to the documents whose language is known.
 
     At most ``train_rows`` documents are used, those with the smallest hash of
-    their text, and :data:`TRAIN_CHARS` characters of each.
+    their text, and :data:`TRAIN_CHARS` characters of each, from all over the text.
     """
     # Texts that teach nothing must not take places in the sample.
     known = docs.filter(F.col(lang_col).isNotNull() & (F.length(text_col) > 0))
     known = known.select(F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang"))
     chosen = hashed_sample(known, "text", train_rows)
-    rows = chosen.select(F.left("text", F.lit(TRAIN_CHARS)).alias("text"), "lang").collect()
+    rows = chosen.select(spread_excerpt(F.col("text")).alias("text"), "lang").collect()
     return fit_network([r["text"] for r in rows], [r["lang"] for r in rows])
 
 
