@@ -5,8 +5,9 @@ lines, repetition) becomes plain column expressions, so every text is judged
 inside the JVM. No row leaves its task and nothing is shuffled.
 
 Edge cases: a NULL text counts as empty, and an empty text has zero words and
-fails the shortest length. Very long texts are measured whole. Other columns
-of the input are not read, so their names cannot clash.
+fails the shortest length. Very long texts are measured whole. Stop words are
+asked only of texts long enough to have one, in a language they are listed for.
+Other columns of the input are not read, so their names cannot clash.
 """
 
 from __future__ import annotations
@@ -28,16 +29,23 @@ STOP_WORDS = (
     "le la les et est une un des du que qui dans pour pas sur par au avec "
     "el los las y es en de por con para se no una del al lo como"
 ).split()
+STOP_WORD_LANGUAGES = ("en", "de", "fr", "es")
 
 
 @dataclass(frozen=True)
 class Rule:
-    """A document passes when ``low <= measure <= high``; an open end is None."""
+    """A document passes when ``low <= measure <= high``; an open end is None.
+
+    Texts of fewer than ``least_words`` words pass, and so do those in other
+    languages than the stop words' if the rule is ``for_listed_languages``.
+    """
 
     name: str
     measure: str
     low: float | None = None
     high: float | None = None
+    least_words: int = 0
+    for_listed_languages: bool = False
 
 
 #: Every document must pass these.
@@ -51,12 +59,22 @@ RULES = (
     Rule("word_length", "mean_word_length", low=2, high=16),
     Rule("few_symbols", "symbol_ratio", high=1.0),
     Rule("few_shouted_words", "exclaimed_ratio", high=0.5),
-    Rule("some_stop_words", "stop_word_ratio", low=0.01),
+    Rule("some_stop_words", "stop_word_ratio", low=0.01, least_words=50, for_listed_languages=True),
     Rule("few_duplicate_lines", "duplicate_line_ratio", high=0.5),
 )
 
 
-def measure_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def _listed_language(docs: DataFrame, lang_col: str) -> Column:
+    """Whether the stop words cover a document's language; taken for granted if no column names it."""
+    if lang_col not in docs.columns:
+        return F.lit(True)
+    code = F.lower(F.substring_index(F.translate(F.col(lang_col).cast("string"), "_", "-"), "-", 1))
+    return F.coalesce(code.isin(*STOP_WORD_LANGUAGES), F.lit(False))
+
+
+def measure_texts(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang"
+) -> DataFrame:
     """Counts and ratios of every whole text: one row per input row.
 
     ``n_repeat_words`` counts the words that stand in a five-word window found
@@ -64,10 +82,11 @@ def measure_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     compared by their 64-bit hashes.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    rows = docs.select(F.col(id_col).alias("id"), text.alias("text"))
+    rows = docs.select(F.col(id_col).alias("id"), text.alias("text"), _listed_language(docs, lang_col).alias("listed_language"))
     rows = rows.withColumn("trimmed", F.trim(F.col("text"), F.lit(WHITE_SPACE)))
     rows = rows.select(
         "id",
+        "listed_language",
         F.length(F.translate("text", WHITE_SPACE, "")).cast("long").alias("word_chars"),
         (F.length("text") - F.length(F.translate("text", SYMBOLS, ""))).cast("long").alias("n_symbols"),
         F.when(F.col("trimmed") == "", F.array().cast("array<string>"))
@@ -89,7 +108,7 @@ def measure_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     )
     stop = sorted({form for word in STOP_WORDS for form in (word, word.capitalize())})
     rows = rows.select(
-        "id", "word_chars", "n_symbols", "n_words",
+        "id", "listed_language", "word_chars", "n_symbols", "n_words",
         F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.size(F.filter("words", lambda w: w.isin(stop))).cast("long").alias("n_stop_words"),
@@ -118,7 +137,7 @@ def measure_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         return F.when(F.col(whole) > 0, F.col(part) / F.col(whole)).otherwise(F.lit(0.0))
 
     return rows.select(
-        F.col("id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        F.col("id").alias(id_col), "listed_language", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         ratio("word_chars", "n_words").alias("mean_word_length"),
         ratio("n_symbols", "n_words").alias("symbol_ratio"),
         ratio("n_exclaimed", "n_words").alias("exclaimed_ratio"),
@@ -135,7 +154,12 @@ def passes(rule: Rule) -> Column:
         ends.append(F.col(rule.measure) >= rule.low)
     if rule.high is not None:
         ends.append(F.col(rule.measure) <= rule.high)
-    return reduce(lambda a, b: a & b, ends, F.lit(True))
+    passed = reduce(lambda a, b: a & b, ends, F.lit(True))
+    if rule.least_words:
+        passed |= F.col("n_words") < rule.least_words
+    if rule.for_listed_languages:
+        passed |= ~F.col("listed_language")
+    return passed
 
 
 def judge_documents(
@@ -144,9 +168,10 @@ def judge_documents(
     text_col: str = "text",
     base: tuple[Rule, ...] = BASE_RULES,
     rules: tuple[Rule, ...] = RULES,
+    lang_col: str = "lang",
 ) -> DataFrame:
     """The measures of every document, the names of the rules it broke, and whether it is kept."""
-    rows = measure_texts(docs, id_col, text_col)
+    rows = measure_texts(docs, id_col, text_col, lang_col)
     broken = F.filter(F.array(*[F.when(~passes(r), F.lit(r.name)) for r in (*base, *rules)]), lambda x: x.isNotNull())
     return rows.withColumns(
         {

@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from llm.conftest import prose
+from llm.conftest import WORDS, prose
 from openroles.llm import bpe, langid, licences, quality, rules, suffix_tree
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -42,6 +42,15 @@ def test_rule_measures_match_a_plain_count(odd_docs, odd_texts):
         assert not (row.base_failed and row.kept)
 
 
+def test_stop_words_are_asked_only_where_they_can_be_expected(spark):
+    short = "Harbour windows open early every Sunday morning during warm summers"
+    polish = " ".join(f"książka{k} leży dzisiaj{k} obok{k} okna{k}" for k in range(30))
+    none = " ".join(f"harbour{k} window{k}" for k in range(60))
+    docs = spark.createDataFrame([(0, short, "en"), (1, polish, "pl"), (2, none, "en")], "doc_id long, text string, lang string")
+    found = by_id(rules.judge_documents(docs))
+    assert found[0].kept and found[1].kept and found[2].broken_rules == ["some_stop_words"]
+
+
 def test_notices_stand_where_a_plain_search_finds_them(spark):
     texts = ["Released under the MIT License.", "the mit license under the MIT-License under the mit license", None, "",
              "Apache License, Version 2.0. CC BY-NC 4.0", "x " * 5000 + "under the mit license"]
@@ -127,6 +136,14 @@ def test_texts_without_content_take_no_place_in_the_training_sample(spark):
     assert net.languages == ["de", "en"]
 
 
+def test_training_reads_all_parts_of_a_long_text(spark):
+    text = prose(1, "en", 400) + " " + prose(2, "de", 3_000)
+    docs = spark.createDataFrame([(text,), ("short",)], "text string")
+    long, short = (r[0] for r in docs.select(langid.spread_excerpt(F.col("text"))).collect())
+    german = sum(w.startswith(tuple(WORDS["de"])) for w in long.split())
+    assert short == "short" and len(long) <= 2_010 and german > 0.7 * len(long.split())
+
+
 def test_gradients_match_finite_differences():
     net = langid.fit_network(["abc def " * 20, "xyz uvw " * 20], ["a", "b"], steps=1)
     for name in ("inputs", "hidden", "out", "bias"):
