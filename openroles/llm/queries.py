@@ -12,8 +12,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from openroles.llm import bpe, langid, licences, mixing, quality, rules, simhash, site_text, suffix_tree, vectors
+from openroles.llm import archives, bpe, langid, licences, mixing, quality, rules, simhash, site_text, suffix_tree, vectors
 from openroles.llm.batches import held_out
+from openroles.session import new_work_dir
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 
@@ -85,3 +86,14 @@ def judged_documents(spark: SparkSession, root: str) -> DataFrame:
     return found.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "broken_rules"
     )
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Writes all pages to web archives and tells what these hold: each page stored, or a revisit of an equal one."""
+    pages, folder = table(spark, root, "pages"), new_work_dir(spark, "archives")
+    archives.write_archives(pages, folder)
+    kind = pages.schema["page_id"].dataType
+    return archives.read_archives(spark, folder, payloads=False).select(
+        F.col("record_id").cast(kind).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").cast(kind).alias("refers_to"),
+    )
