@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from openroles.llm import archives, bpe, langid, licences, mixing, quality, rules, simhash, site_text, suffix_tree, vectors
+from openroles.llm import archives, bpe, langid, licences, mixing, phrases, quality, rules, simhash, site_text, suffix_tree, vectors
 from openroles.llm.batches import held_out
 from openroles.session import new_work_dir
 
@@ -97,3 +97,8 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
         F.col("record_id").cast(kind).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         F.col("refers_to").cast(kind).alias("refers_to"),
     )
+
+
+def collocations(spark: SparkSession, root: str) -> DataFrame:
+    """Phrases of each language whose words stand together more often than by chance."""
+    return phrases.mine_phrases(table(spark, root, "documents"))
