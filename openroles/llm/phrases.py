@@ -4,8 +4,8 @@ Word sequences are counted exactly in tasks of bounded memory. A task counts in
 a shallow trie of the language and the first words, with hash tables below it; a
 table that grows too large bursts into one per next word. When the trie is
 full, its largest subtrees leave it as sorted runs. The runs are written to the
-shared folder and merged by Spark in partitions that each hold a range of
-phrases, so a first word that is everywhere is still spread over tasks.
+shared folder and merged by Spark in partitions by the first three words, so a
+word or pair that is everywhere is still spread over tasks.
 
 Longer phrases are counted only where their parts are frequent. What is
 frequent is kept as a bit map of fixed size: a chance hit in it costs some work
@@ -42,6 +42,8 @@ BRANCHING = 3
 #: Numbers with a branch of their own, and branches that the others share.
 OWN_BRANCHES = 500
 SHARED_BRANCHES = 50
+#: Runs are merged in partitions by so many first words.
+PREFIX_WORDS = 3
 #: Phrases in one sorted run.
 RUN_ROWS = 200_000
 #: Entries of a task's trie; beyond them its largest subtrees are written out.
@@ -190,8 +192,8 @@ class _PhraseCounter:
             for k in range(size):
                 fits &= ids[k : k + len(fits)] != 0
         for length in self.sizes:
-            # A phrase needs all its parts of the known size; the empty phrase stands for every single word.
-            last = len(fits) - max(length, size) + size
+            # A phrase needs all its parts of the known size.
+            last = len(fits) - length + size
             if last <= 0:
                 continue
             start = fits[:last].copy()
@@ -227,7 +229,7 @@ class _PhraseCounter:
     @staticmethod
     def _run(words: pa.Array, rows: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
         lang, *spelled = (words.take(pa.array(column)) for column in rows.T)
-        phrase = pc.binary_join_element_wise(*spelled, b" ") if spelled else pa.array([b""] * len(rows), pa.binary())
+        phrase = pc.binary_join_element_wise(*spelled, b" ")
         columns = [pc.binary_replace_slice(lang, 0, 2, b"").cast(pa.string(), safe=False), phrase.cast(pa.string(), safe=False), pa.array(n)]
         return pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "n"])
 
@@ -243,9 +245,8 @@ def count_phrases(
 ) -> DataFrame:
     """How often each phrase of so many words occurs: ``lang``, ``phrase``, ``n``, from ``least`` on.
 
-    ``texts`` has ``lang`` and ``text``. Size 0 gives an empty phrase that
-    counts all words. With ``known``, the frequent phrases of ``known_size``
-    words, only phrases made of them are counted.
+    ``texts`` has ``lang`` and ``text``. With ``known``, the frequent phrases of
+    ``known_size`` words, only phrases made of them are counted.
     """
     spark = texts.sparkSession
     held = None if known is None else spark.sparkContext.broadcast(phrase_map(known, known_size, map_bits))
@@ -264,8 +265,9 @@ def count_phrases(
 
     rows = texts.select(F.col("lang").cast("binary"), F.col("text").cast("binary"))
     runs = materialize(rows.mapInArrow(count, "lang string, phrase string, n long"), spark, "phrase-runs")
-    merged = runs.repartitionByRange("lang", "phrase").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
-    return merged.filter(F.col("n") >= least)
+    runs = runs.withColumn("prefix", F.substring_index("phrase", " ", PREFIX_WORDS)).repartition("lang", "prefix")
+    merged = runs.groupBy("lang", "prefix", "phrase").agg(F.sum("n").alias("n"))
+    return merged.filter(F.col("n") >= least).drop("prefix")
 
 
 def phrase_map(phrases: DataFrame, size: int, map_bits: int = MAP_BITS) -> np.ndarray:
@@ -278,7 +280,7 @@ def phrase_map(phrases: DataFrame, size: int, map_bits: int = MAP_BITS) -> np.nd
             own = F.shiftleft(own, _ROTATED * k).bitwiseOR(F.shiftrightunsigned(own, 64 - _ROTATED * k))
         slot = slot.bitwiseXOR(own)
     slot = slot.bitwiseAND(map_bits - 1)
-    chosen = phrases.filter(F.col("phrase") != "").filter(F.size(words) == size).select(slot.alias("slot"))
+    chosen = phrases.select(slot.alias("slot"))
     block = chosen.groupBy(F.shiftright("slot", 15).alias("block")).agg(
         F.bitmap_construct_agg(F.col("slot").bitwiseAND(32_767)).alias("bits")
     )
@@ -288,17 +290,17 @@ def phrase_map(phrases: DataFrame, size: int, map_bits: int = MAP_BITS) -> np.nd
     return found
 
 
-def frequent_phrases(texts: DataFrame, longest: int = LONGEST, least: int = LEAST_COUNT, **limits) -> DataFrame:
-    """All phrases of up to ``longest`` words that occur ``least`` times in a language, and the count of all words."""
+def frequent_phrases(
+    texts: DataFrame, longest: int = LONGEST, least: int = LEAST_COUNT, **limits
+) -> tuple[DataFrame, DataFrame]:
+    """All phrases of up to ``longest`` words that occur ``least`` times in a language, and each language's words."""
     spark = texts.sparkSession
-    found = materialize(count_phrases(texts, (0, 1, 2), least, **limits), spark, "phrases")
-    known, size = found, 2
-    while size < longest:
-        # Two lengths are counted at once after the third, as few of them remain.
-        sizes = (3,) if size == 2 else tuple(range(size + 1, min(longest, size + 2) + 1))
-        known = materialize(count_phrases(texts, sizes, least, known, size, **limits), spark, "phrases")
-        found, size = found.unionByName(known), sizes[-1]
-    return found
+    words = materialize(count_phrases(texts, (1,), 1, **limits), spark, "words")
+    totals = words.groupBy("lang").agg(F.sum("n").alias("all"))
+    words = words.filter(F.col("n") >= least)
+    pairs = materialize(count_phrases(texts, (2,), least, words, 1, **limits), spark, "pairs")
+    longer = count_phrases(texts, tuple(range(3, longest + 1)), least, pairs, 2, **limits)
+    return words.unionByName(pairs).unionByName(materialize(longer, spark, "phrases")), totals
 
 
 def exact_score(a: Column, n: Column, first: Column, rest: Column) -> Column:
@@ -326,10 +328,9 @@ def mine_phrases(
     """
     lang = F.coalesce(F.col(lang_col).cast("string"), F.lit(NO_LANGUAGE))
     texts = docs.select(lang.alias("lang"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    counts = frequent_phrases(texts, longest, least, **limits)
+    counts, totals = frequent_phrases(texts, longest, least, **limits)
     size = F.size("words")
-    found = counts.filter("phrase != ''").select("lang", "phrase", "n", F.split("phrase", " ").alias("words"))
-    candidates = found.filter(size >= 2)
+    candidates = counts.select("lang", "phrase", "n", F.split("phrase", " ").alias("words")).filter(size >= 2)
 
     # Every shorter phrase inside a candidate, with the candidate's count.
     inner = candidates.filter(size >= 3).withColumn("length", F.explode(F.sequence(F.lit(2), size - 1)))
@@ -346,7 +347,6 @@ def mine_phrases(
     )
     part = counts.select("lang", F.col("phrase").alias("first"), F.col("n").alias("l"))
     other = counts.select("lang", F.col("phrase").alias("rest"), F.col("n").alias("r"))
-    totals = counts.filter("phrase = ''").select("lang", F.col("n").alias("all"))
     scored = cuts.join(part, ["lang", "first"]).join(other, ["lang", "rest"]).join(totals, "lang")
     score = exact_score(F.col("a"), F.col("all"), F.col("l"), F.col("r"))
     lowest = F.min(F.struct(score.alias("score"), "k", "l", "r")).alias("cut")
