@@ -169,28 +169,27 @@ def merge_jumpit(details: DataFrame, companies: DataFrame) -> DataFrame:
     )
 
 
-def plan_page_fetches(pages: DataFrame) -> DataFrame:
-    """Linked pages that were never captured with their html: ``source``, ``kind``, ``url``, ``attempts``, ``last_linked_at``.
+def page_links(pages: DataFrame) -> DataFrame:
+    """What captured pages link to: their columns without the html, and ``links`` (kind and address).
 
-    Listings link to details; accepted details link to description bodies
-    (frames) and company pages. Links are reduced to one row per address
-    before they meet the captures, so a page that everything links to is
-    no hot key.
+    Listings link to details; details with a heading link to description
+    bodies (frames) and company pages.
     """
-    early = _early_reason(pages.filter(F.col("html").isNotNull()))
-    listing = F.col("kind") == "listing"
-    linking = early.filter(listing | ((F.col("kind") == "detail") & F.col("reason").isNull()))
-    linking = linking.select("source", "kind", "url", "captured_at", "html")
-    read = read_pages(linking, _links, "has_h1 boolean, anchors array<string>, frames array<string>")
+    read = read_pages(pages, _links, "has_h1 boolean, anchors array<string>, frames array<string>")
     posting = F.lit("")  # what an address must contain to be a posting, by board
     for source, (needle, _) in LINK_RULES.items():
         posting = F.when(F.col("source") == source, F.lit(needle or "")).otherwise(posting)
+    host = F.regexp_extract("url", r"^[A-Za-z]+://([^/?#]+)", 1)
 
     def targets(hrefs: Column, kind: str) -> Column:
-        return F.transform(hrefs, lambda h: F.struct(F.lit(kind).alias("kind"), h.alias("href")))
+        def target(href: Column) -> Column:
+            address = F.when(href.startswith("http"), href).otherwise(F.concat(F.lit("https://"), host, href))
+            return F.struct(F.lit(kind).alias("kind"), address.alias("url"))
+
+        return F.transform(hrefs, target)
 
     found = F.when(
-        listing, targets(F.filter("anchors", lambda h: h.contains(posting)), "detail")
+        F.col("kind") == "listing", targets(F.filter("anchors", lambda h: h.contains(posting)), "detail")
     ).when(
         F.col("has_h1"),
         F.concat(
@@ -198,13 +197,20 @@ def plan_page_fetches(pages: DataFrame) -> DataFrame:
             targets(F.filter("anchors", lambda h: h.startswith("/company/")), "company"),
         ),
     )
-    host = F.regexp_extract("url", r"^[A-Za-z]+://([^/?#]+)", 1)
-    links = read.select("source", "captured_at", host.alias("host"), F.explode(found).alias("to"))
-    href = F.col("to.href")
-    address = F.when(href.startswith("http"), href).otherwise(F.concat(F.lit("https://"), "host", href))
-    wanted = links.groupBy("source", F.col("to.kind").alias("kind"), address.alias("url")).agg(
-        F.max("captured_at").alias("last_linked_at")
-    )
+    return read.withColumn("links", found).drop("has_h1", "anchors", "frames")
+
+
+def plan_page_fetches(pages: DataFrame) -> DataFrame:
+    """Linked pages that were never captured with their html: ``source``, ``kind``, ``url``, ``attempts``, ``last_linked_at``.
+
+    Links are reduced to one row per address before they meet the captures,
+    so a page that everything links to is no hot key.
+    """
+    early = _early_reason(pages.filter(F.col("html").isNotNull()))
+    linking = early.filter((F.col("kind") == "listing") | ((F.col("kind") == "detail") & F.col("reason").isNull()))
+    read = page_links(linking.select("source", "kind", "url", "captured_at", "html"))
+    links = read.select("source", "captured_at", F.explode("links").alias("to"))
+    wanted = links.groupBy("source", "to.kind", "to.url").agg(F.max("captured_at").alias("last_linked_at"))
     tried = pages.groupBy("url").agg(
         F.count_distinct("capture_id").alias("attempts"), F.bool_or(F.col("html").isNotNull()).alias("held")
     )

@@ -30,13 +30,17 @@ from openroles.operators import messages as M
 from openroles.operators import pages as PG
 from openroles.operators import postings as P
 from openroles.operators import reports as R
+from openroles.operators import probes as PB
 from openroles.operators import selection as S
+from openroles.operators.same_jobs import group_same_jobs as group_jobs
+from openroles.operators.searches import alert_searches
 from openroles import schemas
 from openroles.session import materialize, new_work_dir, scratch_scope, shared_dir
 from openroles.sinks import snapshot_tables
 from openroles.sources import send_log as L
 from openroles.sources.tables import load, load_boards, table_path
 from openroles.sources.versions import write_version
+from openroles.streaming import listings as LS
 from openroles.streaming.captures import stream_jumpit_captures
 
 AS_OF: _dt.date = DEFAULT_AS_OF
@@ -753,3 +757,35 @@ def backtest_weekly_digests(
     return B.replay_digests(
         load_boards(spark, root), _profiles(spark, root), load(spark, root, "apply_checks"), weeks, settings
     )
+
+
+def group_same_jobs(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored posting with the first posting of the same job, on whichever board, so that a digest offers it once."""
+    return group_jobs(_union(spark, root))
+
+
+def attach_probe_states(spark: SparkSession, root: str) -> DataFrame:
+    """For every stored crawl what the last probe before it had found, to spot boards that list closed jobs again."""
+    return PB.probe_states(_union(spark, root), load(spark, root, "apply_checks"))
+
+
+def alert_saved_searches(spark: SparkSession, root: str, as_of: _dt.date = AS_OF) -> DataFrame:
+    """The newest open entry-level postings that match members' own searches and are new since their last alert."""
+    return alert_searches(_union(spark, root), load(spark, root, "saved_searches"), as_of)
+
+
+def estimate_posting_lifetimes(spark: SparkSession, root: str) -> DataFrame:
+    """How long each board's postings stay open, counting those not yet seen closed."""
+    return PB.posting_lifetimes(_union(spark, root), load(spark, root, "apply_checks"))
+
+
+def mine_skill_bundles(spark: SparkSession, root: str) -> DataFrame:
+    """Sets of skills that each profile's postings ask for together."""
+    return H.skill_bundles(load_boards(spark, root), _profiles(spark, root))
+
+
+def stream_vanished_postings(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Postings that a board has stopped listing, from its crawls as a stream; a second run on ``table`` reads new files only."""
+    return LS.stream_vanished_postings(
+        spark, table_path(root, "crawl_pages") + "*", table or new_work_dir(spark, "listings")
+    )

@@ -582,3 +582,78 @@ k AS (SELECT month, profile, source, url,
              regexp_replace(lower(unnest(s)), '^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g') AS skill FROM m)
 SELECT month, profile, skill, count(DISTINCT (source, url)) AS postings, count(DISTINCT (source, url)) / any_value(n) AS share
 FROM k JOIN n USING (month, profile) WHERE skill NOT IN ('', '-', '외') GROUP BY month, profile, skill"""
+
+
+# One row per posting: its latest crawl and the time of its earliest.
+_LATEST = f"""{_UNION},
+latest AS (
+  SELECT source, url, max_by(u, (crawled_at, seq)) AS r, min(crawled_at) AS first_seen FROM u GROUP BY source, url
+)"""
+
+_RANK = "list_position(['saramin', 'incruit', 'new_wanted', 'jumpit'], {c})"
+
+_CLOSED = "regexp_matches(coalesce(button_text, ''), '접수마감|마감된 공고|마감된 포지션|지원마감')"
+
+GROUP_SAME_JOBS_SQL = f"""WITH RECURSIVE {_LATEST},
+k AS (
+  SELECT source, url, {_RANK.format(c='source')} AS b,
+         lower(regexp_replace({company_key_sql('r.company')}, '[\\s\\p{{Z}}]+', '', 'g')) AS company,
+         list_sort(list_distinct(list_transform(regexp_extract_all(r.title, '[\\p{{L}}\\p{{Nd}}]+'), lambda w: lower(w)))) AS words
+  FROM latest
+),
+t AS (
+  SELECT *, dense_rank() OVER (ORDER BY company, words) AS id FROM k WHERE company <> '' AND len(words) > 0
+),
+d AS (SELECT DISTINCT id, company, words FROM t),
+pairs AS (
+  SELECT x.id AS a, y.id AS b FROM d x JOIN d y USING (company)
+  WHERE x.id <> y.id AND len(list_intersect(x.words, y.words)) * 100
+        >= 80 * (len(x.words) + len(y.words) - len(list_intersect(x.words, y.words)))
+),
+reach AS (SELECT id AS a, id AS b FROM d UNION SELECT reach.a, pairs.b FROM reach JOIN pairs ON reach.b = pairs.a),
+placed AS (
+  SELECT source, url, b, 'g' || (SELECT min(reach.b) FROM reach WHERE reach.a = t.id) AS job FROM t
+  UNION ALL
+  SELECT source, url, b, source || ' ' || url FROM k WHERE company IS NULL OR company = '' OR words IS NULL OR len(words) = 0
+)
+SELECT source, url, first_value(source) OVER w AS job_source, first_value(url) OVER w AS job_url,
+       count(*) OVER (PARTITION BY job) AS postings, count(DISTINCT source) OVER (PARTITION BY job) AS boards
+FROM placed WINDOW w AS (PARTITION BY job ORDER BY b, url)"""
+
+ATTACH_PROBE_STATES_SQL = f"""WITH {_UNION},
+c AS (SELECT DISTINCT source, seq, url, crawled_at FROM u),
+p AS (
+  SELECT url, checked_at, max_by(CASE WHEN NOT coalesce(fetch_ok, false) THEN 'failed' WHEN {_CLOSED} THEN 'closed'
+                                 ELSE 'open' END, check_id) AS state
+  FROM apply_checks GROUP BY url, checked_at
+)
+SELECT c.*, p.checked_at, p.state FROM c ASOF LEFT JOIN p ON c.url = p.url AND c.crawled_at >= p.checked_at"""
+
+ALERT_SAVED_SEARCHES_SQL = f"""WITH {_LATEST},
+f AS (SELECT first_seen, unnest(r) FROM latest),
+o AS (SELECT * FROM f WHERE {_OPEN} AND coalesce({_ENTRY}, false) AND title IS NOT NULL AND company IS NOT NULL),
+s AS (
+  SELECT search_id, email, last_alert_at,
+         list_filter(include_terms, lambda t: t <> '') AS wanted, list_filter(stop_terms, lambda t: t <> '') AS stops
+  FROM saved_searches
+)
+SELECT search_id, email, source, seq, company, title, url, deadline, crawled_at,
+       row_number() OVER (PARTITION BY search_id ORDER BY crawled_at DESC, {_RANK.format(c='source')}, seq) AS pos
+FROM o, s
+WHERE (last_alert_at IS NULL OR first_seen > last_alert_at)
+  AND coalesce(list_bool_or(list_transform(wanted, lambda t: contains(lower(title), lower(t)))), false)
+  AND NOT coalesce(list_bool_or(list_transform(stops,
+        lambda t: contains(lower(title), lower(t)) OR contains(lower(company), lower(t)))), false)
+QUALIFY pos <= 20"""
+
+ESTIMATE_POSTING_LIFETIMES_SQL = f"""WITH {_LATEST},
+m AS (
+  SELECT l.source, l.url, first_seen, min(checked_at) FILTER ({_CLOSED}) AS closed_at, max(checked_at) AS last_at
+  FROM latest l JOIN apply_checks c ON c.url = l.url AND c.fetch_ok AND checked_at >= first_seen
+  GROUP BY ALL
+),
+d AS (SELECT source, closed_at, date_sub('day', first_seen, coalesce(closed_at, last_at)) AS day FROM m),
+n AS (SELECT source, day, count(*) AS ended, count(closed_at) AS closed FROM d GROUP BY ALL),
+k AS (SELECT *, sum(ended) OVER (PARTITION BY source ORDER BY day DESC) AS at_risk FROM n)
+SELECT source, day, at_risk::BIGINT AS at_risk, closed, product(1 - closed / at_risk) OVER (PARTITION BY source ORDER BY day) AS open_share
+FROM k QUALIFY closed > 0"""

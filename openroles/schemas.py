@@ -86,6 +86,11 @@ OPTOUT_SHEET = _struct(("submitted_at", S), ("agreed", S), ("entry", S))
 
 SEND_RUNS = _struct(("run_ts", S), ("data", MapType(S, MapType(S, ArrayType(ARR)))))
 
+# Members' own searches and when each was last answered.
+SAVED_SEARCHES = _struct(
+    ("search_id", L), ("email", S), ("include_terms", ARR), ("stop_terms", ARR), ("last_alert_at", TS),
+)
+
 PROFILES = _struct(
     ("profile", S), ("profile_rank", I), ("aliases", ARR), ("include_terms", ARR),
     ("stop_terms", ARR),
@@ -106,6 +111,7 @@ TABLES: dict[str, StructType] = {
     "optout_sheet": OPTOUT_SHEET,
     "send_runs": SEND_RUNS,
     "profiles": PROFILES,
+    "saved_searches": SAVED_SEARCHES,
 }
 
 # Canonical posting columns shared by all boards.

@@ -74,6 +74,10 @@ CASES = [
     ("build_posting_versions", Q.BUILD_POSTING_VERSIONS_SQL),
     ("build_company_directory", Q.BUILD_COMPANY_DIRECTORY_SQL),
     ("skill_demand_by_month", Q.SKILL_DEMAND_BY_MONTH_SQL),
+    ("group_same_jobs", Q.GROUP_SAME_JOBS_SQL),
+    ("attach_probe_states", Q.ATTACH_PROBE_STATES_SQL),
+    ("alert_saved_searches", Q.ALERT_SAVED_SEARCHES_SQL),
+    ("estimate_posting_lifetimes", Q.ESTIMATE_POSTING_LIFETIMES_SQL),
 ]
 
 
