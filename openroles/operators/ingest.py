@@ -156,13 +156,15 @@ def assemble_postings(
     facts = company_facts(companies).select(
         F.col("url").alias("company_link"), "captured_at", "history", "address", "revenue", "operating_profit",
         F.col("salary").alias("company_salary"), "employee_count", F.lit(True).alias("_has_company"),
+        F.lit(None).cast("string").alias("company_industry"), F.lit(False).alias("has_slots"),
     )
     f = _latest(facts, "company_link").drop("captured_at")
     if profiles is not None:
         kept = profiles.select(
             F.col("company_url").alias("company_link"), "history", "address", "revenue",
             F.lit(None).cast("string").alias("operating_profit"), F.col("salary").alias("company_salary"),
-            "employee_count", F.lit(True).alias("_has_company"),
+            "employee_count", F.lit(True).alias("_has_company"), F.col("industry").alias("company_industry"),
+            F.lit(True).alias("has_slots"),
         )
         f = f.join(kept, "company_link", "left_anti").unionByName(kept)
     out = join_link(attach_descriptions(details.join(c, "url", "left"), bodies), f, "company_link")
@@ -211,9 +213,14 @@ def to_board_rows(
             url.alias("recruit_url"),
         )
     spans = F.col("header_spans")
+
+    def fact(slot: str, span: int) -> Column:
+        """From the slots of the company's page; the posting's header only serves where there are none."""
+        return F.when(F.coalesce("has_slots", F.lit(False)), F.col(slot)).otherwise(F.get(spans, span))
+
     return a.select(
-        crawl.alias("date"), F.get(spans, 0).alias("company_name"), F.get(spans, 1).alias("address"),
-        F.get(spans, 2).alias("industry"), "history", F.col("wanted_career").alias("career"),
+        crawl.alias("date"), F.get(spans, 0).alias("company_name"), fact("address", 1).alias("address"),
+        fact("company_industry", 2).alias("industry"), "history", F.col("wanted_career").alias("career"),
         F.col("title").alias("job_title"), F.col("requirements").alias("keywords"),
         F.col("preferred").alias("preferred_qualifications"), F.col("wanted_deadline").alias("deadline"),
         "revenue", "employee_count", F.col("company_salary").alias("salary"), url.alias("recruit_url"),

@@ -658,8 +658,9 @@ def widen_attributes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def label_job_category(spark: SparkSession, root: str) -> DataFrame:
-    """saramin listing cards with the label of their category code."""
-    cards = PG.listing_cards(X.dom_pass(_pages(spark, root), "listing")).filter(F.col("source") == "saramin")
+    """saramin listing cards of the stored crawls with the label of their category code."""
+    pages = _crawls(spark, root).filter(F.col("source") == "saramin")
+    cards = PG.listing_cards(X.dom_pass(pages, "listing"))
     out = C.label_job_category(cards, "category_code", C.job_category_labels(spark), "job_cat")
     return out.select("crawl_id", "category_code", "page_no", "pos", "link", "job_cat")
 

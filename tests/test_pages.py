@@ -10,6 +10,9 @@ from __future__ import annotations
 import datetime as _dt
 import random
 
+import pytest
+from pyspark.sql import functions as F
+
 from openroles import schemas
 from openroles.operators import cleaning as C
 from openroles.operators import ingest as IG
@@ -128,6 +131,22 @@ def test_jumpit_rows_need_a_company_page(spark):
     ]
 
 
+@pytest.mark.parametrize("has_slots", [True, False])
+def test_wanted_address_and_industry_come_from_the_company_page(spark, has_slots):
+    linked = F.replace("html", F.lit("감마랩"), F.lit("<a href='/company/5'>감마랩</a>"))
+    pages = _pages(spark).filter("source = 'new_wanted'").withColumn("html", linked)
+    details = IG.extract_board_postings(pages, "new_wanted").collect()
+    link = details[0].company_link if has_slots else "https://wanted.example.co.kr/company/none"
+    profile = [(link, "Slot street 1", "Software", "3년", "10억", "3천", "12명")]
+    profiles = spark.createDataFrame(
+        profile, "company_url string, address string, industry string, history string, revenue string, salary string, employee_count string"
+    )
+    target = spark.createDataFrame([], schemas.TABLES["new_wanted"])
+    merged = IG.ingest_board(spark, pages, target, "new_wanted", _dt.date(2024, 9, 15), C.job_category_labels(spark), profiles=profiles)
+    row, spans = merged.first(), details[0].header_spans
+    assert (row.address, row.industry) == (("Slot street 1", "Software") if has_slots else (spans[1], spans[2]))
+
+
 def test_listing_cards_carry_sector_text(spark):
     cards = listing_cards(dom_pass(_pages(spark), "listing")).collect()
     assert [(c["link"], c["sector_text"]) for c in cards] == [("https://saramin.example.com/jobs/7", "Python\nSQL\n외")]
