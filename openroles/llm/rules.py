@@ -7,7 +7,8 @@ inside the JVM. No row leaves its task and nothing is shuffled.
 Edge cases: a NULL text counts as empty, and an empty text has zero words and
 fails the shortest length. Very long texts are measured whole. Stop words are
 asked only of texts long enough to have one, in a language they are listed for.
-Other columns of the input are not read, so their names cannot clash.
+Besides the id and the text only the language is read, if there is one, so the
+names of other columns cannot clash.
 """
 
 from __future__ import annotations
@@ -136,15 +137,19 @@ def measure_texts(
     def ratio(part: str, whole: str) -> Column:
         return F.when(F.col(whole) > 0, F.col(part) / F.col(whole)).otherwise(F.lit(0.0))
 
-    return rows.select(
-        F.col("id").alias(id_col), "listed_language", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        ratio("word_chars", "n_words").alias("mean_word_length"),
-        ratio("n_symbols", "n_words").alias("symbol_ratio"),
-        ratio("n_exclaimed", "n_words").alias("exclaimed_ratio"),
-        ratio("n_stop_words", "n_words").alias("stop_word_ratio"),
-        ratio("n_dup_lines", "n_lines").alias("duplicate_line_ratio"),
-        ratio("n_repeat_words", "n_words").alias("repeat_ratio"),
-    )
+    measures = {
+        **{c: F.col(c) for c in ("listed_language", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")},
+        "mean_word_length": ratio("word_chars", "n_words"),
+        "symbol_ratio": ratio("n_symbols", "n_words"),
+        "exclaimed_ratio": ratio("n_exclaimed", "n_words"),
+        "stop_word_ratio": ratio("n_stop_words", "n_words"),
+        "duplicate_line_ratio": ratio("n_dup_lines", "n_lines"),
+        "repeat_ratio": ratio("n_repeat_words", "n_words"),
+    }
+    # Spark moves a filter below projections by writing their expressions into it, which would measure each text many
+    # times. It never does so past a projection that names the partition.
+    here = F.spark_partition_id() >= 0
+    return rows.select(F.col("id").alias(id_col), *[F.when(here, m).alias(name) for name, m in measures.items()])
 
 
 def passes(rule: Rule) -> Column:

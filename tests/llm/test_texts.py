@@ -219,3 +219,16 @@ def test_longest_context_predicts(spark):
     assert likely > unlikely + 3
     sums = (10.0 ** tree.log10.astype("float64")).sum(axis=1)
     assert sums == pytest.approx([1.0] * len(sums), abs=1e-4)
+
+
+def test_judged_documents_can_be_filtered_without_measuring_again(spark, odd_docs):
+    judged = rules.judge_documents(odd_docs)
+    whole = judged.collect()
+
+    def measured(df) -> int:
+        return df._jdf.queryExecution().optimizedPlan().toString().count("xxhash64(")
+
+    for column in ("kept", "base_failed", "n_words > 3"):
+        found = judged.filter(column)
+        assert measured(found) == measured(judged)
+        assert found.count() == sum(r.n_words > 3 if column.startswith("n_") else r[column] for r in whole)
