@@ -6,8 +6,10 @@ site's template (menus, banners, footers, link boxes) and is deleted. Parts
 whose markup names them as something else than the article (navigation,
 adverts, forms, comments and the like) go even if they are unique.
 
-A paragraph or heading by itself is never a template, however many pages quote
-it, and near copies of a page count as one page.
+Only whole boxes can be templates: a paragraph, heading, list item or table row
+by itself never is one, however many pages have it, and inside an article only
+boxes of several links are. Near copies of a page count as one page. The main
+heading of an article stays even in a header.
 
 Edge cases: NULL html and pages without text give an empty text; a repeated
 page gives the same text each time and counts once for the templates; very
@@ -46,12 +48,21 @@ _NOT_TEXT = frozenset(
 )
 _BLOCKS = _PROSE | _BOXES | _ROOTS | _NOT_TEXT | {"body", "html"}
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Words in class, id or role that mark a box as something else than the article.
+#: Parts of a list, table or box, which are no templates by themselves.
+_PARTS = frozenset("li dt dd tr figcaption address summary hr center".split())
+#: Inside an article, a box of fewer links is taken for references.
+LEAST_LINKS = 3
+#: Words that mark an element as something else than the article if its class, id or role is made of them and of layout words.
 _NAMES = frozenset(
     "ad ads advert advertisement adverts sponsor sponsored promo banner cookie cookies consent notice sidebar comment "
     "comments disqus newsletter subscribe share sharing social related breadcrumb breadcrumbs menu nav navbar "
     "navigation footer header popup modal overlay widget".split()
 )
+_LAYOUT = frozenset(
+    "area bar block bottom box button buttons col column container content counter default desktop fixed global group "
+    "inline inner item items label large left link links list lists main mobile notes outer page panel post posts "
+    "primary right row secondary section site slot small sticky text title top unit wrap wrapper".split()
+)
 #: A start tag ends these open elements of the same list.
 _ENDS = {
     "li": frozenset(("li",)),
@@ -65,12 +76,25 @@ _SPACE = re.compile(r"\s+")
 _MASK = (1 << 64) - 1
 
 
+def _marked(attrs: list[tuple[str, str | None]]) -> bool:
+    """Whether a whole name in class, id or role says that an element is something else than the article."""
+    for key, value in attrs:
+        if value and key in ("class", "id", "role"):
+            for name in value.lower().split():
+                words = set(_WORDS.findall(name))
+                if words & _NAMES and words <= _NAMES | _LAYOUT:
+                    return True
+    return False
+
+
 class _Element:
-    __slots__ = ("tag", "hidden", "inside", "hash", "text", "linked", "number")
+    __slots__ = ("tag", "hidden", "inside", "hash", "text", "linked", "links", "number", "titled")
 
-    def __init__(self, tag: str, hidden: bool, inside: bool, number: int):
+    def __init__(self, tag: str, hidden: bool, inside: bool, number: int, titled: bool):
         self.tag, self.hidden, self.inside, self.number = tag, hidden, inside, number
-        self.hash = self.text = self.linked = 0
+        #: In the header of an article, which is hidden but for the article's main heading.
+        self.titled = titled
+        self.hash = self.text = self.linked = self.links = 0
 
 
 class PageReader(HTMLParser):
@@ -82,7 +106,7 @@ class PageReader(HTMLParser):
     def read(self, html: str) -> PageReader:
         """Fills ``blocks`` (text, in the article, enclosing element numbers) and ``hashes`` by element number."""
         self.reset()
-        self.stack = [_Element("", False, False, -1)]
+        self.stack = [_Element("", False, False, -1, False)]
         self.open_tags: dict[str, int] = {}
         self.blocks: list[tuple[str, bool, list[int]]] = []
         self.prose: list[str] = []
@@ -119,13 +143,16 @@ class PageReader(HTMLParser):
         above.hash = (above.hash * 31 + own) & _MASK
         above.text += done.text
         above.linked += done.linked
+        above.links += done.links
         # Parts of a box that goes anyway need no hash, and inside the article only boxes made of links can be templates.
-        if done.number >= 0 and not above.hidden and (not done.inside or done.hidden or 2 * done.linked > done.text > 0):
+        linked = done.links >= LEAST_LINKS and 2 * done.linked > done.text
+        if done.number >= 0 and not above.hidden and (not done.inside or done.hidden or linked):
             self.hashes[done.number] = own - (1 << 64) if own >> 63 else own
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "a":
             self.links += 1
+            self.stack[-1].links += 1
         if tag in ("br", "td", "th"):
             self.parts.append(" ")
         if tag not in _BLOCKS:
@@ -141,18 +168,19 @@ class PageReader(HTMLParser):
                     self._close_to(other, _LISTS)
         above = self.stack[-1]
         hidden = above.hidden or tag in _NOT_TEXT
-        if not hidden and tag in _BOXES:
-            named = " ".join(v.lower() for k, v in attrs if v and k in ("class", "id", "role"))
-            hidden = bool(named) and not _NAMES.isdisjoint(_WORDS.findall(named))
-        if not hidden and tag in _ROOTS and above.inside:
+        if not hidden and (tag in _BOXES or tag in _PROSE or (tag in _ROOTS and above.inside)):
             # An article inside the article is a reader's comment or a teaser if it is named so.
-            named = " ".join(v.lower() for k, v in attrs if v and k in ("class", "id", "role"))
-            hidden = not _NAMES.isdisjoint(_WORDS.findall(named))
-        whole = tag in ("html", "body", "head") or tag in _ROOTS or tag in _PROSE
+            hidden = _marked(attrs)
+        titled = above.titled or (tag == "header" and above.inside and not above.hidden)
+        if tag == "h1" and above.titled:
+            hidden = _marked(attrs)
+        whole = tag in ("html", "body", "head") or tag in _ROOTS or tag in _PROSE or tag in _PARTS
         number = -1 if whole else self.count
         self.count += 1
         self.open_tags[tag] = self.open_tags.get(tag, 0) + 1
-        self.stack.append(_Element(tag, hidden, above.inside or tag in _ROOTS, number))
+        # An article's own header is never a template either, since its main heading stays.
+        number = -1 if tag == "header" and titled else number
+        self.stack.append(_Element(tag, hidden, above.inside or tag in _ROOTS, number, titled))
 
     def handle_startendtag(self, tag: str, attrs) -> None:
         self.handle_starttag(tag, attrs)

@@ -168,3 +168,30 @@ def test_a_template_stands_on_a_share_of_its_host(spark):
     box = "<div><span>Opening hours</span></div>"
     pages = [(n, f"http://e.example/{n}", f"<body>{box if n < 6 else ''}<p>{prose(n, words=30)}</p></body>") for n in range(700)]
     assert page_texts(spark, pages)[2].text == "Opening hours\n" + prose(2, words=30)
+
+
+RECIPE = """<body><ul class="menu-list"><li><a href=/>Home</a></li></ul><p class="ad">Buy pans</p><h2>Dish {n}</h2>
+<ul><li>1 tsp salt</li><li>{n} eggs</li></ul><table><tr><td>Serves</td><td>4</td></tr><tr><td>Minutes</td><td>{n}</td></tr></table></body>"""
+ARTICLE = """<body><article><header><h1>Town {n}</h1><p>by A. Writer</p></header><div class="social-history"><p>Guilds {n}</p></div>
+<div id="notice-board-history">Boards {n}</div><div class="cookie-banner">We use cookies</div><p>See</p><div><a href=w>Wikipedia</a></div>
+<div><a href=a>More</a> <a href=b>towns</a> <a href=c>here</a></div></article></body>"""
+
+
+def test_parts_of_an_article_stay_although_they_recur_or_sound_like_something_else(spark):
+    pages = [(n, f"http://f.example/{n}", RECIPE.format(n=n)) for n in range(10)]
+    pages += [(10 + n, f"http://g.example/{n}", ARTICLE.format(n=n)) for n in range(10)]
+    found = page_texts(spark, pages)
+    assert all(found[n].text == f"Dish {n}\n1 tsp salt\n{n} eggs\nServes 4\nMinutes {n}" for n in range(10))
+    assert all(found[10 + n].text == f"Town {n}\nGuilds {n}\nBoards {n}\nSee\nWikipedia" for n in range(10))
+
+
+def test_templates_equal_a_plain_count(spark):
+    """A box is a template from five different pages of its host on, wherever it stands."""
+    boxes = [f"<div><span>Box {k}</span></div>" for k in range(6)]
+    shown = {n: [k for k in range(6) if (n * 7 + k * k) % (k + 2) == 0] for n in range(40)}
+    pages = [(n, f"http://h{n % 2}.example/{n}", f"<body>{''.join(boxes[k] for k in shown[n])}<p>{prose(n)}</p></body>") for n in shown]
+    found = page_texts(spark, pages + pages[:3])
+    for n in shown:
+        alike = {k: sum(k in shown[m] for m in shown if m % 2 == n % 2) for k in shown[n]}
+        assert found[n].text == "\n".join([*(f"Box {k}" for k in shown[n] if alike[k] < 5), prose(n)])
+        assert found[n].n_templates == sum(a >= 5 for a in alike.values())
