@@ -157,7 +157,8 @@ def _page_text(source: str, root: dom.Node) -> dict:
 def merge_jumpit(details: DataFrame, companies: DataFrame) -> DataFrame:
     """One row per posting: its latest accepted capture whose crawl also captured the company page.
 
-    The company facts come from the latest capture of that page in the same crawl.
+    The company facts come from the latest capture of that page in the same
+    crawl. ``capture_id`` tells the capture, so that rows of later runs can be compared with it.
     """
     facts = companies.groupBy("crawl_id", F.col("url").alias("company_url")).agg(
         F.max_by(F.struct(*FACTS), F.struct(*LATEST)).alias("facts")
@@ -165,7 +166,7 @@ def merge_jumpit(details: DataFrame, companies: DataFrame) -> DataFrame:
     stored = details.filter(F.col("reason").isNull()).join(facts, ["crawl_id", "company_url"])
     return pick_per_key(stored, "url", list(LATEST)).select(
         F.col("url").alias("recruit_url"), F.col("captured_at").alias("date"), "company_name", "job_title",
-        *JUMPIT_TEXTS.values(), "company_url", *[F.col("facts")[c].alias(c) for c in FACTS],
+        *JUMPIT_TEXTS.values(), "company_url", *[F.col("facts")[c].alias(c) for c in FACTS], "capture_id",
     )
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import hashlib
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,7 @@ from openroles.operators import audience as A
 from openroles.operators import backtest as B
 from openroles.operators import captures as CP
 from openroles.operators import cleaning as C
+from openroles.operators import company_links as CL
 from openroles.operators import digest as D
 from openroles.operators import extract as X
 from openroles.operators import history as H
@@ -790,3 +792,17 @@ def stream_vanished_postings(spark: SparkSession, root: str, table: str | None =
     return LS.stream_vanished_postings(
         spark, table_path(root, "crawl_pages") + "*", table or new_work_dir(spark, "listings")
     )
+
+
+def link_company_records(spark: SparkSession, root: str, kept_back: tuple[str, ...] = ("0", "5")) -> DataFrame:
+    """One id for all records of a firm, learned from records with known registration numbers.
+
+    Numbers that end in ``kept_back`` are not used; how well the result
+    agrees with them is logged and written beside the result.
+    """
+    records = load(spark, root, "company_records")
+    back = F.substring("reg_no", -1, 1).isin(*kept_back)
+    linked = materialize(CL.link_company_records(records, ~back), spark, "company-links")
+    shares = materialize(CL.shared_pairs(linked, records.filter(back)), spark, "company-links-quality").first()
+    logging.getLogger(__name__).info("company links: precision %.3f, recall %.3f of kept-back pairs", *shares)
+    return linked

@@ -75,6 +75,9 @@ APPLY_CHECKS = _struct(
 
 COMPANY_CELLS = _struct(("company_url", S), ("section", I), ("item", I), ("value", S))
 
+# Companies as the boards list them; the registration number is known for some.
+COMPANY_RECORDS = _struct(("record_id", L), ("source", S), ("name", S), ("address", S), ("phone", S), ("reg_no", S))
+
 COURSES = _struct(("no", I), ("subject", S), ("start_date", S), ("end_date", S))
 
 MEMBERS = _struct(
@@ -106,6 +109,7 @@ TABLES: dict[str, StructType] = {
     "apply_checks": APPLY_CHECKS,
     "posting_status": POSTING_STATUS,
     "company_cells": COMPANY_CELLS,
+    "company_records": COMPANY_RECORDS,
     "courses": COURSES,
     "members": MEMBERS,
     "optout_sheet": OPTOUT_SHEET,

@@ -12,6 +12,10 @@ from pyspark.sql.types import StructType
 from openroles import schemas
 
 
+#: Files found to carry the declared types, by session and schema.
+_CHECKED: dict[tuple[str, str], set[str]] = {}
+
+
 class SchemaDrift(ValueError):
     """A stored file does not carry the declared column types."""
 
@@ -43,19 +47,26 @@ def scan_table(
 ) -> DataFrame:
     """Read a Parquet table with a declared schema.
 
-    With ``validate`` the footers of all files are compared with the declared
+    With ``validate`` the footers of its files are compared with the declared
     types first (a metadata read), so one drifted file fails the job instead of
-    being coerced or silently read as NULLs.
+    being coerced or silently read as NULLs. A session checks every file once;
+    a file replaced under its own name is not checked again.
     """
+    rows = spark.read.schema(schema).parquet(location)
     if validate:
+        checked = _CHECKED.setdefault((spark.sparkContext.applicationId, schema.simpleString()), set())
+        new = [path for path in rows.inputFiles() if path not in checked]
+        if not new and checked:
+            return rows
         try:
-            found = spark.read.option("mergeSchema", "true").parquet(location).schema
+            found = spark.read.option("mergeSchema", "true").parquet(*new or [location]).schema
         except Py4JJavaError as error:
             if "MERGE_SCHEMA" not in str(error).upper():
                 raise
             raise SchemaDrift(f"{location}: its files differ in their column types") from error
         check_schema(found, schema, location)
-    return spark.read.schema(schema).parquet(location)
+        checked.update(new)
+    return rows
 
 
 def load(spark: SparkSession, root: str, name: str, validate: bool = True) -> DataFrame:

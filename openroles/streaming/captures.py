@@ -2,13 +2,13 @@
 
 A micro-batch reads its pages once and writes only its own rows: judged
 detail pages, company facts and, in the quarantine table, the rejected pages
-with their reason. When the landed files are used up, the stored rows are
-merged once and the merged table is published as a new version.
+with their reason. When the landed files are used up, the crawls that got new
+pages are merged into the published table, which becomes a new version.
 
 The folders of a micro-batch carry its number, so a batch repeated after a
-failure replaces what it wrote before. The merge depends on the stored rows
-only, so neither their split into batches nor their order matters, and a
-run that failed before publishing is made up for by the next one.
+failure replaces what it wrote before. A crawl is always merged with all its
+stored pages, so neither their split into batches nor their order matters, and
+a run that failed before publishing is made up for by the next one.
 """
 
 from __future__ import annotations
@@ -19,14 +19,29 @@ from pyspark.sql.types import StructType
 
 from openroles import schemas
 from openroles.operators.captures import judged_jumpit, jumpit_companies, merge_jumpit
+from openroles.operators.merge import pick_per_key
 from openroles.sources.versions import complete_versions, current_version, read_current, version_path, write_version
 
 QUARANTINE = ("capture_id", "crawl_id", "source", "url", "final_url", "captured_at", "reason")
 
 
-def read_parts(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows that all finished micro-batches wrote below ``folder``."""
-    return spark.read.parquet(*[version_path(folder, v) for v in complete_versions(spark, folder)])
+def read_parts(spark: SparkSession, folder: str, after: str = "") -> DataFrame:
+    """The rows that finished micro-batches wrote below ``folder``, all or those after one."""
+    return spark.read.parquet(*[version_path(folder, v) for v in complete_versions(spark, folder) if v > after])
+
+
+def merge_new_crawls(spark: SparkSession, table: str, merged: str) -> DataFrame:
+    """The published table with the postings of the crawls that got pages after micro-batch ``merged``.
+
+    The crawls' numbers are a filter on the stored rows, which lets Parquet skip the files of all other crawls.
+    """
+    folders = [f"{table}/details", f"{table}/companies"]
+    new = [read_parts(spark, folder, merged).select("crawl_id") for folder in folders]
+    crawls = [r.crawl_id for r in new[0].union(new[1]).distinct().collect()]
+    touched = merge_jumpit(*[read_parts(spark, folder).filter(F.col("crawl_id").isin(crawls)) for folder in folders])
+    # A posting merged again replaces itself, since its company's page may have been new.
+    both = read_current(spark, table).withColumn("_new", F.lit(0)).unionByName(touched.withColumn("_new", F.lit(1)))
+    return pick_per_key(both, "recruit_url", ["date", "capture_id", "_new"]).drop("_new")
 
 
 def stream_jumpit_captures(
@@ -66,7 +81,10 @@ def stream_jumpit_captures(
     stored = complete_versions(spark, f"{table}/companies")
     if not stored:
         return spark.createDataFrame([], schemas.JUMPIT_CAPTURES)
-    if current_version(spark, table) == stored[-1]:
-        return read_current(spark, table)
-    merged = merge_jumpit(read_parts(spark, f"{table}/details"), read_parts(spark, f"{table}/companies"))
-    return write_version(spark, merged, table, stored[-1])
+    merged = current_version(spark, table)
+    if merged is None:
+        rows = merge_jumpit(read_parts(spark, f"{table}/details"), read_parts(spark, f"{table}/companies"))
+        write_version(spark, rows, table, stored[-1])
+    elif merged != stored[-1]:
+        write_version(spark, merge_new_crawls(spark, table, merged), table, stored[-1])
+    return read_current(spark, table).drop("capture_id")

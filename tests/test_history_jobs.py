@@ -8,7 +8,9 @@ import re
 from collections import Counter
 from itertools import combinations
 
-from openroles.operators import history, same_jobs
+from pyspark.sql import functions as F
+
+from openroles.operators import company_links, history, layouts, same_jobs
 from openroles.operators.asof import latest_before
 from openroles.operators.postings import Profile
 from openroles.operators.searches import find_terms
@@ -137,3 +139,48 @@ def test_vanished_postings_do_not_depend_on_batches_order_or_replays(spark, tmp_
     assert run() == want
     whole = spark.createDataFrame([p for c in crawls for p in c], schemas.CRAWL_PAGES)
     assert listings.vanished_postings(listings.listed_postings(whole)).count() == len(want)
+
+
+def test_company_records_link_by_what_known_numbers_teach(spark):
+    """Made-up firms: spelled with a typing error now and then, some namesakes, some in one building."""
+    pick = random.Random(3)
+    syllables = "가나다라마바사아자차카타파하"
+    names = ["".join(pick.choice(syllables) for _ in range(4)) for _ in range(60)]
+    names[50:] = names[:10]
+    rows = []
+    for firm, name in enumerate(names):
+        street = f"서울 강남구 길{firm // 2}로 {firm // 2 + 1}"
+        for _ in range(pick.randrange(2, 7)):
+            spelled = name if pick.random() < 0.9 else pick.choice(syllables) + name[1:]
+            shown = pick.choice(["(주)", "㈜", "주식회사 ", ""]) + spelled + pick.choice(["테크", "Tech", " TECH"])
+            phone = pick.choice([f"02-555-{firm:04d}", f"02555{firm:04d}", None])
+            rows.append((len(rows), "saramin", shown, pick.choice([street, street, "서울 강남구", None]), phone,
+                         f"000-00-{firm:05d}" if pick.random() < 0.7 else None, firm))
+    table = spark.createDataFrame(rows, "record_id long, source string, name string, address string, phone string, reg_no string, firm int")
+    known = ~F.substring("reg_no", -1, 1).isin("0", "5")
+    linked = company_links.link_company_records(table, known)
+    found = {r.record_id: r.company_id for r in linked.collect()}
+    assert len(found) == len(rows)
+    firms = {r[0]: r[6] for r in rows}
+    pairs = list(combinations(found, 2))
+    both = sum(found[a] == found[b] and firms[a] == firms[b] for a, b in pairs)
+    precision = both / sum(found[a] == found[b] for a, b in pairs)
+    recall = both / sum(firms[a] == firms[b] for a, b in pairs)
+    assert precision > 0.85 and recall > 0.85
+    told = table.withColumn("reg_no", F.col("firm").cast("string"))
+    assert company_links.shared_pairs(linked, told).first() == (precision, recall)
+    numbers = {}
+    for r in rows:
+        if r[5] and r[5][-1] not in "05":
+            assert numbers.setdefault(r[5], found[r[0]]) == found[r[0]]
+
+
+def test_moved_and_dropped_fields(spark):
+    old = "<html><body><h1 class='tit'>Job {n}</h1><div><p>Pay {n}</p></div><i>{n}</i></body></html>"
+    new = "<html><body><h2>Job {n}</h2><p>Pay {n}</p><i>{n}</i><b>more</b></body></html>"
+    rows = [("x", r, f"u{n}", (old if r == 1 or n == 0 else new).format(n=n)) for r in (1, 2, 3) for n in range(5)]
+    rows += [("y", 1, "u1", None), ("y", 2, "u1", "<html>text</html>")]
+    found = layouts.layout_changes(spark.createDataFrame(rows, "source string, round int, url string, html string"))
+    assert sorted(map(tuple, found.collect())) == [
+        ("x", 2, "html/body/div/p", "html/body/p", 4), ("x", 2, "html/body/h1.tit", "html/body/h2", 4)
+    ]
