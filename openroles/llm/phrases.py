@@ -68,9 +68,9 @@ class _Numbers(dict):
 class _Node:
     __slots__ = ("counts", "children")
 
-    def __init__(self):
-        self.counts: Counter | None = Counter()
-        self.children: dict[int, _Node] | None = None
+    def __init__(self, branching: bool = False):
+        self.counts: Counter | None = None if branching else Counter()
+        self.children: dict[int, _Node] | None = {} if branching else None
 
 
 class CountingTrie:
@@ -80,7 +80,8 @@ class CountingTrie:
     """
 
     def __init__(self, burst_entries: int = BURST_ENTRIES, branching: int = BRANCHING):
-        self.root, self.entries = _Node(), 0
+        # Every trie branches by language and first word; only then do tables burst.
+        self.root, self.entries = _Node(branching=True), 0
         self.burst_entries, self.branching = burst_entries, branching
 
     def _branch(self, number):
@@ -110,7 +111,7 @@ class CountingTrie:
         for number, a, b in zip(branch[starts].tolist(), starts, [*starts[1:], len(rows)], strict=True):
             child = node.children.get(number)
             if child is None:
-                child = node.children[number] = _Node()
+                child = node.children[number] = _Node(branching=depth == 0)
             self._add(child, rows[a:b], depth + 1)
 
     def _burst(self, node: _Node, depth: int) -> None:
@@ -137,10 +138,7 @@ class CountingTrie:
         for size, above, number, node in leaves:
             if least <= 0:
                 return
-            if above is None:
-                self.root = _Node()
-            else:
-                del above.children[number]
+            del above.children[number]
             least -= size
             self.entries -= size
             yield node.counts
@@ -161,6 +159,7 @@ class _PhraseCounter:
     def _forget(self) -> None:
         self.numbers = _Numbers({_BREAK: 0})
         self.tries = {length: CountingTrie() for length in self.sizes}
+        self.words: Counter[bytes] = Counter()
         self.hashes = np.zeros(0, np.uint64)
 
     def _slots(self, ids: np.ndarray) -> np.ndarray:
@@ -183,6 +182,7 @@ class _PhraseCounter:
         ids = np.fromiter(map(self.numbers.__getitem__, words), np.uint32, len(words))
         if self.known is None:
             fits, size = ids != 0, 1
+            self.words[lang] += int(np.count_nonzero(fits))
         elif len(ids) < self.known_size:
             return
         else:
@@ -224,6 +224,9 @@ class _PhraseCounter:
             for at in range(0, len(order), RUN_ROWS):
                 yield self._run(words, rows[order[at : at + RUN_ROWS]], n[order[at : at + RUN_ROWS]])
         if whole:
+            if self.words:
+                totals = {"lang": [w.decode("utf-8", "replace") for w in self.words], "phrase": [""] * len(self.words)}
+                yield pa.RecordBatch.from_pydict({**totals, "n": list(self.words.values())})
             self._forget()
 
     @staticmethod
@@ -245,7 +248,8 @@ def count_phrases(
 ) -> DataFrame:
     """How often each phrase of so many words occurs: ``lang``, ``phrase``, ``n``, from ``least`` on.
 
-    ``texts`` has ``lang`` and ``text``. With ``known``, the frequent phrases of
+    ``texts`` has ``lang`` and ``text``. Size 1 also gives an empty phrase with
+    the number of all words, however small. With ``known``, the frequent phrases of
     ``known_size`` words, only phrases made of them are counted.
     """
     spark = texts.sparkSession
@@ -265,9 +269,9 @@ def count_phrases(
 
     rows = texts.select(F.col("lang").cast("binary"), F.col("text").cast("binary"))
     runs = materialize(rows.mapInArrow(count, "lang string, phrase string, n long"), spark, "phrase-runs")
-    runs = runs.withColumn("prefix", F.substring_index("phrase", " ", PREFIX_WORDS)).repartition("lang", "prefix")
-    merged = runs.groupBy("lang", "prefix", "phrase").agg(F.sum("n").alias("n"))
-    return merged.filter(F.col("n") >= least).drop("prefix")
+    prefix = F.substring_index("phrase", " ", PREFIX_WORDS)
+    merged = runs.repartition("lang", prefix).groupBy("lang", prefix.alias("prefix"), "phrase").agg(F.sum("n").alias("n"))
+    return merged.filter((F.col("n") >= least) | (F.col("phrase") == "")).drop("prefix")
 
 
 def phrase_map(phrases: DataFrame, size: int, map_bits: int = MAP_BITS) -> np.ndarray:
@@ -295,12 +299,17 @@ def frequent_phrases(
 ) -> tuple[DataFrame, DataFrame]:
     """All phrases of up to ``longest`` words that occur ``least`` times in a language, and each language's words."""
     spark = texts.sparkSession
-    words = materialize(count_phrases(texts, (1,), 1, **limits), spark, "words")
-    totals = words.groupBy("lang").agg(F.sum("n").alias("all"))
-    words = words.filter(F.col("n") >= least)
-    pairs = materialize(count_phrases(texts, (2,), least, words, 1, **limits), spark, "pairs")
-    longer = count_phrases(texts, tuple(range(3, longest + 1)), least, pairs, 2, **limits)
-    return words.unionByName(pairs).unionByName(materialize(longer, spark, "phrases")), totals
+    found = materialize(count_phrases(texts, (1, 2), least, **limits), spark, "pairs")
+    totals = found.filter("phrase = ''").select("lang", F.col("n").alias("all"))
+    known, size = found.filter(F.col("phrase").contains(" ")), 2
+    found = found.filter("phrase <> ''")
+    while size < longest:
+        # Two lengths are counted at once after the third, as few of them remain.
+        sizes = (3,) if size == 2 else tuple(range(size + 1, min(longest, size + 2) + 1))
+        counted = materialize(count_phrases(texts, sizes, least, known, size, **limits), spark, "phrases")
+        found, size = found.unionByName(counted), sizes[-1]
+        known = counted.filter(F.size(F.split("phrase", " ")) == size)
+    return found, totals
 
 
 def exact_score(a: Column, n: Column, first: Column, rest: Column) -> Column:

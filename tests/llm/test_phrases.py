@@ -83,3 +83,9 @@ def test_a_bursting_trie_keeps_its_counts():
 
 def test_an_empty_table(spark, rows):
     assert phrases.mine_phrases(spark.createDataFrame(rows, "lang string, text string").filter("false")).count() == 0
+
+
+def test_runs_are_shuffled_once(spark):
+    texts = spark.createDataFrame([("en", "to the sea")], "lang string, text string")
+    plan = phrases.count_phrases(texts, (1, 2), 2)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
