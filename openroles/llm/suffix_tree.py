@@ -8,9 +8,10 @@ byte, smoothed by those of its shorter contexts. The tree grows with the trainin
 so no machine holds it whole: it is split by the newest bytes of its contexts, and
 each part scores the byte runs that texts look up in it.
 
-A unigram score over words stands beside it. Its word counts may not fit one
-machine, so they are joined: texts are read in blocks of bounded size, each
-with a list of its distinct words, and only these lists meet the counts.
+A unigram score over words stands beside it, and its word counts may not fit one
+machine either. So texts are read in blocks of bounded size. Each block sends its
+distinct byte runs and words, with their counts, to the slices of the tree and of the
+word counts, and gets back bare lists of values in the order in which it sent them.
 
 Texts are read as words, with A-Z in lower case, each followed by one space,
 and an end symbol after the last word.
@@ -29,6 +30,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -47,6 +49,8 @@ END = 0
 BLOCK_WORDS = 3_000_000
 #: Text bytes that are counted or scored at once.
 BUFFER = 1_000_000
+#: Text bytes of the corpus for each slice of the tree and of the word counts.
+SLICE_BYTES = 12_000_000
 
 
 def text_words(text: str | None) -> list[bytes]:
@@ -83,8 +87,16 @@ def ordered_grams(data: np.ndarray) -> np.ndarray:
 
     The newest byte of the context is the highest, the byte after it the lowest.
     """
-    packed = packed_contexts(data, DEPTH)
-    return (packed.byteswap() << np.uint64(8)) | (packed & np.uint64(255))
+    padded = np.concatenate([np.zeros(DEPTH, np.uint8), data])
+    runs = np.ndarray(len(data), "<u8", padded, strides=(1,))  # the eight bytes that end at each byte
+    grams = (runs << np.uint64(8)) | (runs >> np.uint64(56))
+    ends = np.flatnonzero(data == END)
+    for after in range(1, DEPTH):
+        # Nothing reaches across the end symbol of the text before.
+        at = ends[ends + after < len(data)] + after
+        older = np.uint64((1 << 8 * (8 - after)) - 256)
+        grams[at] &= ~older
+    return grams
 
 
 def _count_contexts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -250,17 +262,15 @@ def short_contexts(grams: np.ndarray, n: np.ndarray) -> dict[int, tuple[np.ndarr
     return found
 
 
-def score_grams(
-    grams: np.ndarray, trained: np.ndarray, counts: np.ndarray, chance: np.ndarray, total: int
-) -> np.ndarray:
-    """log10 probability of the last byte of every gram, by one part of the tree.
+def score_grams(grams: np.ndarray, trained: np.ndarray, share: np.ndarray, chance: np.ndarray, total: int) -> np.ndarray:
+    """log10 probability of the last byte of every gram, by one slice of the tree.
 
-    ``grams`` are distinct, sorted and agree in the newest bytes; ``trained``
-    says how often each occurs in the training texts. ``counts`` and ``chance``
-    belong to the short context that all of them end with.
+    ``grams`` are distinct and sorted, with all that share their newest bytes; ``trained``
+    says how often each occurs in the training texts. ``share`` and ``chance`` are the
+    plain and the smoothed probability of the last byte after the short context of each gram.
     """
     following = (grams & np.uint64(255)).astype(np.int64)
-    shorter = counts[following] / max(1, counts.sum())
+    shorter = share
     levels = []
     for size in range(SHORT + 1, DEPTH + 1):
         context = grams >> np.uint64(8 * (8 - size))
@@ -285,177 +295,259 @@ def score_grams(
         # A longer context needs its shorter ones.
         kept = (np.bincount(group, kept | passed[group]) > 0)[group]
         states.append(kept)
-    found = chance[following]
+    found = chance
     for (_, _, n, occurrences, lent), kept in zip(levels, reversed(states), strict=True):
         found = np.where(kept, (n + lent * found) / (occurrences + lent), found)
     return np.log10(found)
 
 
-def _sum_equal(grams: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(grams, kind="stable")
-    grams, n = grams[order], n[order]
-    starts = np.flatnonzero(np.r_[True, grams[1:] != grams[:-1]])
-    return grams[starts], np.add.reduceat(n, starts)
-
-
-def _pack(values: np.ndarray) -> bytes:
-    return zlib.compress(values.tobytes(), 1)
-
+def pack(values: np.ndarray) -> bytes:
+    """Numbers compressed byte plane by byte plane, which suits sorted and small ones."""
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize).T
+    return zstandard.compress(planes.tobytes(), 1)
 
-def _unpack(packed: bytes, kind: type) -> np.ndarray:
-    return np.frombuffer(zlib.decompress(packed), kind)
 
+def unpack(packed: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
 
-class _BlockGrams:
-    """The distinct grams of a block of texts and how often its training texts have them."""
 
-    def __init__(self):
-        self.waiting: dict[bool, list[bytes]] = {False: [], True: []}
-        self.size = {False: 0, True: 0}
-        self.held: list[tuple[np.ndarray, np.ndarray]] = []
+def rounded(scores: np.ndarray) -> np.ndarray:
+    """Scores with 14 significant bits, so with a relative error below 1 / 16,000; they take half the space."""
+    bits = scores.astype(np.float32).view(np.uint32)
+    return ((bits + np.uint32(1 << 9)) & np.uint32(0xFFFFFC00)).view(np.float32)
 
-    def add(self, text: bytes, held_out: bool) -> None:
-        self.waiting[held_out].append(text)
-        self.size[held_out] += len(text)
-        if self.size[held_out] > BUFFER:
-            self._count(held_out)
 
-    def _count(self, held_out: bool) -> None:
-        data = np.frombuffer(b"".join(self.waiting[held_out]), np.uint8)
-        grams, n = np.unique(ordered_grams(data), return_counts=True)
-        self.held.append((grams, n * (not held_out)))
-        self.waiting[held_out], self.size[held_out] = [], 0
-        if sum(len(g) for g, _ in self.held[1:]) > 2_000_000:
-            self._merge()
+def _sum_equal(grams: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.argsort(grams, kind="stable")
+    grams, n = grams[order], n[order]
+    starts = np.flatnonzero(np.r_[True, grams[1:] != grams[:-1]])
+    return grams[starts], np.add.reduceat(n, starts)
 
-    def _merge(self) -> None:
-        self.held = [_sum_equal(*(np.concatenate(x) for x in zip(*self.held, strict=True)))]
 
-    def rows(self) -> pd.DataFrame:
-        """A row for each part of the tree, and one (part -1) with the short contexts."""
-        for held_out in (False, True):
-            if self.waiting[held_out]:
-                self._count(held_out)
-        self._merge()
-        grams, n = self.held[0]
-        part = (grams >> np.uint64(8 * (7 - SHORT))).astype(np.int64)
-        starts = np.flatnonzero(np.r_[True, part[1:] != part[:-1]])
-        ends = np.r_[starts[1:], len(grams)]
-        short = (grams >> np.uint64(8 * (8 - SHORT)) << np.uint64(8)) | (grams & np.uint64(255))
-        cut = [(-1, *_sum_equal(short, n))]
-        cut += [(part[a], grams[a:b], n[a:b]) for a, b in zip(starts, ends, strict=True)]
-        packed = [(p, _pack(np.diff(g, prepend=np.uint64(0))), _pack(c.astype(np.int64))) for p, g, c in cut]
-        return pd.DataFrame(packed, columns=["part", "grams", "counts"])
+def _distinct(grams: np.ndarray) -> np.ndarray:
+    grams = np.sort(grams)
+    return grams[np.r_[True, grams[1:] != grams[:-1]]]
+
+
+def _ranked(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct grams and the rank of each gram among them."""
+    order = np.argsort(grams)
+    grams = grams[order]
+    new = np.r_[True, grams[1:] != grams[:-1]]
+    rank = np.empty(len(grams), np.int32)
+    rank[order] = np.cumsum(new, dtype=np.int32) - 1
+    return grams[new], rank
+
+
+def _pieces(data: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """The grams of a block's bytes, a bounded number at once, with the place of the first."""
+    for at in range(0, len(data), BUFFER):
+        start = max(0, at - DEPTH)
+        yield at, ordered_grams(data[start : at + BUFFER])[at - start :]
+
+
+def _distinct_grams(data: np.ndarray, trained: np.ndarray, depth: int = DEPTH) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct grams and how often training texts have them, with contexts of ``depth`` bytes."""
+    held: list[tuple[np.ndarray, np.ndarray]] = []
+    for at, grams in _pieces(data):
+        if depth < DEPTH:
+            grams = (grams >> np.uint64(8 * (8 - depth)) << np.uint64(8)) | (grams & np.uint64(255))
+        learned = trained[at : at + BUFFER]
+        for part, weight in ((grams[learned], 1), (grams[~learned], 0)):
+            if len(part):
+                found, n = np.unique(part, return_counts=True)
+                held.append((found, n * weight))
+        if sum(len(g) for g, _ in held[1:]) > 4_000_000:
+            held = [_sum_equal(*(np.concatenate(x) for x in zip(*held, strict=True)))]
+    return _sum_equal(*(np.concatenate(x) for x in zip(*held, strict=True)))
+
+
+class _Block:
+    """The texts of a block: numbers of its distinct words, each text closed by that of the empty word."""
+
+    def __init__(self, codes: np.ndarray, words: list[bytes], held_out: np.ndarray):
+        self.codes, self.words = codes, words
+        ends = np.flatnonzero(codes == words.index(b""))
+        self.starts = np.r_[0, ends[:-1] + 1]
+        self.lengths = np.diff(np.r_[self.starts, len(codes)])
+        self.held_out = held_out
+
+    def data(self) -> np.ndarray:
+        """What the tree reads, as in :func:`text_bytes`, of all texts in a row."""
+        spelled = np.empty(len(self.words), object)
+        spelled[:] = [w.replace(b"\0", b"\1") + b" " if w else b"\0" for w in self.words]
+        return np.frombuffer(b"".join(spelled[self.codes].tolist()), np.uint8)
+
+    def trained_bytes(self, data: np.ndarray) -> np.ndarray:
+        """Which bytes belong to training texts."""
+        ends = np.flatnonzero(data == END)
+        return np.repeat(~self.held_out, np.diff(np.r_[-1, ends]))
+
+    def trained_words(self) -> np.ndarray:
+        """How often training texts have each word."""
+        learned = np.repeat(~self.held_out, self.lengths)
+        return np.bincount(self.codes[learned], minlength=len(self.words))
+
+    @classmethod
+    def read(cls, row) -> _Block:
+        words = zstandard.decompress(row.words).split(b" ")
+        return cls(unpack(row.codes, np.int32), words, np.asarray(row.held_out, bool))
 
 
 _BLOCKS = (
-    "block long, id long, held_out boolean, codes binary, words array<binary>, trained array<long>, "
-    "part long, grams binary, counts binary"
+    "block long, size long, ids array<string>, held_out array<boolean>, codes binary, words binary, "
+    "trained binary, short binary, short_n binary"
 )
-_COLUMNS = [c.split()[0] for c in _BLOCKS.split(", ")]
 
 
 def _read_blocks(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Writes every text as numbers of its block's distinct words.
+    """Writes texts as numbers of their block's distinct words, one row for each block.
 
-    Yields a row per text and, where a block ends, a row with its words and how
-    often each occurs in the block's training texts, and rows with its grams.
-    The empty word is the end.
+    The row also says how often training texts have each word and each short context with its next byte.
     """
     index: dict[bytes, int] = {}
-    seen = np.zeros(1_000, np.int64)
-    grams = _BlockGrams()
-    block, size = uuid.uuid4().int >> 65, 0
-
-    def whole(frame: pd.DataFrame) -> pd.DataFrame:
-        return frame.assign(block=block).reindex(columns=_COLUMNS).astype(object).where(lambda f: f.notna(), None)
-
-    def texts() -> pd.DataFrame:
-        return whole(pd.DataFrame(rows, columns=["id", "held_out", "codes"], dtype=object))
-
-    def end_of_block() -> Iterator[pd.DataFrame]:
-        row = dict.fromkeys(_COLUMNS) | {"block": block, "words": list(index), "trained": seen[: len(index)].tolist()}
-        yield pd.DataFrame({k: pd.Series([v], dtype=object) for k, v in row.items()})
-        yield whole(grams.rows())
+    ids, outs, coded, size = [], [], [], 0
+
+    def row() -> pd.DataFrame:
+        block = _Block(np.concatenate(coded), list(index), np.array(outs, bool))
+        data = block.data()
+        short, n = _distinct_grams(data, block.trained_bytes(data), SHORT)
+        words = zstandard.compress(b" ".join(block.words), 3)
+        values = (
+            uuid.uuid4().int >> 65, len(data), ids, outs, pack(block.codes), words,
+            pack(block.trained_words()), pack(short), pack(n),
+        )
+        return pd.DataFrame([values], columns=[c.split()[0] for c in _BLOCKS.split(", ")])
 
     for frame in frames:
-        rows = []
         for key, text, out in zip(frame["id"], frame["text"], frame["held_out"], strict=True):
-            words = text_words(text)
-            grams.add(text_bytes(words), bool(out))
-            words.append(b"")
-            codes = np.array([index.setdefault(w, len(index)) for w in words], np.int32)
-            if len(index) > len(seen):
-                seen = np.concatenate([seen, np.zeros(len(index), np.int64)])
-            if not out:
-                np.add.at(seen, codes, 1)
-            rows.append((key, bool(out), _pack(codes)))
+            words = [*text_words(text), b""]
+            coded.append(np.array([index.setdefault(w, len(index)) for w in words], np.int32))
+            ids.append(key)
+            outs.append(bool(out))
             size += len(words)
             if size > BLOCK_WORDS:
-                yield texts()
-                yield from end_of_block()
-                rows, index, block, size = [], {}, uuid.uuid4().int >> 65, 0
-                seen, grams = np.zeros(1_000, np.int64), _BlockGrams()
-        if rows:
-            yield texts()
-    if size:
-        yield from end_of_block()
+                yield row()
+                index, ids, outs, coded, size = {}, [], [], [], 0
+    if ids:
+        yield row()
 
 
 def _short_rows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
-        for grams, counts in zip(frame["grams"], frame["counts"], strict=True):
-            yield pd.DataFrame({"gram": np.cumsum(_unpack(grams, np.int64)), "n": _unpack(counts, np.int64)})
+        for grams, counts in zip(frame["short"], frame["short_n"], strict=True):
+            yield pd.DataFrame({"gram": unpack(grams, np.int64), "n": unpack(counts, np.int64)})
 
 
-def _score_part(shared, total: int):
-    """Scores the grams of all blocks that belong to one part of the tree."""
+def _by_slice(of: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """The order that sorts by slice, the slices that occur and the places of each."""
+    order = np.argsort(of, kind="stable")
+    found, starts = np.unique(of[order], return_index=True)
+    return order, found, np.split(order, starts[1:])
+
+
+def _gram_slices(grams: np.ndarray, slices: int) -> np.ndarray:
+    # Grams that agree in one byte more than the short contexts stay together.
+    newest = grams >> np.uint64(8 * (7 - SHORT))
+    return ((newest * np.uint64(2_654_435_761) >> np.uint64(8)) % np.uint64(slices)).astype(np.int64)
+
+
+def _word_slices(words: list[bytes], slices: int) -> np.ndarray:
+    return np.fromiter(map(zlib.crc32, words), np.int64, len(words)) % slices
+
+
+def _send_grams(slices: int):
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for row in frame.itertuples():
+                block = _Block.read(row)
+                data = block.data()
+                grams, n = _distinct_grams(data, block.trained_bytes(data))
+                _, found, places = _by_slice(_gram_slices(grams, slices))
+                packed = [(row.block, s, pack(grams[p]), pack(n[p])) for s, p in zip(found, places, strict=True)]
+                yield pd.DataFrame(packed, columns=["block", "slice", "items", "counts"])
+
+    return run
+
+
+def _send_words(slices: int):
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for block, packed, trained in zip(frame["block"], frame["words"], frame["trained"], strict=True):
+                words, n = zstandard.decompress(packed).split(b" "), unpack(trained, np.int64)
+                _, found, places = _by_slice(_word_slices(words, slices))
+                rows = [
+                    (block, s, zstandard.compress(b" ".join([words[i] for i in p.tolist()]), 3), pack(n[p]))
+                    for s, p in zip(found, places, strict=True)
+                ]
+                yield pd.DataFrame(rows, columns=["block", "slice", "items", "counts"])
+
+    return run
+
+
+def _score_slice(shared, total: int):
+    """Scores the grams that blocks sent to one slice of the tree."""
 
     def run(rows: pd.DataFrame) -> pd.DataFrame:
-        listed = [np.cumsum(_unpack(g, np.uint64), dtype=np.uint64) for g in rows["grams"]]
-        grams, place = np.unique(np.concatenate(listed), return_inverse=True)
-        trained = np.bincount(place, np.concatenate([_unpack(c, np.int64) for c in rows["counts"]]), len(grams))
-        scores = score_grams(grams, trained, *shared.value[int(rows["part"].iloc[0]) >> 8], total)
+        listed = [unpack(g, np.uint64) for g in rows["items"]]
+        grams, place = _ranked(np.concatenate(listed))
+        trained = np.bincount(place, np.concatenate([unpack(c, np.int64) for c in rows["counts"]]), len(grams))
+        contexts, of = np.unique(grams >> np.uint64(8 * (8 - SHORT)), return_inverse=True)
+        known = [shared.value[c] for c in contexts.tolist()]
+        following = (grams & np.uint64(255)).astype(np.int64)
+        share = np.stack([counts / max(1, counts.sum()) for counts, _ in known])[of, following]
+        chance = np.stack([smoothed for _, smoothed in known])[of, following]
+        scores = rounded(score_grams(grams, trained, share, chance, total))
         cuts = np.cumsum([len(g) for g in listed])[:-1]
-        values = [v.tobytes() for v in np.split(scores[place].astype(np.float32), cuts)]
-        return pd.DataFrame({"of_block": rows["block"], "grams": rows["grams"], "scores": values})
+        values = [pack(v) for v in np.split(scores[place], cuts)]
+        return pd.DataFrame({"of_block": rows["block"], "slice": rows["slice"], "scores": values})
 
     return run
 
 
-def _sum_block(total: int, distinct: int):
-    """Scores of one block's texts from the training counts of its words and the scores of its grams."""
+def _count_slice(rows: pd.DataFrame) -> pd.DataFrame:
+    """Adds up the words that blocks sent to one slice of the word counts."""
+    listed = [zstandard.decompress(w).split(b" ") for w in rows["items"]]
+    counts: dict[bytes, int] = {}
+    for words, packed in zip(listed, rows["counts"], strict=True):
+        for word, n in zip(words, unpack(packed, np.int64).tolist(), strict=True):
+            counts[word] = counts.get(word, 0) + n
+    values = [pack(np.array([counts[w] for w in words], np.int64)) for words in listed]
+    found = pd.DataFrame({"of_block": rows["block"], "slice": rows["slice"], "counts": values})
+    # The slice's own sums stand in one of its rows.
+    first = np.arange(len(found)) == 0
+    return found.assign(total=first * sum(counts.values()), known=first * sum(n > 0 for n in counts.values()))
+
+
+def _sum_block(total: int, distinct: int, slices: int):
+    """Scores of one block's texts from the values that came back for its words and grams."""
+
+    def returned(found: pd.DataFrame, column: str, kind: type) -> np.ndarray:
+        rows = found[found[column].notna()].sort_values("slice")
+        return np.concatenate([unpack(v, kind) for v in rows[column]])
 
     def run(texts: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
-        words = found[found["grams"].isna()]
-        code = words["code"].to_numpy(np.int64)
-        counts = np.zeros(len(words), np.int64)
-        counts[code] = words["c"]
-        spelled = np.empty(len(words), object)
-        spelled[code] = words["words"]
+        row = next(texts.itertuples())
+        block = _Block.read(row)
+        counts = np.zeros(len(block.words), np.int64)
+        counts[_by_slice(_word_slices(block.words, slices))[0]] = returned(found, "counts", np.int64)
         value = np.log10((counts + 0.1) / (total + 0.1 * (distinct + 1)))
-        parts = found[found["grams"].notna()]
-        grams = np.concatenate([np.cumsum(_unpack(g, np.uint64), dtype=np.uint64) for g in parts["grams"]])
-        scores = np.concatenate([np.frombuffer(v, np.float32) for v in parts["scores"]])
-        order = np.argsort(grams)
-        grams, scores = grams[order], scores[order]
-
-        def score(codes: np.ndarray) -> float:
-            data = np.frombuffer(text_bytes(spelled[codes[:-1]].tolist()), np.uint8)
-            found = 0.0
-            for at in range(0, len(data), BUFFER):
-                start = max(0, at - DEPTH)
-                # Sorted grams are looked up much faster.
-                wanted = np.sort(ordered_grams(data[start : at + BUFFER])[at - start :])
-                found += float(scores[np.searchsorted(grams, wanted)].sum(dtype=np.float64))
-            return found
-
-        rows = []
-        for key, out, packed in zip(texts["id"], texts["held_out"], texts["codes"], strict=True):
-            codes = _unpack(packed, np.int32)
-            known = int(np.count_nonzero(counts[codes]))
-            rows.append((key, out, len(codes), known, float(value[codes].sum()), score(codes)))
-        return pd.DataFrame(rows, columns=["id", "held_out", "n_tokens", "n_known", "base_score", "score"])
+        data = block.data()
+        pieces = [_ranked(grams) for _, grams in _pieces(data)]
+        grams = _distinct(np.concatenate([g for g, _ in pieces]))
+        scores = np.zeros(len(grams), np.float32)
+        scores[_by_slice(_gram_slices(grams, slices))[0]] = returned(found, "scores", np.float32)
+        by_byte = np.concatenate([scores[np.searchsorted(grams, g)][rank] for g, rank in pieces])
+        starts = np.r_[0, np.flatnonzero(data == END)[:-1] + 1]
+        return pd.DataFrame({
+            "id": row.ids,
+            "held_out": block.held_out,
+            "n_tokens": block.lengths,
+            "n_known": np.add.reduceat((counts > 0)[block.codes].astype(np.int64), block.starts),
+            "base_score": np.add.reduceat(value[block.codes], block.starts),
+            "score": np.add.reduceat(by_byte, starts, dtype=np.float64),
+        })
 
     return run
 
@@ -466,29 +558,30 @@ def score_corpus(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text
     Returns ``id_col``, ``held_out``, ``n_tokens`` (words and the end),
     ``n_known`` (tokens seen in training), ``train_tokens``, ``base_score``
     (smoothed unigram log10 probability) and ``score`` (the tree's log10
-    probability of the text).
+    probability of the text, exact to 1 part in 16,000).
     """
     spark = docs.sparkSession
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), held_out.alias("held_out"))
+    rows = docs.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text"), held_out.alias("held_out"))
     blocks = materialize(rows.mapInPandas(_read_blocks, _BLOCKS), spark, "text-blocks")
-    short = blocks.filter("part = -1").select("grams", "counts").mapInPandas(_short_rows, "gram long, n long")
+    short = blocks.select("short", "short_n").mapInPandas(_short_rows, "gram long, n long")
     # At most 256 next bytes after each pair of bytes.
     short = short.groupBy("gram").agg(F.sum("n").alias("n")).toPandas()
     shared = spark.sparkContext.broadcast(short_contexts(short["gram"].to_numpy(np.int64), short["n"].to_numpy(np.int64)))
-    parts = blocks.filter("part >= 0").select("block", "part", "grams", "counts").groupBy("part")
-    parts = parts.applyInPandas(_score_part(shared, int(short["n"].sum())), "of_block long, grams binary, scores binary")
-    listed = blocks.filter("words IS NOT NULL").select("block", F.posexplode(F.arrays_zip("words", "trained")))
-    listed = listed.select("block", F.col("pos").alias("code"), "col.words", "col.trained")
-    counts = materialize(listed.groupBy("words").agg(F.sum("trained").alias("c")), spark, "word-counts")
-    total, distinct = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count_if(F.col("c") > 0)).first()
-    counted = listed.join(counts, "words").select(F.col("block").alias("of_block"), "code", "c", "words")
-    counted = counted.unionByName(parts, allowMissingColumns=True)
-    texts = blocks.filter("codes IS NOT NULL").select("block", "id", "held_out", "codes")
-    scored = texts.groupBy("block").cogroup(counted.groupBy("of_block")).applyInPandas(
-        _sum_block(total, distinct),
-        "id long, held_out boolean, n_tokens long, n_known long, base_score double, score double",
+    slices = 1 + (blocks.agg(F.sum("size")).first()[0] or 0) // SLICE_BYTES
+    sent = "block long, slice long, items binary, counts binary"
+    words = blocks.select("block", "words", "trained").mapInPandas(_send_words(slices), sent).groupBy("slice")
+    words = words.applyInPandas(_count_slice, "of_block long, slice long, counts binary, total long, known long")
+    words = materialize(words, spark, "word-counts")
+    total, distinct = words.agg(F.coalesce(F.sum("total"), F.lit(0)), F.coalesce(F.sum("known"), F.lit(0))).first()
+    texts = blocks.select("block", "ids", "held_out", "codes", "words")
+    grams = texts.drop("ids").mapInPandas(_send_grams(slices), sent).groupBy("slice")
+    scores = grams.applyInPandas(_score_slice(shared, int(short["n"].sum())), "of_block long, slice long, scores binary")
+    found = words.drop("total", "known").unionByName(scores, allowMissingColumns=True)
+    scored = texts.groupBy("block").cogroup(found.groupBy("of_block")).applyInPandas(
+        _sum_block(total, distinct, slices),
+        "id string, held_out boolean, n_tokens long, n_known long, base_score double, score double",
     )
     return scored.select(
-        F.col("id").alias(id_col), "held_out", "n_tokens", "n_known",
+        F.col("id").cast(docs.schema[id_col].dataType).alias(id_col), "held_out", "n_tokens", "n_known",
         F.lit(total).cast("long").alias("train_tokens"), "base_score", "score",
     )
