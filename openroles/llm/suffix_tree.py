@@ -325,8 +325,9 @@ def _sum_equal(grams: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return grams[starts], np.add.reduceat(n, starts)
 
 
-def _distinct(grams: np.ndarray) -> np.ndarray:
-    grams = np.sort(grams)
+def _distinct(listed: list[np.ndarray]) -> np.ndarray:
+    grams = np.concatenate(listed)
+    grams.sort()
     return grams[np.r_[True, grams[1:] != grams[:-1]]]
 
 
@@ -535,18 +536,22 @@ def _sum_block(total: int, distinct: int, slices: int):
         value = np.log10((counts + 0.1) / (total + 0.1 * (distinct + 1)))
         data = block.data()
         pieces = [_ranked(grams) for _, grams in _pieces(data)]
-        grams = _distinct(np.concatenate([g for g, _ in pieces]))
+        grams = _distinct([g for g, _ in pieces])
         scores = np.zeros(len(grams), np.float32)
         scores[_by_slice(_gram_slices(grams, slices))[0]] = returned(found, "scores", np.float32)
-        by_byte = np.concatenate([scores[np.searchsorted(grams, g)][rank] for g, rank in pieces])
-        starts = np.r_[0, np.flatnonzero(data == END)[:-1] + 1]
+        score, at, text = np.zeros(len(row.ids)), 0, 0
+        for distinct_here, rank in pieces:
+            ended = np.cumsum(data[at : at + len(rank)] == END)
+            sums = np.bincount(np.r_[0, ended[:-1]], scores[np.searchsorted(grams, distinct_here)][rank])
+            score[text : text + len(sums)] += sums
+            at, text = at + len(rank), text + int(ended[-1])
         return pd.DataFrame({
             "id": row.ids,
             "held_out": block.held_out,
             "n_tokens": block.lengths,
             "n_known": np.add.reduceat((counts > 0)[block.codes].astype(np.int64), block.starts),
             "base_score": np.add.reduceat(value[block.codes], block.starts),
-            "score": np.add.reduceat(by_byte, starts, dtype=np.float64),
+            "score": score,
         })
 
     return run
