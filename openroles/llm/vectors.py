@@ -3,7 +3,8 @@
 Every vector is described by its nearest reference vectors (pivots) in order
 of similarity. Inverted lists hold the vectors that share two of their leading
 pivots, so a candidate is retrieved by its number of shared pivots and not by
-comparing everything. Candidates are then verified by their exact cosine in
+comparing everything. The number of pivots grows with the square root of the
+table, which keeps the lists short. Candidates are then verified by their exact cosine in
 double precision. A link that several lists find is counted in one of them.
 
 Exact copies are compared once and counted as often as they occur. A list that
@@ -32,8 +33,13 @@ from openroles.llm.simhash import whole_groups
 from openroles.session import materialize
 
 LEAST_COSINE = 0.95
-#: Reference vectors, chosen from so many times as many vectors drawn by a hash of their ids.
+#: Reference vectors of a small table, and for each unit of the square root of a larger one.
 PIVOTS = 128
+PIVOTS_BY_ROOT = 2.25
+#: Every vector is compared with all pivots and the driver chooses them, so there are no more than these.
+#: Only tables above 13 million vectors reach this; their longer lists are still compared whole.
+MOST_PIVOTS = 8_192
+#: Pivots are chosen from so many times as many vectors, drawn by a hash of their ids.
 DRAWN = 8
 #: No two pivots are more alike than this, so that close vectors rank them alike.
 PIVOT_COSINE = 0.6
@@ -51,24 +57,35 @@ def unit_vectors(values: pd.Series) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def pivot_count(vectors: int) -> int:
+    """How many pivots describe a table of so many different vectors."""
+    return min(MOST_PIVOTS, max(PIVOTS, round(PIVOTS_BY_ROOT * vectors**0.5)))
+
+
 def choose_pivots(drawn: np.ndarray, n_pivots: int) -> np.ndarray:
     """The first drawn vectors that differ enough from those chosen before."""
-    chosen = drawn[:1]
-    for vector in drawn[1:]:
-        if len(chosen) == n_pivots:
+    chosen, found = np.empty((min(n_pivots, len(drawn)), drawn.shape[1])), 0
+    for vector in drawn:
+        if found == len(chosen):
             break
-        if (chosen @ vector).max() < PIVOT_COSINE:
-            chosen = np.concatenate([chosen, vector[None]])
-    return chosen
+        if not found or (chosen[:found] @ vector).max() < PIVOT_COSINE:
+            chosen[found] = vector
+            found += 1
+    return chosen[:found]
 
 
 def list_keys(vectors: np.ndarray, pivots: np.ndarray, leading: int) -> np.ndarray:
     """For every vector one number for each pair of its nearest pivots."""
-    near = np.argsort(-(vectors @ pivots.T), axis=1, kind="stable")[:, :leading]
-    near = np.sort(near, axis=1)
-    if near.shape[1] < 2:
+    leading = min(leading, len(pivots))
+    near = np.empty((len(vectors), leading), np.int64)
+    step = max(1, 4_000_000 // len(pivots))  # bounds the similarities held at once
+    for at in range(0, len(vectors), step):
+        alike = vectors[at : at + step] @ pivots.T
+        near[at : at + step] = np.argpartition(-alike, leading - 1, axis=1)[:, :leading]
+    near.sort(axis=1)
+    if leading < 2:
         return near
-    return np.stack([near[:, a] * len(pivots) + near[:, b] for a, b in combinations(range(near.shape[1]), 2)], axis=1)
+    return np.stack([near[:, a] * len(pivots) + near[:, b] for a, b in combinations(range(leading), 2)], axis=1)
 
 
 def verified_links(pack: pd.DataFrame, least: float) -> pd.DataFrame:
@@ -109,7 +126,7 @@ def near_vectors(
     id_col: str = "vec_id",
     vector_col: str = "embedding",
     least_cosine: float = LEAST_COSINE,
-    n_pivots: int = PIVOTS,
+    n_pivots: int | None = None,
     leading: int = LEADING,
     tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
@@ -118,6 +135,7 @@ def near_vectors(
     ``n_links`` counts the other vectors with a cosine of at least
     ``least_cosine``; ``component_id`` is the smallest id reachable by links,
     and ``kept`` marks the vectors that are the smallest of their component.
+    ``n_pivots`` follows from the number of different vectors unless it is given.
     """
     spark = rows.sparkSession
     base = rows.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector"))
@@ -127,6 +145,7 @@ def near_vectors(
     copies = base.filter("vector IS NOT NULL").groupBy("vector").agg(F.min("id").alias("rep"), F.count("*").alias("copies"))
     distinct = materialize(copies.withColumn("size", F.size("vector")), spark, "vectors")
 
+    n_pivots = n_pivots or pivot_count(distinct.count())
     drawn = hashed_sample(distinct, "rep", DRAWN * n_pivots).select("vector", "size").toPandas()
     pivots = {int(n): choose_pivots(unit_vectors(part["vector"]), n_pivots) for n, part in drawn.groupby("size")}
 

@@ -91,6 +91,22 @@ def test_vector_links_match_all_pairs(spark, tile_rows):
     assert all(found[i].n_links == 0 and found[i].kept for i, _ in odd) and len(found) == n + len(odd)
 
 
+def test_candidates_per_vector_stay_level_as_the_table_grows():
+    compared = []
+    for n in (4_000, 16_000, 64_000):
+        rng = np.random.default_rng(n)
+        rows = rng.normal(size=(n, 32))
+        near = rows[:500] + rng.normal(size=(500, 32)) * 0.1  # cosines of about 0.995
+        rows, near = (x / np.linalg.norm(x, axis=1, keepdims=True) for x in (rows, near))
+        count = vectors.pivot_count(n)
+        pivots = vectors.choose_pivots(rows[-vectors.DRAWN * count :], count)
+        keys, near_keys = (vectors.list_keys(x, pivots, vectors.LEADING) for x in (rows, near))
+        assert (keys[:500, :, None] == near_keys[:, None, :]).any(axis=(1, 2)).mean() >= 0.9
+        sizes = np.unique(keys, return_counts=True)[1]
+        compared.append((sizes * (sizes - 1) / 2).sum() / n)
+    assert max(compared) < 2 * min(compared)
+
+
 def test_raked_weights_meet_their_targets(spark):
     cells = [(s, lang, t, float(10 + 7 * i)) for i, (s, lang, t) in enumerate((s, g, t) for s in "ab" for g in "xyz" for t in "pq")]
     table = spark.createDataFrame(cells, "source string, lang string, topic string, tokens double")
