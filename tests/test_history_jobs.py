@@ -10,7 +10,7 @@ from itertools import combinations
 
 from pyspark.sql import functions as F
 
-from openroles.operators import company_links, history, layouts, same_jobs
+from openroles.operators import company_links, history, layouts, same_jobs, searches
 from openroles.operators.asof import latest_before
 from openroles.operators.postings import Profile
 from openroles.operators.searches import find_terms
@@ -77,6 +77,32 @@ def test_terms_found_in_texts(spark):
     assert {r.text: set(r.terms) for r in found.collect()} == {k: v for k, v in want.items() if v}
 
 
+def test_served_searches_meet_no_older_postings(spark, monkeypatch):
+    pick = random.Random(3)
+    posted = [(i, None if i == 7 else START + dt.timedelta(hours=pick.randrange(150)), 1, i, [t for t in "abc" if pick.random() < 0.4] + ["z"] * (i == 9))
+              for i in range(200)]
+    asked = [(1, None, ["a"], []), (2, None, ["a", "b"], ["c"]), (3, START + dt.timedelta(hours=100), ["c"], []), (4, None, ["z"], []), (None, None, ["b"], [])]
+    rows = [(i, at, rank, seq, at, held, held) for i, at, rank, seq, held in posted]
+    postings = spark.createDataFrame(rows, "posting long, crawled_at timestamp_ntz, _rank int, seq long, first_seen timestamp_ntz, in_title array<string>, in_either array<string>")
+    members = spark.createDataFrame([(i, "m@mail.example", *rest) for i, *rest in asked],
+                                    "search_id long, email string, last_alert_at timestamp_ntz, wanted array<string>, stops array<string>")
+    bands = []
+
+    def kept(df, spark, name):
+        bands.append(Counter(r.search_id for r in df.collect()))
+        return df
+
+    monkeypatch.setattr(searches, "materialize", kept)
+    found = {(r.search_id, r.pos): r.posting for r in searches.newest_matches(postings, members, 5, first=20).collect()}
+    want = {}
+    for key, since, wanted, stops in asked:
+        fits = [(at or dt.datetime.min, -i) for i, at, _, _, held in posted
+                if set(held) & set(wanted) and not set(held) & set(stops) and (since is None or at is not None and at > since)]
+        want |= {(key, pos): -i for pos, (_, i) in enumerate(sorted(fits, reverse=True)[:5], 1)}
+    assert found == want
+    assert len(bands) == 3 and bands[0][1] == 5 and not bands[1][1] and not bands[2][1] and sum(b[4] for b in bands) == 1
+
+
 def test_skill_bundles_equal_all_subsets(spark):
     pick = random.Random(5)
     skills = ["python", "sql", "spark", "java", "aws"]
