@@ -19,7 +19,7 @@ WORKER_WORDS = 300_000
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps documents whose language is recognised; the ``lang`` column is left as it is."""
-    return langid.keep_identified(docs, langid.train_languages(docs), least=0.0)
+    return langid.keep_identified(docs, langid.train_languages(docs))
 
 
 def classify_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

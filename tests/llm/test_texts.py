@@ -8,6 +8,7 @@ import os
 import re
 from collections import Counter
 
+import corpus_pipeline
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -130,6 +131,16 @@ def test_languages_on_held_out_texts(spark, odd_docs):
     assert {r.lang_pred for r in langid.identify_languages(odd_docs, empty).collect()} == {"und"}
 
 
+@pytest.mark.parametrize("lead, kept", [(0.0, 0), (3.0, 2)])
+def test_corpus_keeps_documents_whose_language_is_likely(spark, monkeypatch, lead, kept):
+    names = ["de", "en", "es", "fr"]
+    zeros = [np.zeros(shape, np.float32) for shape in ((2, 256, 6), (2, 2, 6), (2, 2, 4))]
+    net = langid.ByteNetwork(names, *zeros, np.array([0, lead, 0, 0], np.float32))  # the same guess for every letter
+    monkeypatch.setattr(langid, "train_languages", lambda docs: net)
+    docs = spark.createDataFrame([(1, "some words"), (2, "andere"), (3, "123"), (4, None)], "doc_id long, text string")
+    assert corpus_pipeline.identify_language(spark, docs, "").count() == kept
+
+
 def test_texts_without_content_take_no_place_in_the_training_sample(spark):
     rows = [(None, "en")] * 60 + [("", "de")] * 60 + [(prose(i, lang), lang) for i in range(20) for lang in ("en", "de")]
     net = langid.train_languages(spark.createDataFrame(rows, "text string, lang string"), train_rows=30)
