@@ -1,6 +1,6 @@
 """Extraction of captured pages: the DOM pass and what is built on it.
 
-The DOM pass is one ``mapInPandas`` stage per page kind. It parses each
+The DOM pass is one ``mapInArrow`` stage per page kind. It parses each
 page once and emits raw strings and arrays only (links, card fields,
 labelled pairs, block texts); every rule that cleans or interprets them is
 a native expression applied afterwards. Pages are independent, so the pass
@@ -13,10 +13,11 @@ import re
 import sys
 from collections.abc import Callable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType, _parse_datatype_string
 
 from openroles.config import COMPANY_FACTS
@@ -35,6 +36,8 @@ DETAIL_FIELDS = (
 BODY_FIELDS = "inner_text string, outer_text string"
 COMPANY_FIELDS = "page_text string"
 
+#: Characters of html after which the fields read so far leave the Python worker.
+PIECE_CHARS = 1_000_000
 
 
 def _text_of(node: dom.Node | None) -> str | None:
@@ -186,24 +189,34 @@ def read_pages(pages: DataFrame, read: Callable[[str, dom.Node], dict], fields:
     ``read`` gets the page's board and its element tree.
     """
     _ship_by_value(read)
-    extra_schema = _parse_datatype_string(fields)
-    names = extra_schema.fieldNames()
+    extra = _parse_datatype_string(fields)
     carried = [f for f in pages.schema.fields if f.name != "html"]
-    out_schema = StructType(carried + list(extra_schema.fields))
+    out_schema = StructType(carried + list(extra.fields))
     keep = [f.name for f in carried]
+    types = {f.name: to_arrow_type(f.dataType) for f in extra.fields}
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            out = []
-            for source, html in zip(b["source"], b["html"]):
+            b = pa.Table.from_batches([b])
+            rows, size, start = [], 0, 0
+            for i, (source, html) in enumerate(zip(b["source"], b["html"]), start=1):
+                html = html.as_py()
                 if html is None:
-                    out.append(dict.fromkeys(names))
-                    continue
-                out.append(read(source, dom.parse(html)))
-            extra = pd.DataFrame(out, columns=names)
-            yield pd.concat([b[keep].reset_index(drop=True), extra], axis=1)
-
-    return pages.mapInPandas(run, out_schema)
+                    rows.append({})
+                else:
+                    tree = dom.parse(html)
+                    rows.append(read(source.as_py(), tree))
+                    dom.release(tree)
+                    size += len(html)
+                # What was read is passed on in small pieces, so a worker never holds the fields of a whole batch.
+                if size >= PIECE_CHARS or i == len(b):
+                    out = b.select(keep).slice(start, i - start)
+                    for name, kind in types.items():
+                        out = out.append_column(name, pa.array([r.get(name) for r in rows], type=kind))
+                    yield from out.combine_chunks().to_batches()
+                    rows, size, start = [], 0, i
+
+    return pages.mapInArrow(run, out_schema)
 
 
 def _ship_by_value(read: Callable) -> None:

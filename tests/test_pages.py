@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from openroles import schemas
 from openroles.operators import cleaning as C
+from openroles.operators import extract as X
 from openroles.operators import ingest as IG
 from openroles.operators.extract import dom_pass
 from openroles.operators.pages import listing_cards, take_while_fresh
@@ -106,6 +107,21 @@ def test_detail_fields_per_board(spark):
     assert ju["attrs"]["자격요건"] == "" and ju["attrs"]["주요업무"] == "API 개발"
 
 
+def _held_memory(source, root):
+    import tracemalloc
+
+    tracemalloc.start()  # counts from the first page on
+    return {"held": tracemalloc.get_traced_memory()[0], "text": root.text() + "."}
+
+
+def test_workers_hold_few_pages_at_once(spark):
+    pages = spark.range(800, numPartitions=1).selectExpr("id", "'saramin' source", "if(id = 5, null, concat('<p>', id, repeat(' word', 4000))) html")
+    rows = X.read_pages(pages, _held_memory, "held long, text string").collect()
+    assert [r.id for r in rows] == list(range(800)) and rows[5].text is None
+    assert all(r.text == f"{r.id}{' word' * 4000}." for r in rows if r.id != 5)
+    assert max(r.held or 0 for r in rows) < 6_000_000  # all texts take 16 MB
+
+
 def test_ingest_merges_extracted_rows(spark):
     pages = _pages(spark)
     target = spark.createDataFrame([], schemas.TABLES["saramin"])
