@@ -30,10 +30,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from openroles.llm.batches import slices as text_slices
 from openroles.session import materialize
 
 #: Longest context in bytes; with the next byte it fills a 64-bit number.
@@ -51,6 +54,8 @@ BLOCK_WORDS = 3_000_000
 BUFFER = 1_000_000
 #: Text bytes of the corpus for each slice of the tree and of the word counts.
 SLICE_BYTES = 12_000_000
+#: Distinct byte runs with their counts that are held before equal ones are added up.
+HELD_GRAMS = 6_000_000
 
 
 def text_words(text: str | None) -> list[bytes]:
@@ -318,67 +323,102 @@ def rounded(scores: np.ndarray) -> np.ndarray:
     return ((bits + np.uint32(1 << 9)) & np.uint32(0xFFFFFC00)).view(np.float32)
 
 
-def _sum_equal(grams: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(grams, kind="stable")
-    grams, n = grams[order], n[order]
-    starts = np.flatnonzero(np.r_[True, grams[1:] != grams[:-1]])
-    return grams[starts], np.add.reduceat(n, starts)
-
-
-def _distinct(listed: list[np.ndarray]) -> np.ndarray:
-    grams = np.concatenate(listed)
-    grams.sort()
-    return grams[np.r_[True, grams[1:] != grams[:-1]]]
+def _first_of_equal(ordered: np.ndarray) -> np.ndarray:
+    """Which of the sorted values differ from the one before."""
+    return np.r_[True, ordered[1:] != ordered[:-1]][: len(ordered)]
 
 
 def _ranked(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The sorted distinct grams and the rank of each gram among them."""
     order = np.argsort(grams)
     grams = grams[order]
-    new = np.r_[True, grams[1:] != grams[:-1]]
+    new = _first_of_equal(grams)
     rank = np.empty(len(grams), np.int32)
     rank[order] = np.cumsum(new, dtype=np.int32) - 1
     return grams[new], rank
 
 
-def _pieces(data: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+def _pieces(data: np.ndarray, size: int = BUFFER) -> Iterator[tuple[int, np.ndarray]]:
     """The grams of a block's bytes, a bounded number at once, with the place of the first."""
-    for at in range(0, len(data), BUFFER):
+    for at in range(0, len(data), size):
         start = max(0, at - DEPTH)
-        yield at, ordered_grams(data[start : at + BUFFER])[at - start :]
+        yield at, ordered_grams(data[start : at + size])[at - start :]
 
 
-def _distinct_grams(data: np.ndarray, trained: np.ndarray, depth: int = DEPTH) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted distinct grams and how often training texts have them, with contexts of ``depth`` bytes."""
-    held: list[tuple[np.ndarray, np.ndarray]] = []
+def _short_pieces(data: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Like :func:`_pieces`, with contexts of :data:`SHORT` bytes only."""
     for at, grams in _pieces(data):
-        if depth < DEPTH:
-            grams = (grams >> np.uint64(8 * (8 - depth)) << np.uint64(8)) | (grams & np.uint64(255))
-        learned = trained[at : at + BUFFER]
-        for part, weight in ((grams[learned], 1), (grams[~learned], 0)):
-            if len(part):
-                found, n = np.unique(part, return_counts=True)
-                held.append((found, n * weight))
-        if sum(len(g) for g, _ in held[1:]) > 4_000_000:
-            held = [_sum_equal(*(np.concatenate(x) for x in zip(*held, strict=True)))]
-    return _sum_equal(*(np.concatenate(x) for x in zip(*held, strict=True)))
+        yield at, ((grams >> np.uint64(8 * (8 - SHORT)) << np.uint64(8)) | (grams & np.uint64(255))).astype(np.uint32)
+
+
+def _distinct(listed: list[np.ndarray]) -> np.ndarray:
+    grams = np.concatenate(listed)
+    grams.sort()
+    return grams[_first_of_equal(grams)]
+
+
+def _sum_equal(counted: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    grams = _distinct([found for found, _ in counted])
+    total = np.zeros(len(grams), np.int64)
+    while counted:
+        found, n = counted.pop()
+        total[np.searchsorted(grams, found)] += n
+    return grams, total
+
+
+def _count_grams(pieces: Iterator[tuple[int, np.ndarray]], trained: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct grams of a block and how often training texts have them."""
+    held: list[tuple[np.ndarray, np.ndarray]] = []
+    for at, grams in pieces:
+        learned = trained[at : at + len(grams)]
+        found, n = np.unique(grams[learned], return_counts=True)
+        other = _distinct([grams[~learned]])
+        # Small numbers take half the space.
+        held += [(found, n.astype(np.uint32)), (other, np.zeros(len(other), np.uint32))]
+        if sum(len(found) for found, _ in held[1:]) > HELD_GRAMS:
+            held = [_sum_equal(held)]
+    return _sum_equal(held)
+
+
+def _word_array(words: bytes) -> pa.LargeBinaryArray:
+    """The words of a text in which each has one space after it; the spaces stay with them."""
+    ends = np.flatnonzero(np.frombuffer(words, np.uint8) == ord(" ")) + 1
+    buffers = [None, pa.py_buffer(np.r_[0, ends]), pa.py_buffer(words)]
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ends), buffers)
+
+
+def _joined(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all words of a new array in a row, and where each word ends."""
+    _, offsets, letters = words.buffers()
+    ends = np.frombuffer(offsets, np.int64, len(words) + 1)[1:]
+    return np.frombuffer(letters, np.uint8, ends[-1]), ends
 
 
 class _Block:
-    """The texts of a block: numbers of its distinct words, each text closed by that of the empty word."""
+    """The texts of a block: numbers of its distinct words, each text closed by that of the empty word.
+
+    ``words`` holds the distinct words with a space after each.
+    """
 
-    def __init__(self, codes: np.ndarray, words: list[bytes], held_out: np.ndarray):
+    def __init__(self, codes: np.ndarray, words: bytes, held_out: np.ndarray):
         self.codes, self.words = codes, words
-        ends = np.flatnonzero(codes == words.index(b""))
+        self.n_words = words.count(b" ")
+        # Only the empty word begins with its space.
+        self.end = 0 if words[:1] == b" " else words[: words.index(b"  ") + 1].count(b" ")
+        ends = np.flatnonzero(codes == self.end)
         self.starts = np.r_[0, ends[:-1] + 1]
         self.lengths = np.diff(np.r_[self.starts, len(codes)])
         self.held_out = held_out
 
     def data(self) -> np.ndarray:
         """What the tree reads, as in :func:`text_bytes`, of all texts in a row."""
-        spelled = np.empty(len(self.words), object)
-        spelled[:] = [w.replace(b"\0", b"\1") + b" " if w else b"\0" for w in self.words]
-        return np.frombuffer(b"".join(spelled[self.codes].tolist()), np.uint8)
+        letters, ends = _joined(_word_array(self.words.replace(b"\0", b"\1")).take(pa.array(self.codes)))
+        data = letters.copy()
+        data[ends[self.starts + self.lengths - 1] - 1] = END
+        del letters, ends
+        # Arrow keeps freed memory for itself, and counting byte runs needs it next.
+        pa.default_memory_pool().release_unused()
+        return data
 
     def trained_bytes(self, data: np.ndarray) -> np.ndarray:
         """Which bytes belong to training texts."""
@@ -388,12 +428,11 @@ class _Block:
     def trained_words(self) -> np.ndarray:
         """How often training texts have each word."""
         learned = np.repeat(~self.held_out, self.lengths)
-        return np.bincount(self.codes[learned], minlength=len(self.words))
+        return np.bincount(self.codes[learned], minlength=self.n_words)
 
     @classmethod
     def read(cls, row) -> _Block:
-        words = zstandard.decompress(row.words).split(b" ")
-        return cls(unpack(row.codes, np.int32), words, np.asarray(row.held_out, bool))
+        return cls(unpack(row.codes, np.int32), zstandard.decompress(row.words), np.asarray(row.held_out, bool))
 
 
 _BLOCKS = (
@@ -402,35 +441,48 @@ _BLOCKS = (
 )
 
 
-def _read_blocks(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _with_space(texts: pa.Array) -> pa.Array:
+    space, nothing = pa.scalar(" ", pa.large_string()), pa.scalar("", pa.large_string())
+    return pc.binary_join_element_wise(texts, nothing, space)
+
+
+def _split_texts(texts: pa.Array) -> pa.ListArray:
+    """The words of each text as in :func:`text_words`, with an empty word after the last."""
+    # Trimmed first: pyarrow 23 lower-cases the wrong bytes of a slice that was cast.
+    texts = pc.ascii_lower(pc.ascii_trim_whitespace(pc.fill_null(texts.cast(pa.large_string()), "")))
+    # The space after the last word leaves an empty one behind it.
+    return pc.ascii_split_whitespace(pc.if_else(pc.equal(texts, ""), texts, _with_space(texts)))
+
+
+def _read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Writes texts as numbers of their block's distinct words, one row for each block.
 
     The row also says how often training texts have each word and each short context with its next byte.
     """
-    index: dict[bytes, int] = {}
-    ids, outs, coded, size = [], [], [], 0
+    ids, outs, held, size = [], [], [], 0
 
-    def row() -> pd.DataFrame:
-        block = _Block(np.concatenate(coded), list(index), np.array(outs, bool))
+    def row() -> pa.RecordBatch:
+        coded = pa.concat_arrays(held).dictionary_encode()
+        held.clear()
+        words = _joined(_with_space(coded.dictionary))[0].tobytes()
+        block = _Block(coded.indices.to_numpy(), words, np.array(outs, bool))
         data = block.data()
-        short, n = _distinct_grams(data, block.trained_bytes(data), SHORT)
-        words = zstandard.compress(b" ".join(block.words), 3)
+        short, n = _count_grams(_short_pieces(data), block.trained_bytes(data))
         values = (
-            uuid.uuid4().int >> 65, len(data), ids, outs, pack(block.codes), words,
-            pack(block.trained_words()), pack(short), pack(n),
+            uuid.uuid4().int >> 65, len(data), ids, outs, pack(block.codes), zstandard.compress(words, 3),
+            pack(block.trained_words()), pack(short.astype(np.int64)), pack(n),
         )
-        return pd.DataFrame([values], columns=[c.split()[0] for c in _BLOCKS.split(", ")])
-
-    for frame in frames:
-        for key, text, out in zip(frame["id"], frame["text"], frame["held_out"], strict=True):
-            words = [*text_words(text), b""]
-            coded.append(np.array([index.setdefault(w, len(index)) for w in words], np.int32))
-            ids.append(key)
-            outs.append(bool(out))
-            size += len(words)
+        return pa.RecordBatch.from_pydict({c.split()[0]: [v] for c, v in zip(_BLOCKS.split(", "), values, strict=True)})
+
+    for batch in batches:
+        for part in text_slices(batch, 1):
+            held.append(_split_texts(part.column(1)).flatten())
+            ids += part.column(0).to_pylist()
+            outs += part.column(2).to_pylist()
+            size += len(held[-1])
             if size > BLOCK_WORDS:
                 yield row()
-                index, ids, outs, coded, size = {}, [], [], [], 0
+                ids, outs, size = [], [], 0
     if ids:
         yield row()
 
@@ -443,7 +495,8 @@ def _short_rows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _by_slice(of: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
     """The order that sorts by slice, the slices that occur and the places of each."""
-    order = np.argsort(of, kind="stable")
+    # Numbers of two bytes are sorted in linear time.
+    order = np.argsort(of.astype(np.min_scalar_type(of.max())), kind="stable")
     found, starts = np.unique(of[order], return_index=True)
     return order, found, np.split(order, starts[1:])
 
@@ -454,8 +507,9 @@ def _gram_slices(grams: np.ndarray, slices: int) -> np.ndarray:
     return ((newest * np.uint64(2_654_435_761) >> np.uint64(8)) % np.uint64(slices)).astype(np.int64)
 
 
-def _word_slices(words: list[bytes], slices: int) -> np.ndarray:
-    return np.fromiter(map(zlib.crc32, words), np.int64, len(words)) % slices
+def _word_slices(words: bytes, slices: int) -> np.ndarray:
+    listed = words.split(b" ")[:-1]
+    return np.fromiter(map(zlib.crc32, listed), np.int64, len(listed)) % slices
 
 
 def _send_grams(slices: int):
@@ -464,7 +518,7 @@ def _send_grams(slices: int):
             for row in frame.itertuples():
                 block = _Block.read(row)
                 data = block.data()
-                grams, n = _distinct_grams(data, block.trained_bytes(data))
+                grams, n = _count_grams(_pieces(data, 2 * BUFFER), block.trained_bytes(data))
                 _, found, places = _by_slice(_gram_slices(grams, slices))
                 packed = [(row.block, s, pack(grams[p]), pack(n[p])) for s, p in zip(found, places, strict=True)]
                 yield pd.DataFrame(packed, columns=["block", "slice", "items", "counts"])
@@ -476,10 +530,11 @@ def _send_words(slices: int):
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for block, packed, trained in zip(frame["block"], frame["words"], frame["trained"], strict=True):
-                words, n = zstandard.decompress(packed).split(b" "), unpack(trained, np.int64)
-                _, found, places = _by_slice(_word_slices(words, slices))
+                joined, n = zstandard.decompress(packed), unpack(trained, np.int64)
+                _, found, places = _by_slice(_word_slices(joined, slices))
+                words = _word_array(joined)
                 rows = [
-                    (block, s, zstandard.compress(b" ".join([words[i] for i in p.tolist()]), 3), pack(n[p]))
+                    (block, s, zstandard.compress(_joined(words.take(pa.array(p)))[0], 3), pack(n[p]))
                     for s, p in zip(found, places, strict=True)
                 ]
                 yield pd.DataFrame(rows, columns=["block", "slice", "items", "counts"])
@@ -509,16 +564,16 @@ def _score_slice(shared, total: int):
 
 def _count_slice(rows: pd.DataFrame) -> pd.DataFrame:
     """Adds up the words that blocks sent to one slice of the word counts."""
-    listed = [zstandard.decompress(w).split(b" ") for w in rows["items"]]
-    counts: dict[bytes, int] = {}
-    for words, packed in zip(listed, rows["counts"], strict=True):
-        for word, n in zip(words, unpack(packed, np.int64).tolist(), strict=True):
-            counts[word] = counts.get(word, 0) + n
-    values = [pack(np.array([counts[w] for w in words], np.int64)) for words in listed]
+    listed = [_word_array(zstandard.decompress(w)) for w in rows["items"]]
+    words = pa.concat_arrays(listed).dictionary_encode()
+    place = words.indices.to_numpy()
+    counts = np.bincount(place, np.concatenate([unpack(c, np.int64) for c in rows["counts"]])).astype(np.int64)
+    cuts = np.cumsum([len(w) for w in listed])[:-1]
+    values = [pack(v) for v in np.split(counts[place], cuts)]
     found = pd.DataFrame({"of_block": rows["block"], "slice": rows["slice"], "counts": values})
     # The slice's own sums stand in one of its rows.
     first = np.arange(len(found)) == 0
-    return found.assign(total=first * sum(counts.values()), known=first * sum(n > 0 for n in counts.values()))
+    return found.assign(total=first * counts.sum(), known=first * np.count_nonzero(counts))
 
 
 def _sum_block(total: int, distinct: int, slices: int):
@@ -531,7 +586,7 @@ def _sum_block(total: int, distinct: int, slices: int):
     def run(texts: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
         row = next(texts.itertuples())
         block = _Block.read(row)
-        counts = np.zeros(len(block.words), np.int64)
+        counts = np.zeros(block.n_words, np.int64)
         counts[_by_slice(_word_slices(block.words, slices))[0]] = returned(found, "counts", np.int64)
         value = np.log10((counts + 0.1) / (total + 0.1 * (distinct + 1)))
         data = block.data()
@@ -567,7 +622,7 @@ def score_corpus(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text"), held_out.alias("held_out"))
-    blocks = materialize(rows.mapInPandas(_read_blocks, _BLOCKS), spark, "text-blocks")
+    blocks = materialize(rows.mapInArrow(_read_blocks, _BLOCKS), spark, "text-blocks")
     short = blocks.select("short", "short_n").mapInPandas(_short_rows, "gram long, n long")
     # At most 256 next bytes after each pair of bytes.
     short = short.groupBy("gram").agg(F.sum("n").alias("n")).toPandas()

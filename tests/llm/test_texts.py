@@ -6,10 +6,12 @@ import hashlib
 import math
 import os
 import re
+import sys
 from collections import Counter
 
 import corpus_pipeline
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -215,6 +217,31 @@ def test_scores_by_parts_equal_the_whole_tree(spark, odd_texts):
         assert found[i].score == pytest.approx(tree.score_text(suffix_tree.text_bytes(suffix_tree.text_words(text))), rel=1e-4)
 
 
+def text_batch(texts: list[str | None]) -> pa.RecordBatch:
+    columns = [[str(i) for i in range(len(texts))], texts, [False] * len(texts)]
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["id", "text", "held_out"])
+
+
+def test_blocks_hold_whole_texts(odd_texts):
+    for part in (text_batch(odd_texts), text_batch(odd_texts).slice(3)):
+        rows = [row for b in suffix_tree._read_blocks(iter([part])) for row in b.to_pandas().itertuples()]
+        data = b"".join(suffix_tree._Block.read(row).data().tobytes() for row in rows)
+        texts = part.column("text").to_pylist()
+        assert data == b"".join(suffix_tree.text_bytes(suffix_tree.text_words(t)) for t in texts)
+        assert [i for row in rows for i in row.ids] == part.column("id").to_pylist()
+
+
+def test_reading_texts_takes_no_python_call_for_each_word():
+    batch = text_batch([" ".join(f"w{i}x{j}" for j in range(10_000)) for i in range(10)])
+    calls = Counter()
+    sys.setprofile(lambda frame, event, called: calls.update([event]))
+    try:
+        list(suffix_tree._read_blocks(iter([batch])))
+    finally:
+        sys.setprofile(None)
+    assert calls["c_call"] < 10_000
+
+
 def test_a_context_is_kept_by_its_count_however_large_the_corpus_is(spark):
     rare = "qzjx wzjv " * 10  # what follows "zj" depends on the byte before
     rows = [(i, rare) for i in range(5)] + [(10 + i, prose(i, words=40_000)) for i in range(40)]
