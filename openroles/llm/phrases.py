@@ -1,5 +1,9 @@
 """Phrases whose words stand together more often than chance would have it.
 
+Most words, pairs and triples are rare. They are first counted by a 32-bit hash, as
+sorted numbers that Spark adds up in blocks; only those whose hash is frequent are
+spelled out and counted exactly.
+
 Word sequences are counted exactly in tasks of bounded memory. A task counts in
 a shallow trie of the language and the first words, with hash tables below it; a
 table that grows too large bursts into one per next word. When the trie is
@@ -7,7 +11,7 @@ full, its largest subtrees leave it as sorted runs. The runs are written to the
 shared folder and merged by Spark in partitions by the first three words, so a
 word or pair that is everywhere is still spread over tasks.
 
-Longer phrases are counted only where their parts are frequent. What is
+Longer phrases are counted only where all their triples are frequent. What is
 frequent is kept as a bit map of fixed size: a chance hit in it costs some work
 and never changes a count.
 
@@ -20,6 +24,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +49,8 @@ OWN_BRANCHES = 500
 SHARED_BRANCHES = 50
 #: Runs are merged in partitions by so many first words.
 PREFIX_WORDS = 3
+#: Longest phrases that are sifted by their hash; longer ones are made of them.
+SIFTED_WORDS = 3
 #: Phrases in one sorted run.
 RUN_ROWS = 200_000
 #: Entries of a task's trie; beyond them its largest subtrees are written out.
@@ -51,14 +58,19 @@ TRIE_ENTRIES = 1_000_000
 #: Bits of the map of frequent phrases (a power of two); 8 MB.
 MAP_BITS = 1 << 26
 SLICE_BYTES = 4_000_000
-
-_BREAK = b"\xff"  # no UTF-8 text has this byte
-_CUT = bytes(10 if chr(b) in PIECE_ENDS else b + 32 if 65 <= b <= 90 else b for b in range(256))
+#: Hashes are added up in blocks of so many values (a power of two).
+HASH_BLOCK = 1 << 20
+#: Distinct hashes that a task holds before they leave it.
+HELD_HASHES = 8_000_000
+
+_GAP, _END = ord(" "), ord("\n")
+_CUT = bytes(_END if chr(b) in PIECE_ENDS else _GAP if b == 9 else b + 32 if 65 <= b <= 90 else b for b in range(256))
+_LANGUAGE = b"\0 "  # no word has a space
 _ROTATED = 13
 
 
 class _Numbers(dict):
-    """Gives every new word the next number; the break between pieces is 0."""
+    """Gives every new word the next number."""
 
     def __missing__(self, word: bytes) -> int:
         number = self[word] = len(self)
@@ -148,60 +160,129 @@ def _rotate(hashes: np.ndarray, bits: int) -> np.ndarray:
     return hashes if not bits else (hashes << np.uint64(bits)) | (hashes >> np.uint64(64 - bits))
 
 
-class _PhraseCounter:
-    """Counts the phrases of a task's texts; ``known`` maps the frequent phrases of ``known_size`` words."""
+def _sum_equal(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct keys and the sum of ``n`` for each."""
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][: len(keys)])
+    return keys[starts], np.add.reduceat(n[order], starts) if len(keys) else n
 
-    def __init__(self, sizes: tuple[int, ...], known: np.ndarray | None, known_size: int, trie_entries: int, map_bits: int):
-        self.sizes, self.known, self.known_size = sizes, known, known_size
-        self.trie_entries, self.map_bits = trie_entries, map_bits
-        self._forget()
 
-    def _forget(self) -> None:
-        self.numbers = _Numbers({_BREAK: 0})
-        self.tries = {length: CountingTrie() for length in self.sizes}
-        self.words: Counter[bytes] = Counter()
+class _Tally:
+    """Counts numbers in sorted arrays."""
+
+    def __init__(self, kind: type):
+        self.keys, self.n = np.zeros(0, kind), np.zeros(0, np.int64)
+        self.waiting: list[np.ndarray] = []
+
+    def add(self, keys: np.ndarray) -> None:
+        self.waiting.append(keys.astype(self.keys.dtype))
+        if sum(map(len, self.waiting)) > max(HELD_HASHES // 2, len(self.keys)):
+            self.settle()
+
+    def settle(self) -> None:
+        """Counts what was added since the last time."""
+        if self.waiting:
+            found, n = np.unique(np.concatenate(self.waiting), return_counts=True)
+            self.waiting = []
+            self.keys, self.n = _sum_equal(np.r_[self.keys, found], np.r_[self.n, n]) if len(self.keys) else (found, n)
+
+
+class _Words:
+    """The words of texts as numbers, and hashes of the phrases they form."""
+
+    def __init__(self):
+        self.numbers = _Numbers()
         self.hashes = np.zeros(0, np.uint64)
 
-    def _slots(self, ids: np.ndarray) -> np.ndarray:
-        """Place in the map of the ``known_size`` words from each position on."""
+    def read(self, langs: list[bytes], texts: list[bytes]) -> None:
+        """Sets ``ids`` and ``own``, the numbers of all words and of their languages, and ``joined``.
+
+        ``joined`` tells which words have the next one in the same piece.
+        """
+        codes = np.frombuffer(b"\n".join([*texts, b""]).translate(_CUT), np.uint8)
+        ends = codes == _END
+        letter = ~(ends | (codes == _GAP))
+        starts = np.flatnonzero(letter & np.r_[True, ~letter[:-1]][: len(codes)])
+        stops = np.flatnonzero(~letter & np.r_[False, letter[:-1]][: len(codes)])
+        # Arrow finds the distinct words; only these are looked up one by one.
+        offsets = np.r_[0, np.cumsum(stops - starts)]
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(codes[letter])]
+        coded = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts), buffers).dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        numbers = np.fromiter(map(self.numbers.__getitem__, distinct), np.uint32, len(distinct))
+        self.ids = numbers[coded.indices.to_numpy()]
+        self.joined = np.ones(len(starts) + 1, bool)
+        self.joined[np.searchsorted(starts, np.flatnonzero(ends))] = False
+        self.joined = self.joined[1:]
+        # Languages are numbered like words; a prefix keeps them apart.
+        self.langs = np.array([self.numbers[_LANGUAGE + lang] for lang in langs], np.uint32)
+        begins = np.cumsum([0, *(len(t) + 1 for t in texts)])
+        self.lengths = np.diff(np.searchsorted(starts, begins))
+        self.own = np.repeat(self.langs, self.lengths)
+
+    def whole(self, size: int) -> np.ndarray:
+        """Whether the ``size`` words from each position on lie in one piece."""
+        last = max(0, len(self.ids) - size + 1)
+        found = np.ones(last, bool)
+        for k in range(size - 1):
+            found &= self.joined[k : k + last]
+        return found
+
+    def mixed(self, size: int) -> np.ndarray:
+        """Hash of the language and the ``size`` words from each position on."""
         import xxhash
 
         if len(self.hashes) < len(self.numbers):
-            new = [xxhash.xxh64_intdigest(w, 42) for w in list(self.numbers)[len(self.hashes) :]]
+            new = [xxhash.xxh64_intdigest(w.removeprefix(_LANGUAGE), 42) for w in islice(self.numbers, len(self.hashes), None)]
             self.hashes = np.concatenate([self.hashes, np.array(new, np.uint64)])
-        hashes, last = self.hashes[ids], len(ids) - self.known_size + 1
-        mixed = np.zeros(last, np.uint64)
-        for k in range(self.known_size):
-            mixed ^= _rotate(hashes[k : k + last], _ROTATED * k)
-        return mixed & np.uint64(self.map_bits - 1)
-
-    def add(self, lang: bytes, texts: list[bytes]) -> None:
-        words = _BREAK.join([b"\n".join(texts).translate(_CUT), b""]).replace(b"\n", b" \xff ").replace(_BREAK, b" \xff ").split()
-        # Languages are numbered like words; a zero byte in front keeps them apart.
-        own = self.numbers[b"\0 " + lang]
-        ids = np.fromiter(map(self.numbers.__getitem__, words), np.uint32, len(words))
-        if self.known is None:
-            fits, size = ids != 0, 1
-            self.words[lang] += int(np.count_nonzero(fits))
-        elif len(ids) < self.known_size:
-            return
-        else:
-            size = self.known_size
-            slots = self._slots(ids)
-            fits = (self.known[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-            for k in range(size):
-                fits &= ids[k : k + len(fits)] != 0
+        hashes, last = self.hashes[self.ids], max(0, len(self.ids) - size + 1)
+        mixed = self.hashes[self.own[:last]]
+        for k in range(size):
+            mixed ^= _rotate(hashes[k : k + last], _ROTATED * (k + 1))
+        return mixed
+
+
+class _PhraseCounter:
+    """Counts the phrases of a task's texts; ``known`` maps the frequent phrases of ``known_size`` and fewer words."""
+
+    def __init__(self, sizes: tuple[int, ...], known: np.ndarray | None, known_size: int, trie_entries: int, map_bits: int):
+        self.sizes, self.known, self.known_size = sizes, known, known_size
+        self.trie_entries, self.map_bits = trie_entries, map_bits
+        self._forget()
+
+    def _forget(self) -> None:
+        self.words = _Words()
+        self.tries = {length: CountingTrie() for length in self.sizes if length > 1}
+        self.single = _Tally(np.uint64)
+        self.totals: Counter[int] = Counter()
+
+    def _frequent(self, size: int) -> np.ndarray:
+        """Where phrases of ``size`` words start that the map has."""
+        slots = self.words.mixed(size) & np.uint64(self.map_bits - 1)
+        return (self.known[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+    def add(self, langs: list[bytes], texts: list[bytes]) -> None:
+        self.words.read(langs, texts)
+        ids, own = self.words.ids, self.words.own
+        parts = {}
         for length in self.sizes:
-            # A phrase needs all its parts of the known size.
-            last = len(fits) - length + size
-            if last <= 0:
-                continue
-            start = fits[:last].copy()
-            for k in range(1, length - size + 1):
-                start &= fits[k : k + last]
+            start = self.words.whole(length)
+            if self.known is not None:
+                # A phrase needs all its parts of the known size.
+                size = min(length, self.known_size)
+                if size not in parts:
+                    parts[size] = self._frequent(size)
+                for k in range(length - size + 1):
+                    start &= parts[size][k : k + len(start)]
             at = np.flatnonzero(start)
+            if length == 1:
+                self.single.add(own[at].astype(np.uint64) << np.uint64(32) | ids[at])
+                for lang, n in zip(self.words.langs.tolist(), self.words.lengths.tolist(), strict=True):
+                    self.totals[lang] += n
+                continue
             rows = np.empty((len(at), length + 1), np.uint32)
-            rows[:, 0] = own
+            rows[:, 0] = own[at]
             for k in range(length):
                 rows[:, k + 1] = ids[at + k]
             self.tries[length].add(rows)
@@ -209,26 +290,32 @@ class _PhraseCounter:
     def runs(self, end: bool = False) -> Iterator[pa.RecordBatch]:
         """Sorted runs that have to leave memory, or all of them at the end."""
         entries = sum(trie.entries for trie in self.tries.values())
-        whole = end or len(self.numbers) > self.trie_entries
+        whole = end or len(self.words.numbers) > self.trie_entries
         if not whole and entries <= self.trie_entries:
             return
-        words = pa.array(list(self.numbers), pa.binary())
+        words = pa.array(list(self.words.numbers), pa.binary())
         rank = np.empty(len(words), np.int32)
         rank[pc.array_sort_indices(words).to_numpy()] = np.arange(len(words), dtype=np.int32)
         for length, trie in self.tries.items():
             taken = list(trie.take(trie.entries if whole else trie.entries // 2))
             rows = np.frombuffer(b"".join([b"".join(counts) for counts in taken]), ">u4").reshape(-1, length + 1)
-            rows = rows.astype(np.int64)
             n = np.fromiter((n for counts in taken for n in counts.values()), np.int64, len(rows))
-            order = np.lexsort(rank[rows.T[::-1]])
-            for at in range(0, len(order), RUN_ROWS):
-                yield self._run(words, rows[order[at : at + RUN_ROWS]], n[order[at : at + RUN_ROWS]])
+            yield from self._sorted_runs(words, rank, rows.astype(np.int64), n)
         if whole:
-            if self.words:
-                totals = {"lang": [w.decode("utf-8", "replace") for w in self.words], "phrase": [""] * len(self.words)}
-                yield pa.RecordBatch.from_pydict({**totals, "n": list(self.words.values())})
+            self.single.settle()
+            rows = np.stack([self.single.keys >> np.uint64(32), self.single.keys & np.uint64(0xFFFFFFFF)], axis=1)
+            yield from self._sorted_runs(words, rank, rows.astype(np.int64), self.single.n)
+            if self.totals:
+                langs = words.take(pa.array(list(self.totals))).to_pylist()
+                totals = {"lang": [w.removeprefix(_LANGUAGE).decode("utf-8", "replace") for w in langs], "phrase": [""] * len(langs)}
+                yield pa.RecordBatch.from_pydict({**totals, "n": list(self.totals.values())})
             self._forget()
 
+    def _sorted_runs(self, words: pa.Array, rank: np.ndarray, rows: np.ndarray, n: np.ndarray) -> Iterator[pa.RecordBatch]:
+        order = np.lexsort(rank[rows.T[::-1]])
+        for at in range(0, len(order), RUN_ROWS):
+            yield self._run(words, rows[order[at : at + RUN_ROWS]], n[order[at : at + RUN_ROWS]])
+
     @staticmethod
     def _run(words: pa.Array, rows: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
         lang, *spelled = (words.take(pa.array(column)) for column in rows.T)
@@ -237,11 +324,54 @@ class _PhraseCounter:
         return pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "n"])
 
 
+def _read_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[bytes], list[bytes]]]:
+    for batch in batches:
+        for part in slices(batch, 1, SLICE_BYTES):
+            yield part.column(0).to_pylist(), part.column(1).to_pylist()
+
+
+def frequent_hashes(texts: DataFrame, sizes: tuple[int, ...], least: int, held_hashes: int = HELD_HASHES) -> DataFrame:
+    """The 32-bit hashes, as ``slot``, that phrases of so many words have ``least`` times or more in all."""
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, found = _Words(), _Tally(np.uint32)
+        for langs, parts in _read_texts(batches):
+            words.read(langs, parts)
+            for size in sizes:
+                found.add(words.mixed(size)[words.whole(size)] & np.uint64(0xFFFFFFFF))
+            if len(words.numbers) > TRIE_ENTRIES:
+                words = _Words()
+            if len(found.keys) > held_hashes:
+                yield from blocks(found)
+                found = _Tally(np.uint32)
+        yield from blocks(found)
+
+    def blocks(found: _Tally) -> Iterator[pa.RecordBatch]:
+        found.settle()
+        block = found.keys // HASH_BLOCK
+        starts = np.flatnonzero(np.r_[True, block[1:] != block[:-1]][: len(block)])
+        cuts = list(zip(starts.tolist(), [*starts[1:].tolist(), len(block)], strict=False))
+        for at in range(0, len(cuts), 256):
+            some = cuts[at : at + 256]
+            columns = [block[[a for a, _ in some]].astype(np.int32)]
+            columns += [[values[a:b].tobytes() for a, b in some] for values in (found.keys, found.n)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["block", "hashes", "n"])
+
+    def add_up(block: pa.Table) -> pa.Table:
+        hashes, n = (b"".join(block[name].to_pylist()) for name in ("hashes", "n"))
+        hashes, n = _sum_equal(np.frombuffer(hashes, np.uint32), np.frombuffer(n, np.int64))
+        return pa.table({"slot": hashes[n >= least].astype(np.int64)})
+
+    rows = texts.select(F.col("lang").cast("binary"), F.col("text").cast("binary"))
+    counted = rows.mapInArrow(tally, "block int, hashes binary, n binary")
+    return counted.groupBy("block").applyInArrow(add_up, "slot long")
+
+
 def count_phrases(
     texts: DataFrame,
     sizes: tuple[int, ...],
     least: int,
-    known: DataFrame | None = None,
+    known: np.ndarray | None = None,
     known_size: int = 0,
     trie_entries: int = TRIE_ENTRIES,
     map_bits: int = MAP_BITS,
@@ -249,22 +379,18 @@ def count_phrases(
     """How often each phrase of so many words occurs: ``lang``, ``phrase``, ``n``, from ``least`` on.
 
     ``texts`` has ``lang`` and ``text``. Size 1 also gives an empty phrase with
-    the number of all words, however small. With ``known``, the frequent phrases of
-    ``known_size`` words, only phrases made of them are counted.
+    the number of all words, however small. With ``known``, a bit map of the frequent
+    phrases of ``known_size`` words, only phrases made of them are counted; of shorter
+    phrases, only those that the map has too.
     """
     spark = texts.sparkSession
-    held = None if known is None else spark.sparkContext.broadcast(phrase_map(known, known_size, map_bits))
+    held = None if known is None else spark.sparkContext.broadcast(known)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = _PhraseCounter(sizes, held and held.value, known_size, trie_entries, map_bits)
-        for batch in batches:
-            for part in slices(batch, 1, SLICE_BYTES):
-                by_lang: dict[bytes, list[bytes]] = {}
-                for lang, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), strict=True):
-                    by_lang.setdefault(lang, []).append(text)
-                for lang, found in by_lang.items():
-                    counter.add(lang, found)
-                yield from counter.runs()
+        for langs, parts in _read_texts(batches):
+            counter.add(langs, parts)
+            yield from counter.runs()
         yield from counter.runs(end=True)
 
     rows = texts.select(F.col("lang").cast("binary"), F.col("text").cast("binary"))
@@ -274,17 +400,9 @@ def count_phrases(
     return merged.filter((F.col("n") >= least) | (F.col("phrase") == "")).drop("prefix")
 
 
-def phrase_map(phrases: DataFrame, size: int, map_bits: int = MAP_BITS) -> np.ndarray:
-    """Bit map of phrases of ``size`` words, one bit for each by the hashes of its words, whatever their language."""
-    words = F.split("phrase", " ")
-    slot = F.lit(0).cast("long")
-    for k in range(size):
-        own = F.xxhash64(F.get(words, F.lit(k)))
-        if k:
-            own = F.shiftleft(own, _ROTATED * k).bitwiseOR(F.shiftrightunsigned(own, 64 - _ROTATED * k))
-        slot = slot.bitwiseXOR(own)
-    slot = slot.bitwiseAND(map_bits - 1)
-    chosen = phrases.select(slot.alias("slot"))
+def bit_map(hashes: DataFrame, map_bits: int = MAP_BITS) -> np.ndarray:
+    """Bit map with one bit for each ``slot``, by its lowest bits."""
+    chosen = hashes.select(F.col("slot").bitwiseAND(map_bits - 1).alias("slot"))
     block = chosen.groupBy(F.shiftright("slot", 15).alias("block")).agg(
         F.bitmap_construct_agg(F.col("slot").bitwiseAND(32_767)).alias("bits")
     )
@@ -295,21 +413,14 @@ def phrase_map(phrases: DataFrame, size: int, map_bits: int = MAP_BITS) -> np.nd
 
 
 def frequent_phrases(
-    texts: DataFrame, longest: int = LONGEST, least: int = LEAST_COUNT, **limits
+    texts: DataFrame, longest: int = LONGEST, least: int = LEAST_COUNT, trie_entries: int = TRIE_ENTRIES, map_bits: int = MAP_BITS
 ) -> tuple[DataFrame, DataFrame]:
     """All phrases of up to ``longest`` words that occur ``least`` times in a language, and each language's words."""
-    spark = texts.sparkSession
-    found = materialize(count_phrases(texts, (1, 2), least, **limits), spark, "pairs")
-    totals = found.filter("phrase = ''").select("lang", F.col("n").alias("all"))
-    known, size = found.filter(F.col("phrase").contains(" ")), 2
-    found = found.filter("phrase <> ''")
-    while size < longest:
-        # Two lengths are counted at once after the third, as few of them remain.
-        sizes = (3,) if size == 2 else tuple(range(size + 1, min(longest, size + 2) + 1))
-        counted = materialize(count_phrases(texts, sizes, least, known, size, **limits), spark, "phrases")
-        found, size = found.unionByName(counted), sizes[-1]
-        known = counted.filter(F.size(F.split("phrase", " ")) == size)
-    return found, totals
+    size = min(longest, SIFTED_WORDS)
+    known = bit_map(frequent_hashes(texts, tuple(range(1, size + 1)), least), map_bits)
+    counted = count_phrases(texts, tuple(range(1, longest + 1)), least, known, size, trie_entries, map_bits)
+    found = materialize(counted, texts.sparkSession, "phrases")
+    return found.filter("phrase <> ''"), found.filter("phrase = ''").select("lang", F.col("n").alias("all"))
 
 
 def exact_score(a: Column, n: Column, first: Column, rest: Column) -> Column:

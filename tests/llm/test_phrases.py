@@ -89,3 +89,28 @@ def test_runs_are_shuffled_once(spark):
     texts = spark.createDataFrame([("en", "to the sea")], "lang string, text string")
     plan = phrases.count_phrases(texts, (1, 2), 2)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1
+
+
+def test_rare_phrases_are_not_spelled_out(spark, monkeypatch):
+    """What is rare in a language is sifted out by its hash, so that only frequent phrases are written and merged."""
+    written = []
+
+    def keep(df, spark, name):
+        found = df.localCheckpoint()
+        written.append((name, found))
+        return found
+
+    monkeypatch.setattr(phrases, "materialize", keep)
+    rows = [("en", f"to the sea{i} of. Old{i} house") for i in range(40)] + [("de", "of house")] * 3
+    found, _ = phrases.frequent_phrases(spark.createDataFrame(rows, "lang string, text string").repartition(3), least=10)
+    assert {tuple(r) for r in found.collect()} == {("en", p, 40) for p in ("to", "the", "of", "house", "to the")}
+    runs = {(r.lang, r.phrase) for name, df in written if name == "phrase-runs" for r in df.collect()}
+    assert runs == {("en", p) for p in ("", "to", "the", "of", "house", "to the")} | {("de", "")}
+
+
+def test_hashes_are_added_up_over_tasks_and_runs(spark):
+    """Hashes that leave a task early still count, and each language has its own."""
+    texts = spark.createDataFrame([("en", f"to the sea {i}") for i in range(30)], "lang string, text string").repartition(3)
+    texts = texts.union(texts.limit(29).withColumn("lang", F.lit("de")))
+    assert phrases.frequent_hashes(texts, (2,), 30, held_hashes=1).count() == 2  # "to the" and "the sea"
+    assert phrases.frequent_hashes(texts, (2,), 29, held_hashes=1).count() == 4
