@@ -50,29 +50,45 @@ class ByteNetwork:
         """States at every position: 2 x time x windows x units, both in text order."""
         n, length = windows.shape
         units = self.hidden.shape[1]
-        both = np.stack([windows.T, windows.T[::-1]])
+        # Each gate has arrays of its own, without gaps, which numpy works through fastest. The
+        # logistic function of x is 0.5 + 0.5 * tanh(x / 2); its halves are taken of the weights.
+        halves = np.array([0.5, 0.5, 1], np.float32)[:, None, None]
+        inputs = self.inputs.reshape(-1, 3, units).transpose(1, 0, 2) * halves
+        hidden = self.hidden.reshape(2, units, 3, units).transpose(2, 0, 1, 3) * halves[..., None]
+        inputs, hidden = np.ascontiguousarray(inputs), np.ascontiguousarray(hidden)
+        both = np.stack([windows.T, windows.T[::-1]], axis=1) + np.array([[0], [256]])
         state = np.zeros((2, n, units), np.float32)
         states = np.empty((2, length, n, units), np.float32)
         trace = []
         for t in range(length):
-            x = np.stack([self.inputs[0][both[0, t]], self.inputs[1][both[1, t]]])
-            h = state @ self.hidden
-            # 0.5 + 0.5 * tanh(x / 2) is the logistic function.
-            gates = 0.5 + 0.5 * np.tanh(0.5 * (x[..., : 2 * units] + h[..., : 2 * units]))
-            update, reset = gates[..., :units], gates[..., units:]
-            new = np.tanh(x[..., 2 * units :] + reset * h[..., 2 * units :])
+            x = inputs.take(both[t], axis=1)
+            h = state @ hidden
+            gates = x[:2]
+            gates += h[:2]
+            np.tanh(gates, out=gates)
+            gates *= 0.5
+            gates += 0.5
+            update, reset = gates
+            new = x[2]
+            new += reset * h[2]
+            np.tanh(new, out=new)
             if keep:
-                trace.append((state, update, reset, new, h[..., 2 * units :]))
-            state = new + update * (state - new)
+                trace.append((state, update, reset, new, h[2]))
+            state = state - new
+            state *= update
+            state += new
             states[0, t], states[1, length - 1 - t] = state[0], state[1]
         return states, trace
 
     def probabilities(self, states: np.ndarray) -> np.ndarray:
         """Language probabilities at every position: time x windows x languages."""
-        logits = states[0] @ self.out[0] + states[1] @ self.out[1] + self.bias
-        logits -= logits.max(axis=-1, keepdims=True)
-        np.exp(logits, out=logits)
-        return logits / logits.sum(axis=-1, keepdims=True)
+        units = self.hidden.shape[1]
+        logits = states[0].reshape(-1, units) @ self.out[0] + states[1].reshape(-1, units) @ self.out[1] + self.bias
+        found = np.ascontiguousarray(logits.T)  # one row for each language
+        found -= found.max(axis=0)
+        np.exp(found, out=found)
+        found /= found.sum(axis=0)
+        return np.moveaxis(found.reshape(-1, *states.shape[1:3]), 0, -1)
 
     def pool(self, texts: list[str]) -> np.ndarray:
         """Mean language probabilities over the letters of every text."""
@@ -127,7 +143,7 @@ def gradients(net: ByteNetwork, windows: np.ndarray, label: np.ndarray) -> list[
     n, length = windows.shape
     units = net.hidden.shape[1]
     states, trace = net.run(windows, keep=True)
-    error = net.probabilities(states)
+    error = np.ascontiguousarray(net.probabilities(states))
     error[:, np.arange(n), label] -= 1
     mask = _LETTER[windows.T]
     error *= (mask / max(1, mask.sum()))[..., None].astype(np.float32)

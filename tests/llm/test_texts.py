@@ -179,6 +179,23 @@ def test_gradients_match_finite_differences():
         assert (up - down) / 2e-2 == pytest.approx(float(gradient[at]), rel=0.05, abs=1e-4)
 
 
+def test_gates_are_computed_without_gaps():
+    """The network's steps follow the textbook formula, each gate in an array of its own."""
+    net = langid.fit_network(["abc def " * 20, "xyz uvw " * 20], ["a", "b"], steps=3)
+    windows = np.frombuffer(b"abc xyzdef uvwaz", np.uint8).reshape(2, 8)
+    states, trace = net.run(windows, keep=True)
+    units = net.hidden.shape[1]
+    for k, text in enumerate((windows, windows[:, ::-1])):
+        state = np.zeros((2, units))
+        for t in range(8):
+            x, h = net.inputs[k][text[:, t]], state @ net.hidden[k]
+            update, reset = (1 / (1 + np.exp(-(x + h)[:, a : a + units])) for a in (0, units))
+            new = np.tanh(x[:, 2 * units :] + reset * h[:, 2 * units :])
+            state = update * state + (1 - update) * new
+            assert states[k, 7 - t if k else t] == pytest.approx(state, abs=1e-5)
+    assert all(part.flags.c_contiguous for step in trace for part in step)
+
+
 def test_quality_separates_junk_from_prose(spark, odd_docs):
     rows = [(i, prose(i) if i % 2 else "BUY!! $$$ NOW!! " * (5 + i % 7), i % 2) for i in range(200)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
