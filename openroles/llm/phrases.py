@@ -24,7 +24,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from itertools import islice
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -189,38 +189,42 @@ class _Tally:
 
 
 class _Words:
-    """The words of texts as numbers, and hashes of the phrases they form."""
+    """The words of some texts, and hashes of the phrases they form.
 
-    def __init__(self):
-        self.numbers = _Numbers()
-        self.hashes = np.zeros(0, np.uint64)
-
-    def read(self, langs: list[bytes], texts: list[bytes]) -> None:
-        """Sets ``ids`` and ``own``, the numbers of all words and of their languages, and ``joined``.
+    ``distinct`` has the different words and languages; ``ids`` and ``own`` tell where in
+    it each word and its language stand. ``joined`` tells which words have the next one in
+    the same piece.
+    """
 
-        ``joined`` tells which words have the next one in the same piece.
-        """
+    def __init__(self, langs: list[bytes], texts: list[bytes]):
         codes = np.frombuffer(b"\n".join([*texts, b""]).translate(_CUT), np.uint8)
         ends = codes == _END
         letter = ~(ends | (codes == _GAP))
         starts = np.flatnonzero(letter & np.r_[True, ~letter[:-1]][: len(codes)])
         stops = np.flatnonzero(~letter & np.r_[False, letter[:-1]][: len(codes)])
-        # Arrow finds the distinct words; only these are looked up one by one.
+        # Arrow finds the distinct words; only these are hashed and looked up one by one.
         offsets = np.r_[0, np.cumsum(stops - starts)]
         buffers = [None, pa.py_buffer(offsets), pa.py_buffer(codes[letter])]
         coded = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts), buffers).dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        numbers = np.fromiter(map(self.numbers.__getitem__, distinct), np.uint32, len(distinct))
-        self.ids = numbers[coded.indices.to_numpy()]
+        self.distinct = coded.dictionary.to_pylist()
+        self.ids = coded.indices.to_numpy()
         self.joined = np.ones(len(starts) + 1, bool)
         self.joined[np.searchsorted(starts, np.flatnonzero(ends))] = False
         self.joined = self.joined[1:]
-        # Languages are numbered like words; a prefix keeps them apart.
-        self.langs = np.array([self.numbers[_LANGUAGE + lang] for lang in langs], np.uint32)
+        # Languages stand behind the words; a prefix keeps them apart.
+        places = {lang: len(self.distinct) + k for k, lang in enumerate(dict.fromkeys(langs))}
+        self.distinct += [_LANGUAGE + lang for lang in places]
+        self.langs = np.array([places[lang] for lang in langs], np.int32)
         begins = np.cumsum([0, *(len(t) + 1 for t in texts)])
         self.lengths = np.diff(np.searchsorted(starts, begins))
         self.own = np.repeat(self.langs, self.lengths)
 
+    @cached_property
+    def hashes(self) -> np.ndarray:
+        import xxhash
+
+        return np.array([xxhash.xxh64_intdigest(w.removeprefix(_LANGUAGE), 42) for w in self.distinct], np.uint64)
+
     def whole(self, size: int) -> np.ndarray:
         """Whether the ``size`` words from each position on lie in one piece."""
         last = max(0, len(self.ids) - size + 1)
@@ -231,11 +235,6 @@ class _Words:
 
     def mixed(self, size: int) -> np.ndarray:
         """Hash of the language and the ``size`` words from each position on."""
-        import xxhash
-
-        if len(self.hashes) < len(self.numbers):
-            new = [xxhash.xxh64_intdigest(w.removeprefix(_LANGUAGE), 42) for w in islice(self.numbers, len(self.hashes), None)]
-            self.hashes = np.concatenate([self.hashes, np.array(new, np.uint64)])
         hashes, last = self.hashes[self.ids], max(0, len(self.ids) - size + 1)
         mixed = self.hashes[self.own[:last]]
         for k in range(size):
@@ -252,33 +251,55 @@ class _PhraseCounter:
         self._forget()
 
     def _forget(self) -> None:
-        self.words = _Words()
+        self.numbers = _Numbers()
         self.tries = {length: CountingTrie() for length in self.sizes if length > 1}
         self.single = _Tally(np.uint64)
         self.totals: Counter[int] = Counter()
 
-    def _frequent(self, size: int) -> np.ndarray:
+    def _frequent(self, words: _Words, size: int) -> np.ndarray:
         """Where phrases of ``size`` words start that the map has."""
-        slots = self.words.mixed(size) & np.uint64(self.map_bits - 1)
+        slots = words.mixed(size) & np.uint64(self.map_bits - 1)
         return (self.known[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
-    def add(self, langs: list[bytes], texts: list[bytes]) -> None:
-        self.words.read(langs, texts)
-        ids, own = self.words.ids, self.words.own
-        parts = {}
+    def _starts(self, words: _Words) -> dict[int, np.ndarray]:
+        """Where the phrases to count start, by their length."""
+        found, parts = {}, {}
+        if self.known is not None:
+            # The map has chance hits; few of them are left where all shorter parts have to be in it too.
+            for size in range(1, min(max(self.sizes), self.known_size) + 1):
+                parts[size] = self._frequent(words, size)
+                if size > 1:
+                    parts[size] &= parts[size - 1][: len(parts[size])] & parts[size - 1][1 : len(parts[size]) + 1]
         for length in self.sizes:
-            start = self.words.whole(length)
+            start = words.whole(length)
             if self.known is not None:
                 # A phrase needs all its parts of the known size.
                 size = min(length, self.known_size)
-                if size not in parts:
-                    parts[size] = self._frequent(size)
                 for k in range(length - size + 1):
                     start &= parts[size][k : k + len(start)]
-            at = np.flatnonzero(start)
+            found[length] = np.flatnonzero(start)
+        return found
+
+    def _numbered(self, words: _Words, starts: dict[int, np.ndarray]) -> np.ndarray:
+        """The number of each distinct word that is counted; others get none, since new rare words never end."""
+        used = np.zeros(len(words.distinct), bool)
+        used[words.langs] = True
+        for length, at in starts.items():
+            for k in range(length):
+                used[words.ids[at + k]] = True
+        numbers = np.zeros(len(used), np.uint32)
+        numbers[used] = [self.numbers[words.distinct[place]] for place in np.flatnonzero(used).tolist()]
+        return numbers
+
+    def add(self, langs: list[bytes], texts: list[bytes]) -> None:
+        words = _Words(langs, texts)
+        starts = self._starts(words)
+        numbers = self._numbered(words, starts)
+        ids, own = numbers[words.ids], numbers[words.own]
+        for length, at in starts.items():
             if length == 1:
                 self.single.add(own[at].astype(np.uint64) << np.uint64(32) | ids[at])
-                for lang, n in zip(self.words.langs.tolist(), self.words.lengths.tolist(), strict=True):
+                for lang, n in zip(numbers[words.langs].tolist(), words.lengths.tolist(), strict=True):
                     self.totals[lang] += n
                 continue
             rows = np.empty((len(at), length + 1), np.uint32)
@@ -290,10 +311,10 @@ class _PhraseCounter:
     def runs(self, end: bool = False) -> Iterator[pa.RecordBatch]:
         """Sorted runs that have to leave memory, or all of them at the end."""
         entries = sum(trie.entries for trie in self.tries.values())
-        whole = end or len(self.words.numbers) > self.trie_entries
+        whole = end or len(self.numbers) > self.trie_entries
         if not whole and entries <= self.trie_entries:
             return
-        words = pa.array(list(self.words.numbers), pa.binary())
+        words = pa.array(list(self.numbers), pa.binary())
         rank = np.empty(len(words), np.int32)
         rank[pc.array_sort_indices(words).to_numpy()] = np.arange(len(words), dtype=np.int32)
         for length, trie in self.tries.items():
@@ -334,13 +355,11 @@ def frequent_hashes(texts: DataFrame, sizes: tuple[int, ...], least: int, held_h
     """The 32-bit hashes, as ``slot``, that phrases of so many words have ``least`` times or more in all."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, found = _Words(), _Tally(np.uint32)
+        found = _Tally(np.uint32)
         for langs, parts in _read_texts(batches):
-            words.read(langs, parts)
+            words = _Words(langs, parts)
             for size in sizes:
                 found.add(words.mixed(size)[words.whole(size)] & np.uint64(0xFFFFFFFF))
-            if len(words.numbers) > TRIE_ENTRIES:
-                words = _Words()
             if len(found.keys) > held_hashes:
                 yield from blocks(found)
                 found = _Tally(np.uint32)
@@ -394,6 +413,8 @@ def count_phrases(
         yield from counter.runs(end=True)
 
     rows = texts.select(F.col("lang").cast("binary"), F.col("text").cast("binary"))
+    # Each task writes nearly every frequent phrase. With one task per core, there are no more of them in larger inputs.
+    rows = rows.coalesce(spark.sparkContext.defaultParallelism)
     runs = materialize(rows.mapInArrow(count, "lang string, phrase string, n long"), spark, "phrase-runs")
     prefix = F.substring_index("phrase", " ", PREFIX_WORDS)
     merged = runs.repartition("lang", prefix).groupBy("lang", prefix.alias("prefix"), "phrase").agg(F.sum("n").alias("n"))

@@ -114,3 +114,40 @@ def test_hashes_are_added_up_over_tasks_and_runs(spark):
     texts = texts.union(texts.limit(29).withColumn("lang", F.lit("de")))
     assert phrases.frequent_hashes(texts, (2,), 30, held_hashes=1).count() == 2  # "to the" and "the sea"
     assert phrases.frequent_hashes(texts, (2,), 29, held_hashes=1).count() == 4
+
+
+def test_partial_counts_do_not_grow_with_the_parts_of_the_input(spark, monkeypatch):
+    """A table in many parts is counted by as many tasks as there are cores, each of which writes a phrase once."""
+    written = []
+
+    def keep(df, spark, name):
+        written.append((name, df.localCheckpoint()))
+        return written[-1][1]
+
+    monkeypatch.setattr(phrases, "materialize", keep)
+    cores = spark.sparkContext.defaultParallelism
+    texts = spark.range(20 * cores, numPartitions=10 * cores).select(F.lit("en").alias("lang"), F.lit("to the sea").alias("text"))
+    found, _ = phrases.frequent_phrases(texts, least=10)
+    assert {r.n for r in found.collect()} == {20 * cores} and found.count() == 6
+    (runs,) = (df for name, df in written if name == "phrase-runs")
+    assert runs.count() <= 7 * cores  # six phrases and the number of all words
+
+
+def test_rare_words_do_not_fill_a_task():
+    """Words that are in no frequent phrase are forgotten, so they never force partial counts out."""
+    counter = phrases._PhraseCounter((1, 2), np.zeros(1 << 13, np.uint8), 2, trie_entries=50, map_bits=1 << 16)
+    for i in range(100):
+        counter.add([b"en"], [b"old%d house%d" % (i, i)])
+        assert not list(counter.runs())
+    (total,) = counter.runs(end=True)
+    assert total.to_pylist() == [{"lang": "en", "phrase": "", "n": 200}]
+
+
+def test_a_phrase_needs_all_its_words_in_the_map():
+    """A map that is full by chance hits still keeps out phrases with a rare word."""
+    known = np.full(1 << 13, 255, np.uint8)
+    slot = int(phrases._Words([b"en"], [b"rare"]).mixed(1)[0]) % (1 << 16)
+    known[slot >> 3] &= 255 - (1 << (slot & 7))
+    counter = phrases._PhraseCounter((1, 2, 3), known, 3, trie_entries=50, map_bits=1 << 16)
+    counter.add([b"en"], [b"to rare old sea"])
+    assert {r["phrase"] for run in counter.runs(end=True) for r in run.to_pylist()} == {"", "to", "old", "sea", "old sea"}
